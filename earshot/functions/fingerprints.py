@@ -1,0 +1,17 @@
+"""Telling equal sets apart from different ones without collecting them."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from earshot.functions.columns import ColumnOrName
+
+
+def set_fingerprint(member: ColumnOrName) -> Column:
+    """Aggregate: 128 bits that identify a group's set of members, each of which must come once.
+
+    The order of the members does not matter, so it is computed before the shuffle like a sum.
+    """
+    halves = {"low": 0, "high": 1}
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), member)).alias(name) for name, seed in halves.items()))
