@@ -22,6 +22,8 @@ SENTIMENT_COLUMNS = {
 }
 SHARES = ("Positive", "Neutral", "Negative")
 
+_SEGMENT = "struct<label: string, share: double, lo: double, hi: double>"
+
 
 def decode_sentiment(runs: DataFrame, key: str = SUB_QUERY, on_error: OnError = "fail") -> DataFrame:
     """Replace ``sentiment_json`` by ``sentiment``, the list of the run's Sentiment rows; null if unreadable."""
@@ -48,7 +50,7 @@ def stack_segments(sentiment: DataFrame, keys: Sequence[str]) -> DataFrame:
     segments, lo = [], F.lit(0.0)
     for label in SHARES:
         hi = lo + F.coalesce(label, F.lit(0.0))
-        segments.append(F.struct(F.lit(label).alias("label"), F.col(label).alias("share"), lo.alias("lo"), hi.alias("hi")))
+        segments.append(F.struct(F.lit(label), F.col(label), lo, hi).cast(_SEGMENT))
         lo = hi
     return sentiment.select(*keys, F.inline(F.array(*segments)))
 
@@ -65,7 +67,7 @@ def sentiment_drift(runs: DataFrame) -> DataFrame:
 
     usable = F.filter("sentiment", lambda row: row["Sentiment"].isNotNull() & (total(row) > 0))
     listed = decode_sentiment(runs, on_error="keep").select(
-        "run_id", "search_id", "started_at", usable["Sentiment"].alias("sources"), F.posexplode(usable).alias("pos", "row")
+        "*", usable["Sentiment"].alias("sources"), F.posexplode(usable).alias("pos", "row")
     )
     row = F.col("row")
     readings = listed.where(F.array_position("sources", row["Sentiment"]) == F.col("pos") + 1).select(

@@ -28,7 +28,7 @@ def buzz_graph(mentions: DataFrame, stop_words: DataFrame, keyword: str, k: int
     edges listed, so ``k`` bounds both the rows per mention and the result.
     """
     words = F.array_remove(distinct_tokens("content"), F.lower(F.lit(keyword)))
-    posts = once_each(mentions, "content").select(words.alias("words"))
+    posts = materialize(once_each(mentions, "content").select(words.alias("words")))
     leading = leading_terms(term_counts(posts, F.col("words"), stop_words), k).orderBy("term").take(k)
     nodes = F.lit([node.term for node in leading]).cast("array<string>")
     mentions_with = F.map_from_arrays(nodes, F.lit([node.n for node in leading]).cast("array<bigint>"))

@@ -61,7 +61,8 @@ def conversation_threads(mentions: DataFrame) -> DataFrame:
     replies = mentions.where("reply_to <> mention_id").selectExpr("mention_id AS id", "reply_to AS parent")
     children = attach(replies, once_each(mentions).toDF("parent"), ["parent"]).distinct()
     traced = find_roots(children).selectExpr("id AS mention_id", "root AS root_id", "int(depth) AS depth")
-    roots = once_each(mentions).join(traced, "mention_id", "left_anti").selectExpr("*", "mention_id AS root_id", "0 AS depth")
+    openers = once_each(mentions).join(traced, "mention_id", "left_anti")
+    roots = openers.selectExpr("mention_id", "mention_id AS root_id", "0 AS depth")
     reply_counts = traced.groupBy("root_id").agg(F.count("*").alias("replies"))
     thread_size = F.when(F.col("root_id").isNotNull(), F.coalesce("replies", F.lit(0)) + 1)
     threads = attach(roots.unionByName(traced), reply_counts, ["root_id"], "left")

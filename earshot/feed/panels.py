@@ -52,8 +52,8 @@ def geography(mentions: DataFrame) -> DataFrame:
     counts = posts.groupBy("country").agg(
         F.count("*").alias("mentions"), F.count_distinct("username").alias("accounts"), *label_counts()
     )
-    share = F.col("mentions") / posts.agg(F.count("*")).scalar()
-    return counts.select("country", "mentions", share.alias("share"), "accounts", net_sentiment().alias("net_sentiment"))
+    share = (F.col("mentions") / posts.agg(F.count("*")).scalar()).alias("share")
+    return counts.select("country", "mentions", share, "accounts", net_sentiment().alias("net_sentiment"))
 
 
 def filter_rollup(mentions: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from earshot.feed.search import once_each, saved_search_hits
 from earshot.functions.sentiment import label_counts
-from earshot.functions.text import tokens
 from earshot.functions.times import day_of
 from earshot.operators.calendar import days_around
 from earshot.operators.terms import leading_terms, term_counts
@@ -15,14 +14,15 @@ from earshot.operators.terms import leading_terms, term_counts
 
 def search_activity(mentions: DataFrame, searches: DataFrame) -> DataFrame:
     """Matches and their labels per search, UTC day and source."""
-    hits = once_each(saved_search_hits(mentions, searches), "search_id", day_of("ts").alias("day"), "source", "sentiment")
+    matches = saved_search_hits(mentions, searches)
+    hits = once_each(matches, "search_id", day_of("ts").alias("day"), "source", "sentiment")
     return hits.groupBy("search_id", "day", "source").agg(F.count("*").alias("mentions"), *label_counts())
 
 
 def search_word_clouds(mentions: DataFrame, searches: DataFrame, stop_words: DataFrame, k: int = 25) -> DataFrame:
     """The ``k`` most frequent terms in each search's matches, other than its own keyword."""
     hits = saved_search_hits(once_each(mentions, "content", "country", "lang"), searches)
-    words = F.array_remove(tokens("content"), F.col("keyword"))
+    words = F.array_remove("tokens", F.col("keyword"))
     return leading_terms(term_counts(hits, words, stop_words, ["search_id"]), k, ["search_id"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import ColumnOrName
-from earshot.functions.text import distinct_tokens, has_token
+from earshot.functions.text import has_token, tokens
 
 
 def once_each(mentions: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -50,11 +50,12 @@ class Search:
 
 
 def naming(mentions: DataFrame, names: DataFrame, name: str) -> DataFrame:
-    """Pair each mention with every row of ``names`` whose lower-case column ``name`` is one of its tokens.
+    """Pair each mention with every row of ``names`` whose lower-case column ``name`` is one of its ``tokens``.
 
     This is an equi-join on tokens, so the feed is read once however many names there are.
     """
-    return mentions.withColumn(name, F.explode(distinct_tokens("content"))).join(names, name)
+    split = mentions.withColumn("tokens", tokens("content"))
+    return split.withColumn(name, F.explode(F.array_distinct("tokens"))).join(names, name)
 
 
 def saved_search_hits(mentions: DataFrame, searches: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import ColumnOrName, as_column, quoted
-from earshot.functions.text import WHITESPACE
+from earshot.functions.text import SPACE
 
-_GAP = f"[{WHITESPACE}]*+"
+_GAP = f"{SPACE}*+"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 

@@ -12,8 +12,9 @@ WHITESPACE = (
     "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u180e"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
-
-TOKEN = r"[\p{L}\p{N}]+"
+# The same characters as a class. Ruling out visible ASCII first makes it several times faster.
+SPACE = r"[[^!-~]&&[\p{Z}\x09-\x0D\x1C-\x1F\x85\x{180E}]]"
+_WORD_CHARACTER = r"[\p{L}\p{N}]"
 
 
 def strip_text(text: ColumnOrName) -> Column:
@@ -23,12 +24,12 @@ def strip_text(text: ColumnOrName) -> Column:
 
 def collapse_whitespace(text: ColumnOrName) -> Column:
     """Strip the ends and turn every inner run of white space into one space."""
-    return F.trim(F.regexp_replace(text, f"[{WHITESPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, f"{SPACE}++", " "))
 
 
 def tokens(text: ColumnOrName) -> Column:
     """The maximal runs of letters and numbers in the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{_WORD_CHARACTER}++"), 0)
 
 
 def distinct_tokens(text: ColumnOrName) -> Column:
@@ -36,6 +37,10 @@ def distinct_tokens(text: ColumnOrName) -> Column:
 
 
 def has_token(text: ColumnOrName, word: str) -> Column:
-    """Whether ``word`` is a whole token, in any case. A substring test spares most texts the split."""
-    wanted = F.lower(F.lit(word))
-    return F.contains(F.lower(text), wanted) & F.array_contains(tokens(text), wanted)
+    """Whether ``word`` is a whole token, in any case. The text is searched for it, not split."""
+    word = word.lower()
+    if not word.isalnum():
+        return F.lit(False)
+    # Java looks behind in UTF-16 units, of which one letter may take two.
+    on_its_own = f"{word}(?<!{_WORD_CHARACTER}{{1,2}}{word})(?!{_WORD_CHARACTER})"
+    return F.lower(text).contains(word) & F.lower(text).rlike(on_its_own)

@@ -7,8 +7,9 @@ zone, as ``date_format`` or ``timestampdiff`` would, so results are the same on
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import ColumnOrName, as_column
@@ -38,10 +39,16 @@ def as_instant(moment: ColumnOrName) -> Column:
     return F.timestamp_seconds(seconds_between(F.expr(_EPOCH), moment))
 
 
+@cache
+def _zone_names() -> str:
+    """The IANA zones that Spark can convert to, joined by commas. Python's own list may differ."""
+    java = SparkSession.active()._jvm.java
+    return java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds())
+
+
 def zone_or_utc(zone: ColumnOrName) -> Column:
     """The zone's name if it is a known one, otherwise ``UTC``."""
-    some_day = [F.lit(part) for part in (2000, 1, 1, 0, 0, 0)]
-    return F.when(F.try_make_timestamp(*some_day, zone).isNotNull(), as_column(zone)).otherwise("UTC")
+    return F.when(F.find_in_set(zone, F.lit(_zone_names())) > 0, as_column(zone)).otherwise("UTC")
 
 
 def local_time(moment: ColumnOrName, tz: Column | str) -> Column:

@@ -48,7 +48,7 @@ def communities(graph: ShardedGraph, levels: int = 3, sweeps: int = 3) -> DataFr
     total_weight = float(graph.edges.agg(F.sum("weight")).first()[0] or 1)
     members = graph.vertices().select(F.col("id").alias("member"), "id")
     for level in range(levels):
-        state = graph.vertices().select("id", "shards", F.col("out_weight").alias("degree"), F.col("id").alias("community"))
+        state = graph.vertices().selectExpr("id", "shards", "out_weight AS degree", "id AS community")
         for sweep in range(sweeps):
             state = materialize(_sweep(graph, state, total_weight, seed=level * sweeps + sweep))
         members = members.join(state, "id").select("member", F.col("community").alias("id"))

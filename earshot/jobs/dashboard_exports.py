@@ -31,7 +31,10 @@ def export_daily_mentions(runs: DataFrame, folder: str) -> DataFrame:
         columns = [name for name in table.columns if name != "pos"]
         write_csv(table, f"{folder}/daily_mentions", columns, order_by=["run_id", "pos"])
 
-    side_by_side(runs.sparkSession, write_wide, lambda: _report_rejected_runs(aligned, f"{folder}/daily_mentions_rejected"))
+    def write_rejected() -> None:
+        _report_rejected_runs(aligned, f"{folder}/daily_mentions_rejected")
+
+    side_by_side(runs.sparkSession, write_wide, write_rejected)
     return cells
 
 

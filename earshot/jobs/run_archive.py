@@ -18,7 +18,8 @@ _SCHEMA = """
     run_id bigint, search_id bigint, run_tag string, failed_table string, error string,
     daily array<struct<days: string, counts: array<struct<source: string, mentions: bigint>>>>,
     sentiment array<struct<Sentiment: string, Positive: double, Neutral: double, Negative: double>>,
-    cards array<struct<username: string, content: string, country: string, authority: string, time: string, date: string>>
+    cards array<struct<username: string, content: string, country: string, authority: string,
+                       time: string, date: string>>
 """
 _TAG_DAY = "concat_ws('-', left(run_tag, 4), substr(run_tag, 5, 2), substr(run_tag, 7, 2))"
 
@@ -64,7 +65,7 @@ class RunArchive:
 
     def store(self, runs: DataFrame) -> None:
         """Add ``runs``. One that is stored already is replaced, even if its tag has changed."""
-        former_parts = self._table.parts() and self._table.parts_of(self._table.read().join(runs, "run_id", "left_semi"))
+        former_parts = self._table.parts_of(self._table.read().join(runs, "run_id", "left_semi"))
         self._table.merge(derive_tables(runs), replace_by("run_id"), also=former_parts)
 
     def resume(self, runs: DataFrame) -> None:

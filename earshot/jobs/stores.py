@@ -75,7 +75,8 @@ class ActivityStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, days_per_part: int = 14):
-        self._table = VersionedTable(spark, f"{folder}/activity", self._SCHEMA, f"epoch_ms div {days_per_part * _DAY_MS}")
+        layout = f"epoch_ms div {days_per_part * _DAY_MS}"
+        self._table = VersionedTable(spark, f"{folder}/activity", self._SCHEMA, layout)
 
     def merge(self, runs: DataFrame) -> None:
         """Add a batch of runs. For each point the newest run's count wins, even if it is lower."""
@@ -102,8 +103,9 @@ class CardArchive:
     def __init__(self, spark: SparkSession, folder: str, period: Period = "month"):
         layout = by_period(period, "posted_at")
         showing = f"{self._CARD}, run_id bigint, started_at timestamp_ntz, pos int"
+        archived = f"{self._CARD}, runs bigint, first_seen timestamp_ntz"
         self._showings = VersionedTable(spark, f"{folder}/card_showings", showing, layout)
-        self._cards = VersionedTable(spark, f"{folder}/cards", f"{self._CARD}, runs bigint, first_seen timestamp_ntz", layout)
+        self._cards = VersionedTable(spark, f"{folder}/cards", archived, layout)
 
     def merge(self, runs: DataFrame) -> None:
         """Add the complete, dated cards of a batch of runs."""

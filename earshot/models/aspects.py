@@ -78,14 +78,17 @@ def _subject_links(subjects: DataFrame) -> DataFrame:
         .transform(attach, pairs.groupBy("language").agg(F.sum("n").alias("total")), ["language"])
     )
     seen, by_chance = F.col("n"), F.expr("term_n / total * other_n")
-    strong = counted.where((seen >= by_chance * _MIN_LIFT) & (seen - by_chance >= F.sqrt(by_chance) * _MIN_STANDARD_DEVIATIONS))
+    is_significant = seen - by_chance >= F.sqrt(by_chance) * _MIN_STANDARD_DEVIATIONS
+    strong = counted.where(is_significant & (seen >= by_chance * _MIN_LIFT))
     closest = top_k(strong, ["language", "term"], [(seen / by_chance).desc(), "other"], _CLOSEST_PARTNERS)
-    ends = [F.struct("language", end("term", "other").alias("term")).alias(name) for name, end in (("a", F.least), ("b", F.greatest))]
-    return closest.groupBy(*ends).count().where("count = 2")
+    unordered = closest.selectExpr(
+        "struct(language, least(term, other) AS term) AS a", "struct(language, greatest(term, other) AS term) AS b"
+    )
+    return unordered.groupBy("a", "b").count().where("count = 2")
 
 
 def learn_aspects(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Per ``language``, each aspect ``term`` with its ``aspect``, named by its most frequent term, and ``aspect_terms``."""
+    """Per ``language``: each ``term`` of an ``aspect``, named by the first of its most frequent ``aspect_terms``."""
     words = _sentences(reviews).select("*", F.posexplode(distinct_tokens("sentence")).alias("term_pos", "term"))
     terms = materialize(without_stop_words(words, stop_words).drop("sentence", "product_id"))
     vocabulary = materialize(_subject_terms(terms))
@@ -93,7 +96,9 @@ def learn_aspects(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     members = groups.select("id.*", "component").join(vocabulary, ["language", "term"])
     leading = top_k(members, ["component"], [F.desc("n"), "term"], _TERMS_PER_NAME)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
-    names = leading.groupBy("component").agg(in_order[0].alias("aspect"), F.concat_ws(" ", in_order).alias("aspect_terms"))
+    names = leading.groupBy("component").agg(
+        in_order[0].alias("aspect"), F.concat_ws(" ", in_order).alias("aspect_terms")
+    )
     return materialize(attach(members, names, ["component"]).select("language", "term", "aspect", "aspect_terms"))
 
 
@@ -109,9 +114,13 @@ def aspect_sentiment(reviews: DataFrame, products: DataFrame, stop_words: DataFr
         lambda: learn_aspects(written, stop_words),
         lambda: RatingModel.train(_sentences(written.where(is_rated())), ["sentence"]),
     )
-    scored = model.score(_sentences(written), ["sentence"]).withColumn("term", F.explode(distinct_tokens("sentence")))
+    scored = model.score(_sentences(written), ["sentence"])
     aspect = ["language", "aspect", "aspect_terms"]
-    remarks = scored.join(aspects, ["language", "term"]).select("product_id", *aspect, "review_id", "sentence_pos", "predicted")
+    remarks = (
+        scored.withColumn("term", F.explode(distinct_tokens("sentence")))
+        .join(aspects, ["language", "term"])
+        .select("product_id", *aspect, "review_id", "sentence_pos", "predicted")
+    )
     lean = F.col("predicted") - 3
     return (
         remarks.distinct()

@@ -23,7 +23,8 @@ def _context_counts(mentions: DataFrame, stop_words: DataFrame, reach: int) -> D
     A text counts once however often it is posted, so a viral post does not define its words.
     """
     texts = mentions.groupBy("content").agg(F.min("mention_id").alias("text_id"))
-    terms = without_stop_words(texts.select("text_id", F.posexplode(tokens("content")).alias("pos", "term")), stop_words)
+    words = texts.select("text_id", F.posexplode(tokens("content")).alias("pos", "term"))
+    terms = without_stop_words(words, stop_words)
     in_text = Window.partitionBy("text_id").orderBy("pos")
     following = F.array(*(F.lead("term", step).over(in_text) for step in range(1, reach + 1)))
     pairs = terms.withColumn("following", following).select("term", F.explode("following").alias("later")).dropna()

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from earshot.models.text_model import TextModel, is_held_out
 from earshot.reviews.answer import STARS
 from earshot.reviews.insights import is_rated
-from earshot.sinks.exports import write_csv, write_table
-from earshot.workspace import side_by_side
+from earshot.sinks.exports import write_csv
 
 _TEXT_COLUMNS = ("title", "review_text")
 
@@ -52,9 +51,7 @@ def check_ratings(reviews: DataFrame, folder: str, mismatch_stars: float = 2.0)
         "predicted",
         (is_rated() & (F.abs(F.col("predicted") - F.col("rating")) >= mismatch_stars)).alias("mismatch"),
     )
-    predictions, _ = side_by_side(
-        reviews.sparkSession, lambda: write_table(scored, f"{folder}/predictions"), lambda: model.save(f"{folder}/model")
-    )
+    predictions = model.publish(scored, folder)
     report = predictions.where("split = 'holdout'").selectExpr(
         "count(*) AS held_out", "sqrt(avg(pow(predicted - rating, 2))) AS rmse", "count_if(mismatch) AS mismatches"
     )

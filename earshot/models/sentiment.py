@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from earshot.feed.search import once_each
 from earshot.functions.sentiment import LABELS, is_labelled
 from earshot.models.text_model import TextModel, is_held_out
-from earshot.sinks.exports import write_csv, write_table
-from earshot.workspace import materialize, side_by_side
+from earshot.sinks.exports import write_csv
+from earshot.workspace import materialize
 
 
 class SentimentModel(TextModel):
@@ -53,9 +53,7 @@ def label_feed(mentions: DataFrame, folder: str) -> DataFrame:
         "predicted",
         "confidence",
     )
-    predictions, _ = side_by_side(
-        mentions.sparkSession, lambda: write_table(scored, f"{folder}/predictions"), lambda: model.save(f"{folder}/model")
-    )
+    predictions = model.publish(scored, folder)
     report = predictions.selectExpr("count(label) AS held_out", "avg(int(label = predicted)) AS accuracy")
     write_csv(report, f"{folder}/report")
     return predictions

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -11,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.text import tokens
-from earshot.workspace import cached
+from earshot.sinks.exports import write_table
+from earshot.workspace import cached, side_by_side
 
 # Bounds a model, and the gradients that tasks send, whatever the number of texts.
 VOCABULARY_SIZE = 1 << 16
@@ -53,6 +55,11 @@ class TextModel:
     def save(self, path: str) -> None:
         self.pipeline.write().overwrite().save(path)
 
+    def publish(self, scored: DataFrame, folder: str) -> DataFrame:
+        """Write ``<folder>/model`` and the rows it scored as ``<folder>/predictions``; return the latter."""
+        writes = (partial(write_table, scored, f"{folder}/predictions"), partial(self.save, f"{folder}/model"))
+        return side_by_side(scored.sparkSession, *writes)[0]
+
     @classmethod
     def load(cls, path: str) -> Self:
         return cls(PipelineModel.load(path))

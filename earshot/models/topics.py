@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.text import tokens
 from earshot.operators.terms import leading_terms, term_counts, without_stop_words
-from earshot.workspace import cached, materialize_measured
+from earshot.workspace import cached, materialize_measured, side_by_side
 
 # A term in fewer reviews than this cannot describe a topic, and its high weight would drown those that can.
 _MIN_REVIEW_SHARE = 0.015
@@ -29,7 +29,8 @@ def review_topics(
 ) -> DataFrame:
     """Each review that has a term, with ``n_terms``, its ``topic`` from 0, and the ``top_terms`` of that topic."""
     terms = without_stop_words(reviews.select("review_id", F.explode(tokens("review_text")).alias("term")), stop_words)
-    texts, counted = materialize_measured(terms.groupBy("review_id").agg(F.collect_list("term").alias("terms")), n=F.count("*"))
+    per_review = terms.groupBy("review_id").agg(F.collect_list("term").alias("terms"))
+    texts, counted = materialize_measured(per_review, n=F.count("*"))
     described = ["review_id", F.array_size("terms").cast("bigint").alias("n_terms")]
     if not counted["n"]:
         return texts.select(*described, F.lit(0).alias("topic"), F.lit("").alias("top_terms"))

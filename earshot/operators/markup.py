@@ -1,16 +1,17 @@
 """Records from HTML pages, chosen by container tag and field class.
 
 Real pages are not well-formed XML, so Spark's XPath functions cannot read them. Pages go to
-Python's tolerant parser in Arrow batches; exploding and cleaning the records stays in the JVM.
+Python in Arrow batches, where one pass over their tags finds the fields without building a tree.
+Exploding and cleaning the records stays in the JVM.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,72 +22,63 @@ from earshot.functions.text import strip_text
 
 # HTML's void elements, which have neither content nor an end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CODE_TAGS = ("script", "style")
-
-
-@dataclass
-class _Element:
-    """An element, with its content as a range of the page's text pieces."""
-
-    tag: str
-    is_container: bool
-    start: int
-    end: int | None = None
-
-
-class _RecordReader(HTMLParser):
-    """Finds, for every container, the first descendant with each of the field classes."""
-
-    def __init__(self, tag: str, css_class: str | None, field_classes: Sequence[str]):
-        super().__init__()
-        self._tag, self._class, self._field_classes = tag.lower(), css_class, field_classes
-        self._pieces: list[str] = []
-        self._open: list[_Element] = []
-        self._open_tags: Counter[str] = Counter()
-        self._records: list[dict[str, _Element]] = []
-        self._open_records: list[dict[str, _Element]] = []
-
-    def read(self, page: str) -> list[list[str | None]]:
-        self.feed(page)
-        # Closing flushes the unread rest as text, which a cut-off tag or comment is not.
-        if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
-            self.close()
-        return [[self._text(record.get(name)) for name in self._field_classes] for record in self._records]
-
-    def _text(self, element: _Element | None) -> str | None:
-        return None if element is None else "".join(self._pieces[element.start : element.end])
-
-    def handle_starttag(self, tag, attrs):
-        classes = (dict(attrs).get("class") or "").split()
-        element = _Element(tag, tag == self._tag and self._class in (None, *classes), len(self._pieces))
-        for name in classes:
-            if name in self._field_classes:
-                for record in self._open_records:
-                    record.setdefault(name, element)
-        if element.is_container:
-            self._records.append({})
-            self._open_records.append(self._records[-1])
-        self._open.append(element)
-        self._open_tags[tag] += 1
-        if tag in _VOID_TAGS:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag):
-        still_open = max(self._open_tags[tag] - 1, 0)
-        while self._open_tags[tag] > still_open:
-            element = self._open.pop()
-            element.end = len(self._pieces)
-            self._open_tags[element.tag] -= 1
-            if element.is_container:
-                self._open_records.pop()
-
-    def handle_data(self, data):
-        if self._open_records and self._open[-1].tag not in _CODE_TAGS:
-            self._pieces.append(data)
-
-    def parse_marked_section(self, i, report=1):
-        """Skip ``<![...>`` as browsers do; the base class raises on keywords it does not know."""
-        return self.parse_bogus_comment(i, report)
+
+_MARKUP = re.compile(
+    r"""
+      <!-- .*? (?: --!?> | \Z )                                     # a comment
+    | < ( (script|style)(?=[\s/>]) | /?[a-z][^\s/>]*+ )             # or a tag: its name,
+        ( (?: [^>=]+ | =\s*(?:"[^"]*"|'[^']*')? )*+ ) >             # its attributes,
+        (?(2) (?: (?<=/>) | .*? (?= </\2[\s/>] | \Z ) ) )           # and the code that it opens
+    | <[a-z/!?] [^>]* >?                                            # or a declaration or cut-off tag
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+
+
+def _read_attributes(text: str) -> tuple[list[str], bool]:
+    """A start tag's classes, and whether it closes itself."""
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(text)}
+    return unescape(values.get("class", "")).split(), _ATTRIBUTE.sub(" ", text).endswith("/")
+
+
+def _page_records(
+    page: str, tag: str, css_class: str | None, field_classes: Sequence[str], read_attributes: Callable
+) -> list[list[str | None]]:
+    """For every container, the text of its first descendant with each of the field classes."""
+    pieces = _MARKUP.split(page)
+    texts, names, attributes = pieces[0::4], pieces[1::4], pieces[3::4]
+    records, open_records, open_elements, open_count = [], [], [], defaultdict(int)
+    for index, name in enumerate(names):
+        if name is None:
+            continue
+        name = name.lower()
+        if name[0] == "/":
+            name = name[1:]
+        else:
+            classes, closes_itself = read_attributes(attributes[index])
+            # An element is a range of the page's texts. It reaches to the end unless it is closed.
+            extent = [index + 1, None]
+            for record in open_records:
+                for field in classes:
+                    record.setdefault(field, extent)
+            open_elements.append((name, extent, len(open_records)))
+            open_count[name] += 1
+            if name == tag and (css_class is None or css_class in classes):
+                records.append({})
+                open_records.append(records[-1])
+            if not closes_itself and name not in _VOID_TAGS:
+                continue
+        closed = None
+        while open_count[name] and closed != name:
+            closed, extent, outer_records = open_elements.pop()
+            extent[1] = index + 1
+            open_count[closed] -= 1
+            del open_records[outer_records:]
+    return [
+        ["".join(map(unescape, texts[slice(*record[field])])) if field in record else None for field in field_classes]
+        for record in records
+    ]
 
 
 def records(html: ColumnOrName, tag: str, css_class: str | None, fields: Mapping[str, str]) -> Column:
@@ -95,15 +87,17 @@ def records(html: ColumnOrName, tag: str, css_class: str | None, fields: Mapping
     A record is a ``tag`` element with the class ``css_class``, or any such element if that is
     None. Nested ones count too. ``fields`` maps each field's name to a class: its value is the
     stripped text of the first descendant with that class, or null without one.
+
+    An end tag closes everything back to its start tag and is ignored without one. Scripts, styles
+    and comments hold neither elements nor text.
     """
-    field_classes = list(fields.values())
+    wanted = (tag.lower(), css_class, list(fields.values()))
 
     @F.arrow_udf("array<array<string>>")
     def field_texts(pages: pa.Array) -> pa.Array:
-        found = [
-            None if page is None else _RecordReader(tag, css_class, field_classes).read(page)
-            for page in pages.to_pylist()
-        ]
+        # Pages of one site repeat the same few tags.
+        read_attributes = cache(_read_attributes)
+        found = [None if page is None else _page_records(page, *wanted, read_attributes) for page in pages.to_pylist()]
         return pa.array(found, pa.list_(pa.list_(pa.string())))
 
     def named(texts: Column) -> Column:

@@ -16,7 +16,7 @@ from earshot.functions.columns import ColumnOrName
 from earshot.workspace import materialize
 
 PLACE = "_place"
-SLICE_ROWS = 1 << 20
+SLICE_ROWS = 1 << 16
 
 _Values = Mapping[str, ColumnOrName]
 

@@ -11,6 +11,9 @@ from earshot.streaming.mentions import DailyMentions, LatestMentions, PostingSes
 from earshot.streaming.reviews import CrawlMonitor, RatingBoard, ReviewIngest, UnansweredReviews
 from earshot.workspace import scratch_path
 
+# A backfill delivers mentions in the order they were received, so their ids need not be kept for long.
+_MAX_DISORDER = "1 day"
+
 
 def _backfilled(job: StreamJob, data_dir: str) -> DataFrame:
     backfill(job, data_dir, f"{job.folder}/inbox")
@@ -40,18 +43,21 @@ def stream_unanswered_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts of the mentions per day and source that were received within a day."""
-    return _backfilled(DailyMentions(spark, scratch_path(spark, "daily-mentions")), data_dir)
+    job = DailyMentions(spark, scratch_path(spark, "daily-mentions"), max_disorder=_MAX_DISORDER)
+    return _backfilled(job, data_dir)
 
 
 def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each negative post by a respected account that matches a saved search."""
     searches = read_table(spark, data_dir, "saved_searches")
-    return _backfilled(SearchAlerts(spark, scratch_path(spark, "search-alerts"), searches), data_dir)
+    job = SearchAlerts(spark, scratch_path(spark, "search-alerts"), searches, max_disorder=_MAX_DISORDER)
+    return _backfilled(job, data_dir)
 
 
 def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's sentiment over 24 hours, in windows that start every six."""
-    return _backfilled(SentimentWindows(spark, scratch_path(spark, "sentiment-windows")), data_dir)
+    job = SentimentWindows(spark, scratch_path(spark, "sentiment-windows"), max_disorder=_MAX_DISORDER)
+    return _backfilled(job, data_dir)
 
 
 def stream_latest_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +68,5 @@ def stream_latest_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_posting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's bursts of posting, which give away rants and automated accounts."""
-    return _backfilled(PostingSessions(spark, scratch_path(spark, "posting-sessions")), data_dir)
+    job = PostingSessions(spark, scratch_path(spark, "posting-sessions"), max_disorder=_MAX_DISORDER)
+    return _backfilled(job, data_dir)

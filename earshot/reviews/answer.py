@@ -32,7 +32,11 @@ def total_results(reviews: DataFrame, locale: str = LOCALE) -> DataFrame:
 
 
 def page_request_plan(
-    products: DataFrame, reviews: DataFrame, base_url: str = SERVICE_URL, locale: str = LOCALE, page_size: int = PAGE_SIZE
+    products: DataFrame,
+    reviews: DataFrame,
+    base_url: str = SERVICE_URL,
+    locale: str = LOCALE,
+    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Every page that a full crawl of the catalogue has to request, with its URL."""
     totals = products.select("product_id").join(total_results(reviews, locale), "product_id", "left")

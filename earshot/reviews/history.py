@@ -31,7 +31,11 @@ def rating_history(captures: DataFrame) -> DataFrame:
     review = ["review_id"]
     placed = with_places(sightings(captures), review, SIGHTING_ORDER)
     compared = along_groups(
-        placed, review, sums={"nth": F.lit(1)}, previous={"rating_before": "rating"}, following={"rating_after": "rating"}
+        placed,
+        review,
+        sums={"nth": F.lit(1)},
+        previous={"rating_before": "rating"},
+        following={"rating_after": "rating"},
     )
     # A stretch runs from one mark to the next. A mark behind the last sighting closes the last stretch.
     opening = F.struct("nth", "rating", F.col("started_at").alias("valid_from"))
@@ -95,5 +99,9 @@ def recrawl_changes(captures: DataFrame) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     change = F.when(before.isNull(), "added").when(after.isNull(), "removed").when(before != after, "edited")
     return compared.where(change.isNotNull()).select(
-        "product_id", F.col("later_crawl_id").alias("crawl_id"), "review_id", "previous_crawl_id", change.alias("change")
+        "product_id",
+        F.col("later_crawl_id").alias("crawl_id"),
+        "review_id",
+        "previous_crawl_id",
+        change.alias("change"),
     )

@@ -62,7 +62,7 @@ def product_leaderboard(
 
 
 def complaint_terms(reviews: DataFrame, stop_words: DataFrame, k: int = 10, min_bad: int = 3) -> DataFrame:
-    """Each product's ``k`` terms with the highest ``lift``: their smoothed rate in bad reviews over that in good ones."""
+    """Each product's ``k`` terms of highest ``lift``: their smoothed rate in bad reviews over that in good ones."""
     decided = reviews.where(F.col("review_text").isNotNull() & (is_bad() | is_good()))
     sizes = decided.groupBy("product_id").agg(F.count_if(is_bad()).alias("bad"), F.count_if(is_good()).alias("good"))
     counts = (

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.payloads import request_url
+from earshot.session import parallel_tasks
 
 SERVICE_URL = "https://reviews.example.com/batch.json"
 LOCALE = "en_US"
@@ -81,6 +82,6 @@ def page_requests(totals: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     last_offset = F.greatest(F.col("total") - 1, F.lit(0)).cast("bigint")
     span = page_size * _PAGES_PER_BLOCK
     blocks = totals.withColumn("_block", F.explode(F.sequence(F.lit(0), last_offset, F.lit(span))))
-    dealt = blocks.repartition(totals.sparkSession.sparkContext.defaultParallelism, *blocks.columns)
+    dealt = blocks.repartition(parallel_tasks(totals.sparkSession), *blocks.columns)
     offsets = F.sequence("_block", F.least(F.col("_block") + (span - 1), last_offset), F.lit(page_size))
     return dealt.select(*totals.columns, F.explode(offsets).alias("page_offset"), F.lit(page_size).alias("page_size"))

@@ -59,9 +59,8 @@ def explode_reviews(captures: DataFrame, key: str = SUB_QUERY, on_error: OnError
     """
     others = [name for name in captures.columns if name != "body"]
     error = first_fault(no_body=F.col("body").isNull(), unreadable=F.col("reviews").isNull())
-    pages = decode_responses(captures, key=key).select(
-        *others, F.when(error.isNotNull(), F.col("body")).alias("body"), "total_results", "reviews", error.alias("error")
-    )
+    kept_body = F.when(error.isNotNull(), F.col("body"))
+    pages = decode_responses(captures, key=key).withColumns({"error": error, "body": kept_body})
     entries = pages.select("*", F.posexplode_outer("reviews").alias("pos", "_review"))
     rows = entries.where(F.col("pos").isNotNull() | F.col("error").isNotNull()).select(
         *others, "total_results", F.coalesce("pos", F.lit(-1)).alias("pos"), "_review.*", "body", "error"
@@ -107,9 +106,11 @@ def review_table(raw: DataFrame, products: DataFrame, on_error: OnError = "fail"
         bad_date=F.col("SubmissionTime").isNull(),
         bad_rating=F.col("Rating").isNull(),
     )
-    as_received = F.coalesce("body", F.to_json("_raw")) if "body" in raw.columns else F.to_json("_raw")
     checked = _with_fault(cleaned, fault)
     if on_error == "keep":
+        as_received = F.to_json("_raw")
+        if "body" in raw.columns:
+            as_received = F.when(F.col("pos") < 0, F.col("body")).otherwise(as_received)
         checked = checked.withColumn("payload", F.when(F.col("error").isNotNull(), as_received))
     return handle_faults(checked.drop("_raw", "body"), on_error)
 

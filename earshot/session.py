@@ -36,3 +36,25 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """Start a session on this machine, with one shuffle partition per core."""
     sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
     return build_session(settings={**LOCAL_SETTINGS, **sized, **(settings or {})})
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def parallel_tasks(spark: SparkSession) -> int:
+    """How many tasks to cut work into where Spark cannot tell from the size of its input.
+
+    A cluster may not have started all its executors yet, so its shuffle setting counts as well.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some SQL settings. The caller's session is left as it is."""
+    session = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in {**inherited, **settings}.items():
+        session.conf.set(key, value)
+    return session

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.functions.columns import ColumnOrName, quoted
 from earshot.workspace import side_by_side
 
-# The usual CSV dialect. By default Spark escapes quotes with a backslash and trims values.
+# The usual CSV dialect. By default Spark escapes quotes with a backslash, trims values and drops microseconds.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -20,6 +20,7 @@ CSV_DIALECT = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
 

@@ -17,6 +17,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.session import parallel_tasks
+
 KINDS = ("reviews", "activity", "sentiment", "page")
 
 _ENTRY = "path string, is_file boolean"
@@ -57,7 +59,7 @@ def list_captures(spark: SparkSession, root: str, kinds: Sequence[str] = KINDS)
     """
     kind_folders = spark.range(1).select(F.explode(F.lit(list(kinds))).alias("path"), F.lit(False).alias("is_file"))
     top_level = _open_folders(kind_folders, root, recursive=False)
-    entries = _open_folders(top_level.repartition(spark.sparkContext.defaultParallelism), root, recursive=True)
+    entries = _open_folders(top_level.repartition(parallel_tasks(spark), "path"), root, recursive=True)
     return entries.where(F.col("is_file") & ~F.col("path").rlike("/[._]")).select(
         "path",
         F.substring_index("path", "/", 1).alias("kind"),
@@ -86,8 +88,7 @@ def read_captures(listing: DataFrame, root: str) -> DataFrame:
                 yield part.append_column("body", bodies).append_column("n_bytes", sizes)
 
     # A listing is tiny beside its files, so adaptive execution would leave it in too few tasks.
-    tasks = listing.sparkSession.sparkContext.defaultParallelism
-    dealt = listing.repartition(tasks, "path")
+    dealt = listing.repartition(parallel_tasks(listing.sparkSession), "path")
     return dealt.mapInArrow(with_bodies, f"{listing.schema.toDDL()}, body string, n_bytes bigint")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.ordering import top_k
+from earshot.session import parallel_tasks
 from earshot.sources.fetch import Response, Transport
 
 
@@ -51,7 +52,7 @@ def recorded_transport(captures: DataFrame, keys: Sequence[str], *, max_attempts
 
     return Transport(
         send,
-        concurrency=captures.sparkSession.sparkContext.defaultParallelism,
+        concurrency=parallel_tasks(captures.sparkSession),
         max_attempts=max_attempts,
         prepare=lambda requests: requests.join(recordings, list(keys), "left"),
     )

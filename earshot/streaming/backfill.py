@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from earshot.operators.batches import successive_batches
+from earshot.session import parallel_tasks, with_settings
 from earshot.sources.tables import read_table, stream_table
 from earshot.streaming.job import StreamJob
 
@@ -20,8 +21,15 @@ def backfill(job: StreamJob, data_dir: str, inbox: str, batches: int = 3) -> Non
 
     The job can afterwards be started on the same inbox to take over from there.
     """
-    spark = job.spark
-    history = [successive_batches(read_table(spark, data_dir, name), ARRIVAL_ORDER[name], batches) for name in job.inputs]
+    # Streaming state is not coalesced adaptively, and the next delivery will expire old state anyway.
+    settings = {
+        "spark.sql.shuffle.partitions": str(parallel_tasks(job.spark)),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    spark = with_settings(job.spark, settings)
+    history = [
+        successive_batches(read_table(spark, data_dir, name), ARRIVAL_ORDER[name], batches) for name in job.inputs
+    ]
     for deliveries in zip(*history, strict=True):
         for name, rows in zip(job.inputs, deliveries, strict=True):
             rows.write.mode("append").parquet(f"{inbox}/{name}")

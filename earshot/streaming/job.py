@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from earshot.sinks.versioned import Combine, VersionedTable
+from earshot.sinks.versioned import VersionedTable
+
+BatchUpdate = Callable[[DataFrame, int], None]
 
 
 class StreamJob(ABC):
@@ -39,17 +42,21 @@ class StreamJob(ABC):
         self._checkpointed(*streams).trigger(availableNow=True).start().awaitTermination()
 
 
-def merge_once(table: VersionedTable, incoming: DataFrame, combine: Combine, batch_id: int) -> None:
-    """Merge a batch by a rule that must not be repeated, such as adding counts.
+def once_per_batch(table: VersionedTable, update: BatchUpdate) -> BatchUpdate:
+    """Guard an update that must not be repeated, such as adding counts.
 
-    After a stop, Spark delivers the last batch again. Its id is published with the data, so the
-    table knows whether it has that batch.
+    After a stop, Spark delivers the last batch again. ``update`` publishes each batch's id with the
+    data, as the note ``batch_id``, so the table knows whether it has that batch.
     """
-    last_merged = table.note("batch_id")
-    if last_merged is None or batch_id > last_merged:
-        table.merge(incoming, combine, batch_id=batch_id)
-    elif batch_id == last_merged:
-        # Stateful operators upstream commit their state only once the batch has been read.
-        incoming.write.format("noop").mode("append").save()
-    else:
-        raise RuntimeError(f"the table holds batch {last_merged}, but the checkpoint is at batch {batch_id}")
+
+    def guarded(batch: DataFrame, batch_id: int) -> None:
+        last_merged = table.note("batch_id")
+        if last_merged is None or batch_id > last_merged:
+            update(batch, batch_id)
+        elif batch_id == last_merged:
+            # Stateful operators upstream commit their state only once the batch has been read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"the table holds batch {last_merged}, but the checkpoint is at batch {batch_id}")
+
+    return guarded

@@ -19,9 +19,9 @@ from earshot.feed.sessions import SESSION_GAP, join_sessions, session_pieces
 from earshot.functions.sentiment import LABELS, is_labelled, label_counts, label_share, labelled_total
 from earshot.functions.times import as_instant, day_of
 from earshot.operators.ordering import top_k
-from earshot.sinks.versioned import DEFAULT_BUCKETS, VersionedTable, add_up_by, by_hash, by_period
+from earshot.sinks.versioned import DEFAULT_BUCKETS, Period, VersionedTable, add_up_by, by_hash, by_period
 from earshot.sources.tables import SCHEMAS
-from earshot.streaming.job import StreamJob, merge_once
+from earshot.streaming.job import StreamJob, once_per_batch
 from earshot.workspace import cached
 
 
@@ -46,22 +46,26 @@ class DailyMentions(StreamJob):
     _SCHEMA = "day date, source string, mentions bigint"
 
     def __init__(
-        self, spark: SparkSession, folder: str, late_after: timedelta = timedelta(hours=24), max_disorder: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        late_after: timedelta = timedelta(hours=24),
+        max_disorder: str | None = None,
     ):
         super().__init__(spark, folder)
         self._late_after, self._max_disorder = late_after, max_disorder
         self._counts = VersionedTable(spark, f"{folder}/counts", self._SCHEMA, by_period("month", "day"))
 
     def writer(self, mentions: DataFrame) -> DataStreamWriter:
-        return first_arrivals(mentions, self._max_disorder).writeStream.foreachBatch(self._update)
+        new = first_arrivals(mentions, self._max_disorder)
+        return new.writeStream.foreachBatch(once_per_batch(self._counts, self._update))
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.col("received_at") > F.col("ts") + F.lit(self._late_after)
         with cached(batch):
-            late = batch.where(is_late).repartition(F.trunc(day_of("ts"), "month"))
-            late.write.mode("overwrite").parquet(f"{self.folder}/late/batch={batch_id}")
+            batch.where(is_late).write.mode("overwrite").parquet(f"{self.folder}/late/batch={batch_id}")
             ones = batch.where(~is_late).select(day_of("ts").alias("day"), "source", F.lit(1).alias("mentions"))
-            merge_once(self._counts, ones, add_up_by("day", "source"), batch_id)
+            self._counts.merge(ones, add_up_by("day", "source"), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -78,7 +82,12 @@ class SearchAlerts(StreamJob):
     _SCHEMA = "search_id bigint, mention_id bigint, ts timestamp_ntz, source string, username string, authority int"
 
     def __init__(
-        self, spark: SparkSession, folder: str, searches: DataFrame, min_authority: int = 7, max_disorder: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        searches: DataFrame,
+        min_authority: int = 7,
+        max_disorder: str | None = None,
     ):
         super().__init__(spark, folder)
         self._searches, self._min_authority, self._max_disorder = searches, min_authority, max_disorder
@@ -100,7 +109,12 @@ class SentimentWindows(StreamJob):
     _SCHEMA = "window_start timestamp_ntz, source string, positive bigint, neutral bigint, negative bigint"
 
     def __init__(
-        self, spark: SparkSession, folder: str, length: str = "24 hours", slide: str = "6 hours", max_disorder: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        length: str = "24 hours",
+        slide: str = "6 hours",
+        max_disorder: str | None = None,
     ):
         super().__init__(spark, folder)
         self._length, self._slide, self._max_disorder = length, slide, max_disorder
@@ -108,12 +122,13 @@ class SentimentWindows(StreamJob):
 
     def writer(self, mentions: DataFrame) -> DataStreamWriter:
         labelled = mentions.where(is_labelled()).select("mention_id", "received_at", "ts", "source", "sentiment")
-        return first_arrivals(labelled, self._max_disorder).writeStream.foreachBatch(self._update)
+        new = first_arrivals(labelled, self._max_disorder)
+        return new.writeStream.foreachBatch(once_per_batch(self._windows, self._update))
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         window_start = F.window("ts", self._length, self._slide)["start"].alias("window_start")
         counts = batch.groupBy(window_start, "source").agg(*label_counts())
-        merge_once(self._windows, counts, add_up_by("window_start", "source"), batch_id)
+        self._windows.merge(counts, add_up_by("window_start", "source"), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         shares = [label_share(label).alias(label) for label in LABELS]
@@ -129,14 +144,17 @@ class LatestMentions(StreamJob):
     inputs = ("mentions",)
     _SCHEMA = "search_id bigint, rank int, mention_id bigint, ts timestamp_ntz, username string, content string"
 
-    def __init__(self, spark: SparkSession, folder: str, searches: DataFrame, k: int = 20, buckets: int = DEFAULT_BUCKETS):
+    def __init__(
+        self, spark: SparkSession, folder: str, searches: DataFrame, k: int = 20, buckets: int = DEFAULT_BUCKETS
+    ):
         super().__init__(spark, folder)
         self._searches, self._k = searches, k
         self._panels = VersionedTable(spark, f"{folder}/panels", self._SCHEMA, by_hash(buckets, "search_id"))
 
     def writer(self, mentions: DataFrame) -> DataStreamWriter:
-        hits = saved_search_hits(mentions, self._searches).select("search_id", "mention_id", "ts", "username", "content")
-        return hits.writeStream.foreachBatch(self._update)
+        hits = saved_search_hits(mentions, self._searches)
+        shown = hits.select("search_id", "mention_id", "ts", "username", "content")
+        return shown.writeStream.foreachBatch(self._update)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         self._panels.merge(batch, self._keep_newest)
@@ -149,7 +167,11 @@ class LatestMentions(StreamJob):
 
 
 class PostingSessions(StreamJob):
-    """Keeps every account's posting sessions. A late mention may extend a session or join two."""
+    """Keeps every account's posting sessions. A late mention may extend a session or join two.
+
+    Sessions are stored by the ``period`` in which they end. Those that ended more than ``gap``
+    before a batch's earliest mention cannot change, and their periods are not read.
+    """
 
     inputs = ("mentions",)
     _SCHEMA = "username string, first_ts timestamp_ntz, last_ts timestamp_ntz, mentions bigint, negative bigint"
@@ -159,22 +181,26 @@ class PostingSessions(StreamJob):
         spark: SparkSession,
         folder: str,
         gap: timedelta = SESSION_GAP,
-        buckets: int = DEFAULT_BUCKETS,
+        period: Period = "week",
         max_disorder: str | None = None,
     ):
         super().__init__(spark, folder)
         self._gap, self._max_disorder = gap, max_disorder
-        self._sessions = VersionedTable(spark, f"{folder}/sessions", self._SCHEMA, by_hash(buckets, "username"))
+        self._sessions = VersionedTable(spark, f"{folder}/sessions", self._SCHEMA, by_period(period, "last_ts"))
 
     def writer(self, mentions: DataFrame) -> DataStreamWriter:
         posts = mentions.select("mention_id", "received_at", "ts", "username", "sentiment")
-        return first_arrivals(posts, self._max_disorder).writeStream.foreachBatch(self._update)
+        new = first_arrivals(posts, self._max_disorder)
+        return new.writeStream.foreachBatch(once_per_batch(self._sessions, self._update))
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        merge_once(self._sessions, session_pieces(batch, self._gap), self._join, batch_id)
-
-    def _join(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
-        return join_sessions(stored.unionByName(pieces), self._gap)
+        with cached(session_pieces(batch, self._gap)) as pieces:
+            earliest_ends = pieces.select((F.col("first_ts") - F.lit(self._gap)).alias("last_ts"))
+            first_part = min(self._sessions.parts_of(earliest_ends), default=None)
+            if first_part is not None:
+                within_reach = [part for part in self._sessions.parts() if part >= first_part]
+                joined = join_sessions(self._sessions.read(within_reach).unionByName(pieces), self._gap)
+                self._sessions.replace(within_reach, joined, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self._sessions.read()

@@ -19,8 +19,8 @@ from earshot.reviews.answer import newest
 from earshot.reviews.crawls import CRAWL, capture_log, crawl_status, page_log
 from earshot.reviews.insights import is_bad, is_rated
 from earshot.reviews.responses import REVIEW_COLUMNS, check_responses
-from earshot.sinks.versioned import DEFAULT_BUCKETS, Period, VersionedTable, add_distinct, by_hash, by_period, replace_by
-from earshot.streaming.job import StreamJob, merge_once
+from earshot.sinks.versioned import DEFAULT_BUCKETS, Period, VersionedTable, add_distinct, by_hash, by_period
+from earshot.streaming.job import StreamJob, once_per_batch
 from earshot.workspace import cached
 
 
@@ -59,7 +59,11 @@ class ReviewIngest(StreamJob):
 
 
 class CrawlMonitor(StreamJob):
-    """Keeps every crawl's status: its pages, failures, and the offset at which it reached its total."""
+    """Keeps every crawl's status: its pages, failures, and the offset at which it reached its total.
+
+    Crawl ids rise with time, so blocks of consecutive ids share a bucket: a batch then touches the
+    few buckets of the running crawls rather than all of them.
+    """
 
     inputs = ("review_pages",)
     _LOG = """
@@ -71,10 +75,11 @@ class CrawlMonitor(StreamJob):
         expected bigint, reached_offset bigint
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, ids_per_block: int = 4096, buckets: int = 256):
         super().__init__(spark, folder)
-        self._log = VersionedTable(spark, f"{folder}/capture_log", self._LOG, by_hash(buckets, *CRAWL))
-        self._status = VersionedTable(spark, f"{folder}/status", self._STATUS, by_hash(buckets, *CRAWL))
+        layout = by_hash(buckets, f"crawl_id div {ids_per_block}")
+        self._log = VersionedTable(spark, f"{folder}/capture_log", self._LOG, layout)
+        self._status = VersionedTable(spark, f"{folder}/status", self._STATUS, layout)
 
     def writer(self, captures: DataFrame) -> DataStreamWriter:
         return capture_log(captures).writeStream.foreachBatch(self._update)
@@ -110,7 +115,10 @@ class RatingBoard(StreamJob):
 
     def writer(self, reviews: DataFrame) -> DataStreamWriter:
         ratings = reviews.where(is_rated()).select("product_id", "submitted_at", "review_id", "rating")
-        return ratings.writeStream.foreachBatch(lambda batch, batch_id: merge_once(self._board, batch, self._add, batch_id))
+        return ratings.writeStream.foreachBatch(once_per_batch(self._board, self._update))
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        self._board.merge(batch, self._add, batch_id=batch_id)
 
     def _add(self, stored: DataFrame, ratings: DataFrame) -> DataFrame:
         increments = ratings.select("product_id", F.lit(1).alias("n"), F.col("rating").alias("stars"))

@@ -14,17 +14,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from earshot.folders import Folder
+from earshot.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return tempfile.gettempdir()
 

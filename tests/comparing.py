@@ -38,7 +38,7 @@ def _same(first: object, second: object) -> bool:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same column names and types in the same order, and the same rows in any order."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert all(map(_same, got, wanted)), f"{got} differs from {wanted}"
