@@ -27,6 +27,7 @@ from earshot.session import build_session, local_session
 from earshot.sinks.exports import write_csv, write_table
 from earshot.sources.tables import read_table, stream_table
 from earshot.sources.transports import http_transport
+from earshot.streaming.backfill import backfill
 from earshot.streaming.mentions import DailyMentions, LatestMentions, PostingSessions, SearchAlerts, SentimentWindows
 from earshot.streaming.reviews import CrawlMonitor, RatingBoard, ReviewIngest, UnansweredReviews
 
@@ -131,6 +132,8 @@ class Commands:
         """Run a streaming job on the Parquet files that arrive in INBOX/<table>."""
         job_type, lookups = STREAMS[self.args.job]
         job = job_type(self.spark, self.args.out, *map(self._table, lookups))
+        if self.args.backfill:
+            backfill(job, self.args.data, self.args.inbox, self.args.backfill)
         streams = [stream_table(self.spark, f"{self.args.inbox}/{name}", name) for name in job.inputs]
         if self.args.every:
             job.start(*streams, every=self.args.every).awaitTermination()
@@ -193,6 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(Commands.stream)
     option("job", choices=STREAMS)
     option("--inbox", required=True)
+    option("--backfill", type=int, metavar="BATCHES", help="for a new job: first feed it the stored tables")
     option("--every", metavar="INTERVAL", help='keep running, such as every "1 minute" (default: catch up and stop)')
     return parser
 

@@ -7,25 +7,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.feed.search import naming, once_each
-from earshot.functions.sentiment import LABELS, label_count, label_counts, net_sentiment
+from earshot.feed.repeats import once_each, tally
+from earshot.functions.sentiment import LABELS, net_sentiment
+from earshot.functions.text import distinct_tokens
 from earshot.functions.times import day_of, week_of
 from earshot.operators.calendar import days_around, fill_gaps
-from earshot.operators.joins import attach
+from earshot.operators.joins import attach, keep_listed
 from earshot.operators.ordering import along_groups, with_places
 from earshot.reviews.insights import star_totals
 
 
 def catalogue_mentions(mentions: DataFrame, products: DataFrame, attribute: str) -> DataFrame:
     """Each mention once for every lower-cased ``brand`` or ``model`` that it names, in a column of that name."""
-    names = products.select(F.lower(attribute).alias(attribute)).distinct()
-    return naming(mentions, names, attribute)
+    words = mentions.withColumn(attribute, F.explode(distinct_tokens("content")))
+    return keep_listed(words, products.select(F.lower(attribute).alias(attribute)), attribute)
 
 
 def share_of_voice(mentions: DataFrame, products: DataFrame) -> DataFrame:
     """Each brand's share and rank among a week's brand mentions. The window sees one row per brand."""
-    posts = once_each(catalogue_mentions(mentions, products, "brand"), week_of("ts").alias("week"), "brand")
-    weekly = posts.groupBy("week", "brand").agg(F.count("*").alias("mentions"))
+    weekly = tally(catalogue_mentions(mentions, products, "brand"), week_of("ts").alias("week"), "brand").drop(*LABELS)
     week = Window.partitionBy("week")
     return weekly.withColumns(
         {
@@ -37,8 +37,7 @@ def share_of_voice(mentions: DataFrame, products: DataFrame) -> DataFrame:
 
 def net_sentiment_trend(mentions: DataFrame, products: DataFrame) -> DataFrame:
     """Each brand's net sentiment per day and over the trailing seven, for every day of its history."""
-    posts = once_each(catalogue_mentions(mentions, products, "brand"), "brand", day_of("ts").alias("day"), "sentiment")
-    daily = posts.groupBy("brand", "day").agg(F.count("*").alias("mentions"), *label_counts())
+    daily = tally(catalogue_mentions(mentions, products, "brand"), "brand", day_of("ts").alias("day"))
     trailing_week = days_around(["brand"], -6, 0)
     pooled = (
         fill_gaps(daily, ["brand"], "day")
@@ -50,15 +49,14 @@ def net_sentiment_trend(mentions: DataFrame, products: DataFrame) -> DataFrame:
 
 def device_scorecard(products: DataFrame, reviews: DataFrame, mentions: DataFrame) -> DataFrame:
     """Every product's reviews and mean rating beside the mentions of its model and their mood."""
-    posts = once_each(catalogue_mentions(mentions, products, "model"), "model", "sentiment")
-    talk = posts.groupBy("model").agg(F.count("*").alias("n_mentions"), *label_counts())
+    talk = tally(catalogue_mentions(mentions, products, "model"), "model")
     rated = products.withColumn("model", F.lower("model")).join(star_totals(reviews), "product_id", "left")
     return attach(rated, talk, ["model"], "left").select(
         "product_id",
         "device",
         F.coalesce("n", F.lit(0)).alias("n_reviews"),
         (F.col("stars") / F.col("n")).alias("avg_rating"),
-        F.coalesce("n_mentions", F.lit(0)).alias("n_mentions"),
+        F.coalesce("mentions", F.lit(0)).alias("n_mentions"),
         net_sentiment().alias("net_sentiment"),
     )
 
@@ -70,8 +68,9 @@ def buzz_before_reviews(reviews: DataFrame, products: DataFrame, mentions: DataF
     both ends of each review's week are sorted into the model's timeline, and the count between
     them is the difference of two running totals.
     """
-    posts = once_each(catalogue_mentions(mentions, products, "model"), "model", "ts", "sentiment")
-    talk = posts.groupBy("model", "ts").agg(F.count("*").alias("mentions"), label_count("negative"))
+    talk = once_each(
+        catalogue_mentions(mentions, products, "model"), "model", "ts", F.expr("sentiment = 'negative' AS is_negative")
+    )
     week_ends = F.array(
         F.struct((F.col("submitted_at") - F.lit(timedelta(hours=168))).alias("ts"), F.lit(-1).alias("sign")),
         F.struct(F.col("submitted_at").alias("ts"), F.lit(1).alias("sign")),
@@ -80,17 +79,17 @@ def buzz_before_reviews(reviews: DataFrame, products: DataFrame, mentions: DataF
         F.lower("model").alias("model"), "review_id", "product_id", "rating", F.inline(week_ends)
     )
     # At the same instant a probe sorts before the talk, so its totals cover strictly earlier mentions.
-    timeline = with_places(
-        probes.unionByName(talk, allowMissingColumns=True), ["model"], ["ts", F.asc_nulls_last("review_id")]
-    )
+    in_time = ["ts", F.asc_nulls_first("mention_id"), "review_id"]
+    timeline = with_places(probes.unionByName(talk, allowMissingColumns=True), ["model"], in_time)
+    is_talk = F.col("mention_id").isNotNull()
     running = along_groups(
         timeline,
         ["model"],
-        sums={"mentions_so_far": "mentions", "negative_so_far": "negative"},
-        maxima={"last_ts": F.when(F.col("review_id").isNull(), F.col("ts"))},
+        sums={"mentions_so_far": is_talk.cast("int"), "negative_so_far": F.col("is_negative").cast("int")},
+        maxima={"last_ts": F.when(is_talk, F.col("ts"))},
     )
     return (
-        running.where(F.col("review_id").isNotNull())
+        running.where(~is_talk)
         .groupBy("review_id", "product_id", "rating")
         .agg(
             F.sum(F.col("sign") * F.col("mentions_so_far")).alias("mentions_7d"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.feed.search import once_each
+from earshot.feed.repeats import once_each
 from earshot.functions.text import distinct_tokens, tokens
 from earshot.functions.times import week_of
 from earshot.graphs.components import connected_components

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.feed.search import once_each
+from earshot.feed.repeats import once_each
 from earshot.graphs.communities import communities
 from earshot.graphs.forests import find_roots
 from earshot.graphs.messages import ShardedGraph, is_loop

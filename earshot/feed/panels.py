@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.feed.search import once_each
+from earshot.feed.repeats import once_each, tally
 from earshot.functions.sentiment import LABELS, label_count, label_counts, label_share, labelled_total, net_sentiment
 from earshot.functions.times import clock_time, day_of, local_day
-from earshot.operators.ordering import top_k
+from earshot.operators.ordering import distinct_top_k, top_k
 
 
 def newest_posts() -> list[Column]:
@@ -18,22 +18,21 @@ def newest_posts() -> list[Column]:
 
 def daily_counts(mentions: DataFrame, tz: str = "UTC") -> DataFrame:
     """Mentions per ``source`` and day in the zone ``tz``, which ``days`` gives as ``yyyy-MM-dd``."""
-    posts = once_each(mentions, local_day("ts", tz).alias("days"), "source")
-    counts = posts.groupBy("days", "source").agg(F.count("*").alias("mentions"))
-    return counts.withColumn("days", F.col("days").cast("string"))
+    counts = tally(mentions, local_day("ts", tz).alias("days"), "source")
+    return counts.select(F.col("days").cast("string"), "source", "mentions")
 
 
 def sentiment_shares(mentions: DataFrame) -> DataFrame:
     """The Sentiment table: each label's fraction of a source's ``labelled`` mentions."""
-    counts = once_each(mentions, "source", "sentiment").groupBy("source").agg(*label_counts())
+    counts = tally(mentions, "source")
     shares = [label_share(label).alias(label.capitalize()) for label in LABELS]
     return counts.select(F.col("source").alias("Sentiment"), labelled_total().alias("labelled"), *shares)
 
 
 def latest_mentions(mentions: DataFrame, k: int = 100) -> DataFrame:
     """The Latest mentions table: the ``k`` newest, with their ``rank`` and every field as text."""
-    posts = once_each(mentions, "ts", "username", "content", "country", "authority")
-    return top_k(posts, [], newest_posts(), k).select(
+    posts = mentions.select("mention_id", "ts", "username", "content", "country", "authority")
+    return distinct_top_k(posts, [], newest_posts(), k).select(
         "rank",
         "mention_id",
         "username",
@@ -63,11 +62,7 @@ def filter_rollup(mentions: DataFrame) -> DataFrame:
     value. Mentions are summed per account first, so the cube multiplies accounts, not mentions.
     """
     filters = ("country", "lang", "source")
-    per_account = (
-        once_each(mentions, *filters, "username", "sentiment")
-        .groupBy(*filters, "username")
-        .agg(F.count("*").alias("mentions"), label_count("negative"))
-    )
+    per_account = tally(mentions, *filters, "username")
     level = F.concat(*(F.when(F.grouping(name) == 0, name[0]).otherwise("-") for name in filters))
     cube = per_account.cube(*filters).agg(
         level.alias("level"),

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.feed.search import once_each, saved_search_hits
-from earshot.functions.sentiment import label_counts
+from earshot.feed.repeats import once_each, tally
+from earshot.feed.search import saved_search_hits
 from earshot.functions.times import day_of
 from earshot.operators.calendar import days_around
 from earshot.operators.terms import leading_terms, term_counts
@@ -14,9 +14,7 @@ from earshot.operators.terms import leading_terms, term_counts
 
 def search_activity(mentions: DataFrame, searches: DataFrame) -> DataFrame:
     """Matches and their labels per search, UTC day and source."""
-    matches = saved_search_hits(mentions, searches)
-    hits = once_each(matches, "search_id", day_of("ts").alias("day"), "source", "sentiment")
-    return hits.groupBy("search_id", "day", "source").agg(F.count("*").alias("mentions"), *label_counts())
+    return tally(saved_search_hits(mentions, searches), "search_id", day_of("ts").alias("day"), "source")
 
 
 def search_word_clouds(mentions: DataFrame, searches: DataFrame, stop_words: DataFrame, k: int = 25) -> DataFrame:

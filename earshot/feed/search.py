@@ -1,4 +1,4 @@
-"""Selecting mentions: by one search, by all saved searches at once, or by the names they contain."""
+"""Selecting mentions, by one search or by all saved searches at once."""
 
 from __future__ import annotations
 
@@ -7,19 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.columns import ColumnOrName
 from earshot.functions.text import has_token, tokens
 
 
-def once_each(mentions: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """``mention_id`` and ``columns``, without the feed's repeated rows.
-
-    Repeats are exact copies, so they can be dropped after filtering and projecting, when there is
-    least to shuffle. Copies that meet in one task collapse before the shuffle.
-    """
-    return mentions.select("mention_id", *columns).distinct()
-
-
 def in_country(mentions: DataFrame, country: str) -> DataFrame:
     return mentions.where(F.col("country") == country)
 
@@ -49,17 +39,11 @@ class Search:
         return with_keyword(mentions, self.keyword)
 
 
-def naming(mentions: DataFrame, names: DataFrame, name: str) -> DataFrame:
-    """Pair each mention with every row of ``names`` whose lower-case column ``name`` is one of its ``tokens``.
+def saved_search_hits(mentions: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each mention, with its ``tokens``, once per saved search it matches: ``search_id`` and lower-case ``keyword``.
 
-    This is an equi-join on tokens, so the feed is read once however many names there are.
+    This is an equi-join on tokens, so the feed is read once however many searches there are.
     """
-    split = mentions.withColumn("tokens", tokens("content"))
-    return split.withColumn(name, F.explode(F.array_distinct("tokens"))).join(names, name)
-
-
-def saved_search_hits(mentions: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each mention once for every saved search it matches, with ``search_id`` and the lower-case ``keyword``."""
     wanted = searches.select(
         "search_id",
         F.lower("keyword").alias("keyword"),
@@ -67,4 +51,6 @@ def saved_search_hits(mentions: DataFrame, searches: DataFrame) -> DataFrame:
         F.col("lang").alias("_lang"),
     )
     in_scope = "(_country IS NULL OR _country = country) AND (_lang IS NULL OR _lang = lang)"
-    return naming(mentions, wanted, "keyword").where(in_scope).drop("_country", "_lang")
+    split = mentions.withColumn("tokens", tokens("content"))
+    words = split.withColumn("keyword", F.explode(F.array_distinct("tokens")))
+    return words.join(wanted, "keyword").where(in_scope).drop("_country", "_lang")

@@ -11,13 +11,16 @@ class Folder:
     """A folder on a Hadoop-compatible file system, reached with the session's own configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._path_type(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._hadoop.Path(self._path, name))
+
     def names(self) -> list[str]:
         """The visible entries directly inside, sorted; none if the folder is missing."""
         if not self.exists():
@@ -25,13 +28,21 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def require_only(self, *patterns: str) -> None:
+        """Before overwriting: raise unless all entries match the glob patterns or are Spark's own markers."""
+        if not self.exists():
+            return
+        expected = self._hadoop.GlobFilter("{" + ",".join([*patterns, "_SUCCESS", "_temporary", ".*.crc"]) + "}")
+        if len(self._files.listStatus(self._path, expected)) < len(self._files.listStatus(self._path)):
+            raise FileExistsError(f"{self._path.toString()} holds something other than this job's earlier output")
+
     def files_and_bytes(self) -> tuple[int, int]:
         """How many files lie at or below the path, and their total size."""
         summary = self._files.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._path_type(self._path, name))
+        stream = self._files.open(self._hadoop.Path(self._path, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -39,8 +50,8 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a new file that readers see either whole or not at all."""
-        draft = self._path_type(self._path, f"_draft-{uuid.uuid4().hex}")
-        target = self._path_type(self._path, name)
+        draft = self._hadoop.Path(self._path, f"_draft-{uuid.uuid4().hex}")
+        target = self._hadoop.Path(self._path, name)
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

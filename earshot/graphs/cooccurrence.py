@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.fingerprints import set_fingerprint
+from earshot.functions.bits import set_fingerprint
 from earshot.operators.joins import attach
 from earshot.workspace import materialize
 

@@ -10,6 +10,7 @@ from earshot.dashboard.cards import card_fault, page_cards
 from earshot.dashboard.sentiment import decode_sentiment, sentiment_rows
 from earshot.functions.columns import evaluated_once
 from earshot.functions.times import local_time, time_tag
+from earshot.operators.batches import concat_pages
 from earshot.operators.daily_table import daily_table
 from earshot.operators.faults import first_fault
 from earshot.sinks.versioned import Period, VersionedTable, by_period, replace_by
@@ -70,7 +71,8 @@ class RunArchive:
 
     def resume(self, runs: DataFrame) -> None:
         """Add only the runs that are not stored yet, as after a stop."""
-        self.store(runs.join(self._table.read(), "run_id", "left_anti"))
+        remaining = runs.join(self._table.read(), "run_id", "left_anti")
+        self._table.merge(derive_tables(remaining), concat_pages)
 
     def summary(self) -> DataFrame:
         """Every run with its tag and the row counts of its tables, null for those not stored."""

@@ -11,7 +11,8 @@ from earshot.dashboard.cards import CARD_FIELDS
 from earshot.dashboard.sentiment import SENTIMENT_COLUMNS
 from earshot.feed.buzz import term_weights
 from earshot.feed.panels import daily_counts, latest_mentions, sentiment_shares
-from earshot.feed.search import Search, once_each
+from earshot.feed.repeats import once_each
+from earshot.feed.search import Search
 from earshot.functions.sentiment import LABELS, label_counts, label_share
 from earshot.functions.text import tokens
 from earshot.functions.times import day_of

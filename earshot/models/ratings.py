@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.ml.feature import Normalizer
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.models.text_model import TextModel, is_held_out
+from earshot.models.text_model import FEATURES, TextModel, is_held_out
 from earshot.reviews.answer import STARS
 from earshot.reviews.insights import is_rated
 from earshot.sinks.exports import write_csv
@@ -25,8 +26,10 @@ class RatingModel(TextModel):
     def train(cls, rated: DataFrame, text_columns: Sequence[str] = _TEXT_COLUMNS) -> Self:
         """Learn from the texts of rows with a ``rating`` from 1 to 5."""
         examples = rated.select(F.concat_ws(" ", *text_columns).alias("text"), F.col("rating").alias("label"))
+        counter = CountVectorizer(inputCol="phrases", outputCol="counts", minDF=len(STARS), vocabSize=FEATURES)
         unit_length = Normalizer(inputCol="counts", outputCol="features")
-        return cls._fit(examples, STARS, unit_length, LinearRegression(solver="l-bfgs", maxIter=15, regParam=0.5))
+        regression = LinearRegression(solver="l-bfgs", maxIter=15, regParam=0.5)
+        return cls._fit(examples, STARS, Pipeline(stages=[counter, unit_length]), regression)
 
     def score(self, rows: DataFrame, text_columns: Sequence[str] = _TEXT_COLUMNS) -> DataFrame:
         """Add ``predicted``, the stars from 1 to 5 that a row's texts imply."""

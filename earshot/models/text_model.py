@@ -6,17 +6,18 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizer, NGram
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import NGram
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.folders import Folder
 from earshot.functions.text import tokens
 from earshot.sinks.exports import write_table
 from earshot.workspace import cached, side_by_side
 
 # Bounds a model, and the gradients that tasks send, whatever the number of texts.
-VOCABULARY_SIZE = 1 << 16
+FEATURES = 1 << 16
 
 
 def is_held_out(id_column: str) -> Column:
@@ -38,21 +39,24 @@ class TextModel:
     pipeline: PipelineModel
 
     @classmethod
-    def _fit(cls, examples: DataFrame, labels: range, *stages: Estimator | Transformer) -> Self:
-        """Fit ``stages`` on the phrase ``counts`` of examples with ``text`` and ``label``.
+    def _fit(cls, examples: DataFrame, labels: range, featurizer: Pipeline, predictor: Estimator) -> Self:
+        """Fit on examples with ``text`` and ``label``. ``featurizer`` turns ``phrases`` into ``features``.
 
         One empty text per label acts as a prior, so every label is known however few examples there are.
         """
         spark = examples.sparkSession
         prior = spark.range(labels.start, labels.stop, numPartitions=1).selectExpr("'' AS text", "id AS label")
-        counter = CountVectorizer(inputCol="phrases", outputCol="counts", minDF=len(labels), vocabSize=VOCABULARY_SIZE)
-        with cached(_with_phrases(examples.unionByName(prior)).drop("text")) as training:
-            return cls(Pipeline(stages=[counter, *stages]).fit(training))
+        phrases = _with_phrases(examples.unionByName(prior))
+        to_features = featurizer.fit(phrases)
+        with cached(to_features.transform(phrases).select("features", "label")) as vectors:
+            return cls(PipelineModel([*to_features.stages, predictor.fit(vectors)]))
 
     def _apply(self, rows: DataFrame, text: Column) -> DataFrame:
         return self.pipeline.transform(_with_phrases(rows.withColumn("text", text)))
 
     def save(self, path: str) -> None:
+        """Save the model in place of an earlier one at ``path``."""
+        Folder(SparkSession.active(), path).require_only("metadata", "stages")
         self.pipeline.write().overwrite().save(path)
 
     def publish(self, scored: DataFrame, folder: str) -> DataFrame:

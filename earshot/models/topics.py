@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from functools import partial
+from itertools import combinations
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -15,15 +15,29 @@ from pyspark.sql import functions as F
 
 from earshot.functions.text import tokens
 from earshot.operators.terms import leading_terms, term_counts, without_stop_words
-from earshot.workspace import cached, materialize_measured, side_by_side
+from earshot.workspace import cached, materialize_measured
 
 # A term in fewer reviews than this cannot describe a topic, and its high weight would drown those that can.
 _MIN_REVIEW_SHARE = 0.015
-# K-means may settle with two topics merged and another split, so the best of several starts is kept.
-_STARTS = 3
+# K-means tends to settle with two topics merged and another split. With clusters to spare it only splits.
+_CLUSTERS_PER_TOPIC = 4
 _TERMS_PER_NAME = 10
 
 
+def _join_clusters(centres: np.ndarray, sizes: np.ndarray, topics: int) -> np.ndarray:
+    """Each cluster's topic, by Ward's method: keep joining the two groups whose union adds least variance."""
+    topic_of = np.arange(len(centres))
+    while len(groups := np.unique(topic_of)) > topics:
+        size = {group: sizes[topic_of == group].sum() for group in groups}
+        mean = {group: (sizes * (topic_of == group)) @ centres / size[group] for group in groups}
+        added_variance = {
+            (a, b): np.square(mean[a] - mean[b]).sum() / (1 / size[a] + 1 / size[b]) for a, b in combinations(groups, 2)
+        }
+        kept, joined = min(added_variance, key=added_variance.get)
+        topic_of[topic_of == joined] = kept
+    return np.unique(topic_of, return_inverse=True)[1]
+
+
 def review_topics(
     reviews: DataFrame, stop_words: DataFrame, topics: int = 8, vocabulary_size: int = 4096, seed: int = 1
 ) -> DataFrame:
@@ -47,12 +61,12 @@ def review_topics(
     )
     vectors = to_vectors.transform(texts)
     with cached(vectors.select("features")) as training:
-        starts = [partial(KMeans(k=topics, seed=seed + start, maxIter=15).fit, training) for start in range(_STARTS)]
-        model = min(side_by_side(reviews.sparkSession, *starts), key=lambda fitted: fitted.summary.trainingCost)
-
-    names = [
-        " ".join(vocabulary[index].term for index in np.argsort(-centre, kind="stable")[:_TERMS_PER_NAME])
-        for centre in model.clusterCenters()
-    ]
-    topic = F.col("prediction")
+        model = KMeans(k=topics * _CLUSTERS_PER_TOPIC, seed=seed, maxIter=10).fit(training)
+
+    centres = np.array(model.clusterCenters())
+    sizes = np.maximum(model.summary.clusterSizes[: len(centres)], 1)
+    topic_of = _join_clusters(centres, sizes, topics)
+    strongest = [np.argsort(-(sizes * (topic_of == topic)) @ centres, kind="stable") for topic in range(topics)]
+    names = [" ".join(vocabulary[index].term for index in order[:_TERMS_PER_NAME]) for order in strongest]
+    topic = F.lit(topic_of.tolist())[F.col("prediction")]
     return model.transform(vectors).select(*described, topic.alias("topic"), F.lit(names)[topic].alias("top_terms"))

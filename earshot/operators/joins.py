@@ -1,4 +1,4 @@
-"""Joins that stay splittable under skew."""
+"""Joins for the two cases that Spark plans badly by itself: hot keys against aggregates, and rare matches."""
 
 from __future__ import annotations
 
@@ -7,6 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.bits import bit_in_word, word_of
+from earshot.workspace import materialize_measured
+
+BROADCAST_BYTES = 32 << 20
+# A bit filter of this size has at most 2 ** 21 rows of two numbers, however many values it stands for.
+_FILTER_BITS = 1 << 27
+
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join per-key aggregates onto rows, with null as a key like any other, as it is in ``groupBy``.
@@ -18,3 +25,19 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     aliases = {key: f"_attached_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def keep_listed(rows: DataFrame, listed: DataFrame, name: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The few ``rows`` whose text column ``name`` has one of the values in the same column of ``listed``.
+
+    Spark would shuffle all rows before it learns how short the distinct list is. Here the list is
+    measured first and broadcast if it is small. A long list is broadcast as a filter of one bit
+    per value instead, and only the rows that pass it are shuffled for the exact join.
+    """
+    values, size = materialize_measured(listed.select(name).distinct(), bytes=F.sum(F.octet_length(name) + 32))
+    if (size["bytes"] or 0) <= broadcast_bytes:
+        return rows.join(F.broadcast(values), name, "left_semi")
+    slot = F.pmod(F.xxhash64(name), _FILTER_BITS)
+    words = values.groupBy(word_of(slot).alias("_word")).agg(F.bit_or(bit_in_word(slot)).alias("_bits"))
+    is_set = (word_of(slot) == F.col("_word")) & (bit_in_word(slot).bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi").join(values, name, "left_semi")

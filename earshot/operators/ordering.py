@@ -25,7 +25,8 @@ def with_places(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     """Add ``PLACE``, a unique integer that rises along ``order`` within each group.
 
     Range partitioning on key and order spreads a hot group over as many tasks as it needs. The
-    ranges come from a sample, so the result is stored to make all its readers see the same places.
+    ranges come from a first pass over ``rows``, and the result is stored so that all its readers
+    see the same places.
     """
     in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     return materialize(in_order.withColumn(PLACE, F.monotonically_increasing_id()))
@@ -97,6 +98,17 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k
     return rows.withColumn(name, rank).where(F.col(name) <= k)
 
 
+def distinct_top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
+    """``top_k`` of the distinct rows, for few groups and an ``order`` in which only copies tie.
+
+    Removing copies first would shuffle every row. Each task instead keeps what could be among
+    its own first ``k``, and only those contenders are compared.
+    """
+    in_task = Window.partitionBy("_task", *keys).orderBy(*order)
+    ranked = rows.withColumn("_task", F.spark_partition_id()).withColumn("_rank", F.dense_rank().over(in_task))
+    return top_k(ranked.where(F.col("_rank") <= k).select(rows.columns).distinct(), keys, order, k)
+
+
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Each group's median of the non-null values: the middle one, or the mean of the middle two.
 

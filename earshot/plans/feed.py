@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.feed import buzz, panels, saved_searches, sketches
-from earshot.feed.search import once_each, with_keyword
+from earshot.feed.repeats import once_each
+from earshot.feed.search import with_keyword
 from earshot.jobs.search_report import publish_search_report
 from earshot.jobs.stores import ReachStore
 from earshot.operators.daily_table import main_sources_table

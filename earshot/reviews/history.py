@@ -29,7 +29,7 @@ def sightings(captures: DataFrame, members: Sequence[str] = ()) -> DataFrame:
 def rating_history(captures: DataFrame) -> DataFrame:
     """One row per stretch of sightings in which a review kept its rating, with the period it was valid."""
     review = ["review_id"]
-    placed = with_places(sightings(captures), review, SIGHTING_ORDER)
+    placed = with_places(materialize(sightings(captures)), review, SIGHTING_ORDER)
     compared = along_groups(
         placed,
         review,

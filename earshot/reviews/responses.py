@@ -101,8 +101,8 @@ def review_table(raw: DataFrame, products: DataFrame, on_error: OnError = "fail"
         }
     )
     fault = first_fault(
-        null_title=F.col("Title").isNull(),
-        null_text=F.col("ReviewText").isNull(),
+        null_title=F.col("_raw.Title").isNull(),
+        null_text=F.col("_raw.ReviewText").isNull(),
         bad_date=F.col("SubmissionTime").isNull(),
         bad_rating=F.col("Rating").isNull(),
     )

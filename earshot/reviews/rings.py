@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.fingerprints import set_fingerprint
+from earshot.functions.bits import set_fingerprint
 from earshot.functions.times import day_of
 from earshot.graphs.components import connected_components
 from earshot.operators.joins import attach

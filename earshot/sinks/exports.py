@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.folders import Folder
 from earshot.functions.columns import ColumnOrName, quoted
 from earshot.workspace import side_by_side
 
@@ -30,8 +31,9 @@ def write_csv(
     """Write a folder of CSV parts, each with a header, in place of an earlier export at ``path``.
 
     With ``order_by``, which may use columns that are not written, the parts read in name order
-    give the rows in that order.
+    give the rows in that order. A folder that holds anything but such parts is refused.
     """
+    Folder(rows.sparkSession, path).require_only("part-*.csv")
     ordered = rows.orderBy(*order_by) if order_by else rows
     ordered.select(*map(quoted, columns or rows.columns)).write.mode("overwrite").options(**CSV_DIALECT).csv(path)
 
@@ -44,6 +46,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one at ``path``, and read it back."""
+    Folder(rows.sparkSession, path).require_only("part-*.parquet")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -57,6 +57,10 @@ def add_distinct(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return stored.unionByName(incoming).distinct()
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 class VersionedTable:
     """A Parquet table whose parts, given by the SQL expression ``layout``, are replaced atomically."""
 
@@ -64,12 +68,14 @@ class VersionedTable:
         self._spark, self._path, self._layout = spark, path, layout
         self._schema = StructType.fromDDL(schema)
         self._versions = Folder(spark, f"{path}/versions")
+        self._number = max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
 
     def _current(self) -> dict[str, Any]:
-        published = self._versions.names()
-        if not published:
+        while self._versions.holds(_version_file(self._number + 1)):
+            self._number += 1
+        if not self._number:
             return {"number": 0, "layout": self._layout, "parts": {}, "notes": {}}
-        version = json.loads(self._versions.read_text(published[-1]))
+        version = json.loads(self._versions.read_text(_version_file(self._number)))
         if version["layout"] != self._layout:
             raise ValueError(f"{self._path} is laid out by {version['layout']}, not by {self._layout}")
         return version
@@ -105,7 +111,7 @@ class VersionedTable:
         written = {inner.rpartition("=")[2]: inner for inner in self._inside(folder)}
         kept = {part: inner for part, inner in version["parts"].items() if part not in parts}
         version.update(number=version["number"] + 1, parts=kept | written, notes=version["notes"] | notes)
-        self._versions.publish_text(f"{version['number']:010d}.json", json.dumps(version))
+        self._versions.publish_text(_version_file(version["number"]), json.dumps(version))
         return {*parts, *written}
 
     def merge(self, incoming: DataFrame, combine: Combine, also: Collection[str] = (), **notes: Any) -> set[str]:

@@ -31,7 +31,7 @@ def http_transport(
         except urllib.error.HTTPError as refusal:
             return Response(refusal.code, None)
 
-    return Transport(send, concurrency=concurrency, first_pause_s=1.0)
+    return Transport(send, concurrency=concurrency, first_pause_s=1.0, commit_every=1000 * concurrency)
 
 
 def recorded_transport(captures: DataFrame, keys: Sequence[str], *, max_attempts: int = 3) -> Transport:

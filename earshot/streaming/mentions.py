@@ -18,7 +18,8 @@ from earshot.feed.search import saved_search_hits
 from earshot.feed.sessions import SESSION_GAP, join_sessions, session_pieces
 from earshot.functions.sentiment import LABELS, is_labelled, label_counts, label_share, labelled_total
 from earshot.functions.times import as_instant, day_of
-from earshot.operators.ordering import top_k
+from earshot.operators.ordering import distinct_top_k
+from earshot.sinks.exports import write_table
 from earshot.sinks.versioned import DEFAULT_BUCKETS, Period, VersionedTable, add_up_by, by_hash, by_period
 from earshot.sources.tables import SCHEMAS
 from earshot.streaming.job import StreamJob, once_per_batch
@@ -63,7 +64,7 @@ class DailyMentions(StreamJob):
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.col("received_at") > F.col("ts") + F.lit(self._late_after)
         with cached(batch):
-            batch.where(is_late).write.mode("overwrite").parquet(f"{self.folder}/late/batch={batch_id}")
+            write_table(batch.where(is_late), f"{self.folder}/late/batch={batch_id}")
             ones = batch.where(~is_late).select(day_of("ts").alias("day"), "source", F.lit(1).alias("mentions"))
             self._counts.merge(ones, add_up_by("day", "source"), batch_id=batch_id)
 
@@ -160,7 +161,7 @@ class LatestMentions(StreamJob):
         self._panels.merge(batch, self._keep_newest)
 
     def _keep_newest(self, stored: DataFrame, hits: DataFrame) -> DataFrame:
-        return top_k(stored.drop("rank").unionByName(hits).distinct(), ["search_id"], newest_posts(), self._k)
+        return distinct_top_k(stored.drop("rank").unionByName(hits), ["search_id"], newest_posts(), self._k)
 
     def read(self) -> DataFrame:
         return self._panels.read()

@@ -30,15 +30,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _session_folder(spark: SparkSession) -> str:
-    path = f"{shared_folder(spark).rstrip('/')}/earshot-{uuid.uuid4().hex}"
+def _session_folder(spark: SparkSession, shared: str) -> str:
+    path = f"{shared.rstrip('/')}/earshot-{uuid.uuid4().hex}"
     Folder(spark, path).create_until_exit()
     return path
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_session_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

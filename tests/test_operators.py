@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from earshot.operators.batches import successive_batches
 from earshot.operators.daily_table import daily_table
 from earshot.operators.faults import handle_faults
-from earshot.operators.joins import attach
+from earshot.operators.joins import attach, keep_listed
 from earshot.operators.ordering import along_groups, exact_medians, top_k, with_places
 from earshot.session import with_settings
 from tests.building import after, frame, rows_of
@@ -82,6 +82,14 @@ def test_attach_treats_null_as_a_key(rows):
     assert dict(rows_of(counted, "key", "count")) == {key: len(members) for key, members in groups().items()}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6], ids=["bit filter", "broadcast list"])
+def test_keep_listed_is_exact_either_way(spark, broadcast_bytes):
+    words = frame(spark, "word string", zip([None, "", "w7", *(f"w{n}" for n in range(5000))]))
+    listed = [None, "", "unused", *(f"w{n}" for n in range(0, 5000, 7))]
+    kept = keep_listed(words, frame(spark, "word string", zip(listed * 2)), "word", broadcast_bytes)
+    assert rows_of(kept) == sorted(zip(["", "w7", *listed[3:]]))
+
+
 @pytest.mark.parametrize("minutes", [[], [None], [5] * 9, [0, 30, 45, 60, 60, 75, 120, 150, 180, None]])
 def test_successive_batches_hold_every_row_once_and_in_order(spark, minutes):
     moments = [None if minute is None else after(minutes=minute, microseconds=1) for minute in minutes]

@@ -22,6 +22,14 @@ def test_csv_keeps_every_value_and_replaces_earlier_output(spark, folder):
     assert csv_rows(folder) == [["text", "last"], *([value or "", "1"] for value in reversed(values))]
 
 
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_an_export_never_replaces_other_files(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_run_replaces_only_its_own_tag(spark, folder):
     def tables(n):
         return {"first": frame(spark, "n int", [[n]]), "second": frame(spark, "n int", [[-n]])}

@@ -3,6 +3,7 @@ from __future__ import annotations
 import io
 import urllib.error
 import urllib.request
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -79,6 +80,23 @@ def test_a_restart_sends_only_what_has_no_usable_answer(spark, folder):
     assert rows_of(responses, "page", "body") == [(0, "good"), (1, "again"), (2, "again")]
 
 
+def test_a_stop_keeps_the_responses_committed_so_far(spark, folder):
+    lots = count()
+
+    def stop_at_the_third_lot(lot):
+        if next(lots) == 2:
+            raise KeyboardInterrupt
+        return lot
+
+    first = Transport(lambda request, attempt: Response(200, "first"), commit_every=10, prepare=stop_at_the_third_lot)
+    with pytest.raises(KeyboardInterrupt):
+        fetch_pages(spark.range(35), ["id"], first, folder)
+    second = Transport(lambda request, attempt: Response(200, "second"), commit_every=10)
+    responses = fetch_pages(spark.range(35), ["id"], second, folder)
+    assert rows_of(responses, "id") == list(zip(range(35)))
+    assert rows_of(responses.select("body").distinct()) == [("first",), ("second",)]
+
+
 def test_concurrency_bounds_the_tasks_that_send(spark, folder):
     transport = Transport(lambda request, attempt: Response(200, str(TaskContext.get().partitionId())), concurrency=2)
     responses = fetch_pages(spark.range(600, numPartitions=8), ["id"], transport, folder)
