@@ -13,7 +13,7 @@ from earshot.functions.columns import evaluated_once
 from earshot.functions.numbers import to_int
 from earshot.functions.payloads import parse_payload
 from earshot.functions.times import epoch_day, zone_or_utc
-from earshot.operators.faults import OnError, first_fault, handle_faults
+from earshot.operators.faults import OnError, accepted, first_fault, handle_faults
 
 _SOURCES = "array<struct<source: string, mentions: array<struct<dateTime: bigint, mention: string>>>>"
 
@@ -40,20 +40,33 @@ def _first_points() -> Column:
     return F.get("series", 0)["points"]
 
 
-def explode_activity(runs: DataFrame, key: str = SUB_QUERY) -> DataFrame:
-    """One row per point: the run's columns, ``source_pos``, ``source``, ``pos``, ``epoch_ms`` and ``mentions``."""
+def explode_activity(runs: DataFrame, key: str = SUB_QUERY, on_error: OnError = "fail") -> DataFrame:
+    """One row per point: the run's columns, ``source_pos``, ``source``, ``pos``, ``epoch_ms`` and ``mentions``.
+
+    A point without a source, an instant or a count is a fault. So is an unreadable payload, which
+    gives one row without a point if faults are kept.
+    """
     others = [name for name in runs.columns if name not in CAPTURE_COLUMNS]
-    return (
+    points = (
         decode_activity(runs, key)
-        .select(*others, F.posexplode("series").alias("source_pos", "one"))
-        .select(*others, "source_pos", "one.source", F.posexplode("one.points").alias("pos", "point"))
-        .select(*others, "source_pos", "source", "pos", "point.*")
+        .withColumn("unreadable", F.col("series").isNull())
+        .select("*", F.posexplode_outer("series").alias("source_pos", "one"))
+        .select("*", F.posexplode_outer("one.points").alias("pos", "point"))
+        .where("unreadable OR pos IS NOT NULL")
+    )
+    fault = first_fault(
+        unreadable=F.col("unreadable"),
+        unnamed_source=F.col("one.source").isNull(),
+        undated_point=F.col("point.epoch_ms").isNull(),
+        bad_count=F.col("point.mentions").isNull(),
     )
+    checked = points.select(*others, "source_pos", "one.source", "pos", "point.*", fault.alias("error"))
+    return handle_faults(checked, on_error)
 
 
 def countable_points(runs: DataFrame) -> DataFrame:
-    """The points of ``explode_activity`` that have a source, an instant and a count."""
-    return explode_activity(runs).dropna(subset=["source", "epoch_ms", "mentions"])
+    """The points of ``explode_activity`` that have no fault."""
+    return accepted(explode_activity(runs, on_error="keep"))
 
 
 def align_by_date(runs: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.times import displayed_moment
-from earshot.operators.faults import OnError, first_fault, handle_faults
-from earshot.operators.markup import extract_records, records
+from earshot.operators.faults import OnError
+from earshot.operators.markup import extract_records, missing_field, records
 
 # A card's element, then the columns of the Latest mentions table with the class that marks each.
 CARD_TAG, CARD_CLASS = "div", "latestMention"
@@ -26,15 +26,15 @@ def page_cards() -> Column:
     return records("page_html", CARD_TAG, CARD_CLASS, CARD_FIELDS)
 
 
-def card_fault(card: Column) -> Column:
-    """Names the first field that a card lacks; null for a complete card."""
-    return first_fault(**{f"no_{name}": card[name].isNull() for name in CARD_FIELDS})
+def page_fault(cards: Column) -> Column:
+    """Why a list of ``page_cards`` cannot be stored as a whole, or null if it can."""
+    card_faults = F.array_compact(F.transform(cards, lambda card: missing_field(card, CARD_FIELDS)))
+    return F.when(cards.isNull(), "no_page").otherwise(F.get(card_faults, 0))
 
 
 def mention_cards(runs: DataFrame, on_error: OnError = "fail") -> DataFrame:
     """Every run's Latest mentions table: the run's other columns, ``pos`` and the six fields as shown."""
-    cards = extract_records(runs, CARD_TAG, CARD_CLASS, CARD_FIELDS, html="page_html")
-    return handle_faults(cards.withColumn("error", card_fault(F.struct(*CARD_FIELDS))), on_error)
+    return extract_records(runs, CARD_TAG, CARD_CLASS, CARD_FIELDS, "page_html", on_error)
 
 
 def typed_cards(cards: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.dashboard.activity import daily_cells, with_aligned_days
-from earshot.dashboard.cards import card_fault, page_cards
+from earshot.dashboard.cards import page_cards, page_fault
 from earshot.dashboard.sentiment import decode_sentiment, sentiment_rows
 from earshot.functions.columns import evaluated_once
 from earshot.functions.times import local_time, time_tag
@@ -34,11 +34,10 @@ def derive_tables(runs: DataFrame) -> DataFrame:
         .withColumnRenamed("error", "sentiment_error")
         .withColumn("cards", evaluated_once(page_cards()))
     )
-    first_card_fault = F.get(F.array_compact(F.transform("cards", card_fault)), 0)
     errors = {
         "daily_mentions": F.col("daily_error"),
         "sentiment": F.col("sentiment_error"),
-        "latest_mentions": F.when(F.col("cards").isNull(), "no_page").otherwise(first_card_fault),
+        "latest_mentions": page_fault(F.col("cards")),
     }
     error = F.coalesce(*errors.values())
     return decoded.select(
@@ -60,7 +59,7 @@ class RunArchive:
     and a run does not cost three tiny files. Rows are partitioned by the ``period`` of their tag.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = "week"):
+    def __init__(self, spark: SparkSession, folder: str, period: Period = "day"):
         self._spark = spark
         self._table = VersionedTable(spark, f"{folder}/runs", _SCHEMA, by_period(period, _TAG_DAY))
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from earshot.dashboard.cards import CARD_FIELDS
 from earshot.dashboard.sentiment import SENTIMENT_COLUMNS
-from earshot.feed.buzz import term_weights
 from earshot.feed.panels import daily_counts, latest_mentions, sentiment_shares
 from earshot.feed.repeats import once_each
 from earshot.feed.search import Search
@@ -21,6 +20,8 @@ from earshot.operators.terms import leading_terms, term_counts
 from earshot.sinks.exports import current_run_tag, write_run
 from earshot.workspace import materialize
 
+PANEL_ROWS = 100
+
 
 @dataclass(frozen=True)
 class SearchReport:
@@ -28,7 +29,7 @@ class SearchReport:
     summary: DataFrame
 
 
-def summarise_sources(hits: DataFrame, stop_words: DataFrame, keyword: str) -> DataFrame:
+def _summarise_sources(hits: DataFrame, terms: DataFrame, keyword: str) -> DataFrame:
     """Per source of distinct hits: volume, peak day, sentiment shares, newest hit and most frequent other term."""
     # The complement reverses the ids' order, so the greatest struct is the newest hit with the lowest id.
     recency = F.struct("ts", F.bitwise_not("mention_id").alias("reversed_id"))
@@ -42,8 +43,7 @@ def summarise_sources(hits: DataFrame, stop_words: DataFrame, keyword: str) -> D
         *(F.sum(label).alias(label) for label in LABELS),
         F.bitwise_not(F.max("latest")["reversed_id"]).alias("latest_id"),
     )
-    words = F.array_remove(tokens("content"), F.lower(F.lit(keyword)))
-    top_terms = leading_terms(term_counts(hits, words, stop_words, ["source"]), 1, ["source"])
+    top_terms = leading_terms(terms.where(F.col("term") != keyword.lower()), 1, ["source"])
     return overall.join(top_terms, "source", "left").select(
         "source",
         "mentions",
@@ -66,11 +66,13 @@ def publish_search_report(
     run_tag = run_tag or current_run_tag()
     columns = ("ts", "source", "username", "content", "country", "authority", "sentiment")
     hits = materialize(once_each(search.hits(mentions), *columns))
+    terms = materialize(term_counts(hits, tokens("content"), stop_words, ["source"]))
+    word_cloud = leading_terms(terms.groupBy("term").agg(F.sum("n").alias("n")), PANEL_ROWS)
     panels = {
         "daily_mentions": daily_table(daily_counts(hits), ["days"], fill=0).orderBy("days"),
         "sentiment": sentiment_shares(hits).select(*SENTIMENT_COLUMNS).orderBy("Sentiment"),
-        "top_terms": term_weights(hits, stop_words).sortWithinPartitions("rank"),
-        "latest_mentions": latest_mentions(hits).sortWithinPartitions("rank").select(*CARD_FIELDS),
+        "top_terms": word_cloud.sortWithinPartitions("rank"),
+        "latest_mentions": latest_mentions(hits, PANEL_ROWS).sortWithinPartitions("rank").select(*CARD_FIELDS),
     }
     write_run(panels, folder, run_tag)
-    return SearchReport(run_tag, summarise_sources(hits, stop_words, search.keyword))
+    return SearchReport(run_tag, _summarise_sources(hits, terms, search.keyword))

@@ -16,13 +16,14 @@ from earshot.functions.text import collapse_whitespace, strip_text
 from earshot.operators.faults import accepted
 from earshot.operators.ordering import top_k
 from earshot.reviews.history import SIGHTING_ORDER, sightings
-from earshot.sinks.versioned import DEFAULT_BUCKETS, Period, VersionedTable, by_hash, by_period
+from earshot.session import parallel_tasks
+from earshot.sinks.versioned import Period, VersionedTable, by_hash, by_period
 
 _DAY_MS = 86_400_000
 
 
 class ReviewStore:
-    """The latest version of every review that any crawl has seen. ``buckets`` is fixed once data is stored."""
+    """The latest version of every review that any crawl has seen. A merge rewrites the ``buckets`` it touches."""
 
     _SCHEMA = """
         review_id string, first_seen timestamp_ntz,
@@ -30,8 +31,9 @@ class ReviewStore:
                       product_id: string, title: string, review_text: string, rating: int>
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = VersionedTable(spark, f"{folder}/reviews", self._SCHEMA, by_hash(buckets, "review_id"))
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        layout = by_hash(buckets or parallel_tasks(spark), "review_id")
+        self._table = VersionedTable(spark, f"{folder}/reviews", self._SCHEMA, layout)
 
     def merge(self, captures: DataFrame) -> None:
         """Insert the new reviews of a batch of responses, and update those it saw later than before."""
@@ -100,7 +102,7 @@ class CardArchive:
     _MENTION = ("search_id", "username", "posted_at", "content")
     _CARD = "search_id bigint, username string, posted_at timestamp_ntz, content string, country string, authority int"
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = "month"):
+    def __init__(self, spark: SparkSession, folder: str, period: Period = "day"):
         layout = by_period(period, "posted_at")
         showing = f"{self._CARD}, run_id bigint, started_at timestamp_ntz, pos int"
         archived = f"{self._CARD}, runs bigint, first_seen timestamp_ntz"

@@ -67,9 +67,9 @@ def _subject_links(subjects: DataFrame) -> DataFrame:
         subjects.withColumn("following", following)
         .select("*", F.inline("following"))
         .where("other_sentence_pos <> sentence_pos AND other <> term")
-        .selectExpr("language", "review_id", "stack(2, term, other, other, term) AS (term, other)")
-        .groupBy("language", "term", "other")
+        .groupBy("language", F.least("term", "other").alias("a"), F.greatest("term", "other").alias("b"))
         .agg(F.count_distinct("review_id").alias("n"))
+        .selectExpr("language", "stack(2, a, b, b, a) AS (term, other)", "n")
     )
     margins = pairs.groupBy("language", "term").agg(F.sum("n").alias("term_n"))
     counted = (

@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from typing import Self
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.feed.repeats import once_each
 from earshot.functions.sentiment import LABELS, is_labelled
-from earshot.models.text_model import FEATURES, TextModel, is_held_out
+from earshot.models.text_model import TextModel, is_held_out
 from earshot.sinks.exports import write_csv
 from earshot.workspace import materialize
 
@@ -26,10 +24,9 @@ class SentimentModel(TextModel):
         """Learn from mentions with ``content`` and one of the three labels as ``sentiment``."""
         label = F.array_position(F.lit(list(LABELS)), F.col("sentiment")) - 1
         examples = labelled.select(F.col("content").alias("text"), label.alias("label"))
-        hashing = HashingTF(inputCol="phrases", outputCol="features", numFeatures=FEATURES, binary=True)
         # Unscaled features make the penalty bite hardest on rare phrases, which are mostly noise.
-        regression = LogisticRegression(maxIter=15, regParam=1e-4, standardization=False)
-        return cls._fit(examples, range(len(LABELS)), Pipeline(stages=[hashing]), regression)
+        regression = LogisticRegression(featuresCol="counts", maxIter=15, regParam=1e-4, standardization=False)
+        return cls._fit(examples, range(len(LABELS)), regression)
 
     def score(self, mentions: DataFrame) -> DataFrame:
         """Add the ``predicted`` label of each ``content`` and its probability, ``confidence``."""

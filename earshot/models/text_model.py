@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import NGram
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ from earshot.sinks.exports import write_table
 from earshot.workspace import cached, side_by_side
 
 # Bounds a model, and the gradients that tasks send, whatever the number of texts.
-FEATURES = 1 << 16
+_FEATURES = 1 << 16
 
 
 def is_held_out(id_column: str) -> Column:
@@ -25,11 +25,12 @@ def is_held_out(id_column: str) -> Column:
     return F.col(id_column) % 5 == 0
 
 
-def _with_phrases(rows: DataFrame) -> DataFrame:
-    """Add ``phrases``: the tokens of ``text`` and their pairs, which let a model learn "not good"."""
-    words = rows.withColumn("words", F.array_prepend(tokens("text"), "^"))
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
-    return paired.withColumn("phrases", F.concat("words", "pairs")).drop("words", "pairs")
+def _with_counts(rows: DataFrame) -> DataFrame:
+    """Add ``counts``, a hashed vector of the tokens of ``text`` and their pairs, which let a model learn "not good"."""
+    words = F.transform(tokens("text"), lambda word: F.hash(word))
+    pairs = F.zip_with("words", F.array_prepend("words", 0), lambda word, before: F.hash(before, word))
+    phrases = rows.withColumn("words", words).withColumn("phrases", F.concat("words", pairs))
+    return HashingTF(inputCol="phrases", outputCol="counts", numFeatures=_FEATURES).transform(phrases)
 
 
 @dataclass(frozen=True)
@@ -39,20 +40,18 @@ class TextModel:
     pipeline: PipelineModel
 
     @classmethod
-    def _fit(cls, examples: DataFrame, labels: range, featurizer: Pipeline, predictor: Estimator) -> Self:
-        """Fit on examples with ``text`` and ``label``. ``featurizer`` turns ``phrases`` into ``features``.
+    def _fit(cls, examples: DataFrame, labels: range, *stages: Estimator | Transformer) -> Self:
+        """Fit ``stages`` on the ``counts`` of examples with ``text`` and ``label``.
 
         One empty text per label acts as a prior, so every label is known however few examples there are.
         """
         spark = examples.sparkSession
         prior = spark.range(labels.start, labels.stop, numPartitions=1).selectExpr("'' AS text", "id AS label")
-        phrases = _with_phrases(examples.unionByName(prior))
-        to_features = featurizer.fit(phrases)
-        with cached(to_features.transform(phrases).select("features", "label")) as vectors:
-            return cls(PipelineModel([*to_features.stages, predictor.fit(vectors)]))
+        with cached(_with_counts(examples.unionByName(prior)).select("counts", "label")) as vectors:
+            return cls(Pipeline(stages=list(stages)).fit(vectors))
 
     def _apply(self, rows: DataFrame, text: Column) -> DataFrame:
-        return self.pipeline.transform(_with_phrases(rows.withColumn("text", text)))
+        return self.pipeline.transform(_with_counts(rows.withColumn("text", text)))
 
     def save(self, path: str) -> None:
         """Save the model in place of an earlier one at ``path``."""

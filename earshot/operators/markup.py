@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache
 from html import unescape
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.columns import ColumnOrName
 from earshot.functions.text import strip_text
+from earshot.operators.faults import OnError, first_fault, handle_faults
 
 # HTML's void elements, which have neither content nor an end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -59,9 +60,11 @@ def _page_records(
             classes, closes_itself = read_attributes(attributes[index])
             # An element is a range of the page's texts. It reaches to the end unless it is closed.
             extent = [index + 1, None]
-            for record in open_records:
-                for field in classes:
-                    record.setdefault(field, extent)
+            for field in classes:
+                # Once a record has a field, so have all the records around it.
+                for record in reversed(open_records):
+                    if record.setdefault(field, extent) is not extent:
+                        break
             open_elements.append((name, extent, len(open_records)))
             open_count[name] += 1
             if name == tag and (css_class is None or css_class in classes):
@@ -106,10 +109,24 @@ def records(html: ColumnOrName, tag: str, css_class: str | None, fields: Mapping
     return F.transform(field_texts(html), named)
 
 
+def missing_field(record: Column, fields: Iterable[str]) -> Column:
+    """The fault ``no_<field>`` for the first field that a record lacks; null for a complete record."""
+    return first_fault(**{f"no_{name}": record[name].isNull() for name in fields})
+
+
 def extract_records(
-    pages: DataFrame, tag: str, css_class: str | None, fields: Mapping[str, str], html: str = "html"
+    pages: DataFrame,
+    tag: str,
+    css_class: str | None,
+    fields: Mapping[str, str],
+    html: str = "html",
+    on_error: OnError = "fail",
 ) -> DataFrame:
-    """One row per record of ``records``: the page's other columns, ``pos`` from 0, and the fields."""
+    """One row per record of ``records``: the page's other columns, ``pos`` from 0, and the fields.
+
+    A record that lacks a field is a fault.
+    """
     others = [name for name in pages.columns if name != html]
-    found = F.posexplode(records(html, tag, css_class, fields)).alias("pos", "_record")
-    return pages.select(*others, found).select(*others, "pos", "_record.*")
+    found = pages.select(*others, F.posexplode(records(html, tag, css_class, fields)).alias("pos", "_record"))
+    fault = missing_field(F.col("_record"), fields)
+    return handle_faults(found.select(*others, "pos", "_record.*", fault.alias("error")), on_error)

@@ -39,7 +39,7 @@ def latest_mentions_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_run_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every run's three tables under its time tag, and count the rows stored for each."""
-    archive = RunArchive(spark, scratch_path(spark, "run-archive"))
+    archive = RunArchive(spark, scratch_path(spark, "run-archive"), period="month")
     archive.resume(_runs(spark, data_dir))
     return archive.summary()
 
@@ -76,7 +76,7 @@ def sentiment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mention_card_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention that a search's pages have shown, typed and once, from merging the runs in two batches."""
-    archive = CardArchive(spark, scratch_path(spark, "card-archive"))
+    archive = CardArchive(spark, scratch_path(spark, "card-archive"), period="month")
     for batch in successive_batches(_runs(spark, data_dir), "run_id", 2):
         archive.merge(batch)
     return archive.read()
@@ -85,4 +85,4 @@ def mention_card_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card extraction applied to arbitrary web pages: the first advertisement in each page's body."""
     pages = read_table(spark, data_dir, "pages", spread=True).select("page_id", "html")
-    return extract_records(pages, tag="body", css_class=None, fields={"ad": "ad"})
+    return extract_records(pages, tag="body", css_class=None, fields={"ad": "ad"}, on_error="keep").drop("error")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.feed import buzz, panels, saved_searches, sketches
+from earshot.feed import buzz, delivery, panels, saved_searches, sketches
 from earshot.feed.repeats import once_each
 from earshot.feed.search import with_keyword
 from earshot.jobs.search_report import publish_search_report
@@ -103,6 +103,11 @@ def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return buzz.trending_terms(read_table(spark, data_dir, "mentions"), read_table(spark, data_dir, "stop_words"))
 
 
+def feed_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's repeated and late mentions per week, which show how much the live daily counts leave out."""
+    return delivery.delivery_health(read_table(spark, data_dir, "mentions"))
+
+
 def approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated accounts active on each source per day, week and month, from stored daily sketches."""
     store = ReachStore(spark, scratch_path(spark, "reach-store"))

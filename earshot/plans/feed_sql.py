@@ -143,3 +143,11 @@ SELECT week, term, (row_number() OVER (PARTITION BY week ORDER BY growth DESC, n
        n, previous, growth
 FROM rising QUALIFY rank <= 20
 """
+
+FEED_DELIVERY_HEALTH = """
+SELECT source, date_trunc('week', ts)::DATE AS week, count(DISTINCT mention_id) AS mentions,
+       count(*) - count(DISTINCT mention_id) AS repeats,
+       count(DISTINCT mention_id) FILTER (received_at > ts + INTERVAL 24 HOUR) AS late,
+       max(date_diff('microsecond', ts, received_at)) / 1e6 AS max_lag_s
+FROM mentions GROUP BY ALL
+"""

@@ -35,6 +35,11 @@ def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.review_bursts(read_table(spark, data_dir, "reviews"))
 
 
+def resubmitted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews that their author had already sent under another id, and that inflate a product's counts."""
+    return insights.resubmitted_reviews(read_table(spark, data_dir, "reviews"))
+
+
 def comment_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each product's reviews get an answer, and how long that takes."""
     reviews, comments = read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "review_comments")

@@ -57,6 +57,14 @@ FROM daily d LEFT JOIN rated r ON r.product_id = d.product_id AND r.day BETWEEN
 GROUP BY d.product_id, d.day, n, avg_rating HAVING 7 * n >= n_before
 """
 
+RESUBMITTED_REVIEWS = """
+SELECT review_id, product_id, author_id, first_value(review_id) OVER same AS original_id,
+       date_diff('microsecond', first_value(submitted_at) OVER same, submitted_at) / 1e6 AS delay_s
+FROM reviews WHERE author_id NOTNULL
+WINDOW same AS (PARTITION BY product_id, author_id, rating, title, review_text ORDER BY submitted_at, review_id)
+QUALIFY review_id <> original_id
+"""
+
 COMMENT_RESPONSE_TIMES = """
 WITH waits AS (
     SELECT product_id, (

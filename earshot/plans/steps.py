@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earshot.dashboard import activity, cards, sentiment
 from earshot.feed import buzz, panels, search
 from earshot.functions import numbers, payloads, text, times
-from earshot.operators import batches, daily_table, markup
+from earshot.operators import batches, daily_table
 from earshot.plans import WANTED_CATEGORY, WATCHED_SEARCH
 from earshot.reviews import answer, request, responses
 from earshot.sinks import exports
@@ -29,6 +29,10 @@ def _raw_member(spark: SparkSession, data_dir: str, member: str) -> DataFrame:
     return responses.listed_reviews(decoded).select("capture_id", "pos", member)
 
 
+def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "dashboard_runs", spread=True)
+
+
 def _feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.daily_counts(read_table(spark, data_dir, "mentions"))
 
@@ -118,21 +122,21 @@ def to_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point of every captured activity series."""
-    points = activity.explode_activity(read_table(spark, data_dir, "dashboard_runs", spread=True))
-    return points.select("run_id", "source_pos", "source", "pos", "epoch_ms", "mentions")
+    """Every point of every captured activity series, and every unreadable payload, with its ``error``."""
+    points = activity.explode_activity(_runs(spark, data_dir), on_error="keep")
+    return points.select("run_id", "source_pos", "source", "pos", "epoch_ms", "mentions", "error")
 
 
 def epoch_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day on which each activity point falls in its run's zone."""
-    points = activity.explode_activity(read_table(spark, data_dir, "dashboard_runs", spread=True))
+    """The day on which each countable activity point falls in its run's zone."""
+    points = activity.countable_points(_runs(spark, data_dir))
     days = times.epoch_day("epoch_ms", F.col("tz"))
     return points.select("run_id", "source_pos", "pos", "epoch_ms", days.alias("days"))
 
 
 def align_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every sound run's Daily mentions table, before they are pivoted."""
-    return activity.align_by_position(read_table(spark, data_dir, "dashboard_runs", spread=True), "keep")
+    return activity.align_by_position(_runs(spark, data_dir), "keep")
 
 
 def sentiment_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +145,8 @@ def sentiment_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every mention card of every captured dashboard page."""
-    pages = read_table(spark, data_dir, "dashboard_runs", spread=True).select("run_id", "page_html")
-    return markup.extract_records(pages, cards.CARD_TAG, cards.CARD_CLASS, cards.CARD_FIELDS, html="page_html")
+    """Every mention card of every captured dashboard page, with an ``error`` if it lacks a field."""
+    return cards.mention_cards(_runs(spark, data_dir).select("run_id", "page_html"), "keep")
 
 
 def in_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of ``earshot.plans.steps`` in DuckDB's SQL."""
 
 from earshot.plans import dashboard_sql, feed_sql, service_sql
-from earshot.plans.shared_sql import ACTIVITY, PAGE_URL, RESPONSES, collapsed, main_sources, stripped, words
+from earshot.plans.shared_sql import ACTIVITY, PAGE_URL, RESPONSES, collapsed, json_list, main_sources, stripped, words
 
 _COUNTS = """
 counts AS (
@@ -65,9 +65,21 @@ TO_INT = f"""
 WITH {RESPONSES} SELECT capture_id, pos, raw_rating AS Rating, listings.Rating::BIGINT AS stars FROM listings
 """
 
-EXPLODE_ACTIVITY = f"WITH {ACTIVITY} SELECT run_id, source_pos, source, pos, ms AS epoch_ms, mentions FROM points"
+EXPLODE_ACTIVITY = f"""
+WITH {ACTIVITY}
+SELECT run_id, source_pos, source, pos, ms AS epoch_ms, mentions,
+       CASE WHEN source IS NULL THEN 'unnamed_source' WHEN ms IS NULL THEN 'undated_point'
+            WHEN mentions IS NULL THEN 'bad_count' END AS error
+FROM points
+UNION ALL BY NAME
+SELECT run_id, 'unreadable' AS error FROM runs WHERE {json_list("activity_json", "$.query1.sources")} IS NULL
+"""
 
-EPOCH_DAY = f"WITH {ACTIVITY} SELECT run_id, source_pos, pos, ms AS epoch_ms, days FROM points"
+EPOCH_DAY = f"""
+WITH {ACTIVITY}
+SELECT run_id, source_pos, pos, ms AS epoch_ms, days
+FROM points WHERE source NOTNULL AND ms NOTNULL AND mentions NOTNULL
+"""
 
 ALIGN_BY_POSITION = f"WITH {ACTIVITY} SELECT * FROM cells"
 

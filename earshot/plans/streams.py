@@ -13,6 +13,8 @@ from earshot.workspace import scratch_path
 
 # A backfill delivers mentions in the order they were received, so their ids need not be kept for long.
 _MAX_DISORDER = "1 day"
+# Its batches span months, so parts of a single day would spare no rewriting.
+_PERIOD = "month"
 
 
 def _backfilled(job: StreamJob, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def stream_rating_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unanswered_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one- and two-star reviews left without a comment for three days, from the two streams."""
-    return _backfilled(UnansweredReviews(spark, scratch_path(spark, "unanswered-reviews")), data_dir)
+    return _backfilled(UnansweredReviews(spark, scratch_path(spark, "unanswered-reviews"), period=_PERIOD), data_dir)
 
 
 def stream_daily_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +70,5 @@ def stream_latest_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_posting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's bursts of posting, which give away rants and automated accounts."""
-    job = PostingSessions(spark, scratch_path(spark, "posting-sessions"), max_disorder=_MAX_DISORDER)
+    job = PostingSessions(spark, scratch_path(spark, "posting-sessions"), period=_PERIOD, max_disorder=_MAX_DISORDER)
     return _backfilled(job, data_dir)

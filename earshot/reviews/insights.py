@@ -113,3 +113,26 @@ def comment_response_times(reviews: DataFrame, comments: DataFrame) -> DataFrame
         .fillna({"n_answered": 0})
         .select("product_id", "n_reviews", "n_answered", "median_wait_s", "max_wait_s")
     )
+
+
+def resubmitted_reviews(reviews: DataFrame) -> DataFrame:
+    """Reviews that repeat an earlier one by the same author, with its ``original_id`` and the ``delay_s`` since.
+
+    A form that is sent twice gives two ids, and both count in a product's statistics. A repeat has
+    the same product, rating, title and text; guests cannot be told apart and are left out.
+    """
+    # A digest stands in for the texts, so they are not shuffled.
+    content = F.unhex(F.sha2(F.to_json(F.struct("rating", "title", "review_text")), 256))
+    same = ["product_id", "author_id", "content"]
+    signed = reviews.where(F.col("author_id").isNotNull()).withColumn("content", content)
+    sent = materialize(signed.select("review_id", "submitted_at", *same))
+    earliest = F.min(F.struct("submitted_at", "review_id"))
+    firsts = sent.groupBy(*same).agg(earliest.alias("first"), F.count("*").alias("n"))
+    repeats = attach(sent, firsts.where("n > 1"), same).where("review_id <> first.review_id")
+    return repeats.select(
+        "review_id",
+        "product_id",
+        "author_id",
+        F.col("first.review_id").alias("original_id"),
+        seconds_between("first.submitted_at", "submitted_at").cast("double").alias("delay_s"),
+    )

@@ -19,14 +19,15 @@ SETTINGS = {
 
 # One JVM runs many short stages here, so fixed costs per stage matter more than on a cluster.
 LOCAL_SETTINGS = {
-    "spark.driver.memory": "8g",
+    "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": (
-        "-Xms4g -XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
-        " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+        "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+        " -XX:InitialRAMPercentage=12 -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
     ),
     "spark.buffer.pageSize": "2m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.ui.explainMode": "simple",
 }
 

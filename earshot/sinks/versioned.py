@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Collection
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,8 +23,6 @@ from earshot.workspace import cached
 Period = Literal["day", "week", "month"]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-DEFAULT_BUCKETS = 8
-
 
 def by_hash(buckets: int, *columns: str) -> str:
     """A layout of ``buckets`` parts, for tables whose updates land anywhere."""
@@ -62,10 +60,13 @@ def _version_file(number: int) -> str:
 
 
 class VersionedTable:
-    """A Parquet table whose parts, given by the SQL expression ``layout``, are replaced atomically."""
+    """A Parquet table whose parts are replaced atomically.
+
+    ``layout`` is the SQL expression that gives a row's part. A table keeps the one it was created with.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, layout: str):
-        self._spark, self._path, self._layout = spark, path, layout
+        self._spark, self._path, self._first_layout = spark, path, layout
         self._schema = StructType.fromDDL(schema)
         self._versions = Folder(spark, f"{path}/versions")
         self._number = max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
@@ -74,11 +75,11 @@ class VersionedTable:
         while self._versions.holds(_version_file(self._number + 1)):
             self._number += 1
         if not self._number:
-            return {"number": 0, "layout": self._layout, "parts": {}, "notes": {}}
-        version = json.loads(self._versions.read_text(_version_file(self._number)))
-        if version["layout"] != self._layout:
-            raise ValueError(f"{self._path} is laid out by {version['layout']}, not by {self._layout}")
-        return version
+            return {"number": 0, "layout": self._first_layout, "parts": {}, "notes": {}}
+        return json.loads(self._versions.read_text(_version_file(self._number)))
+
+    def _part(self) -> Column:
+        return F.expr(self._current()["layout"]).cast("string")
 
     def _inside(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in Folder(self._spark, f"{self._path}/{folder}").names()]
@@ -92,7 +93,7 @@ class VersionedTable:
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that ``rows`` fall into. The layout bounds their number."""
-        return {part for (part,) in rows.select(F.expr(self._layout).cast("string")).distinct().collect()}
+        return {part for (part,) in rows.select(self._part()).distinct().collect()}
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all parts or only the given ones."""
@@ -105,7 +106,7 @@ class VersionedTable:
         """Put ``rows`` in place of ``parts`` and of any other part they fall into; return those changed."""
         version = self._current()
         folder = f"data/{version['number'] + 1:010d}-{uuid.uuid4().hex[:8]}"
-        laid_out = rows.to(self._schema).withColumn("part", F.expr(self._layout).cast("string"))
+        laid_out = rows.to(self._schema).withColumn("part", self._part())
         # Rebalancing gathers each part into few files and still splits a hot one over many tasks.
         laid_out.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self._path}/{folder}")
         written = {inner.rpartition("=")[2]: inner for inner in self._inside(folder)}

@@ -28,7 +28,8 @@ def backfill(job: StreamJob, data_dir: str, inbox: str, batches: int = 3) -> Non
     }
     spark = with_settings(job.spark, settings)
     history = [
-        successive_batches(read_table(spark, data_dir, name), ARRIVAL_ORDER[name], batches) for name in job.inputs
+        successive_batches(read_table(spark, data_dir, name, spread=True), ARRIVAL_ORDER[name], batches)
+        for name in job.inputs
     ]
     for deliveries in zip(*history, strict=True):
         for name, rows in zip(job.inputs, deliveries, strict=True):

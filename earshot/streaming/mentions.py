@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from earshot.feed.delivery import LATE_AFTER, is_late
 from earshot.feed.panels import newest_posts
 from earshot.feed.search import saved_search_hits
 from earshot.feed.sessions import SESSION_GAP, join_sessions, session_pieces
@@ -20,7 +21,7 @@ from earshot.functions.sentiment import LABELS, is_labelled, label_counts, label
 from earshot.functions.times import as_instant, day_of
 from earshot.operators.ordering import distinct_top_k
 from earshot.sinks.exports import write_table
-from earshot.sinks.versioned import DEFAULT_BUCKETS, Period, VersionedTable, add_up_by, by_hash, by_period
+from earshot.sinks.versioned import Period, VersionedTable, add_up_by, by_hash, by_period
 from earshot.sources.tables import SCHEMAS
 from earshot.streaming.job import StreamJob, once_per_batch
 from earshot.workspace import cached
@@ -50,7 +51,7 @@ class DailyMentions(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        late_after: timedelta = timedelta(hours=24),
+        late_after: timedelta = LATE_AFTER,
         max_disorder: str | None = None,
     ):
         super().__init__(spark, folder)
@@ -62,10 +63,10 @@ class DailyMentions(StreamJob):
         return new.writeStream.foreachBatch(once_per_batch(self._counts, self._update))
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        is_late = F.col("received_at") > F.col("ts") + F.lit(self._late_after)
+        too_late = is_late(self._late_after)
         with cached(batch):
-            write_table(batch.where(is_late), f"{self.folder}/late/batch={batch_id}")
-            ones = batch.where(~is_late).select(day_of("ts").alias("day"), "source", F.lit(1).alias("mentions"))
+            write_table(batch.where(too_late), f"{self.folder}/late/batch={batch_id}")
+            ones = batch.where(~too_late).select(day_of("ts").alias("day"), "source", F.lit(1).alias("mentions"))
             self._counts.merge(ones, add_up_by("day", "source"), batch_id=batch_id)
 
     def read(self) -> DataFrame:
@@ -145,9 +146,7 @@ class LatestMentions(StreamJob):
     inputs = ("mentions",)
     _SCHEMA = "search_id bigint, rank int, mention_id bigint, ts timestamp_ntz, username string, content string"
 
-    def __init__(
-        self, spark: SparkSession, folder: str, searches: DataFrame, k: int = 20, buckets: int = DEFAULT_BUCKETS
-    ):
+    def __init__(self, spark: SparkSession, folder: str, searches: DataFrame, k: int = 20, buckets: int = 4):
         super().__init__(spark, folder)
         self._searches, self._k = searches, k
         self._panels = VersionedTable(spark, f"{folder}/panels", self._SCHEMA, by_hash(buckets, "search_id"))
@@ -182,7 +181,7 @@ class PostingSessions(StreamJob):
         spark: SparkSession,
         folder: str,
         gap: timedelta = SESSION_GAP,
-        period: Period = "week",
+        period: Period = "day",
         max_disorder: str | None = None,
     ):
         super().__init__(spark, folder)

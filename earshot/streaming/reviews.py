@@ -19,7 +19,8 @@ from earshot.reviews.answer import newest
 from earshot.reviews.crawls import CRAWL, capture_log, crawl_status, page_log
 from earshot.reviews.insights import is_bad, is_rated
 from earshot.reviews.responses import REVIEW_COLUMNS, check_responses
-from earshot.sinks.versioned import DEFAULT_BUCKETS, Period, VersionedTable, add_distinct, by_hash, by_period
+from earshot.session import parallel_tasks
+from earshot.sinks.versioned import Period, VersionedTable, add_distinct, by_hash, by_period
 from earshot.streaming.job import StreamJob, once_per_batch
 from earshot.workspace import cached
 
@@ -108,10 +109,11 @@ class RatingBoard(StreamJob):
         recent array<struct<submitted_at: timestamp_ntz, review_id: bigint, rating: int>>
     """
 
-    def __init__(self, spark: SparkSession, folder: str, recent: int = 30, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, recent: int = 30, buckets: int | None = None):
         super().__init__(spark, folder)
         self._recent = recent
-        self._board = VersionedTable(spark, f"{folder}/board", self._SCHEMA, by_hash(buckets, "product_id"))
+        layout = by_hash(buckets or parallel_tasks(spark), "product_id")
+        self._board = VersionedTable(spark, f"{folder}/board", self._SCHEMA, layout)
 
     def writer(self, reviews: DataFrame) -> DataStreamWriter:
         ratings = reviews.where(is_rated()).select("product_id", "submitted_at", "review_id", "rating")
@@ -152,7 +154,7 @@ class UnansweredReviews(StreamJob):
     inputs = ("reviews", "review_comments")
     _REVIEW = "review_id bigint, product_id string, rating int, submitted_at timestamp_ntz"
 
-    def __init__(self, spark: SparkSession, folder: str, hours: int = 72, period: Period = "month"):
+    def __init__(self, spark: SparkSession, folder: str, hours: int = 72, period: Period = "day"):
         super().__init__(spark, folder)
         self._wait = timedelta(hours=hours)
         layout = by_period(period, "submitted_at")

@@ -180,10 +180,12 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
     searches = [("Zelvano", "USA", "en"), ("zelvano", "USA", "en"), ("ZELVANO", None, None), ("not good", None, None)]
     searches += [("電池", "", None), ("the", None, "EN"), ("", None, None)]
     captures = list(_captures(pick))
+    reviews = [_review(pick, review_id) for review_id in range(-20, 420)]
+    resent = [pick.choice(reviews[:9]) | {"review_id": n, "submitted_at": _moment(pick)} for n in range(420, 435)]
     tables = {
         "products": [dict(zip(("product_id", "device", "brand", "model", "category"), row)) for row in devices],
         "authors": [{"author_id": 1}, {"author_id": 2, "author_name": "Bo", "country": "CAN"}],
-        "reviews": [_review(pick, review_id) for review_id in range(-20, 420)],
+        "reviews": [*reviews, *resent],
         "review_comments": _with_copies(pick, [_comment(pick, comment_id) for comment_id in range(500)]),
         "review_pages": [{"capture_id": n, **row} for n, row in enumerate(pick.sample(captures, len(captures)))],
         "mentions": _with_copies(pick, [_mention(pick, mention_id) for mention_id in range(-20, 500)]),

@@ -75,7 +75,8 @@ def test_page_records(spark, data_dir):
 
 def test_mention_cards(spark, data_dir, runs):
     expected = sorted((run["run_id"], pos, *card) for run in runs for pos, card in enumerate(run["cards"]))
-    assert rows_of(steps.extract_records(spark, data_dir)) == expected
+    faults = [f"no_{list(CARD_FIELDS)[row.index(None) - 2]}" if None in row else None for row in expected]
+    assert rows_of(steps.extract_records(spark, data_dir)) == [(*row, why) for row, why in zip(expected, faults)]
     assert rows_of(dashboard.latest_mentions_export(spark, data_dir)) == [(*row, None not in row) for row in expected]
 
 

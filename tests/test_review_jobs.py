@@ -48,8 +48,9 @@ def test_crawls_are_exported_whole_or_reported(spark, folder):
         (4, 0): response([listing(), listing(Rating="five"), listing(Title=None)], 3),
         (5, 0): response([listing()], None),
         (6, 0): response([listing()], 2),
+        (7, 0): response([listing()], 2**63 - 1),
     }
-    export = export_crawls(crawls(spark, 1, 1, 2, 3, 4, 5, 6), catalogue(spark), service(pages), folder)
+    export = export_crawls(crawls(spark, 1, 1, 2, 3, 4, 5, 6, 7), catalogue(spark), service(pages), folder)
 
     titles = [*range(1, 31), 30, 31, 32]
     assert rows_of(export.reviews, "crawl_id", "seq", "Title") == [(1, seq, str(n)) for seq, n in enumerate(titles, 1)]
@@ -60,6 +61,7 @@ def test_crawls_are_exported_whole_or_reported(spark, folder):
         ["p1", "4", "bad_rating"],
         ["p1", "5", "no_total"],
         ["p1", "6", "ran_dry"],
+        ["p1", "7", "ran_dry"],
     ]
 
 

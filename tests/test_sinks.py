@@ -75,9 +75,9 @@ def test_a_stopped_merge_leaves_the_previous_version(spark, counts):
     assert rows_of(counts.read()) == [(1, 6), (2, 1), (11, 1), (21, 5)]
 
 
-def test_a_table_refuses_another_layout(spark, folder, counts):
-    with pytest.raises(ValueError, match="laid out by key div 10"):
-        VersionedTable(spark, folder, COUNTS, "key div 5").read()
+def test_a_table_keeps_the_layout_it_was_created_with(spark, folder, counts):
+    VersionedTable(spark, folder, COUNTS, "key div 5").merge(frame(spark, COUNTS, [(11, 5)]), add_up_by("key"))
+    assert counts.parts() == {"0", "1"} and rows_of(counts.read()) == [(1, 1), (2, 1), (11, 6)]
 
 
 def test_a_published_file_is_never_overwritten(spark, folder):
