@@ -29,7 +29,8 @@ from earshot.sources.tables import read_table, stream_table
 from earshot.sources.transports import http_transport
 from earshot.streaming.backfill import backfill
 from earshot.streaming.mentions import DailyMentions, LatestMentions, PostingSessions, SearchAlerts, SentimentWindows
-from earshot.streaming.reviews import CrawlMonitor, RatingBoard, ReviewIngest, UnansweredReviews
+from earshot.streaming.reviews import CrawlMonitor, RatingBoard, ReviewIngest
+from earshot.streaming.unanswered import UnansweredReviews
 
 # Each store with the table that it merges.
 STORES = {

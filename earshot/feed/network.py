@@ -58,8 +58,8 @@ def conversation_threads(mentions: DataFrame) -> DataFrame:
     A reply to itself or to an unknown mention starts a thread. All three are null for a mention
     whose replies lead into a cycle.
     """
-    replies = mentions.where("reply_to <> mention_id").selectExpr("mention_id AS id", "reply_to AS parent")
-    children = attach(replies, once_each(mentions).toDF("parent"), ["parent"]).distinct()
+    replies = once_each(mentions.where("reply_to <> mention_id"), "reply_to").toDF("id", "parent")
+    children = attach(replies, once_each(mentions).toDF("parent"), ["parent"])
     traced = find_roots(children).selectExpr("id AS mention_id", "root AS root_id", "int(depth) AS depth")
     openers = once_each(mentions).join(traced, "mention_id", "left_anti")
     roots = openers.selectExpr("mention_id", "mention_id AS root_id", "0 AS depth")

@@ -34,11 +34,6 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18, 6)")
 
 
-def as_instant(moment: ColumnOrName) -> Column:
-    """The same UTC moment as a zoned timestamp, the only kind that a watermark accepts."""
-    return F.timestamp_seconds(seconds_between(F.expr(_EPOCH), moment))
-
-
 @cache
 def _zone_names() -> str:
     """The IANA zones that Spark can convert to, joined by commas. Python's own list may differ."""

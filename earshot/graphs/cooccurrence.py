@@ -81,9 +81,9 @@ def strong_links(postings: DataFrame, min_together: int, one_in: int) -> tuple[D
 
     skipped = postings.join(terms, "term").where(F.col("length_class") > F.col("cutoff"))
     found_later = (
-        pairs.drop("together")
-        .join(skipped.select(F.col("term").alias("a"), "text_id", F.col("copies").alias("together")), "a")
-        .join(postings.select(F.col("term").alias("b"), "text_id"), ["b", "text_id"], "left_semi")
+        skipped.selectExpr("term AS a", "text_id", "copies AS together")
+        .transform(attach, pairs.drop("together"), ["a"])
+        .join(postings.selectExpr("term AS b", "text_id"), ["b", "text_id"], "left_semi")
         .drop("text_id")
     )
     totals = pairs.unionByName(found_later).groupBy("a", "b", "n_sum").agg(F.sum("together").alias("together"))

@@ -25,44 +25,47 @@ _STEPS_PER_CYCLE = 8
 # Extrapolation can stall in rare cases, while plain steps always converge.
 _EXTRAPOLATED_CYCLES = 8
 _RESIDUALS = [f"residual_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
+_LAST_STEP_ONLY = np.eye(len(_RESIDUALS))[-1]
 
 
 def _weighted_sum(weights: Sequence[float], columns: Sequence[str]) -> Column:
     return sum(F.col(name) * float(weight) for weight, name in zip(weights, columns, strict=True))
 
 
-def _best_mix(products: np.ndarray) -> np.ndarray:
+def _best_mix(inner_products: Sequence[float]) -> np.ndarray:
     """The weights, summing to 1, that make the shortest vector out of vectors with these inner products."""
+    products = np.reshape(inner_products, (len(_RESIDUALS), -1))
     ridge = np.diag(products.diagonal() * 1e-12 + products[0, 0] * 1e-24)
     weights = np.linalg.solve(products + ridge, np.ones(len(products)))
     return weights / weights.sum()
 
 
+def _push_cycle(graph: ShardedGraph, state: DataFrame, damping: float) -> DataFrame:
+    """Push the first residual along the links step by step, keeping every step's residual as a column."""
+    kept = [own("shards"), own("score")]
+    passed_on = F.coalesce(F.try_divide("weight", "out_weight"), F.lit(0.0)) * damping
+    for last, new in pairwise(_RESIDUALS):
+        kept.append(own(last))
+        received = F.sum(F.col(last) * passed_on).alias(new)
+        state = graph.send(state).groupBy(F.col("dst").alias("id")).agg(*kept, received)
+    return state
+
+
+def _mixed(steps: DataFrame, mix: np.ndarray) -> DataFrame:
+    """The score and residual of a weighted mean of the steps. A residual is part of every later step's score."""
+    score = F.col("score") + _weighted_sum(1 - mix.cumsum(), _RESIDUALS)
+    return steps.select("id", "shards", score.alias("score"), _weighted_sum(mix, _RESIDUALS).alias(_RESIDUALS[0]))
+
+
 def page_rank(graph: ShardedGraph, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``id`` and ``score`` of every vertex. Scores sum to 1; each is within ``tolerance`` of its exact value."""
-    pushes = [
-        F.coalesce(F.sum(F.try_divide("weight", "out_weight") * F.col(last)) * damping, F.lit(0.0)).alias(new)
-        for last, new in pairwise(_RESIDUALS)
-    ]
-    kept = [own(name) for name in ("shards", "score", *_RESIDUALS)]
     products = F.array(*(F.expr(f"sum({first} * {second})") for first in _RESIDUALS for second in _RESIDUALS))
-
     state = graph.vertices().select("id", "shards", F.lit(0.0).alias("score"), F.lit(1.0).alias(_RESIDUALS[0]))
     for cycle in count():
-        for push in pushes:
-            state = graph.send(state).groupBy(F.col("dst").alias("id")).agg(*kept[: len(state.columns) - 1], push)
-        state, measured = materialize_measured(state, vertices=F.count("*"), products=products)
-        if not measured["vertices"]:
-            return state.select("id", "score")
-
-        if cycle < _EXTRAPOLATED_CYCLES:
-            mix = _best_mix(np.reshape(measured["products"], (len(_RESIDUALS), -1)))
-        else:
-            mix = np.eye(len(_RESIDUALS))[-1]
-        # A residual has gone into the score of every later step.
-        score = F.col("score") + _weighted_sum(1 - mix.cumsum(), _RESIDUALS)
-        state = state.select("id", "shards", score.alias("score"), _weighted_sum(mix, _RESIDUALS).alias(_RESIDUALS[0]))
-
+        steps, measured = materialize_measured(_push_cycle(graph, state, damping), n=F.count("*"), products=products)
+        if not measured["n"]:
+            return steps.select("id", "score")
+        state = _mixed(steps, _best_mix(measured["products"]) if cycle < _EXTRAPOLATED_CYCLES else _LAST_STEP_ONLY)
         worst, total = state.agg(F.max(F.abs(_RESIDUALS[0])), F.sum("score")).first()
         # The total may be off by the same fraction as each score.
         if 2 * worst <= tolerance * (1 - worst):

@@ -61,7 +61,7 @@ def review_topics(
     )
     vectors = to_vectors.transform(texts)
     with cached(vectors.select("features")) as training:
-        model = KMeans(k=topics * _CLUSTERS_PER_TOPIC, seed=seed, maxIter=10).fit(training)
+        model = KMeans(k=topics * _CLUSTERS_PER_TOPIC, seed=seed, maxIter=10, solver="row").fit(training)
 
     centres = np.array(model.clusterCenters())
     sizes = np.maximum(model.summary.clusterSizes[: len(centres)], 1)

@@ -197,7 +197,7 @@ def write_run(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {"daily_counts": panels.daily_counts(mentions), "sentiment": panels.sentiment_shares(mentions)}
     run_tag = exports.write_run(tables, root)
     counts, shares = (
-        exports.read_csv(spark, f"{root}/{name}/run_tag={run_tag}", table.schema.toDDL())
+        exports.read_csv(spark, f"{root}/{name}/run_tag={run_tag}", table.schema.toDDL()).fillna("")
         for name, table in tables.items()
     )
     return counts.join(shares.withColumnRenamed("Sentiment", "source"), "source")

@@ -8,7 +8,8 @@ from earshot.sources.tables import read_table
 from earshot.streaming.backfill import backfill
 from earshot.streaming.job import StreamJob
 from earshot.streaming.mentions import DailyMentions, LatestMentions, PostingSessions, SearchAlerts, SentimentWindows
-from earshot.streaming.reviews import CrawlMonitor, RatingBoard, ReviewIngest, UnansweredReviews
+from earshot.streaming.reviews import CrawlMonitor, RatingBoard, ReviewIngest
+from earshot.streaming.unanswered import UnansweredReviews
 from earshot.workspace import scratch_path
 
 # A backfill delivers mentions in the order they were received, so their ids need not be kept for long.

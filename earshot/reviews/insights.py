@@ -94,9 +94,7 @@ def review_bursts(reviews: DataFrame, min_reviews: int = 5, factor: int = 4, loo
 
 def comment_response_times(reviews: DataFrame, comments: DataFrame) -> DataFrame:
     """Per product: how many reviews someone else commented on, and the median and longest wait for that."""
-    replies = comments.select(
-        "review_id", F.col("author_id").alias("commenter_id"), F.col("submitted_at").alias("commented_at")
-    )
+    replies = comments.selectExpr("review_id", "author_id AS commenter_id", "submitted_at AS commented_at").distinct()
     is_own = F.coalesce(F.col("author_id") == F.col("commenter_id"), F.lit(False))
     waits = materialize(
         replies.join(reviews, "review_id")

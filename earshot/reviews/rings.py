@@ -6,7 +6,9 @@ paired up, so each link is sought from its cheap side (after Chiba and Nishizeki
 
 * An author looks at the other voters of those votes that have no more voters than they have votes.
 * At larger votes, an author pairs that vote with their own smaller ones. All authors who hold the
-  same pair are linked, and that clique is never expanded into its edges.
+  same pair of votes are linked to each other: they form a clique.
+
+Small cliques are expanded into their links. Large ones, such as a farm of accounts, are only counted.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ def _shared_votes(reviews: DataFrame) -> DataFrame:
     return attach(attach(cast, voters, ["vote"]), votes, ["author"])
 
 
-def _direct_links(votes: DataFrame) -> DataFrame:
-    """The links ``a`` < ``b`` that busy authors find at their small votes."""
+def _links_of_busy_authors(votes: DataFrame) -> DataFrame:
+    """The links ``a`` < ``b`` that authors find at their small votes."""
     met = votes.where("votes >= voters").alias("x").join(votes.alias("y"), "vote").where("x.author <> y.author")
     pairs = met.groupBy(F.least("x.author", "y.author").alias("a"), F.greatest("x.author", "y.author").alias("b"))
     on_two_products = F.min("vote.product_id") != F.max("vote.product_id")
@@ -40,7 +42,7 @@ def _direct_links(votes: DataFrame) -> DataFrame:
 
 
 def _clique_members(votes: DataFrame) -> DataFrame:
-    """``author``, ``clique`` and its ``lowest`` author, for each pair of votes that several authors hold."""
+    """``author`` and ``clique``, with its ``size`` and ``lowest`` author, for each pair of votes that several hold."""
     held = (
         votes.where("voters > votes")
         .alias("x")
@@ -48,44 +50,53 @@ def _clique_members(votes: DataFrame) -> DataFrame:
         .where("(x.voters, x.vote) > (y.voters, y.vote) AND x.vote.product_id <> y.vote.product_id")
         .selectExpr("author", "struct(x.vote AS larger, y.vote AS smaller) AS clique")
     )
-    cliques = held.groupBy("clique").agg(F.min("author").alias("lowest"), F.max("author").alias("highest"))
-    return attach(held, cliques.where("lowest < highest").drop("highest"), ["clique"])
+    cliques = held.groupBy("clique").agg(F.count("*").alias("size"), F.min("author").alias("lowest"))
+    return attach(held, cliques.where("size > 1"), ["clique"])
+
+
+def _links_within(small_cliques: DataFrame) -> DataFrame:
+    met = small_cliques.alias("x").join(small_cliques.alias("y"), "clique").where("x.author < y.author")
+    return met.selectExpr("x.author AS a", "y.author AS b")
 
 
-def _link_counts(direct: DataFrame, members: DataFrame) -> DataFrame:
-    """Each linked author's number of distinct partners.
+def _link_counts(listed: DataFrame, large_cliques: DataFrame) -> DataFrame:
+    """Each author's number of distinct partners, over the ``listed`` links and the large cliques.
 
-    Authors in exactly the same cliques form one cohort, so a farm of identical accounts is
-    counted by its size rather than pair by pair.
+    Authors in exactly the same large cliques form a cohort. Cohorts that share a clique are linked
+    member for member, so their sizes are added up; a listed link counts only if it is not among those.
     """
-    cohorts = materialize(members.groupBy("author").agg(set_fingerprint("clique").alias("cohort")))
-    delegates = cohorts.groupBy("cohort").agg(F.min("author").alias("author"), F.count("*").alias("size"))
-    seats = members.join(delegates, "author")
+    cohorts = large_cliques.groupBy("author").agg(set_fingerprint("clique").alias("cohort"))
+    delegates = cohorts.groupBy("cohort").agg(F.min("author").alias("author"), F.count("*").alias("members"))
+    seats = large_cliques.join(delegates, "author")
     neighbours = materialize(
         seats.alias("x")
         .join(seats.alias("y"), "clique")
-        .select("x.cohort", F.col("y.cohort").alias("other_cohort"), "y.size")
+        .select("x.cohort", F.col("y.cohort").alias("other_cohort"), "y.members")
         .distinct()
     )
-    partners = neighbours.groupBy("cohort").agg((F.sum("size") - 1).alias("links"))
+    partners = neighbours.groupBy("cohort").agg((F.sum("members") - 1).alias("links"))
     through_cliques = attach(cohorts, partners, ["cohort"]).select("author", "links")
-    only_direct = (
-        direct.select(F.expr("stack(2, a, b, b, a) AS (author, other)"))
-        .join(cohorts, "author", "left")
-        .join(cohorts.toDF("other", "other_cohort"), "other", "left")
+    only_listed = (
+        listed.selectExpr("stack(2, a, b, b, a) AS (author, other)")
+        .transform(attach, cohorts, ["author"], "left")
+        .transform(attach, cohorts.toDF("other", "other_cohort"), ["other"], "left")
         .join(neighbours, ["cohort", "other_cohort"], "left_anti")
         .select("author", F.lit(1).alias("links"))
     )
-    return through_cliques.unionByName(only_direct).groupBy("author").agg(F.sum("links").alias("links"))
+    return through_cliques.unionByName(only_listed).groupBy("author").agg(F.sum("links").alias("links"))
 
 
-def reviewer_rings(reviews: DataFrame) -> DataFrame:
-    """Every linked author with their ``links``, and the lowest author and size of the ring they are in."""
-    spark = reviews.sparkSession
+def reviewer_rings(reviews: DataFrame, small_clique: int = 32) -> DataFrame:
+    """Every linked author with their ``links``, and the lowest author and size of the ring they are in.
+
+    ``small_clique`` is the size up to which cliques are expanded. It affects the work, not the result.
+    """
     votes = materialize(_shared_votes(reviews))
-    direct, members = side_by_side(
-        spark, lambda: materialize(_direct_links(votes)), lambda: materialize(_clique_members(votes))
+    members = materialize(_clique_members(votes))
+    small, large = members.where(F.col("size") <= small_clique), members.where(F.col("size") > small_clique)
+    listed = materialize(_links_of_busy_authors(votes).unionByName(_links_within(small)).distinct())
+    spanning = listed.unionByName(large.selectExpr("lowest AS a", "author AS b"))
+    rings, counts = side_by_side(
+        reviews.sparkSession, lambda: connected_components(spanning), lambda: _link_counts(listed, large)
     )
-    spanning = direct.unionByName(members.selectExpr("lowest AS a", "author AS b"))
-    rings, counts = side_by_side(spark, lambda: connected_components(spanning), lambda: _link_counts(direct, members))
     return counts.toDF("author_id", "links").join(rings.toDF("author_id", "ring_id", "ring_size"), "author_id")

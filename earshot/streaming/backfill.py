@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from earshot.operators.batches import successive_batches
 from earshot.session import parallel_tasks, with_settings
 from earshot.sources.tables import read_table, stream_table
 from earshot.streaming.job import StreamJob
+from earshot.workspace import side_by_side
 
 # The column that rises as a table's rows arrive.
 ARRIVAL_ORDER = {
@@ -32,6 +35,6 @@ def backfill(job: StreamJob, data_dir: str, inbox: str, batches: int = 3) -> Non
         for name in job.inputs
     ]
     for deliveries in zip(*history, strict=True):
-        for name, rows in zip(job.inputs, deliveries, strict=True):
-            rows.write.mode("append").parquet(f"{inbox}/{name}")
+        tables = zip(job.inputs, deliveries, strict=True)
+        side_by_side(spark, *(partial(rows.write.mode("append").parquet, f"{inbox}/{name}") for name, rows in tables))
         job.catch_up(*(stream_table(spark, f"{inbox}/{name}", name) for name in job.inputs))

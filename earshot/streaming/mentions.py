@@ -18,29 +18,16 @@ from earshot.feed.panels import newest_posts
 from earshot.feed.search import saved_search_hits
 from earshot.feed.sessions import SESSION_GAP, join_sessions, session_pieces
 from earshot.functions.sentiment import LABELS, is_labelled, label_counts, label_share, labelled_total
-from earshot.functions.times import as_instant, day_of
+from earshot.functions.times import day_of
 from earshot.operators.ordering import distinct_top_k
 from earshot.sinks.exports import write_table
 from earshot.sinks.versioned import Period, VersionedTable, add_up_by, by_hash, by_period
 from earshot.sources.tables import SCHEMAS
+from earshot.streaming.arrivals import first_arrivals
 from earshot.streaming.job import StreamJob, once_per_batch
 from earshot.workspace import cached
 
 
-def first_arrivals(mentions: DataFrame, max_disorder: str | None = None) -> DataFrame:
-    """A stream of mentions without its repeated rows, in whichever batch they come.
-
-    ``max_disorder``, such as ``"1 day"``, promises that no new mention is delivered that far behind
-    the greatest ``received_at`` so far. Older ids are then forgotten, which bounds the state; their
-    repeats carry the same ``received_at`` and fall behind the watermark. With None, rows may come
-    in any order and every id is kept.
-    """
-    if max_disorder is None:
-        return mentions.dropDuplicates(["mention_id"])
-    timed = mentions.withColumn("_received", as_instant("received_at")).withWatermark("_received", max_disorder)
-    return timed.dropDuplicates(["mention_id", "_received"]).drop("_received")
-
-
 class DailyMentions(StreamJob):
     """Counts mentions per UTC day and source. Those received over ``late_after`` their posting are set aside."""
 

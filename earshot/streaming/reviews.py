@@ -1,4 +1,4 @@
-"""Streaming jobs over review responses, reviews and comments.
+"""Streaming jobs over review responses and reviews.
 
 None of them may lose a row however late it comes, so they set no watermark. What they have to
 remember lies in partitioned tables, of which a batch reads only the parts it touches.
@@ -6,9 +6,6 @@ remember lies in partitioned tables, of which a batch reads only the parts it to
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,10 +14,10 @@ from earshot.operators.joins import attach
 from earshot.operators.ordering import top_k
 from earshot.reviews.answer import newest
 from earshot.reviews.crawls import CRAWL, capture_log, crawl_status, page_log
-from earshot.reviews.insights import is_bad, is_rated
+from earshot.reviews.insights import is_rated
 from earshot.reviews.responses import REVIEW_COLUMNS, check_responses
 from earshot.session import parallel_tasks
-from earshot.sinks.versioned import Period, VersionedTable, add_distinct, by_hash, by_period
+from earshot.sinks.versioned import VersionedTable, add_distinct, by_hash
 from earshot.streaming.job import StreamJob, once_per_batch
 from earshot.workspace import cached
 
@@ -140,60 +137,3 @@ class RatingBoard(StreamJob):
             F.array_max("recent.submitted_at").alias("newest_at"),
             (recent_stars / F.array_size("recent")).alias("recent_avg"),
         )
-
-
-class UnansweredReviews(StreamJob):
-    """Lists the bad reviews that got no comment within ``hours``, once the streams' clock has passed that deadline.
-
-    A comment may arrive before its review or long after it, and then takes the review off the
-    list again; a stream-stream join could not retract a row. Bad reviews and comments are stored
-    by the ``period`` of their submission. A comment can only answer reviews of the hours before
-    it, so a batch rebuilds just the few periods of the list that it can affect.
-    """
-
-    inputs = ("reviews", "review_comments")
-    _REVIEW = "review_id bigint, product_id string, rating int, submitted_at timestamp_ntz"
-
-    def __init__(self, spark: SparkSession, folder: str, hours: int = 72, period: Period = "day"):
-        super().__init__(spark, folder)
-        self._wait = timedelta(hours=hours)
-        layout = by_period(period, "submitted_at")
-        self._events = VersionedTable(spark, f"{folder}/events", f"{self._REVIEW}, is_comment boolean", layout)
-        self._list = VersionedTable(spark, f"{folder}/unanswered", f"{self._REVIEW}, deadline timestamp_ntz", layout)
-
-    def writer(self, reviews: DataFrame, comments: DataFrame) -> DataStreamWriter:
-        written = reviews.select("review_id", "product_id", "rating", "submitted_at", F.lit(False).alias("is_comment"))
-        answers = comments.select("review_id", "submitted_at", F.lit(True).alias("is_comment"))
-        return written.unionByName(answers, allowMissingColumns=True).writeStream.foreachBatch(self._update)
-
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            latest = batch.agg(F.max("submitted_at").cast("string")).first()[0]
-            if latest is None:
-                return
-            touched = self._events.merge(batch.where(F.col("is_comment") | is_bad()), add_distinct)
-        earlier_clock = self._list.note("clock") or latest
-        clock = max(earlier_clock, latest)
-
-        # Parts are named by their first day. Reviews that were still open are looked at again too.
-        parts = sorted(self._events.parts())
-        stale = {part for day in (*touched, earlier_clock[:10]) for part in self._reaching(parts, day)}
-        events = self._events.read([part for part in parts if stale.intersection(self._reaching(parts, part))])
-        overdue = (
-            self._events.read(stale)
-            .where("NOT is_comment")
-            .withColumn("deadline", F.col("submitted_at") + F.lit(self._wait))
-            .where(F.col("deadline") < F.lit(clock).cast("timestamp_ntz"))
-        )
-        comments = events.where("is_comment").selectExpr("review_id AS answered_id", "submitted_at AS answered_at")
-        in_time = F.expr("review_id <=> answered_id AND answered_at BETWEEN submitted_at AND deadline")
-        answered = comments.join(overdue, in_time, "left_semi").selectExpr("answered_id AS review_id").distinct()
-        self._list.replace(stale, overdue.join(answered, "review_id", "left_anti"), clock=clock)
-
-    def _reaching(self, parts: list[str], day: str) -> list[str]:
-        """Those of the sorted ``parts`` that begin by ``day`` and may hold a review still answerable then."""
-        earliest = (datetime.fromisoformat(day) - self._wait).date().isoformat()
-        return parts[max(bisect_right(parts, earliest) - 1, 0) : bisect_right(parts, day)]
-
-    def read(self) -> DataFrame:
-        return self._list.read()

@@ -78,7 +78,6 @@ def test_times_that_the_sessions_zone_skips_are_left_alone(spark):
     skipped = after(hours=1, microseconds=5)
     check(spark, times.clock_time("x"), {skipped: "02:30"}, "timestamp_ntz")
     check(spark, times.time_tag("x"), {skipped: "20240310-023000"}, "timestamp_ntz")
-    check(spark, F.unix_micros(times.as_instant("x")), {skipped: 1710037800000005}, "timestamp_ntz")
     span = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(after(), after(hours=2))])
     assert span.select(times.seconds_between("a", "b")).first()[0] == 7200
 

@@ -130,9 +130,26 @@ def test_buzz_clusters_lose_no_link_to_pruning(spark):
     assert rows_of(buzz_clusters(mentions, table(spark, "stop_words", [{"word": "the"}]))) == expected
 
 
+@pytest.mark.parametrize("small_clique", [1, 3, 100])
+def test_rings_are_the_same_whichever_cliques_are_expanded(spark, small_clique):
+    pick = Random(6)
+    choices = [(f"p{product}", rating) for product in range(40) for rating in (1, 5)]
+    votes = {
+        author: set(pick.choices(choices, [40, 1, 30, 1, 20] + [1] * 75, k=pick.choice([1, 2, 3, 3, 4, 40])))
+        for author in range(70)
+    }
+    votes |= dict.fromkeys([100, 101], {("q", 1), ("r", 1)}) | dict.fromkeys([200, 201], {("s", 1), ("s", 5)})
+    links = [(a, b) for a, b in combinations(votes, 2) if len({product for product, _ in votes[a] & votes[b]}) > 1]
+    partners = Counter(author for link in links for author in link)
+    expected = sorted((author, partners[author], min(ring), len(ring)) for author, ring in components(links).items())
+
+    rows = [{"author_id": who, "product_id": what, "rating": stars} for who in votes for what, stars in votes[who]]
+    assert rows_of(reviewer_rings(table(spark, "reviews", rows * 2), small_clique)) == expected
+
+
 def test_a_farm_of_accounts_is_counted_without_listing_its_pairs(spark):
     farm = range(30_000)
-    votes = [(author, product) for author in farm for product in ("a", "b", f"own{author}")]
+    votes = [(author, product) for author in farm for product in ("a", "b", f"own{author}", f"shared{author // 2}")]
     votes += [(-1, "a"), (-1, "own7"), (-2, "a"), (-2, "elsewhere"), (None, "a"), (None, "b")]
     rows = [{"author_id": author, "product_id": product, "rating": 1} for author, product in votes]
     rings = reviewer_rings(table(spark, "reviews", rows))

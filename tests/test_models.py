@@ -105,7 +105,8 @@ def test_topics_of_the_sample_are_balanced_and_informative(spark, sample):
 
 
 @pytest.mark.parametrize(
-    ("texts", "counts"), [(["The lens, the LENS", "電池", "the", None], [(0, 2), (1, 1)]), (["is"], [])]
+    ("texts", "counts"),
+    [(["The lens, the LENS", "電池", "the", None], [(0, 2), (1, 1)]), (["alone"], [(0, 1)]), (["is"], [])],
 )
 def test_topics_of_fewer_reviews_than_topics(spark, stop_words, texts, counts):
     reviews = table(spark, "reviews", [{"review_id": n, "review_text": text} for n, text in enumerate(texts)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,7 +17,8 @@ from earshot.session import with_settings
 from earshot.sources.tables import read_table, stream_table
 from earshot.streaming.job import StreamJob
 from earshot.streaming.mentions import DailyMentions, PostingSessions
-from earshot.streaming.reviews import RatingBoard, UnansweredReviews
+from earshot.streaming.reviews import RatingBoard
+from earshot.streaming.unanswered import UnansweredReviews
 from tests.building import after, arrow_table, rows_of
 from tests.comparing import assert_same_table, duckdb_over
 from tests.stopping import stopped_before_publishing
@@ -87,12 +89,12 @@ def test_each_late_mention_is_set_aside_once(troubled, awkward_dir):
 def test_a_repeat_is_dropped_even_after_its_id_is_forgotten(session, folder):
     job = DailyMentions(session, folder, max_disorder="1 hour")
     first, later = {"mention_id": 1}, {"mention_id": 2, "ts": after(hours=5), "received_at": after(hours=5)}
-    feed(job, [first, later])
+    feed(job, [first, later, {"mention_id": 3, "received_at": datetime(1970, 1, 1)}])
     deliver(job, arrow_table("mentions", [first, later]))
     query = job.start(*streams(job), every="0 seconds")
     query.processAllAvailable()
     query.stop()
-    assert rows_of(job.read(), "mentions") == [(2,)]
+    assert rows_of(job.read(), "mentions") == [(3,)]
     assert query.recentProgress[0].stateOperators[0].numRowsTotal == 1
 
 
