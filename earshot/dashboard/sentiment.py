@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.dashboard import SUB_QUERY
 from earshot.functions.columns import evaluated_once
 from earshot.functions.payloads import parse_payload
 from earshot.operators.faults import OnError, first_fault, handle_faults
-from earshot.operators.ordering import PLACE, along_groups, with_places
+from earshot.operators.ordering import PLACE, along_groups, top_k, with_places
 
 # The columns of the Sentiment table and the widget members they hold. "Sentiment" is the source's name.
 SENTIMENT_COLUMNS = {
@@ -35,9 +35,9 @@ def decode_sentiment(runs: DataFrame, key: str = SUB_QUERY, on_error: OnError =
     return handle_faults(decoded.withColumn("error", first_fault(unreadable=F.col("sentiment").isNull())), on_error)
 
 
-def sentiment_rows(decoded: DataFrame) -> DataFrame:
-    """Unnest ``sentiment`` to ``run_id``, ``pos`` and the columns of the Sentiment table."""
-    return decoded.select("run_id", F.posexplode("sentiment").alias("pos", "row")).select("run_id", "pos", "row.*")
+def sentiment_rows(decoded: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Unnest ``sentiment`` to the run's ``keys``, ``pos`` and the columns of the Sentiment table."""
+    return decoded.select(*keys, F.posexplode("sentiment").alias("pos", "row")).select(*keys, "pos", "row.*")
 
 
 def sentiment_table(runs: DataFrame, key: str = SUB_QUERY, on_error: OnError = "fail") -> DataFrame:
@@ -61,21 +61,15 @@ def sentiment_drift(runs: DataFrame) -> DataFrame:
     Dividing by the sum of the shares makes fractions and percentages comparable. If a run lists
     a source twice, its first usable row counts.
     """
-
-    def total(row: Column) -> Column:
-        return row["Positive"] + row["Neutral"] + row["Negative"]
-
-    usable = F.filter("sentiment", lambda row: row["Sentiment"].isNotNull() & (total(row) > 0))
-    listed = decode_sentiment(runs, on_error="keep").select(
-        "*", usable["Sentiment"].alias("sources"), F.posexplode(usable).alias("pos", "row")
-    )
-    row = F.col("row")
-    readings = listed.where(F.array_position("sources", row["Sentiment"]) == F.col("pos") + 1).select(
+    rows = sentiment_rows(decode_sentiment(runs, on_error="keep"), ["run_id", "search_id", "started_at"])
+    total = F.col("Positive") + F.col("Neutral") + F.col("Negative")
+    usable = rows.where(F.col("Sentiment").isNotNull() & (total > 0))
+    readings = top_k(usable, ["run_id", "Sentiment"], ["pos"], 1).select(
         "run_id",
-        row["Sentiment"].alias("source"),
+        F.col("Sentiment").alias("source"),
         "search_id",
         "started_at",
-        ((row["Positive"] - row["Negative"]) / total(row)).alias("net"),
+        ((F.col("Positive") - F.col("Negative")) / total).alias("net"),
     )
     series = ["search_id", "source"]
     placed = with_places(readings, series, ["started_at", "run_id"])

@@ -11,10 +11,12 @@ from earshot.functions.text import has_token, tokens
 
 
 def in_country(mentions: DataFrame, country: str) -> DataFrame:
+    """The mentions whose country is written exactly like this."""
     return mentions.where(F.col("country") == country)
 
 
 def in_language(mentions: DataFrame, language: str) -> DataFrame:
+    """The mentions whose language is written exactly like this."""
     return mentions.where(F.col("lang") == language)
 
 

@@ -11,7 +11,8 @@ from earshot.functions.columns import ColumnOrName, as_column, quoted
 from earshot.functions.text import SPACE
 
 _GAP = f"{SPACE}*+"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Plain JSON: none of the extensions that Spark allows by default, and no limit on the length of a text.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 
 def request_url(base: str, params: Sequence[tuple[str, Column | str | int]]) -> Column:

@@ -19,6 +19,9 @@ from earshot.functions.bits import set_fingerprint
 from earshot.operators.joins import attach
 from earshot.workspace import materialize
 
+# The terms of a text that is longer than about 8 KB are salted over several join keys.
+_UNSHARDED_LENGTH_CLASS = 12
+
 
 def _vocabulary(postings: DataFrame, min_together: int, one_in: int) -> DataFrame:
     """Per term that can have a link: ``n``, its ``twin``, and how many texts it skips above ``cutoff``."""
@@ -48,14 +51,16 @@ def _candidates(postings: DataFrame, terms: DataFrame, one_in: int) -> DataFrame
     """Pairs of terms ``a`` and ``b`` of similar frequency, with the texts they share that neither skips."""
     # Bands are wider than the largest possible ratio, so partners are in the same band or the next.
     band = F.floor(F.log(one_in + 0.5, "n"))
-    kept = postings.join(terms, "term").where(F.col("length_class") <= F.col("cutoff")).withColumn("band", band)
-    rarer = kept.withColumn("band", F.explode(F.array("band", F.col("band") + 1))).alias("x")
-    met = rarer.join(kept.alias("y").hint("shuffle_hash"), ["text_id", "band"]).where(
-        f"(x.n < y.n OR x.n = y.n AND x.term < y.term) AND y.n <= x.n * {one_in}"
-    )
+    shards = F.ceil(F.pow(2, F.col("length_class") - _UNSHARDED_LENGTH_CLASS))
+    kept = postings.join(terms, "term").where(F.col("length_class") <= F.col("cutoff"))
+    commoner = kept.withColumns({"band": band, "shard": F.pmod(F.xxhash64("term"), shards)})
+    in_both_bands = kept.withColumn("band", F.explode(F.array(band, band + 1)))
+    rarer = in_both_bands.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    met = rarer.alias("x").join(commoner.alias("y").hint("merge"), ["text_id", "band", "shard"])
+    similar = met.where(f"(x.n < y.n OR x.n = y.n AND x.term < y.term) AND y.n <= x.n * {one_in}")
     # Shared texts are missed only above the lower cutoff, so its term, named first, bounds the rest.
     x_first = F.expr("x.cutoff < y.cutoff OR x.cutoff = y.cutoff AND x.skipped <= y.skipped")
-    return met.groupBy(
+    return similar.groupBy(
         F.when(x_first, F.col("x.term")).otherwise(F.col("y.term")).alias("a"),
         F.when(x_first, F.col("y.term")).otherwise(F.col("x.term")).alias("b"),
         F.when(x_first, F.col("x.skipped")).otherwise(F.col("y.skipped")).alias("skipped"),
@@ -66,8 +71,8 @@ def _candidates(postings: DataFrame, terms: DataFrame, one_in: int) -> DataFrame
 def strong_links(postings: DataFrame, min_together: int, one_in: int) -> tuple[DataFrame, DataFrame]:
     """Link terms that share ``min_together`` texts, which are at least one in ``one_in`` of those with either.
 
-    ``postings`` has a row per ``term`` and ``text_id``, with the text's number of ``copies`` and a
-    small integer ``length_class`` that rises with its length. It is read several times.
+    ``postings`` has a row per ``term`` and ``text_id``, with the text's number of ``copies`` and its
+    ``length_class``, the whole binary logarithm of its size in bytes. It is read several times.
 
     Returns links ``a``, ``b`` that connect the same terms as all links would, and the terms' counts ``n``.
     """

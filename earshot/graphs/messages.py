@@ -14,6 +14,7 @@ EDGES_PER_SHARD = 100_000
 
 
 def is_loop() -> Column:
+    """Whether an edge leads from a vertex to itself."""
     return F.col("src") == F.col("dst")
 
 

@@ -25,6 +25,8 @@ PANEL_ROWS = 100
 
 @dataclass(frozen=True)
 class SearchReport:
+    """The tag under which the panels were written, and a row per source about the same hits."""
+
     run_tag: str
     summary: DataFrame
 

@@ -17,7 +17,7 @@ from earshot.operators.faults import accepted
 from earshot.operators.ordering import top_k
 from earshot.reviews.history import SIGHTING_ORDER, sightings
 from earshot.session import parallel_tasks
-from earshot.sinks.versioned import Period, VersionedTable, by_hash, by_period
+from earshot.sinks.versioned import Period, VersionedTable, by_hash, by_period, upsert_by
 
 _DAY_MS = 86_400_000
 
@@ -47,7 +47,7 @@ class ReviewStore:
             "rating",
         )
         incoming = seen.select("review_id", F.col("started_at").alias("first_seen"), version.alias("latest"))
-        self._table.merge(incoming, self._keep_latest)
+        self._table.merge(incoming, upsert_by("review_id", self._keep_latest))
 
     @staticmethod
     def _keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -20,10 +20,12 @@ def first_fault(**checks: Column) -> Column:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The rows without a fault, and without the ``error`` column."""
     return checked.where(F.col("error").isNull()).drop("error")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
+    """The rows with a fault."""
     return checked.where(F.col("error").isNotNull())
 
 

@@ -6,6 +6,7 @@ _SHARES = f"{share('positive')} AS Positive, {share('neutral')} AS Neutral, {sha
 
 
 def word_cloud(posts: str) -> str:
+    """The word cloud of one of the tables in ``POSTS``."""
     return f"""
         WITH {POSTS}
         SELECT term, (row_number() OVER (ORDER BY count(*) DESC, term))::INT AS rank, count(*) AS n,

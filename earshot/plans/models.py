@@ -39,7 +39,7 @@ def related_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How reviewers feel about each aspect of each device, with the aspects learned from the reviews."""
+    """How customers feel about each aspect of each device, with the aspects learned from the reviews."""
     reviews = read_table(spark, data_dir, "reviews", spread=True)
     products, stop_words = read_table(spark, data_dir, "products"), read_table(spark, data_dir, "stop_words")
     return aspects.aspect_sentiment(reviews, products, stop_words)

@@ -1,4 +1,4 @@
-"""Networks of accounts, replies, terms and reviewers."""
+"""Networks of accounts, replies, terms and review authors."""
 
 from __future__ import annotations
 

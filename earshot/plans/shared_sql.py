@@ -24,6 +24,7 @@ def words(text: str) -> str:
 
 
 def whole(text: str) -> str:
+    """A decimal numeral truncated toward zero; null for other text."""
     is_numeral = rf"regexp_full_match({text}, ' *[+-]?\d+(\.\d+)? *')"
     return f"CASE WHEN {is_numeral} THEN trunc(TRY_CAST({text} AS DOUBLE))::BIGINT END"
 

@@ -40,6 +40,17 @@ def replace_by(*keys: str) -> Combine:
     return lambda stored, incoming: stored.join(incoming, list(keys), "left_anti").unionByName(incoming)
 
 
+def upsert_by(key: str, combine: Combine) -> Combine:
+    """A ``merge`` rule that applies ``combine`` to the incoming keys only and passes the other rows through."""
+
+    def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        changed = incoming.select(key).distinct()
+        updated = combine(stored.join(changed, key, "left_semi"), incoming)
+        return stored.join(changed, key, "left_anti").unionByName(updated)
+
+    return upsert
+
+
 def add_up_by(*keys: str) -> Combine:
     """A ``merge`` rule that sums all other columns per key."""
 

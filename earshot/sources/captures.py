@@ -22,7 +22,7 @@ from earshot.session import parallel_tasks
 KINDS = ("reviews", "activity", "sentiment", "page")
 
 _ENTRY = "path string, is_file boolean"
-_FILES_PER_BATCH = 256
+_FILES_PER_BATCH = 32
 
 
 def open_location(root: str) -> tuple[fs.FileSystem, str]:

@@ -17,7 +17,7 @@ from earshot.reviews.crawls import CRAWL, capture_log, crawl_status, page_log
 from earshot.reviews.insights import is_rated
 from earshot.reviews.responses import REVIEW_COLUMNS, check_responses
 from earshot.session import parallel_tasks
-from earshot.sinks.versioned import VersionedTable, add_distinct, by_hash
+from earshot.sinks.versioned import VersionedTable, add_distinct, by_hash, upsert_by
 from earshot.streaming.job import StreamJob, once_per_batch
 from earshot.workspace import cached
 
@@ -117,7 +117,7 @@ class RatingBoard(StreamJob):
         return ratings.writeStream.foreachBatch(once_per_batch(self._board, self._update))
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        self._board.merge(batch, self._add, batch_id=batch_id)
+        self._board.merge(batch, upsert_by("product_id", self._add), batch_id=batch_id)
 
     def _add(self, stored: DataFrame, ratings: DataFrame) -> DataFrame:
         increments = ratings.select("product_id", F.lit(1).alias("n"), F.col("rating").alias("stars"))

@@ -108,6 +108,11 @@ def test_parse_payload_reads_one_member_of_a_whole_document(spark):
     check(spark, parse_payload("x", "array<int>", "a", "q0"), cases | dict.fromkeys([*broken, *misshapen]))
 
 
+def test_parse_payload_reads_texts_of_any_length(spark):
+    document = F.concat(F.lit('{"a":"'), F.repeat(F.lit("z"), F.col("x")), F.lit('"}'))
+    check(spark, F.length(parse_payload(document, "string", "a")), {21_000_000: 21_000_000}, "int")
+
+
 def test_request_url_form_encodes_and_repeats_keys(spark):
     url = request_url("https://example.com/r", [("f", "a:eq:1"), ("f", F.col("x")), ("n", 3)])
     check(spark, url, {"é ~*": "https://example.com/r?f=a%3Aeq%3A1&f=%C3%A9+%7E*&n=3"})

@@ -125,6 +125,8 @@ def test_buzz_clusters_lose_no_link_to_pruning(spark):
     expected = sorted((term, counts[term], min(group), len(group)) for term, group in components(links).items())
 
     posts = [{"mention_id": n, "content": " the ".join(sorted(text))} for n, text in enumerate(texts)]
+    for article in posts[::3]:
+        article["content"] += " the" * 9000
     mentions = table(spark, "mentions", [*posts, *posts[:50], {"mention_id": -1}])
     assert len({cluster for _, _, cluster, _ in expected}) > 5
     assert rows_of(buzz_clusters(mentions, table(spark, "stop_words", [{"word": "the"}]))) == expected
