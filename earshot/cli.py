@@ -131,13 +131,15 @@ class Commands:
 
     def stream(self) -> DataFrame:
         """Run a streaming job on the Parquet files that arrive in INBOX/<table>."""
-        job_type, lookups = STREAMS[self.args.job]
-        job = job_type(self.spark, self.args.out, *map(self._table, lookups))
-        if self.args.backfill:
-            backfill(job, self.args.data, self.args.inbox, self.args.backfill)
-        streams = [stream_table(self.spark, f"{self.args.inbox}/{name}", name) for name in job.inputs]
-        if self.args.every:
-            job.start(*streams, every=self.args.every).awaitTermination()
+        args = self.args
+        job_type, lookups = STREAMS[args.job]
+        options = {"max_disorder": args.max_disorder} if args.max_disorder else {}
+        job = job_type(self.spark, args.out, *map(self._table, lookups), **options)
+        if args.backfill:
+            backfill(job, args.data, args.inbox, args.backfill)
+        streams = [stream_table(self.spark, f"{args.inbox}/{name}", name, args.files_per_batch) for name in job.inputs]
+        if args.every:
+            job.start(*streams, every=args.every).awaitTermination()
         else:
             job.catch_up(*streams)
         return job.read()
@@ -198,6 +200,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("job", choices=STREAMS)
     option("--inbox", required=True)
     option("--backfill", type=int, metavar="BATCHES", help="for a new job: first feed it the stored tables")
+    option("--files-per-batch", type=int, help="bounds a batch after a long pause (default: all new files)")
+    option("--max-disorder", metavar="INTERVAL", help="for jobs that remember mention ids: when to forget them")
     option("--every", metavar="INTERVAL", help='keep running, such as every "1 minute" (default: catch up and stop)')
     return parser
 

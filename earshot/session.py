@@ -59,7 +59,7 @@ def parallel_tasks(spark: SparkSession) -> int:
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for some SQL settings. The caller's session is left as it is."""
     session = spark.newSession()
-    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
-    for key, value in {**inherited, **settings}.items():
+    set_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in {**set_since_start, **settings}.items():
         session.conf.set(key, value)
     return session

@@ -42,8 +42,7 @@ def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
         for batch in batches:
             yield batch.filter(batch["is_file"])
             for folder in (entry["path"] for entry in batch.to_pylist() if not entry["is_file"]):
-                inside = fs.FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=recursive)
-                found = files.get_file_info(inside)
+                found = files.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
                 rows = [{"path": info.path.removeprefix(f"{base}/"), "is_file": info.is_file} for info in found]
                 yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
@@ -57,7 +56,11 @@ def list_captures(spark: SparkSession, root: str, kinds: Sequence[str] = KINDS)
     one per day. Names that start with ``.`` or ``_`` are hidden. A file that is not named by a
     number has a null id.
     """
-    kind_folders = spark.range(1).select(F.explode(F.lit(list(kinds))).alias("path"), F.lit(False).alias("is_file"))
+    files, base = open_location(root)
+    present = [kind for kind in kinds if files.get_file_info(f"{base}/{kind}").type == fs.FileType.Directory]
+    if not present:
+        raise FileNotFoundError(f"{root} has none of the folders {', '.join(kinds)}")
+    kind_folders = spark.range(1).select(F.explode(F.lit(present)).alias("path"), F.lit(False).alias("is_file"))
     top_level = _open_folders(kind_folders, root, recursive=False)
     entries = _open_folders(top_level.repartition(parallel_tasks(spark), "path"), root, recursive=True)
     return entries.where(F.col("is_file") & ~F.col("path").rlike("/[._]")).select(

@@ -45,6 +45,12 @@ def test_jobs_write_into_the_results_folder(run, folder, command, export):
     assert len(csv_rows(f"{folder}/{export}")) > 1
 
 
+def test_a_stream_takes_over_from_its_backfill(run, folder):
+    command = ["stream", "daily-mentions", "--inbox", f"{folder}/inbox", "--out", folder, "--max-disorder", "1 day"]
+    backfilled = run(*command, "--backfill", "2")
+    assert "|2024-" in backfilled and run(*command, "--files-per-batch", "1") == backfilled
+
+
 def test_tasks_run_where_the_package_is_not_installed(tmp_path):
     """Only the submitting process can import the package here; its Python workers cannot."""
     home = str(Path(earshot.__file__).parent.parent)

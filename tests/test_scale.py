@@ -57,6 +57,17 @@ def test_lookups_split_a_hot_key_when_their_tables_are_too_large_to_broadcast(st
     assert "skew=true" in plan_of(joined) and "Broadcast" not in plan_of(joined)
 
 
+@pytest.mark.parametrize("name", ["newest_first", "conversation_threads"])
+def test_results_survive_the_loss_of_everything_an_executor_holds(spark, name):
+    result = QUERIES[name](spark, data_folder("sf0.001"))
+    before = sorted(result.collect())
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached_id in spark.sparkContext._jsc.getPersistentRDDs():
+        executor.blockManager().master().removeRdd(cached_id, True)
+    assert sorted(result.collect()) == before
+
+
 def test_search_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("word_cloud_terms")
     assert "EqualTo(country,USA), EqualTo(lang,en)" in plan

@@ -39,6 +39,11 @@ def test_captures_are_read_whole_and_unchanged(spark, tmp_path, scheme):
     ]
 
 
+def test_a_mistyped_folder_is_an_error_rather_than_an_empty_table(spark, folder):
+    with pytest.raises(FileNotFoundError, match="none of the folders"):
+        scan_captures(spark, folder)
+
+
 def test_a_rerun_loads_only_new_files(spark, tmp_path, folder):
     root = tmp_path / "captures"
     save(root, {f"reviews/{number}.json": b"same" for number in range(40)})
