@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,8 @@ LOCAL_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+_OVERRIDING = threading.Lock()
+
 
 def build_session(name: str = "earshot", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on the master that ``spark-submit`` names."""
@@ -56,10 +60,15 @@ def parallel_tasks(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like ``spark`` but for some SQL settings. The caller's session is left as it is."""
-    session = spark.newSession()
-    set_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for key, value in {**set_since_start, **settings}.items():
-        session.conf.set(key, value)
-    return session
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for a short block. Blocks take turns, so each restores what the user had set."""
+    with _OVERRIDING:
+        before = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from earshot.operators.batches import successive_batches
-from earshot.session import parallel_tasks, with_settings
 from earshot.sources.tables import read_table, stream_table
 from earshot.streaming.job import StreamJob
 from earshot.workspace import side_by_side
@@ -24,12 +23,7 @@ def backfill(job: StreamJob, data_dir: str, inbox: str, batches: int = 3) -> Non
 
     The job can afterwards be started on the same inbox to take over from there.
     """
-    # Streaming state is not coalesced adaptively, and the next delivery will expire old state anyway.
-    settings = {
-        "spark.sql.shuffle.partitions": str(parallel_tasks(job.spark)),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    spark = with_settings(job.spark, settings)
+    spark = job.spark
     history = [
         successive_batches(read_table(spark, data_dir, name, spread=True), ARRIVAL_ORDER[name], batches)
         for name in job.inputs

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from earshot.session import overridden, parallel_tasks
 from earshot.sinks.versioned import VersionedTable
 
 BatchUpdate = Callable[[DataFrame, int], None]
@@ -30,16 +31,26 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of the last finished batch."""
 
-    def _checkpointed(self, *streams: DataFrame) -> DataStreamWriter:
-        return self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
+    def _start(self, streams: Sequence[DataFrame], **trigger: str | bool) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so it can have two of its own."""
+        partitions = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), parallel_tasks(self.spark))
+        settings = {
+            # State partitions are never coalesced, and the default of 200 would swamp a single machine.
+            "spark.sql.shuffle.partitions": str(partitions),
+            # No job's output waits for a watermark, so old state can expire with the next real batch.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+        writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+        with overridden(self.spark, settings):
+            return writer.start()
 
     def start(self, *streams: DataFrame, every: str = "1 minute") -> StreamingQuery:
         """Keep running, with a batch at each interval."""
-        return self._checkpointed(*streams).trigger(processingTime=every).start()
+        return self._start(streams, processingTime=every)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self._checkpointed(*streams).trigger(availableNow=True).start().awaitTermination()
+        self._start(streams, availableNow=True).awaitTermination()
 
 
 def once_per_batch(table: VersionedTable, update: BatchUpdate) -> BatchUpdate:

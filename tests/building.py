@@ -34,6 +34,14 @@ _DEFAULTS = {
 }
 
 
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A second session with other SQL settings."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def after(**duration: float) -> datetime:
     return START + timedelta(**duration)
 

@@ -13,8 +13,7 @@ from earshot.operators.daily_table import daily_table
 from earshot.operators.faults import handle_faults
 from earshot.operators.joins import attach, keep_listed
 from earshot.operators.ordering import along_groups, exact_medians, top_k, with_places
-from earshot.session import with_settings
-from tests.building import after, frame, rows_of
+from tests.building import after, frame, rows_of, with_settings
 
 _PICK = Random(3)
 ROWS = [

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from earshot.operators.joins import attach
 from earshot.plans.catalog import QUERIES
 from earshot.reviews.answer import include_entities
-from earshot.session import with_settings
+from tests.building import with_settings
 from tests.comparing import data_folder
 
 

@@ -13,13 +13,12 @@ from pyspark.errors import StreamingQueryException
 
 from earshot.cli import STREAMS
 from earshot.plans import crawls_sql, streams_sql
-from earshot.session import with_settings
 from earshot.sources.tables import read_table, stream_table
 from earshot.streaming.job import StreamJob
 from earshot.streaming.mentions import DailyMentions, PostingSessions
 from earshot.streaming.reviews import RatingBoard
 from earshot.streaming.unanswered import UnansweredReviews
-from tests.building import after, arrow_table, rows_of
+from tests.building import after, arrow_table, rows_of, with_settings
 from tests.comparing import assert_same_table, duckdb_over
 from tests.stopping import stopped_before_publishing
 
@@ -121,6 +120,12 @@ def test_a_review_enters_the_list_with_the_clock_and_leaves_it_with_a_late_comme
     assert rows_of(job.read()) == []
 
 
+def test_a_job_leaves_the_sessions_settings_as_they_were(spark, folder):
+    session = with_settings(spark, {"spark.sql.shuffle.partitions": "5000"})
+    feed(DailyMentions(session, folder), [{"mention_id": 1}])
+    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_counts_refuse_a_checkpoint_that_is_older_than_they_are(session, folder):
     job = RatingBoard(session, folder)
     for review_id in (1, 2):
