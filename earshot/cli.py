@@ -31,6 +31,7 @@ from earshot.streaming.backfill import backfill
 from earshot.streaming.mentions import DailyMentions, LatestMentions, PostingSessions, SearchAlerts, SentimentWindows
 from earshot.streaming.reviews import CrawlMonitor, RatingBoard, ReviewIngest
 from earshot.streaming.unanswered import UnansweredReviews
+from earshot.workspace import materialize
 
 # Each store with the table that it merges.
 STORES = {
@@ -66,7 +67,7 @@ class Commands:
 
     def daily(self) -> DataFrame:
         """Print the feed's mentions per day, with a column per source."""
-        counts = daily_counts(self._table("mentions"), self.args.tz)
+        counts = materialize(daily_counts(self._table("mentions"), self.args.tz))
         return daily_table(counts, ["days"], self.args.source, fill=0).orderBy("days")
 
     def query(self) -> DataFrame:
