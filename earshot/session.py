@@ -64,11 +64,14 @@ def parallel_tasks(spark: SparkSession) -> int:
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for a short block. Blocks take turns, so each restores what the user had set."""
     with _OVERRIDING:
-        before = {key: spark.conf.get(key) for key in settings}
+        before = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
                 spark.conf.set(key, value)
             yield
         finally:
             for key, value in before.items():
-                spark.conf.set(key, value)
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -122,8 +122,9 @@ def test_a_review_enters_the_list_with_the_clock_and_leaves_it_with_a_late_comme
 
 def test_a_job_leaves_the_sessions_settings_as_they_were(spark, folder):
     session = with_settings(spark, {"spark.sql.shuffle.partitions": "5000"})
+    before = session.conf.getAll
     feed(DailyMentions(session, folder), [{"mention_id": 1}])
-    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert session.conf.getAll == before
 
 
 def test_counts_refuse_a_checkpoint_that_is_older_than_they_are(session, folder):
