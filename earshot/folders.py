@@ -60,6 +60,15 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another job")
 
+    def create(self) -> str:
+        """Create the folder if it is missing, and return its full address."""
+        self._files.mkdirs(self._path)
+        return self._files.makeQualified(self._path).toString()
+
+    def discard(self) -> None:
+        """Delete a scratch folder that this application made."""
+        self._files.delete(self._path, True)
+
     def create_until_exit(self) -> None:
         """Create the folder, which must be new, and drop it again when the application ends."""
         if self.exists():

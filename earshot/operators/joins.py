@@ -27,6 +27,18 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def maybe_listed(rows: DataFrame, listed: DataFrame, name: str) -> DataFrame:
+    """The ``rows`` whose column ``name`` has a value of the same column of ``listed``, and a few others.
+
+    The list is broadcast as a bit filter of bounded size, so ``rows`` are thinned out before an
+    exact join has to shuffle them. The longer the list, the more others pass.
+    """
+    slot = F.pmod(F.xxhash64(name), _FILTER_BITS)
+    words = listed.groupBy(word_of(slot).alias("_word")).agg(F.bit_or(bit_in_word(slot)).alias("_bits"))
+    is_set = (word_of(slot) == F.col("_word")) & (bit_in_word(slot).bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def keep_listed(rows: DataFrame, listed: DataFrame, name: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """The few ``rows`` whose text column ``name`` has one of the values in the same column of ``listed``.
 
@@ -37,7 +49,4 @@ def keep_listed(rows: DataFrame, listed: DataFrame, name: str, broadcast_bytes:
     values, size = materialize_measured(listed.select(name).distinct(), bytes=F.sum(F.octet_length(name) + 32))
     if (size["bytes"] or 0) <= broadcast_bytes:
         return rows.join(F.broadcast(values), name, "left_semi")
-    slot = F.pmod(F.xxhash64(name), _FILTER_BITS)
-    words = values.groupBy(word_of(slot).alias("_word")).agg(F.bit_or(bit_in_word(slot)).alias("_bits"))
-    is_set = (word_of(slot) == F.col("_word")) & (bit_in_word(slot).bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi").join(values, name, "left_semi")
+    return maybe_listed(rows, values, name).join(values, name, "left_semi")

@@ -39,19 +39,22 @@ _ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read one input table, a single file or a folder of files.
-
-    ``spread`` is for readers that work hard on every row. Parquet splits only between row groups,
-    so a table of a few small files would keep most cores idle; such a table is dealt out over all
-    of them. A large table is never shuffled for this.
-    """
+    """Read one input table, a single file or a folder of files. ``spread`` applies ``spread_out``."""
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        files, size = Folder(spark, path).files_and_bytes()
-        if files < cores and _WORTH_SPREADING_BYTES < size < cores * _ROW_GROUP_BYTES:
-            return table.repartition(cores)
+    return spread_out(table, path) if spread else table
+
+
+def spread_out(table: DataFrame, path: str) -> DataFrame:
+    """Prepare the table read from ``path`` for a reader that works hard on every row.
+
+    Parquet splits only between row groups, so a table of a few small files would keep most cores
+    idle; such a table is dealt out over all of them. A large table is never shuffled for this.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    files, size = Folder(table.sparkSession, path).files_and_bytes()
+    if files < cores and _WORTH_SPREADING_BYTES < size < cores * _ROW_GROUP_BYTES:
+        return table.repartition(cores)
     return table
 
 

@@ -6,18 +6,21 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from earshot.folders import Folder
-from earshot.session import is_local
+from earshot.session import is_local, overridden
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach. Only a local session may do without the setting."""
@@ -49,7 +52,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _SCRATCH_TABLES[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if path := _SCRATCH_TABLES.pop(table, None):
+            Folder(table.sparkSession, path).discard()
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -59,6 +71,11 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return stored, observation.get
 
 
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs of a block free their shuffle files as they end, not at some later garbage collection."""
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for one block. The lineage stays, so lost blocks are recomputed."""
