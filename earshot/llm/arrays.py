@@ -80,6 +80,11 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64)
+
+
 def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Split texts at ASCII white space, with A to Z in lower case.
 
@@ -88,9 +93,9 @@ def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     words = pieces.flatten()
     is_word = lengths_of(words) > 0
-    coded = words.cast(pa.binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    return hashes, coded.indices.to_numpy()[is_word], bounds_of(is_word)[bounds_of(lengths_of(pieces))]
+    coded = words.dictionary_encode()
+    bounds = bounds_of(is_word)[bounds_of(lengths_of(pieces))]
+    return hashes_of(coded.dictionary), coded.indices.to_numpy()[is_word], bounds
 
 
 def with_computed(

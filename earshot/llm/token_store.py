@@ -212,7 +212,7 @@ def write_token_store(
 ) -> TokenStore:
     """Encode every whole text, without special tokens but followed by ``end_id``, into a new store.
 
-    No token of ``tokenizer`` may reach across the white space before a word. Ids take two bytes if
+    No token of ``tokenizer`` may reach across the cuts of ``word_encoder``. Ids take two bytes if
     they all fit, else four. A null or empty text is stored as ``end_id`` alone. Every row is
     stored: null ids first, and rows with one id as its copies 1, 2 and so on, in the order of a
     hash of their texts. A folder that holds a finished store is refused; after a failed run, the

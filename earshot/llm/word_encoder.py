@@ -1,13 +1,16 @@
 """Running a tokenizer of the ``tokenizers`` library over Arrow arrays, once per distinct word.
 
-Texts are cut before the last white space in front of each word. The usual split patterns never
-match across that place, so the pieces' ids in a row are the ids of the text.
+Texts are cut before the last white space in front of each word, and between a letter and a comma
+or full stop. The usual split patterns never match across those places, so the pieces' ids in a row
+are the ids of the text.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +18,21 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from earshot.llm.arrays import as_binaries, as_lists, flat_bytes, lengths_of, slices
+from earshot.llm.arrays import as_binaries, as_lists, flat_bytes, hashes_of, lengths_of, slices
 
-_ASCII_SPACES = b"\t\n\v\f\r "
 # The bytes with which white space outside ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_IS_SPACE = np.isin(np.arange(256), list(_ASCII_SPACES))
-_BEGINS_WORD = ~np.isin(np.arange(256), [*range(0x21), *_WIDE_SPACE_LEADS])
-_BYTES_PER_CALL = 1 << 16
+_PLAIN_WORD = r"^\s?[A-Za-z]+$"
+_BYTES_PER_CALL = 1 << 12
+
+
+def _cut_table() -> np.ndarray:
+    """For every two bytes, whether a text may be cut between them."""
+    table = np.zeros((256, 256), bool)
+    table[list(b"\t\n\v\f\r "), ord("!") :] = True
+    table[:, list(_WIDE_SPACE_LEADS)] = False
+    table[np.ix_(list(ascii_letters.encode()), list(b",."))] = True
+    return table
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,47 +40,70 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _ignores_case(tokenizer: Tokenizer) -> bool:
+    """Whether a word of ASCII letters gets the same ids in any case."""
+    if tokenizer.normalizer is None or tokenizer.normalizer.normalize_str(ascii_letters) != ascii_letters.lower():
+        return False
+    added = tokenizer.get_added_tokens_decoder().values()
+    return not any(re.fullmatch(_PLAIN_WORD, token.content) for token in added)
+
+
 class WordEncoder:
     """Encodes texts, and remembers the ids of words until they fill ``memory_bytes``; then it starts afresh."""
 
-    def __init__(self, tokenizer: Tokenizer, memory_bytes: int = 32 << 20):
-        self._tokenizer = tokenizer
-        self._memory_bytes = memory_bytes
+    def __init__(self, tokenizer: Tokenizer, memory_bytes: int = 48 << 20):
+        self._tokenizer, self._memory_bytes = tokenizer, memory_bytes
+        self._may_cut, self._ignores_case = _cut_table(), _ignores_case(tokenizer)
         self._forget()
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        """The memory is a list of words and their ids, and their sorted hashes. An empty word ends those."""
+        self._words, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where the words of all texts begin, and where the last one ends."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] <= ord(" "))
+        is_cut[spaces] = self._may_cut[data[spaces], data[spaces + 1]]
+        marks = np.flatnonzero(((data[1:] == ord(",")) | (data[1:] == ord("."))) & (data[:-1] > ord(" "))) + 1
+        is_cut[marks] = self._may_cut[data[marks - 1], data[marks]]
+        is_cut[bounds] = True
+        return np.flatnonzero(is_cut)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        texts = words.to_numpy(zero_copy_only=False).tolist()
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], self._ids.type)
 
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """The places of distinct words in the memory, after adding those that it lacks."""
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, after adding those to the memory that it lacks."""
         if self._words.nbytes + self._ids.nbytes > self._memory_bytes:
             self._forget()
-        asked = pc.index_in(self._words, value_set=words)
-        places = np.full(len(words), -1)
-        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new = words.take(unknown)
-        new_ids = [self._tokenize(new[part]) for part in slices(lengths_of(new), _BYTES_PER_CALL)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *new_ids])
-        return places
+        hashes = hashes_of(words)
+        by_hash = np.argsort(hashes)
+        slots = np.empty(len(words), np.int64)
+        slots[by_hash] = np.searchsorted(self._hashes, hashes[by_hash])
+        places = self._places[slots]
+        new = by_hash[pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)[by_hash]]
+        places[new] = len(self._words) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._places = np.insert(self._places, slots[new], places[new])
+        new_words = words.take(new)
+        new_ids = [self._tokenize(new_words[part]) for part in slices(lengths_of(new_words), _BYTES_PER_CALL)]
+        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *new_ids])
+        return self._ids.take(places)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text; an empty one for null."""
         data, bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = _IS_SPACE[data[:-1]] & _BEGINS_WORD[data[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = as_binaries(data, cuts).dictionary_encode()
-        places = self._learn(words.dictionary)
-        by_word = self._ids.take(places).take(words.indices)
+        cuts = self._cuts(data, bounds)
+        words = as_binaries(data, cuts).view(pa.string()).dictionary_encode()
+        forms = words.dictionary
+        if self._ignores_case:
+            forms = pc.if_else(pc.match_substring_regex(forms, _PLAIN_WORD), pc.ascii_lower(forms), forms)
+        forms = forms.dictionary_encode()
+        by_word = self._ids_of(forms.dictionary).take(forms.indices).take(words.indices)
         return as_lists(by_word.values, by_word.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
 

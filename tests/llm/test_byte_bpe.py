@@ -14,7 +14,7 @@ from earshot.llm import byte_bpe, plans
 from earshot.llm.word_encoder import WordEncoder, tokenizer_file
 from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_survive, bag, corpus, prose, with_clashing_columns
 
-TRICKY_TEXTS = st.lists(st.text(" \n\t\r\x0b\x1c\x85\xa0 　'stlLé́日1.🙂", max_size=14) | st.text(), max_size=5)
+TRICKY_TEXTS = st.lists(st.text(" \n\t\r\x0b\x1c\x85\xa0 　'stlLé́日1.,🙂", max_size=14) | st.text(), max_size=5)
 
 
 @pytest.fixture(scope="module")
