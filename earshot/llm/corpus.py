@@ -32,12 +32,13 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def fingerprint(value: ColumnOrName) -> Column:
     """128 bits that stand for a value. Among 10 ** 12 values, a collision has a chance below 10 ** -14."""
-    return F.struct(F.xxhash64(value).alias("low"), F.xxhash64(F.lit(1), value).alias("high"))
+    return F.struct(F.xxhash64(value), F.xxhash64(F.lit(1), value)).cast("struct<low: bigint, high: bigint>")
 
 
-def document_key() -> Column:
+def document_key(content: Column | None = None) -> Column:
     """Tells documents apart even if their ids are null or repeated, and sorts them by id, nulls last."""
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", fingerprint(whole_text()).alias("content"))
+    content = fingerprint(whole_text()) if content is None else content
+    return F.struct(F.when(F.isnull("doc_id"), True).alias("unnamed"), "doc_id", content.alias("content"))
 
 
 def packed(docs: DataFrame, **working: Column) -> DataFrame:

@@ -11,69 +11,63 @@ from pyspark.sql import functions as F
 
 from earshot.functions.columns import evaluated_once
 from earshot.llm.corpus import document_key, fingerprint, packed, unpacked, whole_text
-from earshot.llm.suffix_array import suffix_array
+from earshot.llm.sized import Limits
+from earshot.llm.suffix_array import FIRST_SPAN, suffix_array
 from earshot.operators.joins import attach
 from earshot.operators.ordering import along_groups
-from earshot.workspace import materialize, release
+from earshot.workspace import materialize, materialize_measured
 
 
-def _shared_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
+def _shared_stretches(docs: DataFrame, min_chars: int, limits: Limits) -> DataFrame:
     """Each longest stretch of lines that all occur again: its ``place``, line ids as ``symbols``, and ``weights``."""
     keyed = docs.select(evaluated_once(document_key()).alias("owner"), whole_text().alias("text"))
     split = keyed.select("owner", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     weight = (F.length("line") + 1).alias("weight")
     lines = materialize(split.select("owner", "number", fingerprint("line").alias("content"), weight))
     repeated = lines.groupBy("content").count().where("count > 1")
-    line_ids = materialize(repeated.select("content", F.monotonically_increasing_id().alias("id")))
+    line_ids = limits.lookup_table(repeated.select("content", F.monotonically_increasing_id().alias("id")))
 
     in_order = F.sort_array(F.collect_set(F.struct("number", "id", "weight"))).alias("lines")
     per_document = lines.join(line_ids, "content").groupBy("owner").agg(in_order)
     shared = per_document.select("owner", F.posexplode("lines")).select("owner", "pos", "col.*")
     grouped = shared.groupBy("owner", F.col("number") - F.col("pos")).agg(in_order, F.sum("weight").alias("total"))
-    stretches = materialize(
-        grouped.where(F.col("total") >= min_chars).selectExpr(
-            "struct(owner, lines[0].number AS start) AS place", "lines.id AS symbols", "lines.weight AS weights"
-        )
+    return grouped.where(F.col("total") >= min_chars).selectExpr(
+        "struct(owner, lines[0].number AS start) AS place", "lines.id AS symbols", "lines.weight AS weights"
     )
-    release(lines, line_ids)
-    return stretches
 
 
-def _shortest_runs(sequences: DataFrame, min_chars: int) -> DataFrame:
-    """The shortest run of ``min_chars`` that begins, and that ends, at each line: ``seq``, ``pos``, ``depth``, ``place``.
+def _at_useful_depths(suffixes: DataFrame, min_chars: int) -> DataFrame:
+    """Each suffix, with the ``weight`` of its first line, once for each ``depth`` in lines that needs a look.
 
-    Every line of a long enough repeat lies in one of these within that repeat.
+    These are the lengths at which the run from here has ``min_chars``, but not without its first line
+    or not without its last. Every line of a long enough repeat lies in such a run within that repeat,
+    and there are at most two per line.
     """
-    lines = sequences.select("seq", "place", F.posexplode("weights").alias("pos", "weight"))
     sequence = Window.partitionBy("seq")
-    lines = lines.withColumn("after", F.sum("weight").over(sequence.orderBy("pos")))
-    ahead = sequence.orderBy(F.col("after") - F.col("weight")).rangeBetween(0, min_chars - 1)
-    behind = sequence.orderBy("after").rangeBetween(1 - min_chars, 0)
-    n_ahead, n_behind = F.count("*").over(ahead), F.count("*").over(behind)
-    beginning = F.struct("pos", n_ahead.alias("depth"))
-    ending = F.struct((F.col("pos") + 1 - n_behind).cast("int").alias("pos"), n_behind.alias("depth"))
-    # A run that is too short without its last line is already listed where it begins.
-    both = F.array(
-        F.when(F.sum("weight").over(ahead) >= min_chars, beginning),
-        F.when(F.sum("weight").over(behind) - F.col("weight") >= min_chars, ending),
-    )
-    runs = lines.select("seq", "place", both.alias("runs")).select("seq", "place", F.inline("runs")).where("depth > 0")
-    return runs.withColumn("place", F.col("place").withField("start", F.col("place.start") + F.col("pos")))
+    placed = suffixes.withColumn("offset", F.sum("weight").over(sequence.orderBy("pos")) - F.col("weight"))
+    in_order = sequence.orderBy("offset")
+    ahead = in_order.rangeBetween(0, min_chars - 1)
+    n_lines = F.count("*").over(ahead)
+    measured = placed.withColumns({"n_lines": n_lines, "enough": F.sum("weight").over(ahead) >= min_chars})
+    too_short_after = F.lead(F.col("n_lines") - F.col("enough").cast("int"), 1, 0).over(in_order)
+    depths = F.when(F.col("enough"), F.sequence("n_lines", F.greatest("n_lines", too_short_after + 1)))
+    return measured.withColumn("depths", depths).select(*suffixes.columns, F.explode("depths").alias("depth"))
 
 
-def _later_repeats(sequences: DataFrame, min_chars: int) -> DataFrame:
+def _later_repeats(suffixes: DataFrame, n_suffixes: int, limits: Limits) -> DataFrame:
     """The ``place`` and ``length`` of repeats that also occur at an earlier place.
 
     Suffixes that share ``depth`` lines form an interval of the suffix array. The least common prefix
     inside it is the length of the maximal run that they all begin with.
     """
-    starts = materialize(_shortest_runs(sequences, min_chars).join(suffix_array(sequences), ["seq", "pos"]))
-    opens = F.col("lcp") < F.col("depth")
-    members = along_groups(starts, ["depth"], "rank", maxima={"interval": F.when(opens, F.col("rank"))})
-    intervals = members.groupBy("depth", "interval").agg(
-        F.min("place").alias("first"), F.min(F.when(~opens, F.col("lcp"))).alias("length")
-    )
-    copies = attach(members, intervals.where("length > 0"), ["depth", "interval"]).where("place <> first")
+    bucket, opens = ["symbol", "depth"], F.col("lcp") < F.col("depth")
+    opening = F.when(opens, F.col("rank"))
+    if n_suffixes <= limits.task_rows:
+        members = suffixes.withColumn("interval", F.max(opening).over(Window.partitionBy(*bucket).orderBy("rank")))
+    else:
+        members = along_groups(materialize(suffixes), bucket, "rank", maxima={"interval": opening})
+    interval = {"first": F.min("place"), "length": F.min(F.when(~opens, F.col("lcp")))}
+    copies = limits.with_aggregates(members, [*bucket, "interval"], n_suffixes, **interval).where("place <> first")
     return copies.select("place", "length")
 
 
@@ -94,7 +88,9 @@ def _without(lines: Column, runs: Column) -> Column:
     return F.array_join(F.flatten(kept), "\n")
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_chars: int = 30, first_span: int = FIRST_SPAN, limits: Limits = Limits()
+) -> DataFrame:
     """Delete from ``text`` every run of lines that has ``min_chars`` characters or more and also occurs earlier.
 
     Lines end at line feeds, must match exactly, and each counts one character for its end. So a
@@ -104,19 +100,24 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     Adds ``removed_runs``, the ``start`` and exclusive ``end`` of each deleted run in line numbers
     from 0. Every row is returned: a null text stays null, and a text that loses all its lines becomes
     empty. Rows alike in id and text are one document and all get its result; other rows with one id
-    are ordered by a hash of their texts.
+    are ordered by a hash of their texts. ``first_span`` and ``limits`` change only the plan.
     """
     if min_chars < 1:
         raise ValueError("min_chars must be at least 1")
-    stretches = _shared_stretches(docs, min_chars)
-    distinct = stretches.groupBy("symbols", "weights").agg(F.min("place").alias("place"))
-    sequences = materialize(distinct.withColumn("seq", F.monotonically_increasing_id()))
-    copies = stretches.join(sequences.selectExpr("symbols", "place AS first"), "symbols").where("place <> first")
-    cuts = copies.select("place", F.size("symbols").alias("length")).unionByName(_later_repeats(sequences, min_chars))
-    removals = materialize(_merged_per_document(cuts))
-    release(stretches, sequences)
-
-    joined = packed(docs, owner=document_key()).join(removals, "owner", "left")
+    stretches = _shared_stretches(docs, min_chars, limits)
+    distinct = stretches.groupBy("symbols", "weights").agg(F.min("place").alias("first"))
+    numbered = distinct.withColumn("seq", F.monotonically_increasing_id())
+    stored, size = materialize_measured(numbered, lines=F.coalesce(F.sum(F.size("symbols")), F.lit(0)))
+    sequences = limits.joinable(stored, size["lines"])
+
+    suffixes = suffix_array(stored, size["lines"], first_span, limits).join(sequences, "seq")
+    place = F.col("first").withField("start", F.col("first.start") + F.col("pos")).alias("place")
+    suffixes = suffixes.select("seq", "pos", "symbol", "rank", "lcp", place, F.expr("weights[pos] AS weight"))
+    repeats = _later_repeats(_at_useful_depths(suffixes, min_chars), size["lines"], limits)
+    copies = stretches.join(sequences.select("symbols", "first"), "symbols").where("place <> first")
+    removals = _merged_per_document(copies.select("place", F.size("symbols").alias("length")).unionByName(repeats))
+
+    joined = attach(packed(docs, owner=document_key()), removals, ["owner"], "left")
     runs, text = F.col("runs"), F.col("doc.text")
     # As a lambda's argument, the text is split once and not once per run.
     shortened = F.transform(F.array(F.split(text, "\n")), lambda lines: _without(lines, runs))[0]

@@ -2,81 +2,114 @@
 
 Suffixes are sorted by prefix doubling (Manber and Myers, 1993): once they are ranked by their first
 ``span`` symbols, a suffix's rank and the rank ``span`` places further on order them by twice as many.
-A rank is the number of smaller suffixes, so it stays valid when other ties are broken later.
+A suffix is placed by its first ``symbol`` and its ``rank``, the number of smaller suffixes with that
+symbol. So a place stays valid when other ties are broken later, and no step sorts the whole table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.llm.sized import Limits
 from earshot.operators.batches import concat_pages
 from earshot.operators.joins import attach
-from earshot.operators.ordering import along_groups
+from earshot.operators.ordering import PLACE, along_groups, with_places
 from earshot.workspace import materialize_measured
 
+FIRST_SPAN = 16
+_TIE = ["symbol", "rank"]
 
-def _break_ties(tied: DataFrame, span: int) -> DataFrame:
-    """Rank suffixes of equal ``rank`` by ``next``. Equal pairs are counted first, so a huge tie is no burden."""
-    pairs = tied.groupBy("rank", "next").agg(F.count("*").alias("equal"))
-    ranked = attach(tied, along_groups(pairs, ["rank"], "next", sums={"up_to": "equal"}), ["rank", "next"])
+
+def _common_length(first: Column, second: Column) -> Column:
+    differs = F.zip_with(first, second, lambda own, other: F.coalesce(own != other, F.lit(True)))
+    return F.array_position(F.array_append(differs, True), True).cast("int") - 1
+
+
+def _break_ties(suffixes: DataFrame, span: int, shared: Column, fit_a_task: bool) -> DataFrame:
+    """Rank tied suffixes by the list ``next``, which extends what is compared of them to ``span`` symbols.
+
+    A suffix that moves up is thereby ``parted`` from the next smaller one, whose list is ``previous``,
+    and has at least ``shared`` symbols in common with it. ``equal`` counts those that are still tied.
+    Where a tie may be too large for a task, equal suffixes are counted first and summed up in slices.
+    """
+    if fit_a_task:
+        in_order = Window.partitionBy(*_TIE).orderBy("next")
+        counted = suffixes.withColumns({"up_to": F.count("*").over(in_order), "previous": F.lag("next").over(in_order)})
+        same = Window.partitionBy(*_TIE, "up_to")
+        counted = counted.withColumns({"equal": F.count("*").over(same), "previous": F.min("previous").over(same)})
+    else:
+        distinct = with_places(suffixes.groupBy(*_TIE, "next").agg(F.count("*").alias("equal")), _TIE, ["next"])
+        running = along_groups(distinct, _TIE, sums={"up_to": "equal"}, previous={"previous": "next"})
+        counted = attach(suffixes.drop("equal"), running.drop(PLACE), [*_TIE, "next"])
     smaller = F.col("up_to") - F.col("equal")
-    parted_at = F.when(smaller > 0, span).otherwise(F.col("parted_at"))
-    refined = ranked.withColumns({"rank": F.col("rank") + smaller, "parted_at": parted_at, "tied": F.col("equal") > 1})
-    return refined.select(tied.columns)
+    parted = F.when(smaller > 0, F.struct(F.lit(span).alias("span"), shared.alias("shared"))).otherwise(F.col("parted"))
+    return counted.withColumns({"rank": F.col("rank") + smaller, "parted": parted}).drop("next", "previous", "up_to")
 
 
-def _sort_suffixes(sequences: DataFrame) -> DataFrame:
-    """Each suffix's ``rank``, the symbol ``before`` it, and the span that ``parted`` it from the next smaller one.
+def _sort_suffixes(sequences: DataFrame, n_symbols: int, first_span: int, limits: Limits) -> tuple[DataFrame, int]:
+    """All suffixes with their final ranks, and the span that this took.
 
-    A sequence leaves the loop as soon as none of its suffixes is tied.
+    Each sequence ends in a negative mark of its own, and leaves the loop once it has no ties.
     """
-    symbols = sequences.select("seq", "symbols", F.posexplode("symbols").alias("pos", "next"))
-    unsorted = symbols.selectExpr(
-        "seq", "pos", "next", "get(symbols, pos - 1) AS before", "0L AS rank", "1 AS parted_at", "true AS tied"
+    unsorted = sequences.select("seq", "symbols", F.posexplode("symbols").alias("pos", "symbol")).selectExpr(
+        "seq",
+        "pos",
+        "symbol",
+        "get(symbols, pos - 1) AS before",
+        f"slice(array_append(slice(symbols, pos + 2, {first_span}), -1 - seq), 1, {first_span - 1}) AS next",
+        "0L AS rank",
+        "struct(1 AS span, 0 AS shared) AS parted",
+        "true AS active",
     )
-    suffixes, span, finished = _break_ties(unsorted.withColumn("active", F.lit(True)), 1), 1, []
+    shared = _common_length(F.col("next"), F.col("previous")) + 1
+    suffixes, span, finished = _break_ties(unsorted, first_span, shared, n_symbols <= limits.task_rows), first_span, []
     sequence = Window.partitionBy("seq")
     while True:
-        step, counts = materialize_measured(suffixes.drop("next"), tied=F.count_if("tied"))
-        if not counts["tied"]:
-            return concat_pages(step, *finished).drop("tied", "active")
+        step, ties = materialize_measured(suffixes, largest=F.coalesce(F.max("equal"), F.lit(1)))
+        if ties["largest"] == 1:
+            return concat_pages(step, *finished).drop("equal", "active"), span
         finished.append(step.where("NOT active"))
-        ahead = F.coalesce(F.lead("rank", span).over(sequence.orderBy("pos")), -1 - F.col("seq"))
-        paired = step.where("active").withColumns({"next": ahead, "active": F.bool_or("tied").over(sequence)})
+        own_end = F.array(F.lit(-1), -F.col("seq"))
+        ahead = F.coalesce(F.lead(F.array(*_TIE), span).over(sequence.orderBy("pos")), own_end)
+        paired = step.where("active").withColumns({"next": ahead, "active": F.max("equal").over(sequence) > 1})
+        suffixes = _break_ties(paired, 2 * span, F.lit(span), ties["largest"] <= limits.task_rows)
         span *= 2
-        suffixes = _break_ties(paired.where("tied"), span).unionByName(paired.where("NOT tied"))
 
 
-def _compare_neighbours(suffixes: DataFrame, sequences: DataFrame) -> DataFrame:
-    """The common prefix, as ``compared``, of those neighbours for which nothing else tells it.
+def _compare_neighbours(suffixes: DataFrame, sequences: DataFrame, first_span: int) -> DataFrame:
+    """The symbols ``shared`` by those neighbours for which nothing else tells their number.
 
-    Neighbours that a span parted share at least half of it and less than all, so only the second
-    half is compared. If the same symbol precedes both, their prefix follows from that of the longer
-    suffixes. What remains is O(n log n) symbols (Kärkkäinen, Manzini and Puglisi, 2009).
+    Neighbours that a doubled span parted share its first half, so only the second is compared. If
+    the same symbol precedes both, their common prefix follows from that of the longer suffixes.
+    What remains is O(n log n) symbols (Kärkkäinen, Manzini and Puglisi, 2009).
     """
-    smaller = suffixes.selectExpr("rank + 1 AS rank", "seq AS other_seq", "pos AS other_pos", "before AS other_before")
-    pairs = suffixes.where("parted_at > 2").join(smaller, "rank").where("(before = other_before) IS NOT TRUE")
-    pairs = pairs.withColumn("half", F.shiftright("parted_at", 1))
+    smaller = suffixes.selectExpr("symbol", "rank + 1", "seq", "pos", "before")
+    smaller = smaller.toDF(*_TIE, "other_seq", "other_pos", "other_before")
+    pairs = suffixes.where(F.col("parted.span") > first_span).join(smaller, _TIE)
+    pairs, half = pairs.where("(before = other_before) IS NOT TRUE"), F.col("parted.shared")
     for side in ("other_", ""):
         symbols = sequences.select(F.col("seq").alias(f"{side}seq"), "symbols")
-        second_half = F.slice("symbols", F.col(f"{side}pos") + F.col("half") + 1, F.col("half"))
+        second_half = F.slice("symbols", F.col(f"{side}pos") + half + 1, half)
         pairs = pairs.join(symbols, f"{side}seq").withColumn(f"{side}rest", second_half).drop("symbols")
-    differs = F.zip_with("rest", "other_rest", lambda own, other: F.coalesce(own != other, F.lit(True)))
-    agreeing = F.array_position(F.array_append(differs, True), True).cast("int") - 1
-    return pairs.select("seq", "pos", (F.col("half") + agreeing).alias("compared"))
+    return pairs.select("seq", "pos", (half + _common_length(F.col("rest"), F.col("other_rest"))).alias("shared"))
 
 
-def suffix_array(sequences: DataFrame) -> DataFrame:
-    """Sort all suffixes of stored rows of ``seq``, a unique number from 0 up, and ``symbols``, a list of integers.
+def suffix_array(
+    sequences: DataFrame, n_symbols: int, first_span: int = FIRST_SPAN, limits: Limits = Limits()
+) -> DataFrame:
+    """Sort all suffixes of stored rows of a unique ``seq`` and a list of ``symbols``, ``n_symbols`` in all.
 
-    Returns ``seq``, ``pos`` and ``rank``, both from 0, and ``lcp``, the number of leading symbols
-    shared with the suffix ranked just before. A suffix precedes those that continue it, and of equal
-    suffixes that of the greater ``seq`` comes first.
+    Neither may be negative. Returns ``seq``, ``pos``, ``symbol``, ``rank`` and ``lcp``, the number of
+    leading symbols shared with the suffix just before in the order of ``symbol`` and ``rank``. A suffix
+    precedes those that continue it, and of equal suffixes that of the greater ``seq`` comes first.
+    The first ``first_span`` symbols are compared directly, and doubling starts from there.
     """
-    suffixes = _sort_suffixes(sequences)
-    known = suffixes.join(_compare_neighbours(suffixes, sequences), ["seq", "pos"], "left")
+    suffixes, span = _sort_suffixes(sequences, n_symbols, first_span, limits)
+    known = suffixes.select("seq", "pos", *_TIE, "parted.shared")
+    if span > first_span:
+        compared = _compare_neighbours(suffixes, limits.joinable(sequences, n_symbols), first_span)
+        known = known.unionByName(compared, allowMissingColumns=True)
     # Along a sequence, the end of the common prefix never moves backwards.
-    reaches = F.col("pos") + F.coalesce("compared", F.shiftright("parted_at", 1))
-    lcp = F.max(reaches).over(Window.partitionBy("seq").orderBy("pos")) - F.col("pos")
-    return known.select("seq", "pos", "rank", lcp.alias("lcp"))
+    lcp = F.max(F.col("pos") + F.col("shared")).over(Window.partitionBy("seq").orderBy("pos")) - F.col("pos")
+    return known.select("seq", "pos", *_TIE, lcp.alias("lcp")).where("rank IS NOT NULL")

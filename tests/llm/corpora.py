@@ -10,6 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.llm.sized import Limits
+
+# Under these limits nothing counts as small, so operators plan as they would for a huge corpus.
+AT_SCALE = Limits(broadcast_rows=-1, task_rows=-1)
 # Null and repeated ids and texts, and white space, marks and scripts that text code tends to trip over.
 ODD_ROWS = [
     (900, None),

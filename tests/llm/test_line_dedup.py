@@ -7,9 +7,17 @@ from os.path import commonprefix
 import pytest
 
 from earshot.llm.line_dedup import remove_repeated_lines
+from earshot.llm.sized import Limits
 from earshot.llm.suffix_array import suffix_array
 from earshot.workspace import materialize
-from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_survive, bag, corpus, with_clashing_columns
+from tests.llm.corpora import (
+    AT_SCALE,
+    ODD_ROWS,
+    assert_clashing_columns_survive,
+    bag,
+    corpus,
+    with_clashing_columns,
+)
 
 NOTICE = "This line is long enough to be a repeat of its own."
 
@@ -28,21 +36,23 @@ def brute_force(rows: list[tuple[int, str]], min_chars: int) -> Counter:
     return result
 
 
-def test_ranks_and_common_prefixes_equal_those_of_sorted_suffixes(spark):
+@pytest.mark.parametrize("first_span, limits", [(1, Limits()), (6, AT_SCALE)])
+def test_ranks_and_common_prefixes_equal_those_of_sorted_suffixes(spark, first_span, limits):
     rng = random.Random(1)
     sequences = [rng.choices([1, 2, 2**40], [6, 2, 1], k=rng.randint(1, 25)) for _ in range(25)]
     sequences += [[7] * 21, [1, 2] * 9, sequences[0], [5, *sequences[1]], []]
     table = materialize(spark.createDataFrame(enumerate(sequences), "seq bigint, symbols array<bigint>"))
     suffixes = sorted((own[pos:], -seq, pos) for seq, own in enumerate(sequences) for pos in range(len(own)))
     expected = [
-        (-negated, pos, rank, len(commonprefix([suffix, suffixes[rank - 1][0]])) if rank else 0)
+        (-negated, pos, len(commonprefix([suffix, suffixes[rank - 1][0]])) if rank else 0)
         for rank, (suffix, negated, pos) in enumerate(suffixes)
     ]
-    assert [tuple(row) for row in suffix_array(table).orderBy("rank").collect()] == expected
+    found = suffix_array(table, len(suffixes), first_span, limits).collect()
+    assert [(row.seq, row.pos, row.lcp) for row in sorted(found, key=lambda row: (row.symbol, row.rank))] == expected
 
 
-@pytest.mark.parametrize("min_chars", [1, 12])
-def test_exactly_the_later_copies_of_long_enough_runs_are_deleted(spark, min_chars):
+@pytest.mark.parametrize("min_chars, first_span, limits", [(1, 16, Limits()), (12, 2, Limits()), (9, 8, AT_SCALE)])
+def test_exactly_the_later_copies_of_long_enough_runs_are_deleted(spark, min_chars, first_span, limits):
     rng = random.Random(min_chars)
     lines = ["", "a", "bb", "ccc", "é日", "a longer line here"]
     rows = [
@@ -50,7 +60,7 @@ def test_exactly_the_later_copies_of_long_enough_runs_are_deleted(spark, min_cha
         for doc_id in rng.sample(range(1000), 120)
     ]
     rows += [(2000 + number, rows[number % 5][1]) for number in range(40)]
-    found = remove_repeated_lines(corpus(spark, rows), min_chars).collect()
+    found = remove_repeated_lines(corpus(spark, rows), min_chars, first_span, limits).collect()
     assert bag(found, "doc_id", "text") == brute_force(rows, min_chars)
 
 
