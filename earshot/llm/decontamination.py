@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from earshot.functions.columns import evaluated_once
 from earshot.functions.text import tokens
 from earshot.llm.corpus import document_key, packed, unpacked, whole_text
-from earshot.llm.simhash import Tally, hamming_index, within_radius
+from earshot.llm.simhash import Tally, entries_per_item, hamming_index, within_radius
+from earshot.llm.sized import Limits
 from earshot.operators.batches import concat_pages
-from earshot.operators.joins import maybe_listed
+from earshot.operators.joins import attach, maybe_listed
 from earshot.session import parallel_tasks
 from earshot.workspace import materialize, materialize_measured
 
-BROADCAST_ROWS = 1_000_000
 _TILE = ["owner", "tile"]
 # Lets rounding errors go in favour of a closer look.
 _SLACK = 1e-9
@@ -38,12 +38,6 @@ def _shingles(rows: DataFrame, width: int) -> DataFrame:
     return rows.withColumn("pos", F.explode(positions)).withColumn("shingle", shingle).drop("words")
 
 
-def _lookup_table(rows: DataFrame, broadcast_rows: int) -> DataFrame:
-    """Store rows of a few numbers, for a broadcast join if they are few enough and a shuffled one if not."""
-    stored, size = materialize_measured(rows, rows=F.count("*"))
-    return F.broadcast(stored) if size["rows"] <= broadcast_rows else stored
-
-
 @dataclass(frozen=True)
 class _Search:
     """The search for items whose shingles have ``width`` words. ``sizes`` are their distinct numbers of shingles.
@@ -54,9 +48,10 @@ class _Search:
     width: int
     sizes: list[int]
     n_items: int
+    n_words: int
     threshold: float
     radius: int
-    broadcast_rows: int
+    limits: Limits
 
     @property
     def stride(self) -> int:
@@ -72,23 +67,21 @@ class _Search:
 
     def run(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """``owner``, ``item``, ``first_word``, ``distance`` and ``similarity`` of every matching window."""
-        counts = materialize(_shingles(items, self.width).groupBy("item", "shingle").agg(F.count("*").alias("n")))
+        counts = _shingles(items, self.width).groupBy("item", "shingle").agg(F.count("*").alias("n"))
         rarity = F.least(F.floor(F.log2(self.n_items / F.count("*")) + _SLACK) + 1, F.lit(self.top_weight))
-        weights = _lookup_table(counts.groupBy("shingle").agg(rarity.alias("weight")), self.broadcast_rows)
-        features = counts.join(weights, "shingle").withColumn("mass", F.col("n") * F.col("weight"))
-        votes = [F.sum(vote) for vote in self.tally.votes(F.col("shingle"), F.col("mass"))]
-        prints = features.groupBy("item").agg(
-            F.sum("n").alias("size"),
-            F.sum("mass").alias("item_total"),
-            self.tally.fingerprint(votes, F.sum("mass")).alias("fingerprint"),
+        weights = self.limits.lookup_table(counts.groupBy("shingle").agg(rarity.alias("weight")))
+        votes = [F.sum(vote) for vote in self.tally.votes(F.col("shingle"), F.col("weight"))]
+        by_item = _shingles(items, self.width).join(weights, "shingle").groupBy("item")
+        prints = by_item.agg(
+            F.count("*").alias("size"),
+            F.sum("weight").alias("item_total"),
+            self.tally.fingerprint(votes, F.sum("weight")).alias("fingerprint"),
         )
-        prints = materialize(prints)
-        index = _lookup_table(hamming_index(prints, self.radius), self.broadcast_rows)
-        masses = features.join(prints, "item").selectExpr("item", "shingle", "mass AS item_mass", "item_total")
+        index = self.limits.joinable(hamming_index(prints, self.radius), self.n_items * entries_per_item(self.radius))
 
         steps = materialize(_shingles(self._suspect_tiles(docs, weights), self.width).join(weights, "shingle", "left"))
         candidates = within_radius(self._windows(steps), index, self.radius)
-        return self._verified(candidates, steps, _lookup_table(masses, self.broadcast_rows))
+        return self._verified(candidates, steps, self.limits.joinable(counts, self.n_words))
 
     def _suspect_tiles(self, docs: DataFrame, weights: DataFrame) -> DataFrame:
         """``owner``, ``tile`` and ``words`` of the tiles with enough known shingles for the shortest item."""
@@ -124,15 +117,15 @@ class _Search:
             *_TILE, "start", "size", total.alias("total"), self.tally.fingerprint(votes, total).alias("fingerprint")
         )
 
-    def _verified(self, candidates: DataFrame, steps: DataFrame, masses: DataFrame) -> DataFrame:
+    def _verified(self, candidates: DataFrame, steps: DataFrame, item_counts: DataFrame) -> DataFrame:
         known = F.collect_list(F.struct("pos", "shingle", "weight")).alias("known")
         tiles = steps.where("weight IS NOT NULL").groupBy(*_TILE).agg(known)
-        pair = [*_TILE, "start", "item", "distance", "total"]
+        pair = [*_TILE, "start", "item", "distance", "total", "item_total"]
         shingles = candidates.join(tiles, _TILE).select(*pair, "size", F.inline("known"))
-        inside = shingles.where("pos >= start AND pos < start + size").groupBy(*pair, "shingle")
-        both = inside.agg(F.sum("weight").alias("mass")).join(masses, ["item", "shingle"])
-        common = F.sum(F.least("mass", "item_mass"))
-        similarity = common / (F.col("total") + F.max("item_total") - common)
+        inside = shingles.where("pos >= start AND pos < start + size").groupBy(*pair, "shingle", "weight").count()
+        both = inside.join(item_counts, ["item", "shingle"])
+        common = F.sum(F.least("count", "n") * F.col("weight"))
+        similarity = common / (F.col("total") + F.col("item_total") - common)
         matches = both.groupBy(*pair).agg(similarity.alias("similarity")).where(F.col("similarity") >= self.threshold)
         first_word = (F.col("tile") * self.stride + F.col("start")).alias("first_word")
         return matches.select("owner", "item", first_word, "distance", "similarity")
@@ -144,7 +137,7 @@ def find_leaks(
     shingle_words: int = 5,
     threshold: float = 0.8,
     radius: int = 15,
-    broadcast_rows: int = BROADCAST_ROWS,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """The best window of each document for each item of ``benchmark`` (``item_id``, ``text``) that it contains.
 
@@ -155,24 +148,26 @@ def find_leaks(
 
     An item with fewer words than a shingle must occur whole, and one without words matches nothing.
     Items with the same words count as the one with the smallest id, and repeated documents as one.
-    Lookup tables of up to ``broadcast_rows`` are broadcast; larger ones are joined by a shuffle.
+    The benchmark's tables are broadcast if they are within ``limits``, and else joined by a shuffle.
     """
     worded = benchmark.groupBy(tokens(whole_text()).alias("words")).agg(F.min("item_id").alias("item_id"))
     numbered = worded.where(F.size("words") > 0).withColumn("item", F.monotonically_increasing_id())
-    items, census = materialize_measured(numbered, n=F.count("*"), lengths=F.collect_set(F.size("words")))
+    length = F.size("words")
+    items, census = materialize_measured(numbered, n=F.count("*"), words=F.sum(length), lengths=F.collect_set(length))
     sizes_by_width: dict[int, list[int]] = {}
-    for length in sorted(census["lengths"]):
-        width = min(length, shingle_words)
-        sizes_by_width.setdefault(width, []).append(length - width + 1)
+    for n_words in sorted(census["lengths"]):
+        width = min(n_words, shingle_words)
+        sizes_by_width.setdefault(width, []).append(n_words - width + 1)
 
     nothing = docs.limit(0).select(document_key().alias("owner"))
     found = [nothing.selectExpr("owner", "0L AS item", "0 AS first_word", "0 AS distance", "0D AS similarity")]
     for width, sizes in sizes_by_width.items():
-        search = _Search(width, sizes, census["n"], threshold, radius, broadcast_rows)
-        found.append(search.run(docs, items.where(F.least(F.size("words"), F.lit(shingle_words)) == width)))
+        search = _Search(width, sizes, census["n"], census["words"], threshold, radius, limits)
+        found.append(search.run(docs, items.where(F.least(length, F.lit(shingle_words)) == width)))
     window = F.max_by(F.struct("first_word", "distance", "similarity"), F.struct("similarity", -F.col("first_word")))
-    best = concat_pages(*found).groupBy("owner", "item").agg(window.alias("window")).join(items, "item")
-    return best.select("owner", "owner.doc_id", "item_id", F.size("words").alias("n_words"), "window.*")
+    best = concat_pages(*found).groupBy("owner", "item").agg(window.alias("window"))
+    names = limits.joinable(items.select("item", "item_id", length.alias("n_words")), census["n"])
+    return best.join(names, "item").select("owner", "owner.doc_id", "item_id", "n_words", "window.*")
 
 
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -184,7 +179,7 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     closest = F.min_by("item_id", F.struct(-F.col("similarity"), F.isnull("item_id"), "item_id")).alias("item_id")
     verdicts = leaks.groupBy("owner").agg(F.count("*").alias("n"), closest, F.max("similarity").alias("similarity"))
     return unpacked(
-        packed(docs, owner=document_key()).join(materialize(verdicts), "owner", "left"),
+        attach(packed(docs, owner=document_key()), verdicts, ["owner"], "left"),
         contaminated=F.col("n").isNotNull(),
         n_items=F.coalesce("n", F.lit(0)),
         item_id=F.col("item_id"),
@@ -192,7 +187,7 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, leaks: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def drop_contaminated(docs: DataFrame, leaks: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The rows, unchanged, in which ``find_leaks`` found nothing."""
-    owners = _lookup_table(leaks.select("owner").distinct(), broadcast_rows)
+    owners = limits.lookup_table(leaks.select("owner").distinct())
     return unpacked(packed(docs, owner=document_key()).join(owners, "owner", "left_anti"))

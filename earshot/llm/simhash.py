@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -55,8 +56,12 @@ def _with_probes(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.posexplode(F.array(*probes)).alias("block", "probe"))
 
 
+def entries_per_item(radius: int) -> int:
+    return _BLOCKS * sum(math.comb(_BLOCK_BITS, flips) for flips in range(radius // _BLOCKS + 1))
+
+
 def hamming_index(items: DataFrame, radius: int) -> DataFrame:
-    """A multi-index (Norouzi, Punjani and Fleet, 2012) of rows with ``item``, ``size`` and ``fingerprint``.
+    """A multi-index (Norouzi, Punjani and Fleet, 2012) of rows with a ``size`` and a ``fingerprint``.
 
     Fingerprints within ``radius`` differ by at most a quarter of it in one of their four blocks.
     An item is listed under every such variant of each block, so equality finds it without fail.
@@ -64,13 +69,14 @@ def hamming_index(items: DataFrame, radius: int) -> DataFrame:
     flips = items.sparkSession.range(1 << _BLOCK_BITS, numPartitions=1).where(F.bit_count("id") <= radius // _BLOCKS)
     variants = _with_probes(items).withColumn("flips", flips.agg(F.collect_list("id")).scalar())
     variants = variants.withColumn("flip", F.explode("flips"))
-    return variants.selectExpr("probe ^ flip AS probe", "item", "fingerprint AS item_fingerprint")
+    others = [name for name in items.columns if name not in ("size", "fingerprint")]
+    return variants.selectExpr("probe ^ flip AS probe", "fingerprint AS item_fingerprint", *others)
 
 
 def within_radius(rows: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """Pair ``rows`` with each indexed ``item`` of their ``size`` whose fingerprint is within ``radius``, once."""
+    """Pair ``rows`` with each indexed item of their ``size`` whose fingerprint is within ``radius``, once."""
     difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
     close = (F.when(F.bit_count(_block(difference, number)) <= radius // _BLOCKS, number) for number in range(_BLOCKS))
     pairs = _with_probes(rows).join(index, "probe").withColumn("distance", F.bit_count(difference))
     near = pairs.where((F.col("distance") <= radius) & (F.col("block") == F.coalesce(*close)))
-    return near.select(*rows.columns, "item", "distance")
+    return near.drop("probe", "block", "item_fingerprint")

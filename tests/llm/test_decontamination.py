@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from earshot.llm import plans
 from earshot.llm.corpus import read_benchmark, read_documents
-from earshot.llm.decontamination import BROADCAST_ROWS, drop_contaminated, find_leaks, flag_contaminated
+from earshot.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from earshot.llm.simhash import Tally, hamming_index, within_radius
+from earshot.llm.sized import Limits
 from earshot.workspace import materialize
 from tests.comparing import data_folder
 from tests.llm.corpora import (
+    AT_SCALE,
     ODD_ROWS,
     assert_clashing_columns_survive,
     bag,
@@ -75,8 +77,8 @@ def test_the_index_finds_every_fingerprint_within_the_radius_once(spark):
     assert bag(found.collect(), "item", "distance") == expected
 
 
-@pytest.mark.parametrize("broadcast_rows", [BROADCAST_ROWS, 0])
-def test_leaks_equal_those_of_comparing_every_window(spark, broadcast_rows):
+@pytest.mark.parametrize("limits", [Limits(), AT_SCALE])
+def test_leaks_equal_those_of_comparing_every_window(spark, limits):
     rng = random.Random(2)
     template = random_words(rng, 30)
     items = [random_words(rng, length) for length in (5, 6, 14, 14, 33, 70)] + [["ha"] * 12]
@@ -86,7 +88,7 @@ def test_leaks_equal_those_of_comparing_every_window(spark, broadcast_rows):
     docs += [items[3], items[0] + items[1], random_words(rng, 200)]
     benchmark = corpus(spark, enumerate(map(" ".join, items)), "item_id")
     texts = corpus(spark, enumerate(", ".join(words).upper() for words in docs))
-    leaks = find_leaks(texts, benchmark, broadcast_rows=broadcast_rows).collect()
+    leaks = find_leaks(texts, benchmark, limits=limits).collect()
     assert {(leak.doc_id, leak.item_id): (leak.first_word, leak.similarity) for leak in leaks} == brute_force(docs, items)
 
 
