@@ -5,6 +5,8 @@ All series of a run sit in its one row, so they are checked and aligned there, w
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from earshot.functions.payloads import parse_payload
 from earshot.functions.times import epoch_day, zone_or_utc
 from earshot.operators.faults import OnError, accepted, first_fault, handle_faults
 
-_SOURCES = "array<struct<source: string, mentions: array<struct<dateTime: bigint, mention: string>>>>"
+_SOURCES = "array<struct<source: string, mentions: array<struct<dateTime: bigint, mention: variant>>>>"
 
 
 def decode_activity(runs: DataFrame, key: str = SUB_QUERY) -> DataFrame:
@@ -105,17 +107,22 @@ def with_aligned_days(runs: DataFrame, on_error: OnError = "fail") -> DataFrame:
 
 def daily_cells(aligned: DataFrame) -> DataFrame:
     """Unnest ``daily`` to ``run_id``, ``pos``, ``days``, ``source_pos``, ``source`` and ``mentions``."""
+    return _unnested(aligned.select("run_id", "daily"), F.posexplode)
+
+
+def _unnested(aligned: DataFrame, unnest: Callable[[str], Column]) -> DataFrame:
+    others = [name for name in aligned.columns if name not in ("run_id", "daily")]
     return (
-        aligned.select("run_id", F.posexplode("daily").alias("pos", "day"))
-        .select("run_id", "pos", "day.days", F.posexplode("day.counts").alias("source_pos", "cell"))
-        .select("run_id", "pos", "days", "source_pos", "cell.*")
+        aligned.select("*", unnest("daily").alias("pos", "day"))
+        .select("*", unnest("day.counts").alias("source_pos", "cell"))
+        .select("run_id", "pos", "day.days", "source_pos", "cell.*", *others)
     )
 
 
 def align_by_position(runs: DataFrame, on_error: OnError = "fail") -> DataFrame:
-    """One row per source and point of the first series. With ``keep``, a faulty run gives none."""
-    aligned = with_aligned_days(runs, on_error)
-    return daily_cells(aligned.select("run_id", evaluated_once(F.col("daily")).alias("daily")))
+    """One row per source and point of the first series. With ``keep``, a faulty run gives one with an ``error``."""
+    aligned = with_aligned_days(runs, "keep").select("run_id", "error", evaluated_once(F.col("daily")).alias("daily"))
+    return _unnested(handle_faults(aligned, on_error), F.posexplode_outer)
 
 
 def misalignment(runs: DataFrame) -> DataFrame:

@@ -41,8 +41,10 @@ def sentiment_rows(decoded: DataFrame, keys: Sequence[str] = ("run_id",)) -> Dat
 
 
 def sentiment_table(runs: DataFrame, key: str = SUB_QUERY, on_error: OnError = "fail") -> DataFrame:
-    """Every run's Sentiment table. With ``keep``, an unreadable run gives no rows."""
-    return sentiment_rows(decode_sentiment(runs, key, on_error))
+    """Every run's Sentiment table. With ``keep``, an unreadable run gives one row of nulls with an ``error``."""
+    rows = decode_sentiment(runs, key, "keep").select("*", F.posexplode_outer("sentiment").alias("pos", "row"))
+    listed = rows.where("pos IS NOT NULL OR error IS NOT NULL").select("run_id", "pos", "row.*", "error")
+    return handle_faults(listed, on_error)
 
 
 def stack_segments(sentiment: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +26,8 @@ def evaluated_once(expensive: Column) -> Column:
     parse a document several times. It cannot look through a generator.
     """
     return F.explode(F.array(expensive))
+
+
+def using(expensive: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(expensive)``, with ``expensive`` computed once however often ``body`` uses it, even in lambdas."""
+    return F.get(F.transform(F.array(expensive), body), 0)

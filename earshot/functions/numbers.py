@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from earshot.functions.columns import ColumnOrName, as_column
 
 _DECIMAL_NUMERAL = r"\A *([+-]?\d+)(?:\.\d+)? *\z"
-# How Spark writes a very large or very small floating-point number as text.
-_SCIENTIFIC_NUMERAL = r"\A-?\d\.\d+E-?\d+\z"
 
 
 def to_int(value: ColumnOrName) -> Column:
-    """A number or decimal numeral as a ``bigint``, truncated toward zero; null for anything else."""
-    text = as_column(value).cast("string")
+    """A number or decimal numeral as a ``bigint``, truncated toward zero; null for anything else.
+
+    Text may not have an exponent. A JSON value should come as a ``variant``, which keeps its type.
+    """
+    value = as_column(value)
+    text = value.try_cast("string")
+    is_text = F.schema_of_variant(value.cast("variant")) == "STRING"
     return F.coalesce(
         F.regexp_extract(text, _DECIMAL_NUMERAL, 1).try_cast("bigint"),
-        F.when(text.rlike(_SCIENTIFIC_NUMERAL), text.try_cast("double").try_cast("bigint")),
+        F.when(~is_text, text.try_cast("double").try_cast("bigint")),
     )

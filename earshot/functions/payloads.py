@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from earshot.functions.columns import ColumnOrName, as_column, quoted
+from earshot.functions.columns import ColumnOrName, as_column, using
 from earshot.functions.text import SPACE
 
 _GAP = f"{SPACE}*+"
@@ -34,19 +37,74 @@ def unwrap_jsonp(body: ColumnOrName) -> Column:
     return F.when(is_wrapped, inside.cast("string")).otherwise(body)
 
 
-def parse_payload(json: ColumnOrName, schema: str, *keys: str) -> Column:
-    """Decode the member of a JSON document that the path ``keys`` leads to, as the DDL type ``schema``.
-
-    The result is null if the text is not one whole JSON document, or if the member is missing or
-    of another shape. Members that ``schema`` does not name are skipped without being built.
-    """
+def _decode(json: Column, kind: DataType, keys: Sequence[str] = ()) -> Column:
     for key in reversed(keys):
-        schema = f"struct<{quoted(key)}: {schema}>"
+        kind = StructType().add(key, kind)
     # from_json ignores whatever follows a document. A member placed behind the text is only
     # reached if the text was neither cut off nor followed by anything.
-    enveloped = F.concat(F.lit('{"document":'), as_column(json), F.lit(',"whole":true}'))
-    parsed = F.from_json(enveloped, f"array<struct<document: {schema}, whole: boolean>>", _STRICT_JSON)
+    enveloped = F.concat(F.lit('{"document":'), json, F.lit(',"whole":true}'))
+    parsed = F.from_json(enveloped, ArrayType(StructType().add("document", kind).add("whole", "boolean")), _STRICT_JSON)
     member = F.get(F.filter(parsed, lambda envelope: envelope["whole"]), 0)["document"]
     for key in keys:
         member = member[key]
     return member
+
+
+def _is_object_list(kind: DataType) -> bool:
+    return isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType)
+
+
+def _with_text_entries(kind: DataType) -> DataType:
+    """The type in which the outermost lists of objects hold their entries as text."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _with_text_entries(field.dataType)) for field in kind])
+    return ArrayType(StringType()) if _is_object_list(kind) else kind
+
+
+def _decode_by_entry(json: Column, kind: DataType, keys: Sequence[str] = ()) -> Column:
+    """Like ``_decode``, but an entry that is no object becomes null and leaves its list intact."""
+
+    def converted(value: Column, target: DataType) -> Column:
+        if _with_text_entries(target) == target:
+            return value
+        if _is_object_list(target):
+            return F.transform(value, lambda entry: _decode_by_entry(entry, target.elementType))
+
+        def members(raw: Column) -> Column:
+            fields = (converted(raw[field.name], field.dataType).alias(field.name) for field in target)
+            return F.when(raw.isNotNull(), F.struct(*fields))
+
+        return using(value, members)
+
+    return converted(_decode(json, _with_text_entries(kind), keys), kind)
+
+
+def _lacks_a_list(value: Column, kind: DataType) -> Column | None:
+    """Whether any list of objects in a decoded value is null; None for a type without such lists."""
+    if _with_text_entries(kind) == kind:
+        return None
+    if isinstance(kind, StructType):
+        tests = (_lacks_a_list(value[field.name], field.dataType) for field in kind)
+        return reduce(or_, (test for test in tests if test is not None))
+    if _with_text_entries(kind.elementType) == kind.elementType:
+        return value.isNull()
+    return value.isNull() | F.exists(value, lambda entry: _lacks_a_list(entry, kind.elementType))
+
+
+def parse_payload(json: ColumnOrName, schema: str, *keys: str) -> Column:
+    """Decode the member of a JSON document that the path ``keys`` leads to, as the DDL type ``schema``.
+
+    The result is null if the text is not one whole JSON document, or if the member is missing or
+    of another shape. Members that ``schema`` does not name are skipped without being built.
+
+    In a list of objects, any other entry counts as an object without members. Spark drops such a
+    list as a whole, so the few documents that come back without a list are decoded entry by entry.
+    """
+    kind = DataType.fromDDL(schema)
+    if _with_text_entries(kind) == kind:
+        return _decode(as_column(json), kind, keys)
+
+    def mended(decoded: Column) -> Column:
+        return F.when(_lacks_a_list(decoded, kind), _decode_by_entry(as_column(json), kind, keys)).otherwise(decoded)
+
+    return using(_decode(as_column(json), kind, keys), mended)

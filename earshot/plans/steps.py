@@ -9,6 +9,7 @@ from earshot.dashboard import activity, cards, sentiment
 from earshot.feed import buzz, panels, search
 from earshot.functions import numbers, payloads, text, times
 from earshot.operators import batches, daily_table
+from earshot.operators.faults import accepted
 from earshot.plans import WANTED_CATEGORY, WATCHED_SEARCH
 from earshot.reviews import answer, request, responses
 from earshot.sinks import exports
@@ -76,7 +77,7 @@ def parse_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review of every saved response as it was sent, and a row with an ``error`` per unreadable response."""
-    return _raw_reviews(spark, data_dir)
+    return _raw_reviews(spark, data_dir).withColumn("Rating", F.col("Rating").cast("string"))
 
 
 def concat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,8 @@ def written_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def to_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed review's rating as it was sent and as whole ``stars``."""
-    return _raw_member(spark, data_dir, "Rating").withColumn("stars", numbers.to_int("Rating"))
+    ratings = _raw_member(spark, data_dir, "Rating")
+    return ratings.withColumns({"Rating": F.col("Rating").cast("string"), "stars": numbers.to_int("Rating")})
 
 
 def explode_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,12 +138,12 @@ def epoch_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every sound run's Daily mentions table, before they are pivoted."""
-    return activity.align_by_position(_runs(spark, data_dir), "keep")
+    return accepted(activity.align_by_position(_runs(spark, data_dir), "keep"))
 
 
 def sentiment_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Sentiment table of every readable run."""
-    return sentiment.sentiment_table(read_table(spark, data_dir, "dashboard_runs"), on_error="keep")
+    return accepted(sentiment.sentiment_table(read_table(spark, data_dir, "dashboard_runs"), on_error="keep"))
 
 
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:

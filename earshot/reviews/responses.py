@@ -19,7 +19,7 @@ from earshot.functions.times import written_date
 from earshot.operators.faults import OnError, first_fault, handle_faults
 
 SUB_QUERY = "q0"
-# The members of a review that are read. All are decoded as text, as a rating may be 4, 4.7 or "4".
+# The members of a review that are read. All are text but the rating, which may be 4, 4.7 or "4".
 MEMBERS = ("Id", "ProductId", "Title", "ReviewText", "SubmissionTime", "UserNickname", "Rating")
 # The columns of the Reviews table.
 REVIEW_COLUMNS = ("Device", "Title", "ReviewText", "SubmissionTime", "UserNickname", "Rating")
@@ -27,8 +27,8 @@ REVIEW_COLUMNS = ("Device", "Title", "ReviewText", "SubmissionTime", "UserNickna
 
 def response_page(members: Sequence[str] = MEMBERS, key: str = SUB_QUERY) -> Column:
     """The ``body`` column decoded to a struct of ``TotalResults`` and ``Results``, with only ``members``."""
-    review = ", ".join(f"{member}: string" for member in members)
-    schema = f"struct<TotalResults: string, Results: array<struct<{review}>>>"
+    review = ", ".join(f"{member}: {'variant' if member == 'Rating' else 'string'}" for member in members)
+    schema = f"struct<TotalResults: variant, Results: array<struct<{review}>>>"
     return parse_payload(unwrap_jsonp("body"), schema, "BatchedResults", key)
 
 

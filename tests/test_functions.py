@@ -51,9 +51,11 @@ def test_a_keyword_that_is_not_one_token_matches_nothing(spark, keyword):
 
 def test_to_int_truncates_numerals_and_rejects_other_text(spark):
     numerals = {"4": 4, " 4 ": 4, "+4.7": 4, "-4.7": -4, "9007199254740993": 9007199254740993}
-    others = dict.fromkeys(["five", "", "4\n", "1e2", "NaN", "٤", "9" * 30, None])
+    others = dict.fromkeys(["five", "", "4\n", "1e2", "1.0E3", "NaN", "٤", "9" * 30, None])
     check(spark, to_int("x"), numerals | others)
     check(spark, to_int("x"), {4.7: 4, -0.00001: 0, 12345678.9: 12345678, float("inf"): None}, "double")
+    json_values = {"1e3": 1000, "-2.5E-9": 0, "4.7": 4, '" 4 "': 4, '"1.0E3"': None, "true": None, "[4]": None, "null": None}
+    check(spark, to_int(F.parse_json("x")), json_values)
 
 
 def test_written_date_keeps_the_writers_day(spark):
