@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,6 +23,7 @@ from earshot.session import parallel_tasks
 KINDS = ("reviews", "activity", "sentiment", "page")
 
 _ENTRY = "path string, is_file boolean"
+_ENTRIES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 32
 
 
@@ -34,6 +36,21 @@ def open_location(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", root))
 
 
+def _entries(files: fs.FileSystem, base: str, folder: str, recursive: bool) -> Iterator[dict[str, str | bool]]:
+    """A folder's visible entries, one at a time. Only an object store's folders are listed whole, one by one."""
+    if isinstance(files, fs.LocalFileSystem):
+        found = ((entry.name, entry.is_dir()) for entry in os.scandir(f"{base}/{folder}"))
+    else:
+        found = ((info.base_name, not info.is_file) for info in files.get_file_info(fs.FileSelector(f"{base}/{folder}")))
+    for name, is_folder in found:
+        if name.startswith((".", "_")):
+            continue
+        if is_folder and recursive:
+            yield from _entries(files, base, f"{folder}/{name}", recursive)
+        else:
+            yield {"path": f"{folder}/{name}", "is_file": not is_folder}
+
+
 def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
     """Replace every folder among ``entries`` by what it holds. Paths are relative to ``root``."""
     files, base = open_location(root)
@@ -41,9 +58,9 @@ def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(batch["is_file"])
-            for folder in (entry["path"] for entry in batch.to_pylist() if not entry["is_file"]):
-                found = files.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
-                rows = [{"path": info.path.removeprefix(f"{base}/"), "is_file": info.is_file} for info in found]
+            folders = (entry["path"] for entry in batch.to_pylist() if not entry["is_file"])
+            found = (entry for folder in folders for entry in _entries(files, base, folder, recursive))
+            while rows := list(islice(found, _ENTRIES_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
     return entries.mapInArrow(opened, _ENTRY)
@@ -52,18 +69,19 @@ def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
 def list_captures(spark: SparkSession, root: str, kinds: Sequence[str] = KINDS) -> DataFrame:
     """One row per capture file: ``path`` below the root, ``kind`` and ``capture_id``.
 
-    The subfolders of a kind are listed in parallel, so a large archive should use them, such as
-    one per day. Names that start with ``.`` or ``_`` are hidden. A file that is not named by a
-    number has a null id.
+    Each kind is opened by a task of its own, and its subfolders are listed in parallel, so a large
+    archive should use them, such as one per day. Names that start with ``.`` or ``_`` are hidden. A
+    file that is not named by a number has a null id.
     """
     files, base = open_location(root)
     present = [kind for kind in kinds if files.get_file_info(f"{base}/{kind}").type == fs.FileType.Directory]
     if not present:
         raise FileNotFoundError(f"{root} has none of the folders {', '.join(kinds)}")
-    kind_folders = spark.range(1).select(F.explode(F.lit(present)).alias("path"), F.lit(False).alias("is_file"))
+    one_each = spark.range(len(present), numPartitions=len(present))
+    kind_folders = one_each.select(F.lit(present)[F.col("id")].alias("path"), F.lit(False).alias("is_file"))
     top_level = _open_folders(kind_folders, root, recursive=False)
     entries = _open_folders(top_level.repartition(parallel_tasks(spark), "path"), root, recursive=True)
-    return entries.where(F.col("is_file") & ~F.col("path").rlike("/[._]")).select(
+    return entries.where("is_file").select(
         "path",
         F.substring_index("path", "/", 1).alias("kind"),
         F.substring_index(F.substring_index("path", "/", -1), ".", 1).try_cast("bigint").alias("capture_id"),

@@ -55,4 +55,5 @@ def recorded_transport(captures: DataFrame, keys: Sequence[str], *, max_attempts
         concurrency=parallel_tasks(captures.sparkSession),
         max_attempts=max_attempts,
         prepare=lambda requests: requests.join(recordings, list(keys), "left"),
+        endless=False,
     )

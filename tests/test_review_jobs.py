@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from earshot.jobs.review_crawl import export_crawls
+from earshot.jobs.review_crawl import archive_transport, export_crawls
 from earshot.jobs.review_files import export_review_files, quarantine_responses
 from earshot.operators.faults import FaultyInput
 from earshot.reviews.answer import include_comments, review_page
@@ -65,6 +65,22 @@ def test_crawls_are_exported_whole_or_reported(spark, folder):
     ]
 
 
+@pytest.mark.parametrize("live", [True, False])
+def test_empty_pages_in_the_middle_do_not_end_a_crawl(spark, folder, live):
+    total = 150 if live else 31
+    pages = {(1, offset): response([], total) for offset in range(30, 150, 30)}
+    pages |= {(1, 0): response(numbered(1, 30), total), (1, 150): response(numbered(31, total), total)}
+    captures = table(spark, "review_pages", [{"page_offset": offset, "body": body} for (_, offset), body in pages.items()])
+    transport = service(pages) if live else archive_transport(captures)
+    assert export_crawls(crawls(spark, 1), catalogue(spark), transport, folder).reviews.count() == total
+
+
+def test_stray_list_entries_and_quoted_exponents_are_faults_of_their_own(spark, folder):
+    body = response([listing(), 7, "text", [listing()], listing(Rating="1.0E3"), listing(Rating=1e-7)], 6)
+    faults = quarantine_responses(table(spark, "review_pages", [{"body": body}]), catalogue(spark), folder)
+    assert rows_of(faults, "pos", "error") == [*((pos, "unknown_product") for pos in (1, 2, 3)), (4, "bad_rating")]
+
+
 def test_a_restarted_crawl_requests_only_the_pages_it_lacks(spark, folder):
     cut_off = {(1, 0): response(numbered(1, 30), 31), (1, 30): response(numbered(31, 31), 31)[:-9]}
     assert export_crawls(crawls(spark, 1), catalogue(spark), service(cut_off), folder).reviews.isEmpty()

@@ -102,6 +102,18 @@ def test_a_stop_keeps_the_responses_committed_so_far(spark, folder):
     assert rows_of(responses.select("body").distinct()) == [("first",), ("second",)]
 
 
+def test_each_lot_reads_only_its_own_requests(spark, folder):
+    files = []
+
+    def note_files(lot):
+        files.extend(lot.inputFiles())
+        return lot
+
+    transport = Transport(lambda request, attempt: Response(200, ""), commit_every=20, prepare=note_files)
+    assert fetch_pages(spark.range(50), ["id"], transport, folder).count() == 50
+    assert len(files) == len(set(files)) == 3
+
+
 def test_concurrency_bounds_the_tasks_that_send(spark, folder):
     transport = Transport(lambda request, attempt: Response(200, str(TaskContext.get().partitionId())), concurrency=2)
     responses = fetch_pages(spark.range(600, numPartitions=8), ["id"], transport, folder)
