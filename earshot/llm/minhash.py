@@ -67,16 +67,13 @@ class MinHash:
         return [pa.array(map(len, sets), pa.int64()), *lists]
 
     def estimate(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """The estimated similarity of each sketch in ``first`` to each in ``second``.
+        """The estimated similarity of each sketch in ``first`` to the one beside it in ``second``.
 
         The minima that differ in any kept bit are counted by a bit count, and the share of the
         others is corrected for those that agree by chance.
         """
-        first, second = (side.view(np.uint64).reshape(len(side), self.bits, -1) for side in (first, second))
-        differing = np.zeros((len(first), len(second)), np.int32)
-        for word in range(first.shape[2]):
-            planes = (first[:, None, bit, word] ^ second[None, :, bit, word] for bit in range(self.bits))
-            differing += np.bitwise_count(np.bitwise_or.reduce(list(planes)))
+        planes = np.hsplit((first ^ second).view(np.uint64), self.bits)
+        differing = np.bitwise_count(np.bitwise_or.reduce(planes)).sum(axis=1)
         return self._corrected(1 - differing / self.n_minima)
 
     def _corrected(self, agreeing: np.ndarray | float) -> np.ndarray | float:

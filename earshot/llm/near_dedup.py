@@ -11,7 +11,9 @@ or two bounded blocks of a bucket's members, and a tile yields only links that j
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import count
 
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 
 from earshot.functions.columns import evaluated_once
 from earshot.graphs.components import connected_components
-from earshot.llm.arrays import as_lists, bounds_of, spans, with_computed
-from earshot.llm.corpus import fingerprint, packed, unpacked, whole_text
+from earshot.llm.arrays import as_lists, bounds_of, lengths_of, runs, slices, spans, with_computed
+from earshot.llm.corpus import document_key, fingerprint, packed, unpacked, whole_text
 from earshot.llm.minhash import SIGNATURE, MinHash
+from earshot.llm.sized import Limits
 from earshot.operators.joins import attach, maybe_listed
 from earshot.session import parallel_tasks
 from earshot.workspace import materialize, materialize_measured, release
@@ -34,146 +37,186 @@ BLOCK_LOAD = 1 << 20
 _NODE_LOAD = 1 << 10
 # A bucket is crowded if the nodes outside its largest component fill more blocks than this.
 _CROWD_BLOCKS = 4
+_PAIRS_AT_ONCE = 1 << 15
 _TILE = ["bucket", "left_block", "right_block"]
 
 
-def _matrix(rows: pa.Table, name: str) -> np.ndarray:
-    return rows[name].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+def _matrix(rows: pa.RecordBatch, name: str) -> np.ndarray:
+    return rows[name].flatten().to_numpy().reshape(len(rows), -1)
+
+
+def _tile_numbers(rows: pa.RecordBatch) -> np.ndarray:
+    """For rows in order of tile, the number of each row's tile, from 0."""
+    keys = np.column_stack([rows[name] for name in _TILE])
+    return bounds_of((keys[1:] != keys[:-1]).any(axis=1))
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches anew, so that no tile is split."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        last_start = _tile_numbers(rows).argmax()
+        unfinished = [rows[last_start:]]
+        if last_start:
+            yield rows[:last_start]
+    yield from unfinished
 
 
 @dataclass(frozen=True)
 class _Comparison:
-    """What a task does with the rows of one tile."""
+    """What a task does with rows in order of tile and block. Small tiles are handled many at once."""
 
     minhash: MinHash
     threshold: Fraction
     least_estimate: float
+    exhaustive: bool = False
 
-    def _candidates(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows of the two blocks, and which pairs of them look alike and are not yet connected.
+    def _candidates(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of rows in each tile that look alike and are not yet connected, a bounded number at a time.
 
-        Where all buckets are searched, a pair is left to the first one that it shares.
+        In an ``exhaustive`` search of all buckets, a pair is left to the first one that it shares.
         """
-        bucket, left_block, right_block = (tile[name][0].as_py() for name in _TILE)
-        left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (left_block, right_block))
-        components = tile["component"].to_numpy()
-        differ = np.less if left_block == right_block else np.not_equal
-        pairs = differ.outer(components[left], components[right])
-        if pairs.any():
-            sketches, buckets = _matrix(tile, "sketch"), _matrix(tile, "buckets")
-            pairs &= self.minhash.estimate(sketches[left], sketches[right]) >= self.least_estimate
-            if tile["exhaustive"][0].as_py() and pairs.any():
-                for band in range(np.argmax(buckets[0] == bucket)):
-                    pairs &= np.not_equal.outer(buckets[left, band], buckets[right, band])
-        return left, right, pairs
-
-    def screen(self, tile: pa.Table) -> pa.Table:
+        tiles, components, bucket = _tile_numbers(rows), rows["component"].to_numpy(), rows["bucket"].to_numpy()
+        block, left_block, right_block = (rows[name].to_numpy() for name in ("block", "left_block", "right_block"))
+        sides = 2 * tiles + (block == right_block)
+        first_partner = np.maximum(np.searchsorted(sides, 2 * tiles + 1), np.arange(len(rows)) + 1)
+        n_partners = (np.searchsorted(tiles, tiles, "right") - first_partner) * (block == left_block)
+        sketches, buckets = _matrix(rows, "sketch"), _matrix(rows, "buckets")
+        for part in slices(n_partners, _PAIRS_AT_ONCE):
+            left = np.repeat(np.arange(part.start, part.stop), n_partners[part])
+            right = spans(first_partner[part], n_partners[part])
+            alike = self.minhash.estimate(sketches[left], sketches[right]) >= self.least_estimate
+            wanted = np.flatnonzero(alike & (components[left] != components[right]))
+            if self.exhaustive:
+                first_band = (buckets[left[wanted]] == buckets[right[wanted]]).argmax(axis=1)
+                wanted = wanted[buckets[left[wanted], first_band] == bucket[left[wanted]]]
+            yield left[wanted], right[wanted]
+
+    def screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows whose texts are needed."""
-        left, right, pairs = self._candidates(tile)
-        return tile.take(np.union1d(left[pairs.any(axis=1)], right[pairs.any(axis=0)]))
-
-    def confirm(self, tile: pa.Table) -> pa.Table:
-        """Links ``a`` and ``b`` between the components that the tile's texts connect; at most one per row."""
-        left, right, pairs = self._candidates(tile)
-        sets = self.minhash.shingle_sets(tile["text"].combine_chunks())
-        sizes = np.array([len(shingles) for shingles in sets])
-        distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
-        bounds, holder = bounds_of(sizes), np.full(len(distinct), -1)
-        before = tile["component"].to_numpy()
-        after = before.copy()
-        for row, alike in zip(left, pairs, strict=True):
-            others = right[alike & (after[right] != after[row])]
-            holder[codes[bounds[row] : bounds[row + 1]]] = row
-            held = holder[codes[spans(bounds[others], sizes[others])]] == row
-            common = np.diff(bounds_of(held)[bounds_of(sizes[others])])
-            union = sizes[row] + sizes[others] - common
-            linked = others[common * self.threshold.denominator >= union * self.threshold.numerator]
-            after[np.isin(after, after[linked])] = after[row]
-        return pa.table({"a": before, "b": after}).filter(before != after)
+        for rows in _whole_tiles(batches):
+            needed = np.zeros(len(rows), bool)
+            for left, right in self._candidates(rows):
+                needed[left] = needed[right] = True
+            yield rows.filter(needed)
+
+    def _are_similar(self, own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+        shingles, sizes = np.concatenate(others), np.array([len(other) for other in others])
+        is_common = own.take(np.searchsorted(own, shingles), mode="clip") == shingles
+        common = np.add.reduceat(is_common, bounds_of(sizes)[:-1], dtype=np.int64)
+        return common * self.threshold.denominator >= (len(own) + sizes - common) * self.threshold.numerator
+
+    def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links ``a`` and ``b`` between the components that each tile's texts connect; at most one per row."""
+        for rows in _whole_tiles(batch[part] for batch in batches for part in slices(lengths_of(batch["text"]))):
+            sets = self.minhash.shingle_sets(rows["text"])
+            before = rows["component"].to_numpy()
+            after = before.copy()
+            for left, right in self._candidates(rows):
+                for run in runs(left):
+                    row = left[run.start]
+                    others = right[run][after[right[run]] != after[row]]
+                    if len(others):
+                        linked = others[self._are_similar(sets[row], [sets[other] for other in others])]
+                        after[np.isin(after, after[linked])] = after[row]
+            yield pa.record_batch({"a": before, "b": after}).filter(before != after)
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``node`` and ``component`` for a number of links that one task can hold."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = node = parents[parent]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
+            low, high = sorted((root(a), root(b)))
+            parents[high] = low
+    if parents:
+        yield pa.record_batch({"node": list(parents), "component": list(map(root, parents))})
 
 
 @dataclass(frozen=True)
 class _Search:
     """Stored ``nodes`` with their signatures and texts, and the steps that connect them.
 
-    Members are rows of ``bucket``, ``node``, ``load`` and the node's ``component`` so far.
+    A bucket is open while it holds several components. Its summary names the ``major``, or largest,
+    one and a ``leader`` from it, and gives the loads of that component and of the rest.
     """
 
     nodes: DataFrame
     comparison: _Comparison
     block_load: int
+    limits: Limits
 
-    def components(self, members: DataFrame) -> DataFrame:
-        """``node`` and ``component`` of the nodes that have any link."""
-        members, crowd = self._undecided(members.withColumn("component", F.col("node")))
-        found = members.select("node", "component").limit(0)
+    def components(self, summaries: DataFrame) -> DataFrame:
+        """The nodes, each with its ``component``."""
+        found = self.nodes.selectExpr("node", "node AS component").limit(0)
+        crowd = math.inf
         for seed in count():
-            found = self._connect(found, self._leader_tiles(members, seed))
-            moved = members.drop("component").join(found, "node", "left")
-            earlier, earlier_crowd = members, crowd
-            members, crowd = self._undecided(moved.withColumn("component", F.coalesce("component", "node")))
-            release(earlier)
+            found = self._connect(found, self._leader_tiles(self._members(found, summaries), seed), self.comparison)
+            earlier_crowd = crowd
+            summaries, crowd = self._summarize(self._members(found, summaries))
             # Leaders are tried again for as long as that shrinks the crowds by a quarter.
             if not 0 < crowd <= earlier_crowd * 3 / 4:
                 break
+        members = self._members(found, summaries)
         if crowd:
-            members, _ = self._undecided(self._without_bystanders(members))
-        return self._connect(found, self._all_tiles(members))
+            remaining = materialize(self._without_bystanders(members).drop(*summaries.columns[1:]))
+            members = self._in_blocks(remaining.join(self._summarize(remaining)[0], "bucket"))
+        exhaustive, tiles = replace(self.comparison, exhaustive=True), self._all_tiles(members)
+        alike = self._in_order(tiles).mapInArrow(exhaustive.screen, tiles.schema)
+        return self._labelled(self._connect(found, alike, exhaustive))
 
-    def _is_crowded(self) -> Column:
-        return F.col("minor_load") > _CROWD_BLOCKS * self.block_load
+    def _labelled(self, found: DataFrame) -> DataFrame:
+        return self.nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    def _undecided(self, members: DataFrame) -> tuple[DataFrame, int]:
-        """The members of buckets with several components, and how many of them form crowds.
-
-        Adds whether each is in the bucket's largest or ``major`` component, a ``leader`` from that
-        component, and the loads of that component and of the rest.
-        """
-        members = members.select("bucket", "node", "load", "component")
-        parts = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"), F.min("node").alias("leader"))
-        buckets = parts.groupBy("bucket").agg(
-            F.max(F.struct("load", "component", "leader")).alias("top"), F.sum("load").alias("total")
-        )
-        marked = attach(members, buckets.where("total > top.load"), ["bucket"]).selectExpr(
-            *members.columns,
-            "component = top.component AS major",
-            "struct(top.leader AS node, top.component) AS leader",
-            "top.load AS major_load",
-            "total - top.load AS minor_load",
-        )
-        stored, counts = materialize_measured(marked, crowd=F.count_if(self._is_crowded() & ~F.col("major")))
-        return stored, counts["crowd"]
+    def _members(self, found: DataFrame, summaries: DataFrame) -> DataFrame:
+        """A row for each node in each open bucket, with its component so far and the bucket's summary."""
+        banded = self._labelled(found).drop("text", "content").withColumn("bucket", F.explode("buckets"))
+        return self._in_blocks(banded.join(summaries, "bucket"))
 
     def _n_blocks(self, load: str) -> Column:
         return F.ceil(F.col(load) / self.block_load)
 
-    def _with_blocks(self, members: DataFrame) -> DataFrame:
+    def _in_blocks(self, members: DataFrame) -> DataFrame:
         """Blocks of the major component count down from -1, the others up from 0."""
         major, minor = (F.pmod(F.xxhash64("node"), self._n_blocks(load)) for load in ("major_load", "minor_load"))
-        return members.withColumn("block", F.when(F.col("major"), -1 - major).otherwise(minor))
+        return members.withColumn("block", F.when(F.col("component") == F.col("major"), -1 - major).otherwise(minor))
+
+    def _is_crowded(self) -> Column:
+        return F.col("minor_load") > _CROWD_BLOCKS * self.block_load
+
+    def _summarize(self, members: DataFrame) -> tuple[DataFrame, int]:
+        """The summaries of the buckets that are still open, and the load of all crowds."""
+        parts = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"), F.max("node").alias("leader"))
+        top = F.max(F.struct("load", "component", "leader")).alias("top")
+        buckets = parts.groupBy("bucket").agg(top, F.sum("load").alias("total")).where("total > top.load")
+        summaries = buckets.selectExpr(
+            "bucket", "top.component AS major", "top.leader", "top.load AS major_load", "total - top.load AS minor_load"
+        )
+        crowd = F.sum(F.when(self._is_crowded(), F.col("minor_load")))
+        stored, measured = materialize_measured(summaries, rows=F.count("*"), crowd=crowd)
+        return self.limits.joinable(stored, measured["rows"]), measured["crowd"] or 0
 
     def _leader_tiles(self, members: DataFrame, seed: int) -> DataFrame:
         """Each node picks one bucket in which it is outside the major component, and meets that bucket's leader."""
-        luck = F.xxhash64("bucket", F.lit(seed))
-        choice = F.min_by(F.struct("bucket", "block", "component", "leader"), luck).alias("choice")
-        followers = self._with_blocks(members.where("NOT major")).groupBy("node").agg(choice).select("node", "choice.*")
-        tile = "bucket", "-1L AS left_block", "block AS right_block", "false AS exhaustive"
-        leaders = followers.selectExpr(*tile, "leader.*", "-1L AS block").distinct()
-        return followers.selectExpr(*tile, "node", "component", "block").unionByName(leaders)
+        option = F.struct("bucket", "block", "component", "leader", "major")
+        choice = F.min_by(option, F.xxhash64("bucket", F.lit(seed))).alias("choice")
+        followers = members.where("component <> major").groupBy("node").agg(choice).select("node", "choice.*")
+        both = "stack(2, node, component, block, leader, major, -1L) AS (node, component, block)"
+        return followers.selectExpr("bucket", "-1L AS left_block", "block AS right_block", both).distinct()
 
     def _all_tiles(self, members: DataFrame) -> DataFrame:
         """Every block meets every block of its bucket, except that those of the major component skip each other."""
-        lowest = F.when(F.col("major"), 0).otherwise(-self._n_blocks("major_load"))
-        partner = F.explode(F.sequence(lowest, self._n_blocks("minor_load") - 1))
-        return self._with_blocks(members).withColumn("partner", partner).selectExpr(
-            "bucket",
-            "least(block, partner) AS left_block",
-            "greatest(block, partner) AS right_block",
-            "true AS exhaustive",
-            "node",
-            "component",
-            "block",
-        )
+        lowest = F.when(F.col("block") < 0, 0).otherwise(-self._n_blocks("major_load"))
+        met = members.withColumn("partner", F.explode(F.sequence(lowest, self._n_blocks("minor_load") - 1)))
+        tile = "bucket", "least(block, partner) AS left_block", "greatest(block, partner) AS right_block"
+        return met.selectExpr(*tile, "node", "component", "block", "buckets", "sketch")
 
     def _without_bystanders(self, members: DataFrame) -> DataFrame:
         """Take out of crowded buckets the nodes that share too few shingles with all other components there."""
@@ -192,61 +235,77 @@ class _Search:
         hopeful = counts.where(F.col("count") * threshold.denominator >= F.col("n_shingles") * threshold.numerator)
         return members.where(~self._is_crowded()).unionByName(crowded.join(hopeful, "node", "left_semi"))
 
-    def _connect(self, found: DataFrame, tiles: DataFrame) -> DataFrame:
-        """The components ``found`` so far, joined by the links in ``tiles``."""
-        tasks, comparison = parallel_tasks(tiles.sparkSession), self.comparison
-        signed = tiles.join(self.nodes.select("node", "buckets", "sketch"), "node").repartition(tasks, *_TILE)
-        alike = signed.groupBy(*_TILE).applyInArrow(lambda tile: comparison.screen(tile), signed.schema)
-        texts = alike.join(self.nodes.select("node", "text"), "node").repartition(tasks, *_TILE)
-        links = texts.groupBy(*_TILE).applyInArrow(lambda tile: comparison.confirm(tile), "a bigint, b bigint")
-        return connected_components(links.union(found)).select(F.col("id").alias("node"), "component")
-
-
-def _connect_texts(docs: DataFrame, texts: DataFrame, comparison: _Comparison, block_load: int) -> DataFrame:
-    """``node`` and ``component`` of the distinct signed ``texts`` that have a near duplicate."""
-    load = (F.col("n_shingles") + _NODE_LOAD).alias("load")
-    banded = texts.where("n_shingles > 0").select("node", load, F.explode("buckets").alias("bucket"))
-    shared = materialize(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = materialize(maybe_listed(banded, shared, "bucket").join(shared, "bucket"))
-    wanted = materialize(texts.join(members.select("node").distinct(), "node"))
+    def _in_order(self, tiles: DataFrame) -> DataFrame:
+        return tiles.repartition(parallel_tasks(tiles.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "block")
+
+    def _connect(self, found: DataFrame, tiles: DataFrame, comparison: _Comparison) -> DataFrame:
+        """``node`` and ``component`` of all linked nodes: the components ``found`` so far, joined by ``tiles``."""
+        texts = tiles.drop("buckets", "sketch").join(self.nodes.select("node", "buckets", "sketch", "text"), "node")
+        confirmed = self._in_order(texts).mapInArrow(comparison.confirm, "a bigint, b bigint")
+        links, size = materialize_measured(confirmed.union(found), rows=F.count("*"))
+        if size["rows"] <= self.limits.task_rows:
+            components = links.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint")
+        else:
+            components = connected_components(links).selectExpr("id AS node", "component")
+        found = self.limits.lookup_table(components)
+        release(links)
+        return found
+
+
+def _shared_buckets(signed: DataFrame) -> DataFrame:
+    """The first summaries: those of the buckets with different texts, each node being a component of its own."""
+    banded = signed.where("n_shingles > 0").withColumn("bucket", F.explode("buckets"))
+    differ = (F.min("content.low") < F.max("content.low")).alias("differ")
+    loads = F.max("load").alias("major_load"), (F.sum("load") - F.max("load")).alias("minor_load")
+    buckets = banded.groupBy("bucket").agg(F.max("node").alias("major"), F.max("node").alias("leader"), *loads, differ)
+    return buckets.where("differ").drop("differ")
+
+
+def _candidate_nodes(docs: DataFrame, signed: DataFrame, buckets: DataFrame) -> DataFrame:
+    """One signed row, with its text, for each distinct text in ``buckets``. Its copies have lower node numbers."""
+    banded = signed.select("content", F.explode("buckets").alias("bucket"))
     contents = docs.select(evaluated_once(fingerprint(whole_text())).alias("content"), whole_text().alias("text"))
-    fetched = maybe_listed(contents, wanted, "content").dropDuplicates(["content"]).join(wanted, "content")
-    nodes = materialize(fetched.drop("content"))
-    components = _Search(nodes, comparison, block_load).components(members)
-    release(shared, members, wanted, nodes)
-    return components
+    both = signed.drop("doc_id").unionByName(contents, allowMissingColumns=True)
+    wanted = maybe_listed(both, banded.join(buckets, "bucket", "left_semi"), "content")
+    alike = [F.any_value(name, True).alias(name) for name in both.columns if name not in ("content", "node")]
+    return wanted.groupBy("content").agg(F.max("node").alias("node"), *alike)
 
 
 def near_duplicate_groups(
-    docs: DataFrame, minhash: MinHash = MinHash(), threshold: float = 0.8, block_load: int = BLOCK_LOAD
+    docs: DataFrame,
+    minhash: MinHash = MinHash(),
+    threshold: float = 0.8,
+    block_load: int = BLOCK_LOAD,
+    limits: Limits = Limits(),
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``content``, ``n_shingles`` and ``component_id``, and whether it is ``kept``.
+    """One row per input row: ``doc_id``, ``key``, ``n_shingles`` and ``component_id``, and whether it is ``kept``.
 
     Documents are linked if the Jaccard similarity of their whole shingle sets reaches ``threshold``.
     ``component_id`` is the smallest id that links lead to, and the document with it is the one kept.
     A null, empty or blank text has no shingles and no links. A null id loses against any other; of
-    different texts under one id, that with the lower fingerprint ``content`` wins. Rows alike in id
-    and text all get the same result. ``block_load`` bounds a task's memory and changes no result.
+    different texts under one id, that with the lower fingerprint wins. Rows alike in id and text all
+    get the same result. ``block_load`` and ``limits`` bound a task's work and change no result.
     """
     texts = docs.select("doc_id", fingerprint(whole_text()).alias("content"), whole_text().alias("text"))
     signed = with_computed(texts, "text", minhash.sign, SIGNATURE).drop("text")
-    signed = materialize(signed.withColumn("node", F.monotonically_increasing_id()))
-    firsts = materialize(signed.where("n_shingles > 0").groupBy("content").agg(F.min("node").alias("node")))
-    distinct = signed.drop("doc_id").join(firsts, "node", "left_semi")
+    numbers = {"node": F.monotonically_increasing_id(), "load": F.col("n_shingles") + _NODE_LOAD}
+    signed = materialize(signed.withColumns(numbers))
+    buckets = limits.lookup_table(_shared_buckets(signed))
     comparison = _Comparison(minhash, Fraction(threshold).limit_denominator(10**6), minhash.least_estimate(threshold))
-    components = _connect_texts(docs, distinct, comparison, block_load)
-
-    groups = firsts.join(components, "node", "left").select("content", F.coalesce("component", "node").alias("group"))
-    claim = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "content").alias("claim")
-    rows = signed.join(groups, "content", "left").select(claim, "n_shingles", F.coalesce("group", "node").alias("group"))
-    return attach(rows, rows.groupBy("group").agg(F.min("claim").alias("best")), ["group"]).selectExpr(
-        "claim.doc_id", "claim.content", "n_shingles", "best.doc_id AS component_id", "claim = best AS kept"
+    search = _Search(materialize(_candidate_nodes(docs, signed, buckets)), comparison, block_load, limits)
+    components = search.components(buckets).select("content", "component")
+
+    # A text that met no other is grouped with its exact copies, and one without shingles with nothing.
+    alone = F.when(F.col("n_shingles") == 0, F.col("node"))
+    group = F.struct(F.coalesce(alone, "component"), F.when(F.isnull("component"), F.col("content"))).alias("group")
+    key = document_key(F.col("content")).alias("key")
+    rows = signed.join(components, "content", "left").select(key, "n_shingles", group)
+    return attach(rows, rows.groupBy("group").agg(F.min("key").alias("best")), ["group"]).selectExpr(
+        "key.doc_id", "key", "n_shingles", "best.doc_id AS component_id", "key = best AS kept"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), threshold: float = 0.8) -> DataFrame:
     """One row of each group of ``near_duplicate_groups``, with all its columns; of repeated rows too."""
     winners = near_duplicate_groups(docs, minhash, threshold).where("kept")
-    winners = winners.select(F.struct("doc_id", "content").alias("key")).distinct()
-    keyed = packed(docs, key=F.struct("doc_id", fingerprint(whole_text()).alias("content")))
-    return unpacked(keyed.dropDuplicates(["key"]).join(winners, "key", "left_semi"))
+    return unpacked(packed(docs, key=document_key()).dropDuplicates(["key"]).join(winners, "key", "left_semi"))

@@ -10,7 +10,9 @@ import pytest
 
 from earshot.llm.minhash import MinHash
 from earshot.llm.near_dedup import BLOCK_LOAD, drop_near_duplicates, near_duplicate_groups
+from earshot.llm.sized import Limits
 from tests.llm.corpora import (
+    AT_SCALE,
     ODD_ROWS,
     assert_clashing_columns_survive,
     bag,
@@ -55,10 +57,10 @@ def families() -> list[tuple[int, str]]:
     return list(zip(rng.sample(range(10_000), len(texts)), map(" ".join, texts), strict=True))
 
 
-@pytest.mark.parametrize("block_load", [BLOCK_LOAD, 6000])
-def test_groups_equal_those_of_comparing_all_pairs(spark, block_load):
+@pytest.mark.parametrize("block_load, limits", [(BLOCK_LOAD, Limits()), (6000, AT_SCALE)])
+def test_groups_equal_those_of_comparing_all_pairs(spark, block_load, limits):
     rows = families()
-    found = near_duplicate_groups(corpus(spark, rows), block_load=block_load).collect()
+    found = near_duplicate_groups(corpus(spark, rows), block_load=block_load, limits=limits).collect()
     assert bag(found, "doc_id", "n_shingles", "component_id", "kept") == brute_force(rows)
 
 
@@ -71,7 +73,7 @@ def test_the_estimate_is_corrected_for_chance_agreement(bits, common):
         texts = [" ".join(f"{pair}-{word}" for word in range(first, first + common + own)) for pair in range(100)]
         return np.array(minhash.sign(pa.array(texts))[2].to_pylist())
 
-    estimates = minhash.estimate(sketches(0), sketches(own)).diagonal()
+    estimates = minhash.estimate(sketches(0), sketches(own))
     assert estimates.mean() == pytest.approx(common / 100, abs=0.02)
     assert estimates.min() >= minhash.least_estimate(common / 100)
 
