@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -48,18 +49,29 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a new file that readers see either whole or not at all."""
+    def _publish(self, name: str, write: Callable[[str], None]) -> None:
         draft = self._hadoop.Path(self._path, f"_draft-{uuid.uuid4().hex}")
         target = self._hadoop.Path(self._path, name)
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        write(draft.toString())
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another job")
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a new file that readers see either whole or not at all."""
+
+        def write(path: str) -> None:
+            stream = self._files.create(self._hadoop.Path(path), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+        self._publish(name, write)
+
+    def publish_folder(self, name: str, write: Callable[[str], None]) -> None:
+        """Create a new subfolder, which ``write(path)`` fills under a hidden name and which is then renamed."""
+        self._publish(name, write)
+
     def create(self) -> str:
         """Create the folder if it is missing, and return its full address."""
         self._files.mkdirs(self._path)

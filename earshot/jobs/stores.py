@@ -16,14 +16,16 @@ from earshot.functions.text import collapse_whitespace, strip_text
 from earshot.operators.faults import accepted
 from earshot.operators.ordering import top_k
 from earshot.reviews.history import SIGHTING_ORDER, sightings
-from earshot.session import parallel_tasks
-from earshot.sinks.versioned import Period, VersionedTable, by_hash, by_period, upsert_by
+from earshot.sinks.versioned import ONE_PART, Period, VersionedTable, by_period
 
 _DAY_MS = 86_400_000
 
 
 class ReviewStore:
-    """The latest version of every review that any crawl has seen. A merge rewrites the ``buckets`` it touches."""
+    """The latest version of every review that any crawl has seen.
+
+    A merge appends only the batch's own versions. Readers pick the latest of each review's few rows.
+    """
 
     _SCHEMA = """
         review_id string, first_seen timestamp_ntz,
@@ -31,9 +33,8 @@ class ReviewStore:
                       product_id: string, title: string, review_text: string, rating: int>
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
-        layout = by_hash(buckets or parallel_tasks(spark), "review_id")
-        self._table = VersionedTable(spark, f"{folder}/reviews", self._SCHEMA, layout)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = VersionedTable(spark, f"{folder}/reviews", self._SCHEMA, ONE_PART)
 
     def merge(self, captures: DataFrame) -> None:
         """Insert the new reviews of a batch of responses, and update those it saw later than before."""
@@ -47,15 +48,15 @@ class ReviewStore:
             "rating",
         )
         incoming = seen.select("review_id", F.col("started_at").alias("first_seen"), version.alias("latest"))
-        self._table.merge(incoming, upsert_by("review_id", self._keep_latest))
+        self._table.append(self._keep_latest(incoming), self._keep_latest)
 
     @staticmethod
-    def _keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        versions = stored.unionByName(incoming).groupBy("review_id")
-        return versions.agg(F.min("first_seen").alias("first_seen"), F.max("latest").alias("latest"))
+    def _keep_latest(versions: DataFrame) -> DataFrame:
+        by_review = versions.groupBy("review_id")
+        return by_review.agg(F.min("first_seen").alias("first_seen"), F.max("latest").alias("latest"))
 
     def read(self) -> DataFrame:
-        return self._table.read().select(
+        return self._keep_latest(self._table.read()).select(
             "review_id",
             *(f"latest.{name}" for name in ("product_id", "title", "review_text", "rating")),
             "first_seen",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,20 +14,29 @@ def concat_pages(*batches: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, batches)
 
 
-def successive_batches(rows: DataFrame, by: str, count: int) -> list[DataFrame]:
-    """Cut a table into ``count`` ranges of a numeric or time column, of about equal size.
+def batch_cuts(rows: DataFrame, by: str, count: int) -> list[str | None]:
+    """The values of a numeric or time column that cut a table into ``count`` ranges of about equal size."""
+    if count == 1:
+        return []
+    quantiles = F.percentile_approx(by, [step / count for step in range(1, count)], 100)
+    # As text, a cut makes the trip through Python without meeting this machine's time zone.
+    return rows.agg(quantiles.cast("array<string>")).first()[0] or [None] * (count - 1)
+
+
+def batches_between(rows: DataFrame, by: str, cuts: Sequence[str | None]) -> list[DataFrame]:
+    """The ranges of a table up to each of the ``cuts``, and the rest.
 
     Every row is in exactly one batch; nulls go into the last. The cuts are plain comparisons, so
     a scan of one batch skips the files and row groups of the others.
     """
-    if count == 1:
-        return [rows]
-    quantiles = F.percentile_approx(by, [step / count for step in range(1, count)], 100)
-    # As text, a cut makes the trip through Python without meeting this machine's time zone.
-    cuts = rows.agg(quantiles.cast("array<string>")).first()[0] or [None] * (count - 1)
     batches = []
     for cut in cuts:
         is_early = F.col(by) <= F.lit(cut).cast(rows.schema[by].dataType)
         batches.append(rows.where(is_early))
         rows = rows.where(~is_early | F.col(by).isNull())
     return [*batches, rows]
+
+
+def successive_batches(rows: DataFrame, by: str, count: int) -> list[DataFrame]:
+    """Cut a table into ``count`` ranges of a numeric or time column, of about equal size."""
+    return batches_between(rows, by, batch_cuts(rows, by, count))

@@ -12,9 +12,7 @@ from earshot.streaming.reviews import CrawlMonitor, RatingBoard, ReviewIngest
 from earshot.streaming.unanswered import UnansweredReviews
 from earshot.workspace import scratch_path
 
-# A backfill delivers mentions in the order they were received, so their ids need not be kept for long.
-_MAX_DISORDER = "1 day"
-# Its batches span months, so parts of a single day would spare no rewriting.
+# A backfill's batches span months, so parts of a single day would spare no reading or rewriting.
 _PERIOD = "month"
 
 
@@ -46,20 +44,20 @@ def stream_unanswered_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts of the mentions per day and source that were received within a day."""
-    job = DailyMentions(spark, scratch_path(spark, "daily-mentions"), max_disorder=_MAX_DISORDER)
+    job = DailyMentions(spark, scratch_path(spark, "daily-mentions"), period=_PERIOD)
     return _backfilled(job, data_dir)
 
 
 def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each negative post by a respected account that matches a saved search."""
     searches = read_table(spark, data_dir, "saved_searches")
-    job = SearchAlerts(spark, scratch_path(spark, "search-alerts"), searches, max_disorder=_MAX_DISORDER)
+    job = SearchAlerts(spark, scratch_path(spark, "search-alerts"), searches, period=_PERIOD)
     return _backfilled(job, data_dir)
 
 
 def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's sentiment over 24 hours, in windows that start every six."""
-    job = SentimentWindows(spark, scratch_path(spark, "sentiment-windows"), max_disorder=_MAX_DISORDER)
+    job = SentimentWindows(spark, scratch_path(spark, "sentiment-windows"), period=_PERIOD)
     return _backfilled(job, data_dir)
 
 
@@ -71,5 +69,5 @@ def stream_latest_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_posting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's bursts of posting, which give away rants and automated accounts."""
-    job = PostingSessions(spark, scratch_path(spark, "posting-sessions"), period=_PERIOD, max_disorder=_MAX_DISORDER)
+    job = PostingSessions(spark, scratch_path(spark, "posting-sessions"), period=_PERIOD)
     return _backfilled(job, data_dir)

@@ -2,15 +2,17 @@
 
 Plain Parquet cannot be rewritten while it is being read, and a stop halfway would leave half a
 table. An update therefore writes the parts it changes to a new folder, then publishes a small
-JSON file that names the current folder of every part. Until that file appears, readers see the
+JSON file that names the current folders of every part. Until that file appears, readers see the
 previous version. A table has one writer at a time.
+
+A batch that lands on few parts is merged into them. One that lands anywhere is appended instead.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,10 @@ from earshot.workspace import cached
 Period = Literal["day", "week", "month"]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# The layout of a table that is only appended to and always read as a whole.
+ONE_PART = "'all'"
+_FOLDERS_PER_FOLD = 8
+
 
 def by_hash(buckets: int, *columns: str) -> str:
     """A layout of ``buckets`` parts, for tables whose updates land anywhere."""
@@ -40,17 +46,6 @@ def replace_by(*keys: str) -> Combine:
     return lambda stored, incoming: stored.join(incoming, list(keys), "left_anti").unionByName(incoming)
 
 
-def upsert_by(key: str, combine: Combine) -> Combine:
-    """A ``merge`` rule that applies ``combine`` to the incoming keys only and passes the other rows through."""
-
-    def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        changed = incoming.select(key).distinct()
-        updated = combine(stored.join(changed, key, "left_semi"), incoming)
-        return stored.join(changed, key, "left_anti").unionByName(updated)
-
-    return upsert
-
-
 def add_up_by(*keys: str) -> Combine:
     """A ``merge`` rule that sums all other columns per key."""
 
@@ -70,6 +65,10 @@ def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _is_due(layers: list[dict[str, Any]]) -> bool:
+    return len(layers) >= _FOLDERS_PER_FOLD and layers[-_FOLDERS_PER_FOLD]["folds"] <= layers[-1]["folds"]
+
+
 class VersionedTable:
     """A Parquet table whose parts are replaced atomically.
 
@@ -106,26 +105,54 @@ class VersionedTable:
         """The parts that ``rows`` fall into. The layout bounds their number."""
         return {part for (part,) in rows.select(self._part()).distinct().collect()}
 
+    def _read(self, layers: Iterable[dict[str, Any]]) -> DataFrame:
+        paths = [f"{self._path}/{layer['folder']}" for layer in layers]
+        table = self._spark.read.schema(self._schema).parquet(*paths)
+        return table if paths else table.limit(0)
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all parts or only the given ones."""
         stored = self._current()["parts"]
-        paths = [f"{self._path}/{folder}" for part, folder in stored.items() if parts is None or part in parts]
-        table = self._spark.read.schema(self._schema).parquet(*paths)
-        return table if paths else table.limit(0)
+        return self._read(layer for part in stored if parts is None or part in parts for layer in stored[part])
 
-    def replace(self, parts: Collection[str], rows: DataFrame, **notes: Any) -> set[str]:
-        """Put ``rows`` in place of ``parts`` and of any other part they fall into; return those changed."""
-        version = self._current()
-        folder = f"data/{version['number'] + 1:010d}-{uuid.uuid4().hex[:8]}"
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows for the next version, and return the new folder of each part that they fall into."""
+        folder = f"data/{self._current()['number'] + 1:010d}-{uuid.uuid4().hex[:8]}"
         laid_out = rows.to(self._schema).withColumn("part", self._part())
         # Rebalancing gathers each part into few files and still splits a hot one over many tasks.
         laid_out.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self._path}/{folder}")
-        written = {inner.rpartition("=")[2]: inner for inner in self._inside(folder)}
-        kept = {part: inner for part, inner in version["parts"].items() if part not in parts}
-        version.update(number=version["number"] + 1, parts=kept | written, notes=version["notes"] | notes)
+        return {inner.rpartition("=")[2]: inner for inner in self._inside(folder)}
+
+    def _publish(self, version: dict[str, Any], notes: dict[str, Any]) -> None:
+        version.update(number=version["number"] + 1, notes=version["notes"] | notes)
         self._versions.publish_text(_version_file(version["number"]), json.dumps(version))
+
+    def replace(self, parts: Collection[str], rows: DataFrame, **notes: Any) -> set[str]:
+        """Put ``rows`` in place of ``parts`` and of any other part they fall into; return those changed."""
+        version = self._current()
+        written = {part: [{"folder": folder, "folds": 0}] for part, folder in self._write(rows).items()}
+        version["parts"] = {part: layers for part, layers in version["parts"].items() if part not in parts} | written
+        self._publish(version, notes)
         return {*parts, *written}
 
+    def append(self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None, **notes: Any) -> None:
+        """Add ``rows`` without reading or rewriting the stored ones.
+
+        Once a part has eight folders that were folded equally often, they are folded into one, by
+        ``fold`` if rows can be combined. A row is thus rewritten once per eightfold growth in batches.
+        """
+        version = self._current()
+        parts = version["parts"]
+        for part, folder in self._write(rows).items():
+            parts.setdefault(part, []).append({"folder": folder, "folds": 0})
+        self._publish(version, notes)
+        while due := {part: layers[-_FOLDERS_PER_FOLD:] for part, layers in parts.items() if _is_due(layers)}:
+            stacked = self._read(layer for layers in due.values() for layer in layers)
+            for part, folder in self._write(fold(stacked) if fold else stacked).items():
+                parts[part].append({"folder": folder, "folds": due[part][-1]["folds"] + 1})
+            parts |= {part: [layer for layer in parts[part] if layer not in layers] for part, layers in due.items()}
+            self._publish(version, {})
+
     def merge(self, incoming: DataFrame, combine: Combine, also: Collection[str] = (), **notes: Any) -> set[str]:
         """Rewrite as ``combine(stored, incoming)`` the parts that ``incoming`` touches, and ``also``; return them."""
         if not self.parts():
@@ -137,6 +164,6 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """The data folders that the current version no longer uses, for a retention job to expire."""
         version = self._current()
-        in_use = set(version["parts"].values())
+        in_use = {layer["folder"] for layers in version["parts"].values() for layer in layers}
         finished = [update for update in self._inside("data") if update < f"data/{version['number'] + 1:010d}"]
         return [f"{self._path}/{inner}" for update in finished for inner in self._inside(update) if inner not in in_use]

@@ -59,8 +59,8 @@ def spread_out(table: DataFrame, path: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder into which Parquet files of one input table keep arriving."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Follow a folder, with its subfolders, into which Parquet files of one input table keep arriving."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)

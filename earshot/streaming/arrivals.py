@@ -1,40 +1,37 @@
-"""Dropping the feed's repeated rows from a stream."""
+"""Dropping the feed's repeated rows from a stream, however late they or the first copy come."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.times import seconds_between
+from earshot.sinks.versioned import Period, VersionedTable, by_period
+from earshot.streaming.job import BatchUpdate, once_per_batch
+from earshot.workspace import cached
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep one row per id in each Arrow batch.
+class SeenMentions:
+    """The ids that a job has been given, stored by the ``period`` in which they were received.
 
-    Unlike its batch form, streaming deduplication combines nothing before its shuffle, so a flood
-    of copies of one mention would all go to the task that holds its id.
+    All copies of a mention share ``received_at``, so a batch is compared only with the periods that
+    it touches. No watermark is needed, and executors hold no state that grows with the feed.
     """
-    for batch in batches:
-        _, firsts = np.unique(batch["mention_id"], return_index=True)
-        yield batch.take(firsts)
 
+    _SCHEMA = "mention_id bigint, received_at timestamp_ntz, batch_id bigint"
 
-def first_arrivals(mentions: DataFrame, max_disorder: str | None = None) -> DataFrame:
-    """A stream of mentions without its repeated rows, in whichever batch they come.
+    def __init__(self, spark: SparkSession, folder: str, period: Period = "day"):
+        self._ids = VersionedTable(spark, f"{folder}/seen", self._SCHEMA, by_period(period, "received_at"))
 
-    ``max_disorder``, such as ``"1 day"``, promises that no new mention is delivered that far behind
-    the greatest ``received_at`` so far. Older ids are then forgotten, which bounds the state; their
-    repeats carry the same ``received_at`` and fall behind the watermark. With None, rows may come
-    in any order and every id is kept.
-    """
-    thinned = mentions.mapInArrow(_without_nearby_copies, mentions.schema)
-    if max_disorder is None:
-        return thinned.dropDuplicates(["mention_id"])
-    # A watermark needs a zoned timestamp and starts at 1970. Counted from year 0, no time begins behind it.
-    received = F.timestamp_seconds(seconds_between(F.expr("TIMESTAMP_NTZ '0000-01-01'"), "received_at"))
-    timed = thinned.withColumn("_received", received).withWatermark("_received", max_disorder)
-    return timed.dropDuplicates(["mention_id", "_received"]).drop("_received")
+    def first_arrivals_to(self, update: BatchUpdate) -> BatchUpdate:
+        """Pass to ``update`` one row for each mention that no earlier batch had. A replayed batch gets the same."""
+
+        def remember(new: DataFrame, batch_id: int) -> None:
+            self._ids.append(new.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
+
+        def thinned(batch: DataFrame, batch_id: int) -> None:
+            earlier = self._ids.read(self._ids.parts_of(batch)).where(F.col("batch_id") < batch_id)
+            with cached(batch.distinct().join(earlier, "mention_id", "left_anti")) as new:
+                once_per_batch(self._ids, remember)(new, batch_id)
+                update(new, batch_id)
+
+        return thinned

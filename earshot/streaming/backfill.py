@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from functools import partial
 
-from earshot.operators.batches import successive_batches
+from earshot.folders import Folder
+from earshot.operators.batches import batch_cuts, batches_between
 from earshot.sources.tables import read_table, stream_table
 from earshot.streaming.job import StreamJob
 from earshot.workspace import side_by_side
@@ -16,19 +18,38 @@ ARRIVAL_ORDER = {
     "reviews": "review_id",
     "review_comments": "comment_id",
 }
+_PLAN = "_backfill.json"
 
 
 def backfill(job: StreamJob, data_dir: str, inbox: str, batches: int = 3) -> None:
     """Deliver the job's input tables to ``<inbox>/<table>`` in ``batches``, letting it catch up after each.
 
-    The job can afterwards be started on the same inbox to take over from there.
+    The cuts between the batches are stored first, and each delivery appears at once under a fixed
+    name. After a stop at any point, the same call therefore delivers just what is missing. The job
+    can afterwards be started on the same inbox to take over from there.
     """
-    spark = job.spark
-    history = [
-        successive_batches(read_table(spark, data_dir, name, spread=True), ARRIVAL_ORDER[name], batches)
-        for name in job.inputs
-    ]
-    for deliveries in zip(*history, strict=True):
-        tables = zip(job.inputs, deliveries, strict=True)
-        side_by_side(spark, *(partial(rows.write.mode("append").parquet, f"{inbox}/{name}") for name, rows in tables))
+    folder = Folder(job.spark, inbox)
+    if not folder.holds(_PLAN):
+        tables = {name: read_table(job.spark, data_dir, name) for name in job.inputs}
+        cuts = {name: batch_cuts(rows, ARRIVAL_ORDER[name], batches) for name, rows in tables.items()}
+        folder.publish_text(_PLAN, json.dumps({"data_dir": data_dir, "batches": batches, "cuts": cuts}))
+    resume_backfill(job, inbox)
+
+
+def resume_backfill(job: StreamJob, inbox: str) -> None:
+    """Finish the backfill that was begun in ``inbox``, if there is one."""
+    spark, folder = job.spark, Folder(job.spark, inbox)
+    if not folder.holds(_PLAN):
+        return
+    plan = json.loads(folder.read_text(_PLAN))
+
+    def deliver(name: str, number: int) -> None:
+        table_inbox, delivery = Folder(spark, f"{inbox}/{name}"), f"backfill-{number:05d}"
+        if not table_inbox.holds(delivery):
+            table = read_table(spark, plan["data_dir"], name, spread=True)
+            rows = batches_between(table, ARRIVAL_ORDER[name], plan["cuts"][name])[number]
+            table_inbox.publish_folder(delivery, rows.write.parquet)
+
+    for number in range(plan["batches"]):
+        side_by_side(spark, *(partial(deliver, name, number) for name in job.inputs))
         job.catch_up(*(stream_table(spark, f"{inbox}/{name}", name) for name in job.inputs))

@@ -32,16 +32,10 @@ class StreamJob(ABC):
         """The job's result as of the last finished batch."""
 
     def _start(self, streams: Sequence[DataFrame], **trigger: str | bool) -> StreamingQuery:
-        """A query copies the session's settings as it starts, so it can have two of its own."""
+        """A query copies the session's settings as it starts. The default of 200 partitions would swamp one machine."""
         partitions = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), parallel_tasks(self.spark))
-        settings = {
-            # State partitions are never coalesced, and the default of 200 would swamp a single machine.
-            "spark.sql.shuffle.partitions": str(partitions),
-            # No job's output waits for a watermark, so old state can expire with the next real batch.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        }
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with overridden(self.spark, settings):
+        with overridden(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             return writer.start()
 
     def start(self, *streams: DataFrame, every: str = "1 minute") -> StreamingQuery:
@@ -64,10 +58,7 @@ def once_per_batch(table: VersionedTable, update: BatchUpdate) -> BatchUpdate:
         last_merged = table.note("batch_id")
         if last_merged is None or batch_id > last_merged:
             update(batch, batch_id)
-        elif batch_id == last_merged:
-            # Stateful operators upstream commit their state only once the batch has been read.
-            batch.write.format("noop").mode("append").save()
-        else:
+        elif batch_id < last_merged:
             raise RuntimeError(f"the table holds batch {last_merged}, but the checkpoint is at batch {batch_id}")
 
     return guarded

@@ -1,8 +1,7 @@
 """Streaming jobs over the social feed.
 
 The feed repeats rows and delivers some mentions days after they were posted. No job drops a
-mention for its posting time. Those that have to remember ids take ``max_disorder``; see
-``first_arrivals``.
+mention for the time at which it was posted, received or delivered.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from earshot.operators.ordering import distinct_top_k
 from earshot.sinks.exports import write_table
 from earshot.sinks.versioned import Period, VersionedTable, add_up_by, by_hash, by_period
 from earshot.sources.tables import SCHEMAS
-from earshot.streaming.arrivals import first_arrivals
+from earshot.streaming.arrivals import SeenMentions
 from earshot.streaming.job import StreamJob, once_per_batch
 from earshot.workspace import cached
 
@@ -34,27 +33,20 @@ class DailyMentions(StreamJob):
     inputs = ("mentions",)
     _SCHEMA = "day date, source string, mentions bigint"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        late_after: timedelta = LATE_AFTER,
-        max_disorder: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, late_after: timedelta = LATE_AFTER, period: Period = "day"):
         super().__init__(spark, folder)
-        self._late_after, self._max_disorder = late_after, max_disorder
+        self._late_after, self._seen = late_after, SeenMentions(spark, folder, period)
         self._counts = VersionedTable(spark, f"{folder}/counts", self._SCHEMA, by_period("month", "day"))
 
     def writer(self, mentions: DataFrame) -> DataStreamWriter:
-        new = first_arrivals(mentions, self._max_disorder)
-        return new.writeStream.foreachBatch(once_per_batch(self._counts, self._update))
+        update = once_per_batch(self._counts, self._seen.first_arrivals_to(self._update))
+        return mentions.writeStream.foreachBatch(update)
 
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
+    def _update(self, new: DataFrame, batch_id: int) -> None:
         too_late = is_late(self._late_after)
-        with cached(batch):
-            write_table(batch.where(too_late), f"{self.folder}/late/batch={batch_id}")
-            ones = batch.where(~too_late).select(day_of("ts").alias("day"), "source", F.lit(1).alias("mentions"))
-            self._counts.merge(ones, add_up_by("day", "source"), batch_id=batch_id)
+        write_table(new.where(too_late), f"{self.folder}/late/batch={batch_id}")
+        ones = new.where(~too_late).select(day_of("ts").alias("day"), "source", F.lit(1).alias("mentions"))
+        self._counts.merge(ones, add_up_by("day", "source"), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -76,19 +68,22 @@ class SearchAlerts(StreamJob):
         folder: str,
         searches: DataFrame,
         min_authority: int = 7,
-        max_disorder: str | None = None,
+        period: Period = "day",
     ):
         super().__init__(spark, folder)
-        self._searches, self._min_authority, self._max_disorder = searches, min_authority, max_disorder
+        self._searches, self._min_authority, self._seen = searches, min_authority, SeenMentions(spark, folder, period)
+        self._alerts = VersionedTable(spark, f"{folder}/alerts", self._SCHEMA, by_period("month", "ts"))
 
     def writer(self, mentions: DataFrame) -> DataStreamWriter:
         alarming = mentions.where((F.col("sentiment") == "negative") & (F.col("authority") >= self._min_authority))
-        hits = saved_search_hits(first_arrivals(alarming, self._max_disorder), self._searches)
-        alerts = hits.select("search_id", "mention_id", "ts", "source", "username", "authority")
-        return alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
+        update = once_per_batch(self._alerts, self._seen.first_arrivals_to(self._update))
+        return alarming.writeStream.foreachBatch(update)
+
+    def _update(self, new: DataFrame, batch_id: int) -> None:
+        self._alerts.append(saved_search_hits(new, self._searches), batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/alerts")
+        return self._alerts.read()
 
 
 class SentimentWindows(StreamJob):
@@ -103,16 +98,16 @@ class SentimentWindows(StreamJob):
         folder: str,
         length: str = "24 hours",
         slide: str = "6 hours",
-        max_disorder: str | None = None,
+        period: Period = "day",
     ):
         super().__init__(spark, folder)
-        self._length, self._slide, self._max_disorder = length, slide, max_disorder
+        self._length, self._slide, self._seen = length, slide, SeenMentions(spark, folder, period)
         self._windows = VersionedTable(spark, f"{folder}/windows", self._SCHEMA, by_period("month", "window_start"))
 
     def writer(self, mentions: DataFrame) -> DataStreamWriter:
         labelled = mentions.where(is_labelled()).select("mention_id", "received_at", "ts", "source", "sentiment")
-        new = first_arrivals(labelled, self._max_disorder)
-        return new.writeStream.foreachBatch(once_per_batch(self._windows, self._update))
+        update = once_per_batch(self._windows, self._seen.first_arrivals_to(self._update))
+        return labelled.writeStream.foreachBatch(update)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         window_start = F.window("ts", self._length, self._slide)["start"].alias("window_start")
@@ -163,22 +158,15 @@ class PostingSessions(StreamJob):
     inputs = ("mentions",)
     _SCHEMA = "username string, first_ts timestamp_ntz, last_ts timestamp_ntz, mentions bigint, negative bigint"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        gap: timedelta = SESSION_GAP,
-        period: Period = "day",
-        max_disorder: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP, period: Period = "day"):
         super().__init__(spark, folder)
-        self._gap, self._max_disorder = gap, max_disorder
+        self._gap, self._seen = gap, SeenMentions(spark, folder, period)
         self._sessions = VersionedTable(spark, f"{folder}/sessions", self._SCHEMA, by_period(period, "last_ts"))
 
     def writer(self, mentions: DataFrame) -> DataStreamWriter:
         posts = mentions.select("mention_id", "received_at", "ts", "username", "sentiment")
-        new = first_arrivals(posts, self._max_disorder)
-        return new.writeStream.foreachBatch(once_per_batch(self._sessions, self._update))
+        update = once_per_batch(self._sessions, self._seen.first_arrivals_to(self._update))
+        return posts.writeStream.foreachBatch(update)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         with cached(session_pieces(batch, self._gap)) as pieces:

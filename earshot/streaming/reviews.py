@@ -16,8 +16,7 @@ from earshot.reviews.answer import newest
 from earshot.reviews.crawls import CRAWL, capture_log, crawl_status, page_log
 from earshot.reviews.insights import is_rated
 from earshot.reviews.responses import REVIEW_COLUMNS, check_responses
-from earshot.session import parallel_tasks
-from earshot.sinks.versioned import VersionedTable, add_distinct, by_hash, upsert_by
+from earshot.sinks.versioned import ONE_PART, VersionedTable, add_distinct, by_hash
 from earshot.streaming.job import StreamJob, once_per_batch
 from earshot.workspace import cached
 
@@ -97,40 +96,40 @@ class CrawlMonitor(StreamJob):
 class RatingBoard(StreamJob):
     """Keeps each product's mean rating, overall and over its ``recent`` newest reviews.
 
-    A product's row holds two sums and its newest ratings, so its size does not grow with its reviews.
+    A batch appends one row for each product that it changes, with two sums and the newest ratings.
+    Such rows add up to another of the same size, so no row grows with a product's reviews.
     """
 
     inputs = ("reviews",)
     _SCHEMA = """
         product_id string, n bigint, stars bigint,
-        recent array<struct<submitted_at: timestamp_ntz, review_id: bigint, rating: int>>
+        recent array<struct<submitted_at: timestamp_ntz, precedence: bigint, rating: int>>
     """
 
-    def __init__(self, spark: SparkSession, folder: str, recent: int = 30, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, recent: int = 30):
         super().__init__(spark, folder)
         self._recent = recent
-        layout = by_hash(buckets or parallel_tasks(spark), "product_id")
-        self._board = VersionedTable(spark, f"{folder}/board", self._SCHEMA, layout)
+        self._board = VersionedTable(spark, f"{folder}/board", self._SCHEMA, ONE_PART)
 
     def writer(self, reviews: DataFrame) -> DataStreamWriter:
         ratings = reviews.where(is_rated()).select("product_id", "submitted_at", "review_id", "rating")
         return ratings.writeStream.foreachBatch(once_per_batch(self._board, self._update))
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        self._board.merge(batch, upsert_by("product_id", self._add), batch_id=batch_id)
-
-    def _add(self, stored: DataFrame, ratings: DataFrame) -> DataFrame:
-        increments = ratings.select("product_id", F.lit(1).alias("n"), F.col("rating").alias("stars"))
-        totals = stored.drop("recent").unionByName(increments).groupBy("product_id")
-        contenders = stored.select("product_id", F.inline("recent")).unionByName(ratings)
-        recent = top_k(contenders, ["product_id"], newest("review_id"), self._recent).groupBy("product_id")
-        return totals.agg(F.sum("n").alias("n"), F.sum("stars").alias("stars")).join(
-            recent.agg(F.collect_list(F.struct("submitted_at", "review_id", "rating")).alias("recent")), "product_id"
-        )
+        totals = batch.groupBy("product_id").agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+        # Of two reviews of one moment, the one with the lower id counts as newer.
+        entry = F.struct("submitted_at", F.bitwise_not("review_id").alias("precedence"), "rating")
+        recent = top_k(batch, ["product_id"], newest("review_id"), self._recent).withColumn("recent", F.array(entry))
+        changes = totals.unionByName(recent.select("product_id", "recent"), allowMissingColumns=True)
+        self._board.append(self._add_up(changes), self._add_up, batch_id=batch_id)
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        recent = F.slice(F.sort_array(F.flatten(F.collect_list("recent")), asc=False), 1, self._recent).alias("recent")
+        return rows.groupBy("product_id").agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"), recent)
 
     def read(self) -> DataFrame:
         recent_stars = F.aggregate("recent.rating", F.lit(0), lambda total, rating: total + rating)
-        return self._board.read().select(
+        return self._add_up(self._board.read()).select(
             "product_id",
             "n",
             (F.col("stars") / F.col("n")).alias("avg_rating"),

@@ -59,6 +59,27 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, counts):
     assert [f"file://{path}" for path in counts.superseded_folders()] == [rewritten[0].rpartition("/")[0]]
 
 
+def test_appended_folders_are_folded_and_a_stopped_fold_loses_nothing(spark, counts):
+    def append(key):
+        counts.append(frame(spark, COUNTS, [(key, 1)]), lambda rows: rows.groupBy("key").sum("n").toDF("key", "n"))
+
+    for _ in range(6):
+        append(1)
+    with stopped_before_publishing(after_versions=1):
+        append(1)
+    assert counts.read(["0"]).count() == 9
+    append(3)
+    assert rows_of(counts.read()) == [(1, 1), (1, 7), (2, 1), (3, 1), (11, 1)]
+
+
+def test_only_scratch_tables_can_be_released(spark, folder):
+    spark.range(3).write.parquet(folder)
+    scratch = workspace.materialize(spark.range(3))
+    scratch_folder = Folder(spark, scratch.inputFiles()[0].rpartition("/")[0])
+    workspace.release(scratch, spark.read.parquet(folder))
+    assert not scratch_folder.exists() and spark.read.parquet(folder).count() == 3
+
+
 def test_a_part_can_become_empty(spark, counts):
     counts.replace(["0"], frame(spark, COUNTS, []))
     assert rows_of(counts.read()) == [(11, 1)]

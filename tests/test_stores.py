@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from earshot.jobs.stores import ActivityStore, CardArchive, ReviewStore
 from earshot.operators.batches import successive_batches
 from earshot.sources.tables import read_table
-from tests.building import rows_of
+from tests.building import listing, response, rows_of, table
 from tests.stopping import stopped_before_publishing
 
 
@@ -31,3 +34,14 @@ def test_a_troubled_history_gives_the_table_of_one_clean_merge(spark, awkward_di
     assert rows_of(troubled.read()) == rows_of(clean.read())
     troubled.merge(newer)
     assert rows_of(troubled.read()) == rows_of(clean.read())
+
+
+def test_a_small_batch_of_reviews_writes_only_its_own_rows(spark, folder):
+    def merge(review_ids: range, rating: int) -> int:
+        body = response([listing(review_id, Rating=rating) for review_id in review_ids])
+        ReviewStore(spark, folder).merge(table(spark, "review_pages", [{"capture_id": rating, "body": body}]))
+        return sum(pq.read_metadata(part).num_rows for part in Path(folder).rglob("*.parquet"))
+
+    assert merge(range(2000), rating=1) == 2000
+    assert merge(range(0, 2000, 40), rating=5) == 2050
+    assert rows_of(ReviewStore(spark, folder).read().groupBy("rating").count()) == [(1, 1950), (5, 50)]

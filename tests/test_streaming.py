@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,11 +15,12 @@ from pyspark.errors import StreamingQueryException
 from earshot.cli import STREAMS
 from earshot.plans import crawls_sql, streams_sql
 from earshot.sources.tables import read_table, stream_table
+from earshot.streaming.backfill import backfill
 from earshot.streaming.job import StreamJob
 from earshot.streaming.mentions import DailyMentions, PostingSessions
 from earshot.streaming.reviews import RatingBoard
 from earshot.streaming.unanswered import UnansweredReviews
-from tests.building import after, arrow_table, rows_of, with_settings
+from tests.building import after, arrow_table, rows_of, table, with_settings
 from tests.comparing import assert_same_table, duckdb_over
 from tests.stopping import stopped_before_publishing
 
@@ -85,16 +87,63 @@ def test_each_late_mention_is_set_aside_once(troubled, awkward_dir):
     assert_same_table(troubled["daily-mentions"].late_mentions().toArrow(), expected.to_arrow_table())
 
 
-def test_a_repeat_is_dropped_even_after_its_id_is_forgotten(session, folder):
-    job = DailyMentions(session, folder, max_disorder="1 hour")
-    first, later = {"mention_id": 1}, {"mention_id": 2, "ts": after(hours=5), "received_at": after(hours=5)}
-    feed(job, [first, later, {"mention_id": 3, "received_at": datetime(1970, 1, 1)}])
-    deliver(job, arrow_table("mentions", [first, later]))
-    query = job.start(*streams(job), every="0 seconds")
-    query.processAllAvailable()
-    query.stop()
-    assert rows_of(job.read(), "mentions") == [(3,)]
-    assert query.recentProgress[0].stateOperators[0].numRowsTotal == 1
+@pytest.mark.parametrize(
+    ("name", "total"),
+    [
+        ("daily-mentions", "sum(mentions)"),
+        ("search-alerts", "count(*)"),
+        ("sentiment-windows", "sum(labelled) div 4"),
+        ("posting-sessions", "sum(mentions)"),
+    ],
+)
+def test_a_new_mention_delivered_weeks_behind_counts_once(session, folder, name, total):
+    def post(mention_id, **age):
+        alarming = {"username": "ann", "content": "acme", "sentiment": "negative", "authority": 9}
+        return {"mention_id": mention_id, "ts": after(**age), "received_at": after(**age), **alarming}
+
+    job_type, lookups = STREAMS[name]
+    job = job_type(session, folder, *(table(session, lookup, [{"search_id": 1, "keyword": "acme"}]) for lookup in lookups))
+    feed(job, [post(1), post(2, weeks=3), post(3) | {"received_at": datetime(1970, 1, 1)}])
+    feed(job, [post(1), post(2, weeks=3), post(4, days=1), post(4, days=1)])
+    assert job.read().selectExpr(total).first()[0] == 4
+
+
+@pytest.fixture(scope="module")
+def interrupted(session, awkward_dir, tmp_path_factory):
+    """Every job after a backfill that was stopped once before and once after the job had seen a delivery."""
+    root = tmp_path_factory.mktemp("backfills")
+
+    def run(name: str) -> StreamJob:
+        job_type, lookups = STREAMS[name]
+        job = job_type(session, str(root / name), *(read_table(session, awkward_dir, table) for table in lookups))
+        inbox, catch_up = f"{job.folder}/inbox", job.catch_up
+
+        def catch_up_and_stop(*inputs):
+            catch_up(*inputs)
+            raise InterruptedError
+
+        for stop in (InterruptedError, catch_up_and_stop):
+            with patch.object(job, "catch_up", side_effect=stop), pytest.raises(InterruptedError):
+                backfill(job, awkward_dir, inbox, batches=2)
+        backfill(job, awkward_dir, inbox, batches=2)
+        return job
+
+    with ThreadPoolExecutor(5) as pool:
+        return dict(zip(STREAMS, pool.map(run, STREAMS), strict=True))
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stopped_backfill_resumes_without_losing_or_doubling_rows(interrupted, awkward_dir, name):
+    statement = getattr(streams_sql, f"STREAM_{name.upper().replace('-', '_')}")
+    assert_same_table(interrupted[name].read().toArrow(), duckdb_over(awkward_dir).sql(statement).to_arrow_table())
+
+
+def test_a_stop_between_remembering_ids_and_counting_them_loses_nothing(session, folder):
+    job = DailyMentions(session, folder)
+    with stopped_before_publishing(after_versions=1):
+        feed(job, [{"mention_id": 1}, {"mention_id": 2}])
+    feed(job, [{"mention_id": 2}])
+    assert rows_of(job.read(), "mentions") == [(2,)]
 
 
 def test_a_late_mention_joins_two_sessions_across_stored_periods(session, folder):
