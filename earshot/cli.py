@@ -27,7 +27,7 @@ from earshot.session import build_session, local_session
 from earshot.sinks.exports import write_csv, write_table
 from earshot.sources.tables import read_table, stream_table
 from earshot.sources.transports import http_transport
-from earshot.streaming.backfill import backfill
+from earshot.streaming.backfill import backfill, resume_backfill
 from earshot.streaming.mentions import DailyMentions, LatestMentions, PostingSessions, SearchAlerts, SentimentWindows
 from earshot.streaming.reviews import CrawlMonitor, RatingBoard, ReviewIngest
 from earshot.streaming.unanswered import UnansweredReviews
@@ -87,7 +87,7 @@ class Commands:
     def recrawl(self) -> DataFrame:
         """Rerun the recorded crawls offline and export the Reviews table; prints the failed crawls."""
         captures, products = self._table("review_pages"), self._table("products")
-        return export_crawls(captures, products, archive_transport(captures), self.args.out, patience=None).failures
+        return export_crawls(captures, products, archive_transport(captures), self.args.out).failures
 
     def export_files(self) -> DataFrame:
         """Export the Reviews table from a folder of saved responses."""
@@ -112,6 +112,14 @@ class Commands:
         write_csv(archive.stopped_runs(), f"{self.args.out}/stopped_runs")
         return archive.stopped_runs()
 
+    def export_run(self) -> DataFrame:
+        """Archive any new dashboard runs, and export the three tables of one time tag as CSV."""
+        archive = RunArchive(self.spark, self.args.out)
+        archive.resume(self._table("dashboard_runs"))
+        run_tag = self.args.tag or archive.summary().agg(F.max("run_tag")).first()[0]
+        archive.export(run_tag, self.args.out)
+        return archive.summary().where(F.col("run_tag") == run_tag)
+
     def report(self) -> DataFrame:
         """Publish the four panels of one search."""
         search = Search(self.args.keyword, self.args.country, self.args.language)
@@ -134,10 +142,11 @@ class Commands:
         """Run a streaming job on the Parquet files that arrive in INBOX/<table>."""
         args = self.args
         job_type, lookups = STREAMS[args.job]
-        options = {"max_disorder": args.max_disorder} if args.max_disorder else {}
-        job = job_type(self.spark, args.out, *map(self._table, lookups), **options)
+        job = job_type(self.spark, args.out, *map(self._table, lookups))
         if args.backfill:
             backfill(job, args.data, args.inbox, args.backfill)
+        else:
+            resume_backfill(job, args.inbox)
         streams = [stream_table(self.spark, f"{args.inbox}/{name}", name, args.files_per_batch) for name in job.inputs]
         if args.every:
             job.start(*streams, every=args.every).awaitTermination()
@@ -187,6 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.load_captures)("captures", help="folder that holds <kind>/<capture_id>.<extension>")
     command(Commands.export_dashboard)("--strict", action="store_true", help="fail on any incomplete card")
     command(Commands.archive_runs)("--again", action="store_true", help="also replace runs that are stored already")
+    command(Commands.export_run)("--tag", help="yyyyMMdd-HHmmss (default: the latest)")
 
     option = command(Commands.report)
     option("keyword")
@@ -202,7 +212,6 @@ def build_parser() -> argparse.ArgumentParser:
     option("--inbox", required=True)
     option("--backfill", type=int, metavar="BATCHES", help="for a new job: first feed it the stored tables")
     option("--files-per-batch", type=int, help="bounds a batch after a long pause (default: all new files)")
-    option("--max-disorder", metavar="INTERVAL", help="for jobs that remember mention ids: when to forget them")
     option("--every", metavar="INTERVAL", help='keep running, such as every "1 minute" (default: catch up and stop)')
     return parser
 

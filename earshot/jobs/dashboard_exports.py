@@ -1,4 +1,4 @@
-"""The three CSV tables made from dashboard captures. Each job decodes its captures once."""
+"""The three CSV tables made from dashboard captures. Each job decodes its captures once and keeps their row order."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from earshot.operators.faults import accepted, rejected, require_no_faults
 from earshot.sinks.exports import write_csv, write_table
 from earshot.workspace import materialize, side_by_side
 
+_AS_CAPTURED = ["run_id", "pos"]
+
 
 def _report_rejected_runs(checked: DataFrame, path: str) -> None:
     write_csv(rejected(checked), path, ["run_id", "error"])
@@ -29,7 +31,7 @@ def export_daily_mentions(runs: DataFrame, folder: str) -> DataFrame:
     def write_wide() -> None:
         table = daily_table(cells, ["run_id", "pos", "days"])
         columns = [name for name in table.columns if name != "pos"]
-        write_csv(table, f"{folder}/daily_mentions", columns, order_by=["run_id", "pos"])
+        write_csv(table, f"{folder}/daily_mentions", columns, _AS_CAPTURED)
 
     def write_rejected() -> None:
         _report_rejected_runs(aligned, f"{folder}/daily_mentions_rejected")
@@ -44,7 +46,7 @@ def export_sentiment(runs: DataFrame, folder: str) -> DataFrame:
     table = sentiment_rows(decoded)
     side_by_side(
         runs.sparkSession,
-        lambda: write_csv(table, f"{folder}/sentiment", ["run_id", *SENTIMENT_COLUMNS]),
+        lambda: write_csv(table, f"{folder}/sentiment", ["run_id", *SENTIMENT_COLUMNS], _AS_CAPTURED),
         lambda: _report_rejected_runs(decoded, f"{folder}/sentiment_rejected"),
     )
     return table
@@ -60,5 +62,5 @@ def export_latest_mentions(runs: DataFrame, folder: str, *, strict: bool = False
     quarantined = write_table(rejected(cards), f"{folder}/incomplete_cards")
     if strict:
         require_no_faults(quarantined, f"{folder}/incomplete_cards")
-    write_csv(accepted(cards), f"{folder}/latest_mentions", ["run_id", *CARD_FIELDS])
+    write_csv(accepted(cards), f"{folder}/latest_mentions", ["run_id", *CARD_FIELDS], _AS_CAPTURED)
     return cards

@@ -13,6 +13,7 @@ from earshot.functions.times import local_time, time_tag
 from earshot.operators.batches import concat_pages
 from earshot.operators.daily_table import daily_table
 from earshot.operators.faults import first_fault
+from earshot.sinks.exports import write_run
 from earshot.sinks.versioned import Period, VersionedTable, by_period, replace_by
 
 _SCHEMA = """
@@ -99,3 +100,11 @@ class RunArchive:
         """The Latest mentions table of the runs with this tag."""
         cards = self._tagged(run_tag).select("run_id", F.posexplode("cards").alias("pos", "card"))
         return cards.select("run_id", "pos", "card.*")
+
+    def export(self, run_tag: str, root: str) -> None:
+        """Write a tag's three tables as CSV to ``<root>/<table>/run_tag=<tag>``, with rows as they were captured."""
+        if self._tagged(run_tag).isEmpty():
+            raise LookupError(f"no run is archived under the tag {run_tag}")
+        tables = {read.__name__: read(run_tag) for read in (self.daily_mentions, self.sentiment, self.latest_mentions)}
+        placed = {name: rows.withColumn("pos", F.struct("run_id", "pos")) for name, rows in tables.items()}
+        write_run(placed, root, run_tag, position="pos")

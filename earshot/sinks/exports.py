@@ -56,17 +56,23 @@ def current_run_tag() -> str:
     return f"{datetime.now(UTC):%Y%m%d-%H%M%S}"
 
 
-def write_run(tables: Mapping[str, DataFrame], root: str, run_tag: str | None = None) -> str:
+def write_run(
+    tables: Mapping[str, DataFrame], root: str, run_tag: str | None = None, position: str | None = None
+) -> str:
     """Export tables to ``<root>/<name>/run_tag=<tag>`` under one shared tag, and return the tag.
 
     Other tags are kept. Reading ``<root>/<name>`` gives all runs, with the tag as a column that
-    prunes folders.
+    prunes folders. If given, the column ``position`` orders each table's rows and is not written.
     """
     run_tag = run_tag or current_run_tag()
     if not re.fullmatch(r"\d{8}-\d{6}", run_tag):
         raise ValueError(f"a run tag is written yyyyMMdd-HHmmss, not {run_tag!r}")
+
+    def write(name: str, rows: DataFrame) -> None:
+        columns = [column for column in rows.columns if column != position]
+        write_csv(rows, f"{root}/{name}/run_tag={run_tag}", columns, [position] if position else [])
+
     if tables:
         spark = next(iter(tables.values())).sparkSession
-        writes = [partial(write_csv, rows, f"{root}/{name}/run_tag={run_tag}") for name, rows in tables.items()]
-        side_by_side(spark, *writes)
+        side_by_side(spark, *(partial(write, name, rows) for name, rows in tables.items()))
     return run_tag

@@ -45,8 +45,15 @@ def test_jobs_write_into_the_results_folder(run, folder, command, export):
     assert len(csv_rows(f"{folder}/{export}")) > 1
 
 
+def test_one_command_exports_the_three_tables_of_the_latest_run(run, folder):
+    printed = run("export-run", "--out", folder)
+    exports = sorted(Path(folder).glob("*/run_tag=*"))
+    assert [export.parent.name for export in exports] == ["daily_mentions", "latest_mentions", "sentiment"]
+    assert all(export.name.removeprefix("run_tag=") in printed for export in exports)
+
+
 def test_a_stream_takes_over_from_its_backfill(run, folder):
-    command = ["stream", "daily-mentions", "--inbox", f"{folder}/inbox", "--out", folder, "--max-disorder", "1 day"]
+    command = ["stream", "daily-mentions", "--inbox", f"{folder}/inbox", "--out", folder]
     backfilled = run(*command, "--backfill", "2")
     assert "|2024-" in backfilled and run(*command, "--files-per-batch", "1") == backfilled
 

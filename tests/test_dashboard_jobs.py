@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from earshot.dashboard.activity import align_by_date, align_by_position
+from earshot.dashboard.sentiment import sentiment_table
 from earshot.feed.search import Search
 from earshot.jobs.dashboard_exports import export_daily_mentions, export_latest_mentions, export_sentiment
 from earshot.jobs.run_archive import RunArchive
@@ -61,6 +62,39 @@ def test_alignment_by_date_puts_ragged_series_right(spark):
     assert rows_of(wide) == [("2017-06-07", 10, 0, 1, 11), ("2017-06-08", 20, 5, 2, 27), ("2017-06-09", 0, 0, 3, 3)]
 
 
+def test_a_stray_point_is_a_fault_that_spares_its_neighbours(spark):
+    payload = activity(("A", [(JUNE_7, 1)]), ("B", [(JUNE_7, 2)])).replace('"mention": 2}', '"mention": 2}, 3')
+    faulty = runs(spark, {"activity_json": payload})
+    assert rows_of(align_by_position(faulty, "keep"), "run_id", "source", "error") == [(0, None, "bad_count")]
+    assert rows_of(align_by_date(faulty), "source", "mentions") == [("A", 1), ("B", 2)]
+
+
+def test_the_sentiment_table_keeps_stray_entries_and_reports_unreadable_runs(spark):
+    payloads = [shares(["NEWS", 0.25]).replace("}]", "}, 5]"), "{", shares()]
+    result = sentiment_table(runs(spark, *({"sentiment_json": payload} for payload in payloads)), on_error="keep")
+    assert rows_of(result, "run_id", "pos", "Sentiment", "Positive", "error") == [
+        (0, 0, "NEWS", 0.25, None),
+        (0, 1, None, None, None),
+        (1, None, None, None, "unreadable"),
+    ]
+
+
+def test_exports_keep_the_order_of_the_captures(spark, folder):
+    names = [f"source {number}" for number in (3, 11, 1, 2)]
+    captures = {"sentiment_json": shares(*zip(names)), "page_html": "".join(card(username=name) for name in names)}
+    two_runs = runs(spark, captures, captures).orderBy("run_id", ascending=False)
+    export_sentiment(two_runs, f"{folder}/all")
+    export_latest_mentions(two_runs, f"{folder}/all")
+    archive = RunArchive(spark, folder)
+    archive.store(two_runs)
+    archive.export(TAG, folder)
+    for name in ("sentiment", "latest_mentions"):
+        for path in (f"{folder}/all/{name}", f"{folder}/{name}/run_tag={TAG}"):
+            assert [row[:2] for row in csv_rows(path)[1:]] == [[run_id, name] for run_id in "01" for name in names]
+    days = [row[1] for row in csv_rows(f"{folder}/daily_mentions/run_tag={TAG}")]
+    assert days == ["days", *["2017-06-07", "2017-06-08"] * 2]
+
+
 def test_sentiment_export_passes_shares_unchanged(spark, folder):
     payload = shares(["TWITTER_GRID", 0.25, 0.625, 0.125], [None, 40, "0"])
     export_sentiment(runs(spark, {"sentiment_json": payload}, {"sentiment_json": payload[:-2]}), folder)
