@@ -30,7 +30,8 @@ _MARKUP = re.compile(
     | < ( (script|style)(?=[\s/>]) | /?[a-z][^\s/>]*+ )             # or a tag: its name,
         ( (?: [^>=]+ | =\s*(?:"[^"]*"|'[^']*')? )*+ ) >             # its attributes,
         (?(2) (?: (?<=/>) | .*? (?= </\2[\s/>] | \Z ) ) )           # and the code that it opens
-    | <[a-z/!?] [^>]* >?                                            # or a declaration or cut-off tag
+    | </?[a-z] .*                                                   # or a tag that never ends
+    | <[/!?] [^>]* >?                                               # or a declaration
     """,
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -92,7 +93,8 @@ def records(html: ColumnOrName, tag: str, css_class: str | None, fields: Mapping
     stripped text of the first descendant with that class, or null without one.
 
     An end tag closes everything back to its start tag and is ignored without one. Scripts, styles
-    and comments hold neither elements nor text.
+    and comments hold neither elements nor text. As in a browser, a tag that never ends takes the
+    rest of the page with it, so a page is scanned in linear time.
     """
     wanted = (tag.lower(), css_class, list(fields.values()))
 

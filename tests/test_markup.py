@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import defaultdict
 from datetime import UTC, datetime
 from random import Random
@@ -12,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from earshot.dashboard.cards import CARD_FIELDS
-from earshot.operators.markup import records
+from earshot.operators.markup import _page_records, _read_attributes, records
 from earshot.plans import dashboard, steps
 from earshot.plans.shared_sql import ACTIVITY, json_list
 from tests.building import evaluate, rows_of
@@ -41,6 +42,14 @@ def test_extraction_rules(spark):
     assert evaluate(spark, records("x", "DIV", "r", {"text": "a"})["text"], CASES) == list(CASES.values())
 
 
+@pytest.mark.parametrize("junk", ['<a x=">" ', "<a x='", "<!--", "<script>", "<a ", "</", '<a x="> <b y="z">'])
+def test_a_megabyte_of_unterminated_markup_is_scanned_in_linear_time(junk):
+    page = "<div class=r><b class=a>kept</b>" + junk * (1_000_000 // len(junk))
+    started = time.process_time()
+    assert _page_records(page, "div", "r", ["a"], _read_attributes) == [["kept"]]
+    assert time.process_time() - started < 3
+
+
 def test_random_tag_soup(spark):
     pieces = [
         *"<div>|</div>|</div >|<p class=a>|</p>|<b class='b a'>|</B>|<br>|<br class=b>|<i class='b'/>".split("|"),
