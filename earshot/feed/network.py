@@ -37,12 +37,12 @@ def influencer_rank(mentions: DataFrame, damping: float = 0.85, tolerance: float
     return audiences.join(page_rank(graph, damping, tolerance), "id").withColumnRenamed("id", "username")
 
 
-def account_communities(mentions: DataFrame, levels: int = 3) -> DataFrame:
+def account_communities(mentions: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Split the accounts that address each other into communities, each named by its smallest username."""
     both_ways = F.expr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
     edges = materialize(addressings(mentions).select(both_ways).distinct())
     graph = ShardedGraph.build(edges.select(F.col("src").alias("id")), edges.withColumn("weight", F.lit(1)))
-    members = communities(graph, levels).join(graph.vertices(), "id")
+    members = communities(graph, tolerance).join(graph.vertices(), "id")
     groups = members.groupBy("community").agg(F.min("id").alias("name"), F.count("*").alias("community_size"))
     return attach(members, groups, ["community"]).select(
         F.col("id").alias("username"),

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.graphs.messages import ShardedGraph, is_loop
 from earshot.operators.joins import attach
-from earshot.workspace import materialize
+from earshot.workspace import materialize, materialize_measured, release
 
 # If all vertices moved at once, neighbours would keep swapping communities.
 _MOVING_PERCENT = 60
 
 
 def _sweep(graph: ShardedGraph, state: DataFrame, total_weight: float, seed: int) -> DataFrame:
-    """Let a pseudo-random part of the vertices join the neighbouring community that gains most modularity."""
+    """Let a pseudo-random part of the vertices join the neighbouring community that gains most modularity.
+
+    ``share`` is what each vertex added to the modularity before the moves, times ``total_weight``.
+    """
     volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
     ties = (
         graph.send(state)
         .groupBy(F.col("dst").alias("id"), "community")
-        .agg(F.sum(F.when(is_loop(), 0).otherwise(F.col("weight"))).alias("ties"))
+        .agg(F.sum(F.when(is_loop(), 0).otherwise(F.col("weight"))).alias("ties"), F.sum("weight").alias("inside"))
     )
     options = attach(attach(ties, volumes, ["community"]), state.withColumnRenamed("community", "home"), ["id"])
     is_home = F.col("community") == F.col("home")
@@ -27,7 +33,22 @@ def _sweep(graph: ShardedGraph, state: DataFrame, total_weight: float, seed: int
     gain = F.col("ties") - others_volume / total_weight * F.col("degree")
     may_move = F.pmod(F.xxhash64("id", F.lit(seed)), 100) < _MOVING_PERCENT
     best = F.max_by("community", F.struct(gain, is_home, "community"))
-    return options.where(is_home | may_move).groupBy("id", "shards", "degree").agg(best.alias("community"))
+    share = F.sum(F.when(is_home, F.col("inside") - F.col("volume") / total_weight * F.col("degree"))).alias("share")
+    return options.where(is_home | may_move).groupBy("id", "shards", "degree").agg(best.alias("community"), share)
+
+
+def _settle(graph: ShardedGraph, total_weight: float, tolerance: float, seeds: Iterator[int]) -> tuple[DataFrame, float]:
+    """Sweep until the modularity stops rising by ``tolerance``. Returns the best state and what it has gained."""
+    states = [graph.vertices().selectExpr("id", "shards", "out_weight AS degree", "id AS community")]
+    modularity: list[float] = []
+    while len(modularity) < 2 or modularity[-1] - modularity[-2] >= tolerance:
+        moved = _sweep(graph, states[-1].drop("share"), total_weight, next(seeds))
+        state, measured = materialize_measured(moved, total=F.sum("share"))
+        states.append(state)
+        modularity.append(round((measured["total"] or 0) / total_weight, 9))
+    best = states.pop(modularity.index(max(modularity)))
+    release(*states)
+    return best, max(modularity) - modularity[0]
 
 
 def _contract(graph: ShardedGraph, state: DataFrame) -> ShardedGraph:
@@ -38,20 +59,22 @@ def _contract(graph: ShardedGraph, state: DataFrame) -> ShardedGraph:
     return ShardedGraph.build(state.select(F.col("community").alias("id")), edges)
 
 
-def communities(graph: ShardedGraph, levels: int = 3, sweeps: int = 3) -> DataFrame:
+def communities(graph: ShardedGraph, tolerance: float = 0.01) -> DataFrame:
     """``id`` and ``community`` of every vertex of a graph that has each edge in both directions.
 
-    Each level runs ``sweeps`` of local moves and then merges every community into one vertex, so
-    more levels give larger communities. A label only travels along edges and never leaves its
-    connected component. The result does not depend on how the input is partitioned.
+    Each level moves vertices until they settle and then merges every community into one vertex.
+    Levels follow until one gains less modularity than ``tolerance``. A label only travels along
+    edges and never leaves its connected component. The result does not depend on the partitioning.
     """
-    total_weight = float(graph.edges.agg(F.sum("weight")).first()[0] or 1)
-    members = graph.vertices().select(F.col("id").alias("member"), "id")
-    for level in range(levels):
-        state = graph.vertices().selectExpr("id", "shards", "out_weight AS degree", "id AS community")
-        for sweep in range(sweeps):
-            state = materialize(_sweep(graph, state, total_weight, seed=level * sweeps + sweep))
-        members = members.join(state, "id").select("member", F.col("community").alias("id"))
-        if level + 1 < levels:
-            graph = _contract(graph, state)
-    return members.select(F.col("member").alias("id"), F.col("id").alias("community"))
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
+    total_weight, seeds = float(graph.edges.agg(F.sum("weight")).first()[0] or 1), count()
+    level, members = graph, graph.vertices().select(F.col("id").alias("member"), "id")
+    while True:
+        state, gained = _settle(level, total_weight, tolerance, seeds)
+        superseded = [members, state] if level is graph else [members, state, level.edges]
+        members = materialize(members.join(state, "id").select("member", F.col("community").alias("id")))
+        level = _contract(level, state) if gained >= tolerance else None
+        release(*superseded)
+        if level is None:
+            return members.select(F.col("member").alias("id"), F.col("id").alias("community"))

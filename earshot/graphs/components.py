@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import attach
-from earshot.workspace import materialize
+from earshot.workspace import materialize, release
 
 
 def _lowest_neighbours(edges: DataFrame, end: str) -> DataFrame:
@@ -42,7 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = materialize(ordered.distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        earlier, edges = edges, materialize(_small_star(_large_star(edges)))
+        release(earlier)
     sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("size"))
     members = attach(edges, sizes, ["low"]).unionByName(sizes.withColumn("high", F.col("low")))
     return members.select(F.col("high").alias("id"), F.col("low").alias("component"), "size")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.graphs.messages import ShardedGraph, own
-from earshot.workspace import materialize_measured
+from earshot.workspace import materialize_measured, release
 
 _STEPS_PER_CYCLE = 8
 # Extrapolation can stall in rare cases, while plain steps always converge.
@@ -61,8 +61,11 @@ def page_rank(graph: ShardedGraph, damping: float = 0.85, tolerance: float = 1e-
     """``id`` and ``score`` of every vertex. Scores sum to 1; each is within ``tolerance`` of its exact value."""
     products = F.array(*(F.expr(f"sum({first} * {second})") for first in _RESIDUALS for second in _RESIDUALS))
     state = graph.vertices().select("id", "shards", F.lit(0.0).alias("score"), F.lit(1.0).alias(_RESIDUALS[0]))
+    earlier = state
     for cycle in count():
         steps, measured = materialize_measured(_push_cycle(graph, state, damping), n=F.count("*"), products=products)
+        release(earlier)
+        earlier = steps
         if not measured["n"]:
             return steps.select("id", "score")
         state = _mixed(steps, _best_mix(measured["products"]) if cycle < _EXTRAPOLATED_CYCLES else _LAST_STEP_ONLY)

@@ -1,6 +1,6 @@
 """The aspects of products that reviews discuss, and how each device fares on them.
 
-Nothing is listed in advance. An aspect is a group of frequent terms that say nothing about the
+Nothing is listed in advance. An aspect is a group of terms that say nothing about the
 rating by themselves, yet keep turning up in each other's neighbouring sentences: a writer who
 has started on the battery goes on to the charger. A sentence about an aspect is then scored by
 a rating model that has learned from sentences and the stars of their reviews.
@@ -8,69 +8,88 @@ a rating model that has learned from sentences and the stars of their reviews.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.columns import evaluated_once
 from earshot.functions.text import distinct_tokens
 from earshot.graphs.components import connected_components
 from earshot.models.ratings import RatingModel
 from earshot.operators.joins import attach
 from earshot.operators.ordering import top_k
-from earshot.operators.terms import without_stop_words
+from earshot.operators.terms import stop_word_filter
 from earshot.reviews.answer import STARS
 from earshot.reviews.insights import is_rated
-from earshot.workspace import materialize, side_by_side
+from earshot.workspace import materialize, materialize_measured, side_by_side
 
 _SENTENCE_END = "[.!?。！？]+"
-_MIN_SENTENCES, _MIN_SENTENCE_SHARE = 10, 0.001
 # A term is an opinion if more than this share of its sentences would have to change rating to match the rest.
 _MAX_RATING_SHIFT = 0.25
-_NEIGHBOURS = 4
-_MIN_LIFT, _MIN_STANDARD_DEVIATIONS = 2.5, 4
-_CLOSEST_PARTNERS = 5
+_MIN_LIFT = 2.5
+# A link must have at least this share of the affinity of each of its terms' strongest link.
+_MIN_RELATIVE_AFFINITY = 0.5
 _TERMS_PER_NAME = 10
 # Sentences scored within this many stars of three are neutral.
 _NEUTRAL_STARS = 0.5
 
 
-def _has_letter(name: str) -> Column:
-    return F.col(name).rlike(r"\p{L}")
+def _has_letter(text: Column) -> Column:
+    return text.rlike(r"\p{L}")
 
 
-def _sentences(reviews: DataFrame) -> DataFrame:
+def _split(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Each review with its ``language`` and its ``sentences``, each a ``sentence`` with its distinct ``terms``."""
+    only_terms = stop_word_filter(stop_words)
     language = F.coalesce(F.lower(F.substring("locale", 1, 2)), F.lit("")).alias("language")
-    sentences = F.posexplode(F.split("review_text", _SENTENCE_END)).alias("sentence_pos", "sentence")
-    return reviews.select("review_id", "product_id", "rating", language, sentences).where(_has_letter("sentence"))
+    sentences = F.transform(
+        F.filter(F.split("review_text", _SENTENCE_END), _has_letter),
+        lambda text: F.struct(text.alias("sentence"), only_terms(distinct_tokens(text)).alias("terms")),
+    )
+    return reviews.select("review_id", "product_id", "rating", language, sentences.alias("sentences"))
+
 
+def _sentences(split: DataFrame) -> DataFrame:
+    listed = split.select("*", F.posexplode("sentences").alias("sentence_pos", "entry"))
+    return listed.select("review_id", "product_id", "rating", "language", "sentence_pos", "entry.*")
 
-def _subject_terms(terms: DataFrame) -> DataFrame:
-    """Per ``language``, each frequent ``term`` whose sentences are rated like all others, with their number ``n``."""
+
+def _subject_terms(split: DataFrame) -> DataFrame:
+    """Per ``language``, each ``term`` whose sentences are rated like all others, with their number ``n``."""
     histogram = F.array(*(F.count_if(F.col("rating") == stars) / F.count("*") for stars in STARS))
-    rated = terms.where(is_rated())
+    rated = _sentences(split.where(is_rated())).withColumn("term", F.explode("terms"))
     per_term = rated.groupBy("language", "term").agg(F.count("*").alias("n"), histogram.alias("shares"))
-    overall = rated.groupBy("language").agg(F.count("*").alias("total"), histogram.alias("usual"))
+    overall = rated.groupBy("language").agg(histogram.alias("usual"))
     shift = F.expr("aggregate(zip_with(shares, usual, (a, b) -> abs(a - b)), 0D, (sum, gap) -> sum + gap) / 2")
-    frequent = attach(per_term.where(F.col("n") >= _MIN_SENTENCES), overall, ["language"])
-    subjects = frequent.where((F.col("n") >= F.col("total") * _MIN_SENTENCE_SHARE) & (shift <= _MAX_RATING_SHIFT))
-    return subjects.where(_has_letter("term")).select("language", "term", "n")
+    subjects = attach(per_term, overall, ["language"]).where((shift <= _MAX_RATING_SHIFT) & _has_letter(F.col("term")))
+    return subjects.select("language", "term", "n")
 
 
-def _subject_links(subjects: DataFrame) -> DataFrame:
-    """Link two terms if each is among the other's closest partners across sentence borders.
+def _neighbour_pairs(split: DataFrame, reach: int) -> DataFrame:
+    """The ``n`` reviews in which terms ``a`` and ``b`` stand in different sentences, at most ``reach`` terms apart.
 
-    Pairs within a sentence would link set phrases. A review counts once per pair.
+    Pairs within a sentence would link set phrases. Pairs are formed inside each review's row.
     """
-    in_review = Window.partitionBy("review_id").orderBy("sentence_pos", "term_pos")
-    place = F.struct(F.col("sentence_pos").alias("other_sentence_pos"), F.col("term").alias("other"))
-    following = F.array(*(F.lead(place, step).over(in_review) for step in range(1, _NEIGHBOURS + 1)))
-    pairs = materialize(
-        subjects.withColumn("following", following)
-        .select("*", F.inline("following"))
-        .where("other_sentence_pos <> sentence_pos AND other <> term")
-        .groupBy("language", F.least("term", "other").alias("a"), F.greatest("term", "other").alias("b"))
-        .agg(F.count_distinct("review_id").alias("n"))
-        .selectExpr("language", "stack(2, a, b, b, a) AS (term, other)", "n")
-    )
+    placed = F.expr("flatten(transform(sentences, (one, pos) -> transform(one.terms, term -> struct(pos, term))))")
+
+    def pairs_from(first: Column, index: Column) -> Column:
+        following = F.slice("placed", index + 2, reach)
+        others = F.filter(following, lambda other: (other.pos != first.pos) & (other.term != first.term))["term"]
+        return F.transform(others, lambda term: F.concat_ws(" ", F.least(first.term, term), F.greatest(first.term, term)))
+
+    texts = split.select("language", evaluated_once(placed.cast("array<struct<pos: int, term: string>>")).alias("placed"))
+    pairs = texts.select("language", F.explode(F.array_distinct(F.flatten(F.transform("placed", pairs_from)))))
+    counts = pairs.groupBy("language", "col").agg(F.count("*").alias("n"))
+    return counts.selectExpr("language", "split_part(col, ' ', 1) AS a", "split_part(col, ' ', 2) AS b", "n")
+
+
+def _subject_links(neighbours: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Link subject terms that are neighbours far more often than chance, and nearly as often as any."""
+    for side in "ab":
+        neighbours = attach(neighbours, subjects.select("language", F.col("term").alias(side)), ["language", side])
+    both_ways = neighbours.selectExpr("language", "stack(2, a, b, b, a) AS (term, other)", "n")
+    pairs, tested = materialize_measured(both_ways, n=F.count("*"))
     margins = pairs.groupBy("language", "term").agg(F.sum("n").alias("term_n"))
     counted = (
         pairs.transform(attach, margins, ["language", "term"])
@@ -78,21 +97,22 @@ def _subject_links(subjects: DataFrame) -> DataFrame:
         .transform(attach, pairs.groupBy("language").agg(F.sum("n").alias("total")), ["language"])
     )
     seen, by_chance = F.col("n"), F.expr("term_n / total * other_n")
-    is_significant = seen - by_chance >= F.sqrt(by_chance) * _MIN_STANDARD_DEVIATIONS
-    strong = counted.where(is_significant & (seen >= by_chance * _MIN_LIFT))
-    closest = top_k(strong, ["language", "term"], [(seen / by_chance).desc(), "other"], _CLOSEST_PARTNERS)
-    unordered = closest.selectExpr(
+    # By the Chernoff bound, fewer than one of all the tested pairs is expected to pass by chance.
+    is_significant = seen * F.log(seen / by_chance) - (seen - by_chance) >= math.log1p(tested["n"])
+    affinity = (seen - by_chance) / F.sqrt(F.col("term_n").cast("double") * F.col("other_n"))
+    strong = materialize(counted.where(is_significant & (seen >= by_chance * _MIN_LIFT)).withColumn("affinity", affinity))
+    strongest = strong.groupBy("language", "term").agg(F.max("affinity").alias("best"))
+    close = attach(strong, strongest, ["language", "term"]).where(f"affinity >= best * {_MIN_RELATIVE_AFFINITY}")
+    unordered = close.selectExpr(
         "struct(language, least(term, other) AS term) AS a", "struct(language, greatest(term, other) AS term) AS b"
     )
     return unordered.groupBy("a", "b").count().where("count = 2")
 
 
-def learn_aspects(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
+def _learn_aspects(split: DataFrame, reach: int) -> DataFrame:
     """Per ``language``: each ``term`` of an ``aspect``, named by the first of its most frequent ``aspect_terms``."""
-    words = _sentences(reviews).select("*", F.posexplode(distinct_tokens("sentence")).alias("term_pos", "term"))
-    terms = materialize(without_stop_words(words, stop_words).drop("sentence", "product_id"))
-    vocabulary = materialize(_subject_terms(terms))
-    groups = connected_components(_subject_links(terms.join(vocabulary, ["language", "term"], "left_semi")))
+    vocabulary = materialize(_subject_terms(split))
+    groups = connected_components(_subject_links(_neighbour_pairs(split, reach), vocabulary))
     members = groups.select("id.*", "component").join(vocabulary, ["language", "term"])
     leading = top_k(members, ["component"], [F.desc("n"), "term"], _TERMS_PER_NAME)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
@@ -102,22 +122,22 @@ def learn_aspects(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     return materialize(attach(members, names, ["component"]).select("language", "term", "aspect", "aspect_terms"))
 
 
-def aspect_sentiment(reviews: DataFrame, products: DataFrame, stop_words: DataFrame) -> DataFrame:
+def aspect_sentiment(reviews: DataFrame, products: DataFrame, stop_words: DataFrame, reach: int = 8) -> DataFrame:
     """Per ``device``, ``language`` and ``aspect``: the reviews and sentences about it, and their tone.
 
     ``sentiment`` is the sentences' mean score from -1 to 1; ``positive`` and ``negative`` count the
-    clearly good and bad ones.
+    clearly good and bad ones. Two terms are neighbours if they are at most ``reach`` terms apart.
     """
-    written = reviews.where(F.col("review_text").isNotNull())
+    split = materialize(_split(reviews.where(F.col("review_text").isNotNull()), stop_words))
     aspects, model = side_by_side(
         reviews.sparkSession,
-        lambda: learn_aspects(written, stop_words),
-        lambda: RatingModel.train(_sentences(written.where(is_rated())), ["sentence"]),
+        lambda: _learn_aspects(split, reach),
+        lambda: RatingModel.train(_sentences(split.where(is_rated())), ["sentence"]),
     )
-    scored = model.score(_sentences(written), ["sentence"])
+    scored = model.score(_sentences(split), ["sentence"])
     aspect = ["language", "aspect", "aspect_terms"]
     remarks = (
-        scored.withColumn("term", F.explode(distinct_tokens("sentence")))
+        scored.withColumn("term", F.explode("terms"))
         .join(aspects, ["language", "term"])
         .select("product_id", *aspect, "review_id", "sentence_pos", "predicted")
     )

@@ -1,29 +1,37 @@
 """Daily mention volume per source, forecast as a recent level times a weekday profile.
 
-Both are fitted as medians, so the days of an incident do not carry into the forecast. Every
-group here is one source's calendar, so its size does not depend on the size of the feed.
+Both are medians over all days of history, weighted by recency, so the days of an incident do not
+carry into the forecast. Every group here is one source's calendar, so its size does not depend on
+the size of the feed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from earshot.feed.panels import daily_counts
 from earshot.operators.calendar import fill_gaps
 from earshot.workspace import materialize
 
-_PROFILE_DAYS = 84
-_LEVEL_DAYS = 21
 # Added to both sides of a weekday's ratio, this flattens the profile of a source too quiet to show one.
 _PROFILE_PRIOR = 2.0
 
 
-def volume_forecast(mentions: DataFrame, horizon_days: int = 14) -> DataFrame:
+def _with_median(series: DataFrame, name: str, value: Column, group: WindowSpec, half_life_days: float) -> DataFrame:
+    """Add each group's median of ``value`` over its history, where a day's weight halves with each half-life."""
+    weight = F.when(F.col("age") > 0, F.pow(0.5, F.col("age") / half_life_days))
+    in_upper_half = weight.isNotNull() & (F.sum(weight).over(group.orderBy(value)) * 2 >= F.sum(weight).over(group))
+    return series.withColumn(name, F.when(in_upper_half, value)).withColumn(name, F.min(name).over(group))
+
+
+def volume_forecast(
+    mentions: DataFrame, horizon_days: int = 14, level_half_life: float = 10, profile_half_life: float = 60
+) -> DataFrame:
     """Forecast the feed's last ``horizon_days`` from the days before them, for each source seen by then.
 
     Beside ``forecast`` stand ``actual`` and ``naive``, the count on the same weekday in the last
-    week before the horizon.
+    week before the horizon. The half-lives, in days, say how fast the level and the profile adapt.
     """
     counts = materialize(daily_counts(mentions).select("source", F.col("days").cast("date").alias("day"), "mentions"))
     last_day = counts.agg(F.max("day")).scalar()
@@ -32,14 +40,14 @@ def volume_forecast(mentions: DataFrame, horizon_days: int = 14) -> DataFrame:
     # The last day of history has age 1, and the days of the horizon have ages from 0 down.
     series = fill_gaps(padded, ["source"], "day").withColumn("age", F.datediff(last_day, "day") - horizon_days + 1)
 
-    def recent(days: int) -> Column:
-        return F.when(F.col("age").between(1, days), F.col("actual"))
-
     source, weekday = Window.partitionBy("source"), Window.partitionBy("source", F.weekday("day"))
-    typical = F.median(recent(_PROFILE_DAYS))
-    profile = (typical.over(weekday) + _PROFILE_PRIOR) / (typical.over(source) + _PROFILE_PRIOR)
-    level = F.median(recent(_LEVEL_DAYS) / F.col("profile")).over(source)
-    fitted = series.withColumn("profile", F.coalesce(profile, F.lit(1.0))).withColumns(
-        {"naive": F.coalesce(F.sum(recent(7)).over(weekday), F.lit(0)), "forecast": level * F.col("profile")}
+    actual = F.col("actual")
+    profile = F.coalesce((F.col("on_weekday") + _PROFILE_PRIOR) / (F.col("on_any_day") + _PROFILE_PRIOR), F.lit(1.0))
+    naive = F.coalesce(F.sum(F.when(F.col("age").between(1, 7), actual)).over(weekday), F.lit(0))
+    fitted = (
+        series.transform(_with_median, "on_any_day", actual, source, profile_half_life)
+        .transform(_with_median, "on_weekday", actual, weekday, profile_half_life)
+        .transform(_with_median, "level", actual / profile, source, level_half_life)
+        .withColumns({"naive": naive, "forecast": F.col("level") * profile})
     )
     return fitted.where("age <= 0 AND forecast IS NOT NULL").select("source", "day", "actual", "naive", "forecast")

@@ -7,14 +7,18 @@ and only the keywords' vectors are compared with the others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.columns import evaluated_once
 from earshot.functions.text import tokens
 from earshot.operators.joins import attach
 from earshot.operators.ordering import top_k
-from earshot.operators.terms import without_stop_words
-from earshot.workspace import materialize, materialize_measured
+from earshot.operators.terms import stop_word_filter
+from earshot.workspace import materialize, materialize_measured, release
+
+# The terms of one context, which may be most of the vocabulary, are spread over this many join keys.
+_SALTS = 16
 
 
 def _context_counts(mentions: DataFrame, stop_words: DataFrame, reach: int) -> DataFrame:
@@ -22,12 +26,10 @@ def _context_counts(mentions: DataFrame, stop_words: DataFrame, reach: int) -> D
 
     A text counts once however often it is posted, so a viral post does not define its words.
     """
-    texts = mentions.groupBy("content").agg(F.min("mention_id").alias("text_id"))
-    words = texts.select("text_id", F.posexplode(tokens("content")).alias("pos", "term"))
-    terms = without_stop_words(words, stop_words)
-    in_text = Window.partitionBy("text_id").orderBy("pos")
-    following = F.array(*(F.lead("term", step).over(in_text) for step in range(1, reach + 1)))
-    pairs = terms.withColumn("following", following).select("term", F.explode("following").alias("later")).dropna()
+    terms = evaluated_once(stop_word_filter(stop_words)(tokens("content")))
+    texts = mentions.select("content").distinct().select(terms.alias("terms"))
+    words = texts.select("terms", F.posexplode("terms").alias("pos", "term"))
+    pairs = words.select("term", F.explode(F.slice("terms", F.col("pos") + 2, reach)).alias("later"))
     return (
         pairs.groupBy("term", "later")
         .agg(F.count("*").alias("n"))
@@ -35,31 +37,33 @@ def _context_counts(mentions: DataFrame, stop_words: DataFrame, reach: int) -> D
     )
 
 
-def _term_vectors(counts: DataFrame, total: int, min_contexts: int) -> DataFrame:
-    """``term``, ``context`` and ``weight``, for the terms seen in enough contexts. A single meeting is chance."""
-    per_term = counts.groupBy("term").agg(F.sum("n").alias("term_n")).where(F.col("term_n") >= min_contexts)
+def _term_vectors(counts: DataFrame, total: int) -> DataFrame:
+    """``term``, ``context`` and ``weight``. Adding one to the seen and the expected count tempers chance meetings."""
+    per_term = counts.groupBy("term").agg(F.sum("n").alias("term_n"))
     per_context = counts.groupBy("context").agg(F.sum("n").alias("context_n"))
-    cells = attach(attach(counts.where("n > 1"), per_term, ["term"]), per_context, ["context"])
-    information = F.log(F.col("n") / F.col("term_n") * total / F.col("context_n"))
-    # Mutual information overrates rare pairs, so it is weighted by the evidence for it.
-    return cells.select("term", "context", (information * F.log("n")).alias("weight")).where("weight > 0")
+    cells = attach(attach(counts, per_term, ["term"]), per_context, ["context"])
+    information = F.log1p("n") - F.log1p(F.col("term_n") / total * F.col("context_n"))
+    return cells.select("term", "context", (information * F.log1p("n")).alias("weight")).where("weight > 0")
 
 
 def related_keywords(
-    mentions: DataFrame, searches: DataFrame, stop_words: DataFrame, k: int = 10, reach: int = 2, min_contexts: int = 20
+    mentions: DataFrame, searches: DataFrame, stop_words: DataFrame, k: int = 10, reach: int = 2, smoothing: float = 20
 ) -> DataFrame:
     """For each search, the ``k`` terms with the highest cosine ``similarity`` to its keyword, with their ``rank``.
 
-    A keyword that is not a term of the feed, or too rare to have a vector, gives no rows.
+    Every term takes part, however rare. ``smoothing`` is added to each vector's squared length, so
+    little evidence gives a low similarity. A keyword that shares no context with any term gives no rows.
     """
     counts, measured = materialize_measured(_context_counts(mentions, stop_words, reach), total=F.sum("n"))
-    vectors = materialize(_term_vectors(counts, measured["total"] or 0, min_contexts))
-    lengths = vectors.groupBy("term").agg(F.expr("sqrt(sum(weight * weight))").alias("length"))
+    vectors = materialize(_term_vectors(counts, measured["total"] or 1))
+    release(counts)
+    lengths = vectors.groupBy("term").agg(F.sqrt(F.sum(F.col("weight") ** 2) + smoothing).alias("length"))
 
     keywords = searches.select("search_id", "keyword", F.lower("keyword").alias("anchor"))
     anchors = vectors.toDF("anchor", "context", "anchor_weight").join(keywords, "anchor", "left_semi")
     products = (
-        vectors.join(anchors, "context")
+        vectors.withColumn("salt", F.pmod(F.hash("term"), _SALTS))
+        .join(anchors.withColumn("salt", F.explode(F.lit(list(range(_SALTS))))), ["context", "salt"])
         .where("term <> anchor")
         .groupBy("anchor", "term")
         .agg(F.expr("sum(weight * anchor_weight)").alias("product"))

@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.ml.feature import IDF, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.models.convergence import UNTIL_CONVERGED
 from earshot.models.text_model import TextModel, is_held_out
 from earshot.reviews.answer import STARS
 from earshot.reviews.insights import is_rated
 from earshot.sinks.exports import write_csv
 
 _TEXT_COLUMNS = ("title", "review_text")
-_MIN_TEXTS_PER_PHRASE = 5
 
 
 class RatingModel(TextModel):
@@ -26,10 +26,9 @@ class RatingModel(TextModel):
     def train(cls, rated: DataFrame, text_columns: Sequence[str] = _TEXT_COLUMNS) -> Self:
         """Learn from the texts of rows with a ``rating`` from 1 to 5."""
         examples = rated.select(F.concat_ws(" ", *text_columns).alias("text"), F.col("rating").alias("label"))
-        rarity = IDF(inputCol="counts", outputCol="weighted", minDocFreq=_MIN_TEXTS_PER_PHRASE)
-        unit_length = Normalizer(inputCol="weighted", outputCol="features")
-        regression = LinearRegression(solver="l-bfgs", maxIter=15, regParam=0.5)
-        return cls._fit(examples, STARS, rarity, unit_length, regression)
+        unit_length = Normalizer(inputCol="counts", outputCol="features")
+        regression = LinearRegression(solver="l-bfgs", maxIter=UNTIL_CONVERGED, tol=0.1, regParam=0.5)
+        return cls._fit(examples, STARS, unit_length, regression)
 
     def score(self, rows: DataFrame, text_columns: Sequence[str] = _TEXT_COLUMNS) -> DataFrame:
         """Add ``predicted``, the stars from 1 to 5 that a row's texts imply."""

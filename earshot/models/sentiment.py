@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from earshot.feed.repeats import once_each
 from earshot.functions.sentiment import LABELS, is_labelled
+from earshot.models.convergence import UNTIL_CONVERGED
 from earshot.models.text_model import TextModel, is_held_out
 from earshot.sinks.exports import write_csv
 from earshot.workspace import materialize
@@ -25,7 +26,9 @@ class SentimentModel(TextModel):
         label = F.array_position(F.lit(list(LABELS)), F.col("sentiment")) - 1
         examples = labelled.select(F.col("content").alias("text"), label.alias("label"))
         # Unscaled features make the penalty bite hardest on rare phrases, which are mostly noise.
-        regression = LogisticRegression(featuresCol="counts", maxIter=15, regParam=1e-4, standardization=False)
+        regression = LogisticRegression(
+            featuresCol="counts", maxIter=UNTIL_CONVERGED, tol=1e-2, regParam=1e-4, standardization=False
+        )
         return cls._fit(examples, range(len(LABELS)), regression)
 
     def score(self, mentions: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from earshot.folders import Folder
 from earshot.functions.text import tokens
-from earshot.sinks.exports import write_table
+from earshot.models.convergence import report_iterations
+from earshot.sinks.exports import write_csv, write_table
 from earshot.workspace import cached, side_by_side
 
 # Bounds a model, and the gradients that tasks send, whatever the number of texts.
@@ -35,9 +36,10 @@ def _with_counts(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TextModel:
-    """A fitted pipeline from a column ``text`` to a prediction."""
+    """A fitted pipeline from a column ``text`` to a prediction, and the ``iterations`` it took, unless it was loaded."""
 
     pipeline: PipelineModel
+    iterations: int | None = None
 
     @classmethod
     def _fit(cls, examples: DataFrame, labels: range, *stages: Estimator | Transformer) -> Self:
@@ -48,7 +50,10 @@ class TextModel:
         spark = examples.sparkSession
         prior = spark.range(labels.start, labels.stop, numPartitions=1).selectExpr("'' AS text", "id AS label")
         with cached(_with_counts(examples.unionByName(prior)).select("counts", "label")) as vectors:
-            return cls(Pipeline(stages=list(stages)).fit(vectors))
+            pipeline = Pipeline(stages=list(stages)).fit(vectors)
+        iterations = pipeline.stages[-1].summary.totalIterations
+        report_iterations(cls.__name__, iterations)
+        return cls(pipeline, iterations)
 
     def _apply(self, rows: DataFrame, text: Column) -> DataFrame:
         return self.pipeline.transform(_with_counts(rows.withColumn("text", text)))
@@ -59,9 +64,15 @@ class TextModel:
         self.pipeline.write().overwrite().save(path)
 
     def publish(self, scored: DataFrame, folder: str) -> DataFrame:
-        """Write ``<folder>/model`` and the rows it scored as ``<folder>/predictions``; return the latter."""
-        writes = (partial(write_table, scored, f"{folder}/predictions"), partial(self.save, f"{folder}/model"))
-        return side_by_side(scored.sparkSession, *writes)[0]
+        """Write ``model``, its ``training`` record and the ``predictions`` into ``folder``; return the last."""
+        spark = scored.sparkSession
+        training = spark.range(1, numPartitions=1).select(F.lit(self.iterations).cast("int").alias("iterations"))
+        return side_by_side(
+            spark,
+            partial(write_table, scored, f"{folder}/predictions"),
+            partial(write_csv, training, f"{folder}/training"),
+            partial(self.save, f"{folder}/model"),
+        )[0]
 
     @classmethod
     def load(cls, path: str) -> Self:

@@ -1,24 +1,26 @@
-"""What reviews are about, found without labels by k-means on their TF-IDF vectors."""
+"""What reviews are about, found without labels by k-means on weighted counts of all their terms."""
 
 from __future__ import annotations
 
-import math
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.text import tokens
-from earshot.operators.terms import leading_terms, term_counts, without_stop_words
-from earshot.workspace import cached, materialize_measured
+from earshot.models.convergence import UNTIL_CONVERGED, report_iterations
+from earshot.operators.ordering import top_k
+from earshot.operators.terms import stop_word_filter
+from earshot.workspace import cached, materialize, materialize_measured, release
 
-# A term in fewer reviews than this cannot describe a topic, and its high weight would drown those that can.
-_MIN_REVIEW_SHARE = 0.015
+# Terms are hashed into this many dimensions, which bounds the centres whatever the vocabulary.
+_FEATURES = 1 << 13
+# The weight of a term in about this share of the reviews is halved, so that rare terms do not drown topical ones.
+_TOPICAL_SHARE = 0.015
 # K-means tends to settle with two topics merged and another split. With clusters to spare it only splits.
 _CLUSTERS_PER_TOPIC = 4
 _TERMS_PER_NAME = 10
@@ -38,35 +40,50 @@ def _join_clusters(centres: np.ndarray, sizes: np.ndarray, topics: int) -> np.nd
     return np.unique(topic_of, return_inverse=True)[1]
 
 
+def _with_features(texts: DataFrame) -> DataFrame:
+    """Add ``features``, a unit vector to which every one of the ``terms`` contributes."""
+    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_FEATURES).transform(texts)
+    spread = IDF(inputCol="counts", outputCol="unused").fit(counted)
+    share = np.maximum(spread.docFreq, 1) / spread.numDocs
+    weights = Vectors.dense(np.log1p(1 / share) * share / (share + _TOPICAL_SHARE))
+    weighted = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weighted").transform(counted)
+    return Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
+
+
+def _topic_names(assigned: DataFrame, topics: int) -> list[str]:
+    """For each topic, the terms that many of its reviews have and few of the others."""
+    counts = assigned.select("topic", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(
+        F.array(*(F.count_if(F.col("topic") == topic) for topic in range(topics))).alias("by_topic"),
+        F.count("*").alias("overall"),
+    )
+    cells = counts.select("term", "overall", F.posexplode("by_topic").alias("topic", "n")).where("n > 0")
+    leading = top_k(cells, ["topic"], [F.expr("n / overall * n").desc(), "term"], _TERMS_PER_NAME)
+    in_order = sorted(leading.collect(), key=lambda row: row.rank)
+    return [" ".join(row.term for row in in_order if row.topic == topic) for topic in range(topics)]
+
+
 def review_topics(
-    reviews: DataFrame, stop_words: DataFrame, topics: int = 8, vocabulary_size: int = 4096, seed: int = 1
+    reviews: DataFrame, stop_words: DataFrame, topics: int = 8, tolerance: float = 0.02, seed: int = 1
 ) -> DataFrame:
-    """Each review that has a term, with ``n_terms``, its ``topic`` from 0, and the ``top_terms`` of that topic."""
-    terms = without_stop_words(reviews.select("review_id", F.explode(tokens("review_text")).alias("term")), stop_words)
-    per_review = terms.groupBy("review_id").agg(F.collect_list("term").alias("terms"))
-    texts, counted = materialize_measured(per_review, n=F.count("*"))
-    described = ["review_id", F.array_size("terms").cast("bigint").alias("n_terms")]
+    """Each review that has a term, with ``n_terms``, its ``topic`` from 0, and the ``top_terms`` of that topic.
+
+    K-means runs until no centre moves further than ``tolerance``.
+    """
+    worded = reviews.select("review_id", stop_word_filter(stop_words)(tokens("review_text")).alias("terms"))
+    stored, counted = materialize_measured(worded, n=F.count_if(F.array_size("terms") > 0))
+    texts = stored.withColumn("n_terms", F.array_size("terms").cast("bigint")).where("n_terms > 0")
     if not counted["n"]:
-        return texts.select(*described, F.lit(0).alias("topic"), F.lit("").alias("top_terms"))
-
-    frequent = leading_terms(term_counts(texts, F.array_distinct("terms"), stop_words), vocabulary_size).collect()
-    vocabulary = [row for row in frequent if row.n >= counted["n"] * _MIN_REVIEW_SHARE] or frequent
-    rarity = Vectors.dense([math.log1p(counted["n"] / row.n) for row in vocabulary])
-    to_vectors = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary([row.term for row in vocabulary], "terms", "counts"),
-            ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
-    )
-    vectors = to_vectors.transform(texts)
+        return texts.select("review_id", "n_terms", F.lit(0).alias("topic"), F.lit("").alias("top_terms"))
+
+    vectors = _with_features(texts)
+    k_means = KMeans(k=topics * _CLUSTERS_PER_TOPIC, seed=seed, maxIter=UNTIL_CONVERGED, tol=tolerance, solver="row")
     with cached(vectors.select("features")) as training:
-        model = KMeans(k=topics * _CLUSTERS_PER_TOPIC, seed=seed, maxIter=10, solver="row").fit(training)
+        model = k_means.fit(training)
+    report_iterations("review topics", model.summary.numIter)
 
     centres = np.array(model.clusterCenters())
-    sizes = np.maximum(model.summary.clusterSizes[: len(centres)], 1)
-    topic_of = _join_clusters(centres, sizes, topics)
-    strongest = [np.argsort(-(sizes * (topic_of == topic)) @ centres, kind="stable") for topic in range(topics)]
-    names = [" ".join(vocabulary[index].term for index in order[:_TERMS_PER_NAME]) for order in strongest]
-    topic = F.lit(topic_of.tolist())[F.col("prediction")]
-    return model.transform(vectors).select(*described, topic.alias("topic"), F.lit(names)[topic].alias("top_terms"))
+    topic_of = _join_clusters(centres, np.maximum(model.summary.clusterSizes[: len(centres)], 1), topics)
+    topic = F.lit(topic_of.tolist())[F.col("prediction")].alias("topic")
+    assigned = materialize(model.transform(vectors).select("review_id", "n_terms", topic, "terms"))
+    release(stored)
+    return assigned.drop("terms").withColumn("top_terms", F.lit(_topic_names(assigned, topics))[F.col("topic")])

@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.operators.ordering import top_k
 
+MAX_STOP_WORDS = 100_000
+
 
 def without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop the rows whose ``term`` is a stop word of any language."""
     return rows.join(stop_words.select(F.col("word").alias("_stop_word")), F.expr("term = _stop_word"), "left_anti")
 
 
+def stop_word_filter(stop_words: DataFrame) -> Callable[[Column], Column]:
+    """A function that drops the stop words from a list of tokens inside its row, for work that needs their order.
+
+    The words become part of the plan, so more than ``MAX_STOP_WORDS`` are an error.
+    """
+    words = [word for (word,) in stop_words.select("word").dropna().take(MAX_STOP_WORDS + 1)]
+    if len(words) > MAX_STOP_WORDS:
+        raise ValueError(f"more than {MAX_STOP_WORDS} stop words")
+    return lambda tokens: F.filter(tokens, lambda token: ~token.isin(words))
+
+
 def term_counts(rows: DataFrame, words: Column, stop_words: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per ``keys`` and ``term``: ``n``, how often it is in the arrays ``words``.
 

@@ -56,6 +56,8 @@ def test_sentiment_learns_negation_and_never_sees_held_out_labels(spark, folder)
     assert rows_of(result.where("split = 'holdout'"), "predicted") == [("positive",)] * 99
     assert rows_of(result.where("split = 'unlabelled'"), "mention_id", "label") == [(2, None)]
     assert csv_rows(f"{folder}/report") == [["held_out", "accuracy"], ["99", "0.0"]]
+    (heading,), (iterations,) = csv_rows(f"{folder}/training")
+    assert heading == "iterations" and int(iterations) > 0
 
     new = table(spark, "mentions", [{"content": text} for text, _ in lessons])
     assert rows_of(SentimentModel.load(f"{folder}/model").score(new), "content", "predicted") == sorted(lessons)
@@ -113,6 +115,20 @@ def test_topics_of_fewer_reviews_than_topics(spark, stop_words, texts, counts):
     assert rows_of(review_topics(reviews, stop_words), "review_id", "n_terms") == counts
 
 
+def test_terms_of_a_single_review_take_part_in_topics(spark, stop_words):
+    reviews = table(spark, "reviews", [{"review_id": n, "review_text": f"common only{n}"} for n in range(100)])
+    result = review_topics(reviews, stop_words).collect()
+    assert len({row.topic for row in result}) == 8 and all("only" in row.top_terms for row in result)
+
+
+def test_the_forecast_weighs_days_of_any_age(spark):
+    volumes = {day: 3 if day < 120 else 1 for day in range(224)}
+    posts = [after(days=day) for day, volume in volumes.items() for _ in range(volume)]
+    mentions = table(spark, "mentions", [{"mention_id": n, "ts": posted} for n, posted in enumerate(posts)])
+    for half_life, expected in ((10, 1.0), (10_000, 3.0)):
+        assert set(rows_of(volume_forecast(mentions, level_half_life=half_life), "forecast")) == {(expected,)}
+
+
 def test_the_forecast_beats_last_weeks_counts(spark, sample):
     result = models.mention_volume_forecast(spark, sample).collect()
     assert set(Counter(row.source for row in result).values()) == {14}
@@ -144,10 +160,16 @@ def test_related_keywords_share_their_contexts(spark, stop_words):
     mentions = table(spark, "mentions", [{"mention_id": n, "content": text} for n, text in enumerate(texts)])
     keywords = ["CAT", "fee", "two words", "the"]
     searches = table(spark, "saved_searches", [{"search_id": n, "keyword": word} for n, word in enumerate(keywords)])
-    result = related_keywords(mentions, searches, stop_words, k=1, min_contexts=1)
+    result = related_keywords(mentions, searches, stop_words, k=1, smoothing=0)
     assert rows_of(result) == [(0, "CAT", 1, "dog", 1.0), (1, "fee", 1, "tax", 1.0)]
 
 
+def test_a_keyword_that_occurs_once_still_gets_suggestions(spark, stop_words):
+    mentions = table(spark, "mentions", [{"content": "feed axolotl now"}, {"content": "feed newt now"}])
+    searches = table(spark, "saved_searches", [{"search_id": 1, "keyword": "axolotl"}])
+    assert rows_of(related_keywords(mentions, searches, stop_words, reach=1), "term") == [("newt",)]
+
+
 def test_a_brand_is_related_to_other_brands(spark, sample):
     brands = {brand for (brand,) in duckdb_over(sample).sql("SELECT lower(brand) FROM products").fetchall()}
     related = [row.term for row in models.related_keywords(spark, sample).collect() if row.keyword == "Zelvano"]
