@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.columns import evaluated_once
+from earshot.functions.columns import evaluated_once, using
 from earshot.llm.corpus import document_key, fingerprint, packed, unpacked, whole_text
 from earshot.llm.sized import Limits
 from earshot.llm.suffix_array import FIRST_SPAN, suffix_array
@@ -119,7 +119,6 @@ def remove_repeated_lines(
 
     joined = attach(packed(docs, owner=document_key()), removals, ["owner"], "left")
     runs, text = F.col("runs"), F.col("doc.text")
-    # As a lambda's argument, the text is split once and not once per run.
-    shortened = F.transform(F.array(F.split(text, "\n")), lambda lines: _without(lines, runs))[0]
+    shortened = using(F.split(text, "\n"), lambda lines: _without(lines, runs))
     no_runs = F.array().cast(removals.schema["runs"].dataType)
     return unpacked(joined, text=F.when(runs.isNull(), text).otherwise(shortened), removed_runs=F.coalesce(runs, no_runs))
