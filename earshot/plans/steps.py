@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.dashboard import activity, cards, sentiment
@@ -30,6 +30,13 @@ def _raw_member(spark: SparkSession, data_dir: str, member: str) -> DataFrame:
     return responses.listed_reviews(decoded).select("capture_id", "pos", member)
 
 
+def _rating_as_text() -> Column:
+    """A plain cast would print the number 4.0 as 4."""
+    rating = F.col("Rating")
+    has_fraction = F.schema_of_variant(rating).startswith("DECIMAL")
+    return F.when(has_fraction, rating.cast("double").cast("string")).otherwise(rating.cast("string"))
+
+
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dashboard_runs", spread=True)
 
@@ -77,7 +84,7 @@ def parse_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review of every saved response as it was sent, and a row with an ``error`` per unreadable response."""
-    return _raw_reviews(spark, data_dir).withColumn("Rating", F.col("Rating").cast("string"))
+    return _raw_reviews(spark, data_dir).withColumn("Rating", _rating_as_text())
 
 
 def concat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +127,7 @@ def written_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def to_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed review's rating as it was sent and as whole ``stars``."""
     ratings = _raw_member(spark, data_dir, "Rating")
-    return ratings.withColumns({"Rating": F.col("Rating").cast("string"), "stars": numbers.to_int("Rating")})
+    return ratings.withColumns({"Rating": _rating_as_text(), "stars": numbers.to_int("Rating")})
 
 
 def explode_activity(spark: SparkSession, data_dir: str) -> DataFrame:
