@@ -69,11 +69,11 @@ def buzz_clusters(mentions: DataFrame, stop_words: DataFrame, min_together: int
     Two terms are linked if ``min_together`` mentions have both, and those are at least one in
     ``one_in`` of the mentions with either. A text posted many times is processed once, with a weight.
     """
-    texts = (
-        once_each(mentions, "content")
-        .groupBy("content")
-        .agg(F.min("mention_id").alias("text_id"), F.count("*").alias("copies"))
-    )
+    # Copies are counted by their digests, so the texts themselves are shuffled only once.
+    posts = mentions.where(F.col("content").isNotNull()).withColumn("digest", F.unhex(F.sha2("content", 256)))
+    by_text = once_each(posts, "digest").groupBy("digest")
+    copies = by_text.agg(F.min("mention_id").alias("text_id"), F.count("*").alias("copies"))
+    texts = posts.select("digest", "content").dropDuplicates(["digest"]).join(copies, "digest")
     length_class = F.floor(F.log2(F.octet_length("content")))
     postings = texts.withColumn("length_class", length_class).select(
         "text_id", "copies", "length_class", F.explode(distinct_tokens("content")).alias("term")

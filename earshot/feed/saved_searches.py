@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.feed.repeats import once_each, tally
+from earshot.feed.repeats import tally
 from earshot.feed.search import saved_search_hits
+from earshot.functions.columns import evaluated_once
+from earshot.functions.text import tokens
 from earshot.functions.times import day_of
 from earshot.operators.calendar import days_around
 from earshot.operators.terms import leading_terms, term_counts
@@ -19,7 +21,10 @@ def search_activity(mentions: DataFrame, searches: DataFrame) -> DataFrame:
 
 def search_word_clouds(mentions: DataFrame, searches: DataFrame, stop_words: DataFrame, k: int = 25) -> DataFrame:
     """The ``k`` most frequent terms in each search's matches, other than its own keyword."""
-    hits = saved_search_hits(once_each(mentions, "content", "country", "lang"), searches)
+    matches = F.collect_set(F.struct("search_id", "keyword")).alias("matches")
+    # Only matching mentions are shuffled to remove their repeats, each once for all its searches.
+    posts = saved_search_hits(mentions, searches).groupBy("mention_id", "content").agg(matches)
+    hits = posts.select("matches", evaluated_once(tokens("content")).alias("tokens")).select("*", F.inline("matches"))
     words = F.array_remove("tokens", F.col("keyword"))
     return leading_terms(term_counts(hits, words, stop_words, ["search_id"]), k, ["search_id"])
 

@@ -14,8 +14,9 @@ from earshot.feed.brands import catalogue_mentions
 from earshot.functions.text import tokens
 from earshot.functions.times import day_of
 from earshot.operators.calendar import days_around
-from earshot.operators.ordering import number_rows
 from earshot.operators.terms import without_stop_words
+from earshot.session import parallel_tasks
+from earshot.workspace import materialize_measured
 
 # 2 ** 15 buckets give both kinds of sketch a standard error of about 0.6%.
 _LOG_BUCKETS = 15
@@ -68,25 +69,26 @@ def frequent_terms(mentions: DataFrame, stop_words: DataFrame, share: float = 0.
     return leaders.where(F.col("n_estimate") >= F.col("total_terms") * cut)
 
 
-def audience_overlap(mentions: DataFrame, products: DataFrame) -> DataFrame:
+def audience_overlap(mentions: DataFrame, products: DataFrame, brands_per_block: int = 32) -> DataFrame:
     """For every two brands, the estimated accounts that name either and that name both.
 
-    The feed is reduced to one theta sketch per brand. Pairs are formed of those sketches only,
-    one for each row of the result.
+    The feed is reduced to one theta sketch per brand. Brands are hashed into blocks and the blocks
+    are paired, so a sketch travels once per block and meets the others only inside a task.
     """
     posts = catalogue_mentions(_with_account(mentions), products, "brand")
-    audiences = posts.groupBy("brand").agg(F.theta_sketch_agg("account", _LOG_BUCKETS).alias("sketch"))
-    numbered = number_rows(audiences, [], ["brand"], "nth")
-    later = numbered.where("nth > 1").withColumn("nth", F.explode(F.sequence(F.lit(1), F.col("nth") - 1)))
+    sketches = posts.groupBy("brand").agg(F.theta_sketch_agg("account", _LOG_BUCKETS).alias("sketch"))
+    audiences, brands = materialize_measured(sketches, n=F.count("*"))
+    dealt = audiences.withColumn("block", F.pmod(F.xxhash64("brand"), brands["n"] // brands_per_block + 1))
+    by_block = dealt.repartition(parallel_tasks(mentions.sparkSession), "block").groupBy("block")
+    blocks = by_block.agg(F.collect_list(F.struct("brand", "sketch")).alias("own"))
+    visitors = blocks.selectExpr("block AS home", "own AS others", "explode(sequence(0, block)) AS block")
+    met = blocks.join(visitors.hint("merge"), "block").withColumn("a", F.explode("own"))
+    pairs = met.withColumn("b", F.explode("others")).where("block < home OR a.brand < b.brand")
     either = F.theta_sketch_estimate(F.theta_union("a.sketch", "b.sketch", _LOG_BUCKETS))
     both = F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch"))
-    return (
-        numbered.alias("a")
-        .join(later.alias("b"), "nth")
-        .select(
-            F.col("a.brand").alias("brand_a"),
-            F.col("b.brand").alias("brand_b"),
-            either.alias("accounts_either"),
-            F.least(both, either).alias("accounts_both"),
-        )
+    return pairs.select(
+        F.least("a.brand", "b.brand").alias("brand_a"),
+        F.greatest("a.brand", "b.brand").alias("brand_b"),
+        either.alias("accounts_either"),
+        F.least(both, either).alias("accounts_both"),
     )

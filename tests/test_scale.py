@@ -7,9 +7,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from earshot.models import aspects, keywords
 from earshot.operators.joins import attach
 from earshot.plans.catalog import QUERIES
 from earshot.reviews.answer import include_entities
+from earshot.sources.tables import read_table
 from tests.building import with_settings
 from tests.comparing import data_folder
 
@@ -82,9 +84,33 @@ def test_groups_are_cut_to_their_top_rows_before_the_shuffle(plan_of, name):
 @pytest.mark.parametrize("name", ["review_table", "align_by_position", "activity_misalignment", "stack_segments"])
 def test_payloads_are_parsed_once_in_the_jvm_without_a_shuffle(plan_of, name):
     plan = plan_of(name)
-    assert plan.count("from_json(") == 1
+    # Documents with a stray list entry are decoded again, but by the same operator.
+    (decoding,) = (line for line in plan.splitlines() if "from_json(" in line)
+    assert len(re.findall(r"from_json\([^ ]*StructField\((?:BatchedResults|query1),", decoding)) == 2
     assert not re.search(r"\bExchange|Python|Arrow|page_html", plan)
 
 
+def shuffled_columns(plan: str) -> list[set[str]]:
+    """The columns that each exchange of a plan moves by a key."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_only_mentions_that_matched_a_search_are_shuffled_with_their_text(plan_of):
+    plan = plan_of("saved_search_word_clouds")
+    assert [columns for columns in shuffled_columns(plan) if "content" in columns] == [{"mention_id", "content", "buf"}]
+    assert re.search(r"partial_collect_set\(struct\(search_id", plan)
+
+
+def test_neighbouring_terms_are_counted_without_shuffling_tokens_by_document(spark, plan_of):
+    mentions, reviews, stop_words = (
+        read_table(spark, data_folder("sf0.001"), name) for name in ("mentions", "reviews", "stop_words")
+    )
+    contexts = plan_of(keywords._context_counts(mentions, stop_words, reach=2))
+    assert shuffled_columns(contexts) == [{"content"}, {"term", "later", "count"}]
+    neighbours = plan_of(aspects._neighbour_pairs(aspects._split(reviews, stop_words), reach=8))
+    assert shuffled_columns(neighbours) == [{"language", "col", "count"}]
+
+
 def test_pages_cross_to_python_once(plan_of):
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan_of("extract_records"))) == 1

@@ -100,6 +100,13 @@ def test_frequent_terms_among_many_rare_ones(spark, crowd):
     assert found == pytest.approx({"ay": 200_000, "bee": 150_000, "over": 3334}, abs=655)
 
 
+def test_brands_in_different_blocks_are_paired_once(spark):
+    names = list("abcdefg")
+    posts = table(spark, "mentions", [{"username": "ann", "content": " ".join(names)}])
+    result = audience_overlap(posts, table(spark, "products", [{"brand": name} for name in names]), brands_per_block=2)
+    assert rows_of(result) == [(*pair, 1, 1) for pair in combinations(names, 2)]
+
+
 def test_overlap_of_large_audiences(spark, crowd):
     brands = table(spark, "products", [{"brand": "Ay"}, {"brand": "BEE"}, {"brand": "unnamed"}])
     ((*pair, either, both),) = rows_of(audience_overlap(crowd, brands))
