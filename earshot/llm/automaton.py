@@ -40,7 +40,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class Grams:
-    """The n-grams of one order: the last ``word``, and the numbers of its ``prefix`` and ``suffix`` in the order below."""
+    """The n-grams of one order: each one's last ``word``, and its ``prefix`` and ``suffix`` in the order below."""
 
     word: np.ndarray
     prefix: np.ndarray
@@ -84,7 +84,8 @@ class BackoffAutomaton:
             # The empty context has an arc for every word, known or not.
             used = np.flatnonzero(seen) if below else np.arange(n_words)
             used = used[np.argsort(labels[used])]
-            arcs.append((labels[used], np.where(grams.word == END, start, targets)[used], np.log10(probabilities[used])))
+            targets = np.where(grams.word == END, start, targets)
+            arcs.append((labels[used], targets[used], np.log10(probabilities[used])))
         columns = (np.concatenate(column) for table in (arcs, failures) for column in zip(*table, strict=True))
         return cls(n_words, start, *columns)
 

@@ -42,7 +42,7 @@ def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes] | None:
     """The two parts from which merging by rank builds a token, in any context; none if it never does."""
     parts = [bytes([byte]) for byte in token]
     while len(parts) > 2:
-        merges = [(ranks[left + right], at) for at, (left, right) in enumerate(pairwise(parts)) if left + right in ranks]
+        merges = [(ranks[joined], at) for at, joined in enumerate(map(b"".join, pairwise(parts))) if joined in ranks]
         if not merges:
             break
         _, at = min(merges)

@@ -109,7 +109,8 @@ class _Search:
         nothing = F.array_repeat(F.lit(0).cast("bigint"), len(amounts))
         tiles = running.groupBy(*_TILE).agg(F.array_prepend(in_order, nothing).alias("sums"))
 
-        starts = tiles.withColumn("start", F.explode(F.sequence(F.lit(0), F.least(F.size("sums"), F.lit(self.stride)) - 1)))
+        last_start = F.least(F.size("sums"), F.lit(self.stride)) - 1
+        starts = tiles.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
         windows = starts.withColumn("size", F.explode(F.lit(self.sizes)))
         before, after = F.get("sums", "start"), F.get("sums", F.col("start") + F.col("size"))
         known, total, *votes = (after[number] - before[number] for number in range(len(amounts)))

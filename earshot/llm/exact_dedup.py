@@ -65,7 +65,8 @@ class DigestIndex:
         """
         claim = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
         claims = materialize(docs.select(text_digest().alias("digest"), claim.alias("claim")))
-        texts = materialize(claims.groupBy("digest").agg(F.min("claim").alias("best"), F.count("*").alias("group_size")))
+        by_text = claims.groupBy("digest")
+        texts = materialize(by_text.agg(F.min("claim").alias("best"), F.count("*").alias("group_size")))
         new = self.unseen(texts).select("digest", "best.doc_id", F.lit(delivery))
         new.repartition(self._buckets, "digest").write.insertInto(self._table)
 

@@ -120,5 +120,5 @@ def remove_repeated_lines(
     joined = attach(packed(docs, owner=document_key()), removals, ["owner"], "left")
     runs, text = F.col("runs"), F.col("doc.text")
     shortened = using(F.split(text, "\n"), lambda lines: _without(lines, runs))
-    no_runs = F.array().cast(removals.schema["runs"].dataType)
-    return unpacked(joined, text=F.when(runs.isNull(), text).otherwise(shortened), removed_runs=F.coalesce(runs, no_runs))
+    removed_runs = F.coalesce(runs, F.array().cast(removals.schema["runs"].dataType))
+    return unpacked(joined, text=F.when(runs.isNull(), text).otherwise(shortened), removed_runs=removed_runs)

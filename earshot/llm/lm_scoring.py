@@ -139,8 +139,8 @@ def _store_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
                     writer.write_batch(batch[part])
                 yield pa.record_batch({"content": [content.getvalue().to_pybytes()], "size": [sizes[part].sum()]})
 
-    blocks = rows.mapInArrow(compress, "content binary, size bigint").withColumn("block", F.monotonically_increasing_id())
-    stored, total = materialize_measured(blocks, size=F.sum("size"))
+    blocks = rows.mapInArrow(compress, "content binary, size bigint")
+    stored, total = materialize_measured(blocks.withColumn("block", F.monotonically_increasing_id()), size=F.sum("size"))
     return stored, total["size"] or 0
 
 

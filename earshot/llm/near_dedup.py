@@ -7,6 +7,9 @@ or two bounded blocks of a bucket's members, and a tile yields only links that j
    copies, however large, with one comparison per member.
 2. Nodes that crowd a bucket only because they share a passage are ruled out by an exact count.
 3. All pairs in a bucket that are still in different components are compared, so no link is lost.
+
+The components of the links are found by alternating stars, or by union-find if the links are
+counted and fit one task.
 """
 
 from __future__ import annotations

@@ -79,9 +79,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that occur earlier, and how many runs and lines it lost."""
     n_lines = F.aggregate("removed_runs", F.lit(0).cast("bigint"), lambda n, run: n + run["end"] - run["start"])
-    return remove_repeated_lines(_texts(spark, data_dir)).select(
-        "doc_id", "text", F.size("removed_runs").cast("bigint").alias("n_removed_runs"), n_lines.alias("n_removed_lines")
-    )
+    n_runs = F.size("removed_runs").cast("bigint")
+    cleaned = remove_repeated_lines(_texts(spark, data_dir))
+    return cleaned.select("doc_id", "text", n_runs.alias("n_removed_runs"), n_lines.alias("n_removed_lines"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by shingles of four words and a similarity of 0.8."""
     groups = near_duplicate_groups(_texts(spark, data_dir), MinHash(shingle_words=4), threshold=0.8)
-    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+    return groups.select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id AS kept"))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

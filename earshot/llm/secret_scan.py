@@ -52,7 +52,12 @@ class Rule:
 
 # An assignment to a telling name, a cloud access key, and a long hexadecimal number.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        min_length=8,
+        group=2,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -127,8 +132,8 @@ class SecretLedger:
         self.update(docs, rules)
         versions = F.lit([rule.version for rule in rules]).cast("array<string>")
         kinds = F.lit([rule.kind for rule in rules]).cast("array<string>")
-        spans = self.entries().select("blob", F.inline("spans"))
-        spans = spans.withColumn("rule", F.array_position(versions, F.col("version")).cast("int") - 1).where("rule >= 0")
+        rule_number = F.array_position(versions, F.col("version")).cast("int") - 1
+        spans = self.entries().select("blob", F.inline("spans")).withColumn("rule", rule_number).where("rule >= 0")
         findings = F.transform(
             F.sort_array(F.collect_set(F.struct("start", "rule", "end"))),
             lambda span: F.struct(kinds[span["rule"]], span["start"], span["end"]),

@@ -104,7 +104,9 @@ def shard_documents(
     if shards < 1:
         raise ValueError("there must be at least one shard")
     per_key = docs.groupBy(_key().alias("key")).agg(F.sum(document_size()).alias("bytes"), F.count("*").alias("rows"))
-    keys, whole = materialize_measured(per_key, low=F.min("key"), high=F.max("key"), bytes=F.sum("bytes"), rows=F.sum("rows"))
+    keys, whole = materialize_measured(
+        per_key, low=F.min("key"), high=F.max("key"), bytes=F.sum("bytes"), rows=F.sum("rows")
+    )
     if not whole["rows"]:
         return docs.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("bigint")})
     share = whole["bytes"] / shards

@@ -77,6 +77,9 @@ class TokenStore:
         files, base = open_location(self.folder)
         return files.open_input_file(f"{base}/{name}")
 
+    def _layout(self, table: int) -> PerfectTable:
+        return PerfectTable(self.table_sizes[table], _LOCATION)
+
     def get(self, doc_id: int | str | None, copy: int = 1) -> np.ndarray | None:
         """The ids of one document, or none if the store lacks it. This takes three reads at any size."""
         digest = hashlib.md5((f"{copy}" if doc_id is None else f"{copy}:{doc_id}").encode()).digest()
@@ -84,7 +87,7 @@ class TokenStore:
         if not self.table_sizes[table]:
             return None
         with self._file(self.table_files[table]) as index:
-            location = PerfectTable(self.table_sizes[table], _LOCATION).find(index.read_at, np.frombuffer(digest, "<u8"))
+            location = self._layout(table).find(index.read_at, np.frombuffer(digest, "<u8"))
         return None if location is None else self._read_ids(*location.tolist())
 
     def _read_ids(self, shard: int, offset: int, n_tokens: int) -> np.ndarray:
@@ -110,7 +113,8 @@ class TokenStore:
 
         by_table = _with_digests(keys, len(self.table_files)).repartition(tasks, "table").sortWithinPartitions("table")
         located = by_table.mapInArrow(self._locate, schema("shard bigint, offset bigint, n_tokens bigint"))
-        in_order = located.repartition(tasks, "shard", F.shiftright("offset", 20)).sortWithinPartitions("shard", "offset")
+        by_region = located.repartition(tasks, "shard", F.shiftright("offset", 20))
+        in_order = by_region.sortWithinPartitions("shard", "offset")
         return in_order.mapInArrow(self._fetch, schema("start bigint, n_tokens bigint, ids binary"))
 
     def _locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +125,7 @@ class TokenStore:
             with self._file(self.table_files[table]) as index:
                 content = index.read()
             for part in parts:
-                found, places = PerfectTable(self.table_sizes[table], _LOCATION).find_all(content, _as_keys(part["digest"]))
+                found, places = self._layout(table).find_all(content, _as_keys(part["digest"]))
                 keys = {name: part[name].filter(found) for name in ("doc_id", "copy")}
                 yield pa.record_batch(keys | {name: places[name].astype(np.int64) for name in _LOCATION.names})
 
@@ -195,7 +199,8 @@ def _write_index(listing: DataFrame, store: TokenStore, n_tables: int) -> TokenS
         name = _write_file(store.folder, "index", content)
         return pa.table({"table": rows["table"][:1], "file": [name], "size": [len(rows)]})
 
-    built = _with_digests(listing, n_tables).groupBy("table").applyInArrow(build, "table bigint, file string, size bigint")
+    by_table = _with_digests(listing, n_tables).groupBy("table")
+    built = by_table.applyInArrow(build, "table bigint, file string, size bigint")
     files, sizes = [None] * n_tables, [0] * n_tables
     for table, name, size in built.collect():
         files[table], sizes[table] = name, size

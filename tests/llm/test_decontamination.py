@@ -58,7 +58,8 @@ def test_packed_counters_give_the_weighted_majority_of_each_bit(spark, heaviest)
     majority = (2 * sum(weight for value, weight in features if value >> bit & 1) > total for bit in range(64))
     tally = Tally.up_to(total)
     votes = [F.sum(vote) for vote in tally.votes(F.col("value"), F.col("weight"))]
-    found = spark.createDataFrame(features, "value bigint, weight bigint").agg(tally.fingerprint(votes, F.sum("weight")))
+    fingerprint = tally.fingerprint(votes, F.sum("weight"))
+    found = spark.createDataFrame(features, "value bigint, weight bigint").agg(fingerprint)
     assert found.first()[0] == signed(sum(wins << bit for bit, wins in enumerate(majority)))
 
 
@@ -89,7 +90,8 @@ def test_leaks_equal_those_of_comparing_every_window(spark, limits):
     benchmark = corpus(spark, enumerate(map(" ".join, items)), "item_id")
     texts = corpus(spark, enumerate(", ".join(words).upper() for words in docs))
     leaks = find_leaks(texts, benchmark, limits=limits).collect()
-    assert {(leak.doc_id, leak.item_id): (leak.first_word, leak.similarity) for leak in leaks} == brute_force(docs, items)
+    found = {(leak.doc_id, leak.item_id): (leak.first_word, leak.similarity) for leak in leaks}
+    assert found == brute_force(docs, items)
 
 
 def test_odd_documents_and_items_have_defined_results(spark):

@@ -66,10 +66,11 @@ def test_exactly_the_later_copies_of_long_enough_runs_are_deleted(spark, min_cha
 
 def test_odd_rows_have_defined_results(spark):
     many_lines = "\n".join(f"line {number}" for number in range(30_000))
-    untouched = [*ODD_ROWS, (1, f"{NOTICE}\nok\nfirst"), (1, f"{NOTICE}\nok\nfirst"), (4, "ok\nfourth"), (5, many_lines)]
+    untouched = [*ODD_ROWS, *[(1, f"{NOTICE}\nok\nfirst")] * 2, (4, "ok\nfourth"), (5, many_lines)]
     changed = [(2, f"second\n{NOTICE}\nok\nend\n{NOTICE}"), (3, NOTICE), (None, f"{NOTICE}\nunnamed"), (6, many_lines)]
     found = remove_repeated_lines(with_clashing_columns(corpus(spark, untouched + changed))).collect()
-    assert bag(found, "doc_id", "text") == Counter([*untouched, (2, "second\nend"), (3, ""), (None, "unnamed"), (6, "")])
+    shortened = [(2, "second\nend"), (3, ""), (None, "unnamed"), (6, "")]
+    assert bag(found, "doc_id", "text") == Counter(untouched + shortened)
     runs = {row.doc_id: list(map(tuple, row.removed_runs)) for row in found if row.removed_runs}
     assert runs == {2: [(1, 3), (4, 5)], 3: [(0, 1)], None: [(0, 1)], 6: [(0, 30_000)]}
     assert_clashing_columns_survive(found)

@@ -9,7 +9,7 @@ from collections import Counter
 
 from earshot.llm import plans
 from earshot.llm.secret_scan import BASE_RULES, Rule, SecretLedger
-from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_survive, bag, corpus, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_survive, corpus, with_clashing_columns
 
 ACCESS_KEY = "AKIA" + "MADEUP00" * 2
 HEX_KEY = "0123abcd" * 4
@@ -27,7 +27,7 @@ def test_the_query_finds_exactly_the_base_spans_in_code_points(spark, folder):
     rng = random.Random(1)
     pieces = ["Token=", "API_KEY' : '", "paſſword=", "short", "AKIA", "ABCDEFGHIJK", "0" * 31, "f", " ", "🙂", "\n"]
     rows = [(doc_id, "".join(rng.choices(pieces, k=12))) for doc_id in range(300)]
-    rows += [*ODD_ROWS, (300, "token=token:abcdefgh"), (301, "é " * 1_000_000 + HEX_KEY), (None, HEX_KEY), (None, HEX_KEY)]
+    rows += [*ODD_ROWS, (300, "token=token:abcdefgh"), (301, "é " * 1_000_000 + HEX_KEY), *[(None, HEX_KEY)] * 2]
     corpus(spark, rows).write.parquet(f"{folder}/documents.parquet")
 
     def expected(doc_id: int | None, text: str | None) -> tuple:
@@ -36,7 +36,8 @@ def test_the_query_finds_exactly_the_base_spans_in_code_points(spark, folder):
         digest = hashlib.sha256(listed.encode()).hexdigest()
         return doc_id, counts["assign"], counts["access"], counts["hex"], digest, listed
 
-    assert Counter(map(tuple, plans.secret_findings(spark, folder).collect())) == Counter(expected(*row) for row in rows)
+    found = plans.secret_findings(spark, folder).collect()
+    assert Counter(map(tuple, found)) == Counter(expected(*row) for row in rows)
 
 
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, folder):
@@ -52,7 +53,8 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, folder):
     assert ledger.update(history(*new), [*BASE_RULES, Rule("pin", r"pin \d+")]) == 3 * 1
 
     stricter = [*BASE_RULES, Rule("pin", r"pin \d+", min_length=10)]
-    found = {(row.path, row.revision): list(map(tuple, row.findings)) for row in ledger.scan(history(*new), stricter).collect()}
+    scanned = ledger.scan(history(*new), stricter).collect()
+    found = {(row.path, row.revision): list(map(tuple, row.findings)) for row in scanned}
     leaked = dict.fromkeys([("a.cfg", 1), ("copy.cfg", 1), ("moved.cfg", 1)], [("access", 0, 20)])
     assert found == leaked | {("a.cfg", 2): [], ("b.cfg", 1): [("pin", 0, 10)]}
 
