@@ -6,6 +6,8 @@ but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +19,21 @@ from earshot.llm.line_dedup import remove_repeated_lines
 from earshot.llm.minhash import MinHash
 from earshot.llm.near_dedup import drop_near_duplicates
 from earshot.llm.plans import multilingual_tokenizer
+from earshot.session import build_session
 from earshot.workspace import materialize, release
 
+# A document goes if its n-grams are, on average, more than two fifths of a profile out of place.
+MIN_LANGUAGE_SCORE = 0.6
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are written in none of them."""
-    return keep_identified(docs, learn_profiles(docs))
+    return keep_identified(docs, learn_profiles(docs), MIN_LANGUAGE_SCORE)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated runs of lines, and the documents of which that leaves only white space."""
+    # Packing protects any column of the documents that is named like the operator's report.
     texts = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     cleaned = remove_repeated_lines(texts.withColumn("doc", F.col("doc").withField("text", F.lit(""))))
     left = cleaned.where((F.size("removed_runs") == 0) | F.col("text").rlike(r"\S"))
@@ -72,3 +79,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(earlier)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with the tables documents and benchmark")
+    parser.add_argument("out", help="new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
