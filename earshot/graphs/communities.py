@@ -37,7 +37,9 @@ def _sweep(graph: ShardedGraph, state: DataFrame, total_weight: float, seed: int
     return options.where(is_home | may_move).groupBy("id", "shards", "degree").agg(best.alias("community"), share)
 
 
-def _settle(graph: ShardedGraph, total_weight: float, tolerance: float, seeds: Iterator[int]) -> tuple[DataFrame, float]:
+def _settle(
+    graph: ShardedGraph, total_weight: float, tolerance: float, seeds: Iterator[int]
+) -> tuple[DataFrame, float]:
     """Sweep until the modularity stops rising by ``tolerance``. Returns the best state and what it has gained."""
     states = [graph.vertices().selectExpr("id", "shards", "out_weight AS degree", "id AS community")]
     modularity: list[float] = []

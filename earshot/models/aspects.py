@@ -76,9 +76,9 @@ def _neighbour_pairs(split: DataFrame, reach: int) -> DataFrame:
     def pairs_from(first: Column, index: Column) -> Column:
         following = F.slice("placed", index + 2, reach)
         others = F.filter(following, lambda other: (other.pos != first.pos) & (other.term != first.term))["term"]
-        return F.transform(others, lambda term: F.concat_ws(" ", F.least(first.term, term), F.greatest(first.term, term)))
+        return F.transform(others, lambda term: F.concat_ws(" ", F.sort_array(F.array(first.term, term))))
 
-    texts = split.select("language", evaluated_once(placed.cast("array<struct<pos: int, term: string>>")).alias("placed"))
+    texts = split.withColumn("placed", evaluated_once(placed.cast("array<struct<pos: int, term: string>>")))
     pairs = texts.select("language", F.explode(F.array_distinct(F.flatten(F.transform("placed", pairs_from)))))
     counts = pairs.groupBy("language", "col").agg(F.count("*").alias("n"))
     return counts.selectExpr("language", "split_part(col, ' ', 1) AS a", "split_part(col, ' ', 2) AS b", "n")
@@ -100,7 +100,8 @@ def _subject_links(neighbours: DataFrame, subjects: DataFrame) -> DataFrame:
     # By the Chernoff bound, fewer than one of all the tested pairs is expected to pass by chance.
     is_significant = seen * F.log(seen / by_chance) - (seen - by_chance) >= math.log1p(tested["n"])
     affinity = (seen - by_chance) / F.sqrt(F.col("term_n").cast("double") * F.col("other_n"))
-    strong = materialize(counted.where(is_significant & (seen >= by_chance * _MIN_LIFT)).withColumn("affinity", affinity))
+    is_strong = is_significant & (seen >= by_chance * _MIN_LIFT)
+    strong = materialize(counted.where(is_strong).withColumn("affinity", affinity))
     strongest = strong.groupBy("language", "term").agg(F.max("affinity").alias("best"))
     close = attach(strong, strongest, ["language", "term"]).where(f"affinity >= best * {_MIN_RELATIVE_AFFINITY}")
     unordered = close.selectExpr(

@@ -36,7 +36,7 @@ def _with_counts(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TextModel:
-    """A fitted pipeline from a column ``text`` to a prediction, and the ``iterations`` it took, unless it was loaded."""
+    """A fitted pipeline from a column ``text`` to a prediction. ``iterations`` is unknown once it is loaded."""
 
     pipeline: PipelineModel
     iterations: int | None = None

@@ -41,7 +41,8 @@ def _entries(files: fs.FileSystem, base: str, folder: str, recursive: bool) -> I
     if isinstance(files, fs.LocalFileSystem):
         found = ((entry.name, entry.is_dir()) for entry in os.scandir(f"{base}/{folder}"))
     else:
-        found = ((info.base_name, not info.is_file) for info in files.get_file_info(fs.FileSelector(f"{base}/{folder}")))
+        listed = files.get_file_info(fs.FileSelector(f"{base}/{folder}"))
+        found = ((info.base_name, not info.is_file) for info in listed)
     for name, is_folder in found:
         if name.startswith((".", "_")):
             continue

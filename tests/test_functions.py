@@ -54,8 +54,8 @@ def test_to_int_truncates_numerals_and_rejects_other_text(spark):
     others = dict.fromkeys(["five", "", "4\n", "1e2", "1.0E3", "NaN", "٤", "9" * 30, None])
     check(spark, to_int("x"), numerals | others)
     check(spark, to_int("x"), {4.7: 4, -0.00001: 0, 12345678.9: 12345678, float("inf"): None}, "double")
-    json_values = {"1e3": 1000, "-2.5E-9": 0, "4.7": 4, '" 4 "': 4, '"1.0E3"': None, "true": None, "[4]": None, "null": None}
-    check(spark, to_int(F.parse_json("x")), json_values)
+    documents = {"1e3": 1000, "-2.5E-9": 0, "4.7": 4, '" 4 "': 4} | dict.fromkeys(['"1.0E3"', "true", "[4]", "null"])
+    check(spark, to_int(F.parse_json("x")), documents)
 
 
 def test_written_date_keeps_the_writers_day(spark):

@@ -34,10 +34,11 @@ def test_buzz_covers_the_week_up_to_but_excluding_the_review(spark):
 
 
 def test_a_spike_needs_ten_mentions_twice_the_baseline_and_a_full_week_before_it(spark):
-    volumes = {"exact": {0: 35, 7: 10}, "short": {0: 36, 7: 10}, "few": {7: 9}, "early": {6: 50}, "later": {0: 99, 8: 10}}
-    ids = count()
+    volumes = {"exact": {0: 35, 7: 10}, "short": {0: 36, 7: 10}, "few": {7: 9}}
+    volumes |= {"early": {6: 50}, "later": {0: 99, 8: 10}}
+    ids, negative = count(), {"sentiment": "negative"}
     posts = [
-        {"mention_id": next(ids), "content": word, "ts": after(days=day), "source": "ba"[n % 2], "sentiment": "negative"}
+        {"mention_id": next(ids), "content": word, "ts": after(days=day), "source": "ba"[n % 2], **negative}
         for word, days in volumes.items()
         for day, volume in days.items()
         for n in range(volume)
@@ -66,7 +67,7 @@ def test_a_burst_needs_five_valid_reviews_and_four_times_the_mean_of_28_days(spa
 
 
 def test_recrawls_compare_first_listings_of_complete_crawls(spark):
-    first = [listing("same", Rating=4), listing("gone"), listing("edited"), listing("junk", Rating="five"), listing(None)]
+    first = [listing("same"), listing("gone"), listing("edited"), listing("junk", Rating="five"), listing(None)]
     last = [listing("same", Rating="4.7"), listing("same", Title="again"), listing("edited", Title="t ")]
     last += [listing("junk", Rating=None), listing("new"), 7]
     bodies = {1: response(first, 5), 2: response([listing("partial")], 2), 3: response(last, 6)}

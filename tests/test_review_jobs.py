@@ -70,8 +70,8 @@ def test_empty_pages_in_the_middle_do_not_end_a_crawl(spark, folder, live):
     total = 150 if live else 31
     pages = {(1, offset): response([], total) for offset in range(30, 150, 30)}
     pages |= {(1, 0): response(numbered(1, 30), total), (1, 150): response(numbered(31, total), total)}
-    captures = table(spark, "review_pages", [{"page_offset": offset, "body": body} for (_, offset), body in pages.items()])
-    transport = service(pages) if live else archive_transport(captures)
+    captures = [{"page_offset": offset, "body": body} for (_, offset), body in pages.items()]
+    transport = service(pages) if live else archive_transport(table(spark, "review_pages", captures))
     assert export_crawls(crawls(spark, 1), catalogue(spark), transport, folder).reviews.count() == total
 
 

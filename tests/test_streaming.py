@@ -102,7 +102,8 @@ def test_a_new_mention_delivered_weeks_behind_counts_once(session, folder, name,
         return {"mention_id": mention_id, "ts": after(**age), "received_at": after(**age), **alarming}
 
     job_type, lookups = STREAMS[name]
-    job = job_type(session, folder, *(table(session, lookup, [{"search_id": 1, "keyword": "acme"}]) for lookup in lookups))
+    searches = [table(session, lookup, [{"search_id": 1, "keyword": "acme"}]) for lookup in lookups]
+    job = job_type(session, folder, *searches)
     feed(job, [post(1), post(2, weeks=3), post(3) | {"received_at": datetime(1970, 1, 1)}])
     feed(job, [post(1), post(2, weeks=3), post(4, days=1), post(4, days=1)])
     assert job.read().selectExpr(total).first()[0] == 4
