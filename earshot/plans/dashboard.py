@@ -11,6 +11,7 @@ from earshot.jobs.run_archive import RunArchive
 from earshot.jobs.stores import ActivityStore, CardArchive
 from earshot.operators.batches import successive_batches
 from earshot.operators.daily_table import main_sources_table
+from earshot.operators.faults import accepted
 from earshot.operators.markup import extract_records
 from earshot.sources.tables import read_table
 from earshot.workspace import scratch_path
@@ -64,7 +65,7 @@ def activity_series_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stack_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each segment of each run's stacked sentiment bars starts and ends."""
-    table = sentiment.sentiment_table(read_table(spark, data_dir, "dashboard_runs"), on_error="keep")
+    table = accepted(sentiment.sentiment_table(read_table(spark, data_dir, "dashboard_runs"), on_error="keep"))
     segments = sentiment.stack_segments(table, ["run_id", "pos", "Sentiment"])
     return segments.select("run_id", "pos", "label", "Sentiment", "share", "lo", "hi")
 
