@@ -7,6 +7,7 @@ batches and streams.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ MEMBERS = ("Id", "ProductId", "Title", "ReviewText", "SubmissionTime", "UserNick
 REVIEW_COLUMNS = ("Device", "Title", "ReviewText", "SubmissionTime", "UserNickname", "Rating")
 
 
-def response_page(members: Sequence[str] = MEMBERS, key: str = SUB_QUERY) -> Column:
+@cache
+def response_page(members: tuple[str, ...] = MEMBERS, key: str = SUB_QUERY) -> Column:
     """The ``body`` column decoded to a struct of ``TotalResults`` and ``Results``, with only ``members``."""
     review = ", ".join(f"{member}: {'variant' if member == 'Rating' else 'string'}" for member in members)
     schema = f"struct<TotalResults: variant, Results: array<struct<{review}>>>"
@@ -34,12 +36,12 @@ def response_page(members: Sequence[str] = MEMBERS, key: str = SUB_QUERY) -> Col
 
 def is_readable() -> Column:
     """Whether the ``body`` column holds a list of reviews, even an empty one."""
-    return response_page(["Id"])["Results"].isNotNull()
+    return response_page(("Id",), SUB_QUERY)["Results"].isNotNull()
 
 
 def decode_responses(captures: DataFrame, members: Sequence[str] = MEMBERS, key: str = SUB_QUERY) -> DataFrame:
     """Add ``total_results`` and the list ``reviews``, which is null where the body is unreadable."""
-    decoded = captures.withColumn("_page", evaluated_once(response_page(members, key)))
+    decoded = captures.withColumn("_page", evaluated_once(response_page(tuple(members), key)))
     return decoded.select(
         *captures.columns, to_int("_page.TotalResults").alias("total_results"), F.col("_page.Results").alias("reviews")
     )
