@@ -311,4 +311,6 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), threshold: float = 0.8) -> DataFrame:
     """One row of each group of ``near_duplicate_groups``, with all its columns; of repeated rows too."""
     winners = near_duplicate_groups(docs, minhash, threshold).where("kept")
-    return unpacked(packed(docs, key=document_key()).dropDuplicates(["key"]).join(winners, "key", "left_semi"))
+    # With keys of the very same type, the join reuses the shuffle that removed the repeated rows.
+    keyed = packed(docs, key=document_key().cast(winners.schema["key"].dataType))
+    return unpacked(keyed.dropDuplicates(["key"]).join(winners, "key", "left_semi"))
