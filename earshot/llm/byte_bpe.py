@@ -8,7 +8,7 @@ may hold only part of a character.
 from __future__ import annotations
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from earshot.llm.arrays import as_binaries, as_lists, bounds_of, flat_bytes, lengths_of, with_computed
-from earshot.llm.word_encoder import shared_encoder
+from earshot.llm.word_encoder import MEMORY_BYTES, shared_encoder
 
 # Contractions, words, numbers, punctuation and white space. No token reaches across two matches.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
+_ENCODED = "ids array<int>, starts array<int>, ends array<int>"
 
 
 def byte_characters() -> list[str]:
@@ -76,14 +77,9 @@ def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     return pa.array([tokens.get(rank, _REPLACEMENT) for rank in range(max(tokens) + 2)], pa.large_binary())
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the ``ids`` of each whole text, and their offsets ``starts`` and ``ends`` in code points.
-
-    Ends are exclusive, and every token with part of a character covers that whole character. A
-    null or empty text gives empty lists. There are no special tokens. Each row is encoded alone.
-    """
-    encode_texts = shared_encoder(docs.sparkSession, tokenizer)
-    token_lengths = lengths_of(_token_bytes(tokenizer)).astype(np.int32)
+def _encoder(encode_texts: Callable[[pa.Array], pa.Array], tokens: pa.Array) -> Callable[[pa.Array], list[pa.Array]]:
+    """A function from texts to the columns of ``_ENCODED``."""
+    token_lengths = lengths_of(tokens).astype(np.int32)
 
     def with_offsets(texts: pa.Array) -> list[pa.Array]:
         ids = encode_texts(texts)
@@ -96,7 +92,25 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         starts, ends = begun[cuts[:-1] + 1] - 1 - before_text, begun[cuts[1:]] - before_text
         return [ids, as_lists(starts, bounds), as_lists(ends, bounds)]
 
-    return with_computed(docs, "text", with_offsets, "ids array<int>, starts array<int>, ends array<int>")
+    return with_offsets
+
+
+def _joined(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The bytes of each list of ids."""
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    data, cuts = flat_bytes(tokens.take(np.where((ids < 0) | (ids >= len(tokens)), len(tokens) - 1, ids)))
+    return as_binaries(data, cuts[bounds_of(lengths_of(lists))])
+
+
+def encode(docs: DataFrame, tokenizer: Tokenizer, memory_bytes: int = MEMORY_BYTES) -> DataFrame:
+    """Add the ``ids`` of each whole text, and their offsets ``starts`` and ``ends`` in code points.
+
+    Ends are exclusive, and every token with part of a character covers that whole character. A
+    null or empty text gives empty lists. There are no special tokens. Each row is encoded alone.
+    A worker remembers ``memory_bytes`` of encoded words, which changes only its speed and its size.
+    """
+    to_ids = shared_encoder(docs.sparkSession, tokenizer, memory_bytes)
+    return with_computed(docs, "text", _encoder(to_ids, _token_bytes(tokenizer)), _ENCODED)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -106,11 +120,17 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     text only, a character of which the list holds just a part, as when it was cut from a longer one.
     """
     tokens = _token_bytes(tokenizer)
+    decoded = with_computed(rows, "ids", lambda lists: [_joined(lists, tokens)], "decoded_bytes binary")
+    return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
-    def join_tokens(lists: pa.Array) -> list[pa.Array]:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        data, cuts = flat_bytes(tokens.take(np.where((ids < 0) | (ids >= len(tokens)), len(tokens) - 1, ids)))
-        return [as_binaries(data, cuts[bounds_of(lengths_of(lists))])]
 
-    decoded = with_computed(rows, "ids", join_tokens, "decoded_bytes binary")
-    return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, memory_bytes: int = MEMORY_BYTES) -> DataFrame:
+    """``encode``, and the ``decoded_bytes`` of its ids. One Python worker per task does both."""
+    tokens = _token_bytes(tokenizer)
+    encode_texts = _encoder(shared_encoder(docs.sparkSession, tokenizer, memory_bytes), tokens)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids, *offsets = encode_texts(texts)
+        return [ids, *offsets, _joined(ids, tokens)]
+
+    return with_computed(docs, "text", there_and_back, f"{_ENCODED}, decoded_bytes binary")

@@ -52,9 +52,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document, decode it again, and return digests of the ids and of the decoded bytes."""
-    tokenizer = multilingual_tokenizer(tokenizer_dir)
-    encoded = byte_bpe.encode(_texts(spark, data_dir), tokenizer).select("doc_id", "ids")
-    return byte_bpe.decode(encoded, tokenizer).select(
+    return byte_bpe.round_trip(_texts(spark, data_dir), multilingual_tokenizer(tokenizer_dir)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 
 from earshot.llm.arrays import as_binaries, as_lists, flat_bytes, hashes_of, lengths_of, slices
 
+MEMORY_BYTES = 48 << 20
 # The bytes with which white space outside ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _PLAIN_WORD = r"^\s?[A-Za-z]+$"
@@ -51,7 +52,7 @@ def _ignores_case(tokenizer: Tokenizer) -> bool:
 class WordEncoder:
     """Encodes texts, and remembers the ids of words until they fill ``memory_bytes``; then it starts afresh."""
 
-    def __init__(self, tokenizer: Tokenizer, memory_bytes: int = 48 << 20):
+    def __init__(self, tokenizer: Tokenizer, memory_bytes: int = MEMORY_BYTES):
         self._tokenizer, self._memory_bytes = tokenizer, memory_bytes
         self._may_cut, self._ignores_case = _cut_table(), _ignores_case(tokenizer)
         self._forget()
@@ -107,7 +108,9 @@ class WordEncoder:
         return as_lists(by_word.values, by_word.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
 
-def shared_encoder(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+def shared_encoder(
+    spark: SparkSession, tokenizer: Tokenizer, memory_bytes: int = MEMORY_BYTES
+) -> Callable[[pa.Array], pa.Array]:
     """``WordEncoder.encode`` for use in tasks. Each worker loads the tokenizer once and keeps its words."""
     shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
 
@@ -119,7 +122,7 @@ def shared_encoder(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[pa.Ar
             loaded = Tokenizer.from_str(state["definition"])
             loaded.no_truncation()
             loaded.no_padding()
-            state["encoder"] = WordEncoder(loaded)
+            state["encoder"] = WordEncoder(loaded, memory_bytes)
         return state["encoder"].encode(texts)
 
     return encode
