@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm import byte_bpe
-from earshot.llm.corpus import packed, read_benchmark, read_documents, unpacked
+from earshot.llm.corpus import packed, read_benchmark, read_documents, unpacked, whole_text
 from earshot.llm.decontamination import drop_contaminated, find_leaks
 from earshot.llm.language_id import keep_identified, learn_profiles
 from earshot.llm.line_dedup import remove_repeated_lines
@@ -24,10 +24,20 @@ from earshot.workspace import materialize, release
 
 # A document goes if its n-grams are, on average, more than two fifths of a profile out of place.
 MIN_LANGUAGE_SCORE = 0.6
+# By the last stage the executors' heaps have grown to their limit, which leaves Python little room.
+_WORD_MEMORY_BYTES = 12 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit. Each task holds several copies of a batch outside the JVM's heap."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "1m")
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are written in none of them."""
+    _prefer_small_batches(spark)
     return keep_identified(docs, learn_profiles(docs), MIN_LANGUAGE_SCORE)
 
 
@@ -42,6 +52,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs, MinHash(shingle_words=5), threshold=0.8)
 
 
@@ -52,14 +63,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, and whether decoding them gives its text back."""
-    tokenizer = multilingual_tokenizer()
-    encoded = byte_bpe.encode(docs.select("doc_id", "text"), tokenizer)
-    digested = encoded.select("doc_id", "ids", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return byte_bpe.decode(digested, tokenizer).select(
+    _prefer_small_batches(spark)
+    return byte_bpe.round_trip(docs.select("doc_id", "text"), multilingual_tokenizer(), _WORD_MEMORY_BYTES).select(
         "doc_id",
         "ids",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        (F.sha2("decoded_bytes", 256) == F.col("text_sha256")).alias("round_trip"),
+        (F.col("decoded_bytes") == whole_text().cast("binary")).alias("round_trip"),
     )
 
 
