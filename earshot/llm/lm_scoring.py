@@ -1,10 +1,9 @@
 """Scoring documents with an n-gram language model that is too large for any one machine.
 
 The corpus is stored in blocks of a few megabytes. Each block sends its distinct n-grams, with their
-counts in its training texts, to the shards that own their hashes. A shard adds the counts up and
-answers each block with the totals of its own n-grams. That is the part of the model's automaton
-that the block's texts can reach, so a task builds it and reads them. No n-gram is pruned, the model
-is never gathered, and the most frequent n-gram costs its shard only one entry per block.
+counts in its training texts, to a ``CountExchange`` and gets their totals over the corpus back. That
+is the part of the model's automaton that the block's texts can reach, so a task builds it and reads
+them. No n-gram is pruned, and the model is never gathered.
 """
 
 from __future__ import annotations
@@ -18,24 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earshot.llm.arrays import (
-    as_binaries,
-    bounds_of,
-    coded_words,
-    flat_bytes,
-    lengths_of,
-    run_starts,
-    scrambled,
-    slices,
-)
+from earshot.llm.arrays import bounds_of, coded_words, lengths_of, scrambled, slices
 from earshot.llm.automaton import END, BackoffAutomaton, Grams, Smoothing
 from earshot.llm.corpus import packed, unpacked, whole_text
+from earshot.llm.count_exchange import FAN_IN, REQUEST, CountExchange, answer_requests, totals_in
 from earshot.session import parallel_tasks
 from earshot.workspace import materialize_measured, shuffles_freed
 
 _SCORES = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-_REQUEST = "shard bigint, block bigint, hashes binary, counts binary"
-_REPLY = "shard bigint, block bigint, counts binary, n_words bigint, n_tokens bigint"
 
 
 class _Block:
@@ -72,24 +61,19 @@ class _Block:
         self.hashes.append(scrambled(scrambled(self.hashes[-1])[prefix] + self.hashes[0][word]) << 1)
         self.ending.append(ending)
 
-    def requests(self, number: int, n_shards: int) -> pa.RecordBatch:
-        """For each shard, its n-grams in this block, ordered by hash, and their training counts."""
+    def training_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of all n-grams in this block, and their counts in its training texts."""
         counts = [
             np.bincount(ending[self.training & (ending >= 0)], minlength=len(hashes))
             for ending, hashes in zip(self.ending, self.hashes, strict=True)
         ]
         hashes = np.concatenate(self.hashes)
         by_hash = np.argsort(hashes)
-        hashes, counts = hashes[by_hash], np.concatenate(counts).astype(np.uint32)[by_hash]
-        shards = ((hashes >> 32) * n_shards >> 32).astype(np.int64)
-        starts = run_starts(shards)
-        bounds = np.append(starts, len(shards))
-        address = {"shard": shards[starts], "block": np.full(len(starts), number)}
-        return pa.record_batch(address | {"hashes": as_binaries(hashes, bounds), "counts": as_binaries(counts, bounds)})
+        return hashes[by_hash], np.concatenate(counts).astype(np.uint32)[by_hash]
 
     def scores(self, replies: pa.Table, n_words: int, n_tokens: int, smoothing: Smoothing) -> pa.Table:
         """Read the block with the automaton of the corpus-wide counts in ``replies``."""
-        totals = flat_bytes(replies.sort_by("shard")["counts"].combine_chunks())[0].view(np.int64)
+        totals = totals_in(replies)
         counts = np.empty_like(totals)
         counts[np.argsort(np.concatenate(self.hashes))] = totals
         counts = np.split(counts, bounds_of([len(hashes) for hashes in self.hashes])[1:-1])
@@ -108,26 +92,8 @@ class _Block:
         )
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """One shard's replies. The first also carries its share of the training vocabulary and tokens."""
-    hashes, bounds = flat_bytes(requests["hashes"].combine_chunks())
-    counts, _ = flat_bytes(requests["counts"].combine_chunks())
-    distinct, numbers = np.unique(hashes.view(np.uint64), return_inverse=True)
-    totals = np.bincount(numbers, counts.view(np.uint32)).astype(np.int64)
-    words, is_first = totals[distinct & 1 == 1], np.arange(len(requests)) == 0
-    return pa.table(
-        {
-            "shard": requests["shard"],
-            "block": requests["block"],
-            "counts": as_binaries(totals[numbers], bounds // distinct.itemsize),
-            "n_words": is_first * np.int64(np.count_nonzero(words)),
-            "n_tokens": is_first * words.sum(),
-        }
-    )
-
-
-def _store_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """Store rows as numbered blocks of compressed ``content``. Also returns the size of all texts."""
+def _store_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int, int]:
+    """Store rows as numbered blocks of compressed ``content``. Also returns their number and the size of all texts."""
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -140,12 +106,18 @@ def _store_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
                 yield pa.record_batch({"content": [content.getvalue().to_pybytes()], "size": [sizes[part].sum()]})
 
     blocks = rows.mapInArrow(compress, "content binary, size bigint")
-    stored, total = materialize_measured(blocks.withColumn("block", F.monotonically_increasing_id()), size=F.sum("size"))
-    return stored, total["size"] or 0
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+    stored, total = materialize_measured(numbered, blocks=F.count("*"), size=F.sum("size"))
+    return stored, total["blocks"], total["size"] or 0
 
 
 def score_documents(
-    docs: DataFrame, learn_from: Column, order: int = 2, smoothing: Smoothing = Smoothing(), block_bytes: int = 6 << 20
+    docs: DataFrame,
+    learn_from: Column,
+    order: int = 2,
+    smoothing: Smoothing = Smoothing(),
+    block_bytes: int = 6 << 20,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Learn a model from the rows for which ``learn_from`` is true, and replace every row's ``text`` by its scores.
 
@@ -153,28 +125,31 @@ def score_documents(
     a null or empty text has one token. The result has ``n_tokens``, ``n_known`` (those seen in
     training), ``train_tokens``, ``score`` (the text's log10 probability) and ``base_score``, the same
     under the add-one unigram model that the automaton backs off to. Repeated rows are each counted
-    and scored. Without any training row both scores are 0. ``block_bytes`` changes no result.
+    and scored. Without any training row both scores are 0, and an empty table gives an empty one.
+    Other columns pass through. ``block_bytes`` and ``fan_in`` bound a task's work and change no result.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
     rows = packed(docs, text=whole_text(), training=F.coalesce(learn_from, F.lit(False)))
     rows = rows.withColumn("doc", F.col("doc").dropFields("text"))
-    blocks, size = _store_blocks(rows, block_bytes)
+    blocks, n_blocks, size = _store_blocks(rows, block_bytes)
     n_shards = max(math.ceil(size * order / block_bytes), parallel_tasks(docs.sparkSession))
+    exchange = CountExchange(n_blocks, n_shards, fan_in)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, content in zip(batch["block"].to_pylist(), batch["content"], strict=True):
-                yield _Block(content, order).requests(number, n_shards)
+            for block, member, content in zip(batch["block"], batch["member"], batch["content"], strict=True):
+                yield exchange.requests(block.as_py(), member.as_py(), *_Block(content, order).training_counts())
 
-    answers = blocks.mapInArrow(ask, _REQUEST).groupBy("shard").applyInArrow(_answer, _REPLY)
+    # Block numbers have gaps, so their hashes deal them into teams.
+    requests = blocks.withColumn("member", F.xxhash64("block")).mapInArrow(ask, REQUEST)
     with shuffles_freed(docs.sparkSession):
-        replies, learned = materialize_measured(answers, n_words=F.sum("n_words"), n_tokens=F.sum("n_tokens"))
+        replies, learned = answer_requests(exchange, requests)
 
     def score(block: pa.Table, its_replies: pa.Table) -> pa.Table:
         return _Block(block["content"][0], order).scores(its_replies, smoothing=smoothing, **learned)
 
     results = StructType.fromDDL(_SCORES)
-    together = blocks.groupBy("block").cogroup(replies.select("block", "shard", "counts").groupBy("block"))
+    together = blocks.groupBy("block").cogroup(replies.select("sender", "shard", "counts").groupBy("sender"))
     scored = together.applyInArrow(score, StructType([rows.schema["doc"], *results]))
     return unpacked(scored, **{name: F.col(name) for name in results.names})

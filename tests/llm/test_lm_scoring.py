@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm import plans
 from earshot.llm.automaton import Smoothing
+from earshot.llm.count_exchange import FAN_IN
 from earshot.llm.lm_scoring import score_documents
 from tests.comparing import data_folder
 from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_survive, bag, corpus, prose, with_clashing_columns
@@ -49,11 +50,14 @@ def test_the_smoothed_probabilities_sum_to_one():
         assert sum(model.probability(context + word) for word in [*model.words, (b"unseen",)]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order, block_bytes", [(1, 1 << 20), (2, 500), (3, 1 << 20), (4, 500)])
-def test_the_automaton_gives_the_interpolated_probabilities(spark, order, block_bytes):
+@pytest.mark.parametrize(
+    "order, block_bytes, fan_in",
+    [(1, 1 << 20, FAN_IN), (2, 500, FAN_IN), (3, 1 << 20, FAN_IN), (4, 500, FAN_IN), (3, 500, 4)],
+)
+def test_the_automaton_gives_the_interpolated_probabilities(spark, order, block_bytes, fan_in):
     rows = [*ODD_ROWS, *prose(2, 60, vocabulary=12), (70, "W1 w2 w3 " * 5000), (72, "w1 never w2 seen")]
     docs = with_clashing_columns(corpus(spark, rows)).withColumn("original", F.col("text"))
-    found = score_documents(docs, F.col("doc_id") % 3 != 0, order, SMOOTHING, block_bytes).collect()
+    found = score_documents(docs, F.col("doc_id") % 3 != 0, order, SMOOTHING, block_bytes, fan_in).collect()
     assert bag(found, "doc_id", "original") == Counter(rows)
     model = Interpolated([text for doc_id, text in rows if doc_id is not None and doc_id % 3], order)
     for row in found:
