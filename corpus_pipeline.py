@@ -1,7 +1,8 @@
 """From raw documents to token ids: language filter, line dedup, near dedup, decontamination and encoding.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever their names. Texts of any length are
+read whole, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -36,13 +37,25 @@ def _prefer_small_batches(spark: SparkSession) -> None:
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are written in none of them."""
+    """Learn the languages from the labelled documents, and drop those that are written in none of them.
+
+    A text that is null, empty or without letters goes. Rows are judged one by one on their text, so
+    repeated rows fare alike and a null ``lang`` or id is no fault. If no language can be learned, as
+    when no row is labelled, there is no ground to reject a text with letters, and all those stay.
+    """
     _prefer_small_batches(spark)
-    return keep_identified(docs, learn_profiles(docs), MIN_LANGUAGE_SCORE)
+    profiles = learn_profiles(docs)
+    if not profiles.ranked:
+        return docs.where(whole_text().rlike(r"\p{L}"))
+    return keep_identified(docs, profiles, MIN_LANGUAGE_SCORE)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated runs of lines, and the documents of which that leaves only white space."""
+    """Delete later copies of repeated runs of lines, and the documents of which that leaves only white space.
+
+    A text that loses nothing stays, even if it is null or empty. The copy with the smallest id is
+    the first, with null last, and rows alike in id and text fare alike. ``n_chars`` is counted anew.
+    """
     # Packing protects any column of the documents that is named like the operator's report.
     texts = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     cleaned = remove_repeated_lines(texts.withColumn("doc", F.col("doc").withField("text", F.lit(""))))
@@ -51,18 +64,28 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A null id loses against any other, and a hash of the text decides between equal ids. One of
+    repeated rows stays. A null, empty or blank text is no copy of any other document.
+    """
     _prefer_small_batches(spark)
     return drop_near_duplicates(docs, MinHash(shingle_words=5), threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark."""
+    """Drop the documents that contain an item of the folder's benchmark.
+
+    Null and empty texts stay. Rows are judged by their own text, even if their id is null or repeated.
+    """
     return drop_contaminated(docs, find_leaks(docs, read_benchmark(spark, sf_dir)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ``ids``, and whether decoding them gives its text back."""
+    """Each document's token ``ids``, and whether decoding them gives its text back.
+
+    Every row gives one row, repeated ones too. A null text counts as empty and has no ids.
+    """
     _prefer_small_batches(spark)
     return byte_bpe.round_trip(docs.select("doc_id", "text"), multilingual_tokenizer(), _WORD_MEMORY_BYTES).select(
         "doc_id",
