@@ -10,7 +10,7 @@ import corpus_pipeline
 from earshot.llm.corpus import read_documents
 from earshot.llm.plans import multilingual_tokenizer
 from earshot.workspace import materialize
-from tests.llm.corpora import assert_clashing_columns_survive, corpus, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_survive, bag, corpus, with_clashing_columns
 
 
 def sentence(seed: int, n_words: int = 80) -> str:
@@ -59,6 +59,26 @@ def test_each_stage_takes_effect(spark, folder):
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in encoded.values())
 
 
+@pytest.mark.parametrize("name", ["line_dedup", "near_dedup", "decontamination"])
+def test_a_later_stage_keeps_odd_rows_that_reach_it(spark, folder, name):
+    write_tables(spark, folder, ODD_ROWS)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, read_documents(spark, folder), folder).collect()
+    assert bag(kept, "doc_id", "text") == Counter(set(ODD_ROWS) if name == "near_dedup" else ODD_ROWS)
+    assert_clashing_columns_survive(kept)
+
+
+def test_odd_rows_are_all_encoded(spark, folder):
+    encoded = corpus_pipeline.encode(spark, with_clashing_columns(corpus(spark, ODD_ROWS)), folder).collect()
+    found = Counter((row.doc_id, row.n_tokens > 0, row.round_trip) for row in encoded)
+    assert found == Counter((doc_id, bool(text), True) for doc_id, text in ODD_ROWS)
+
+
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark, folder):
+    docs = corpus(spark, ROWS[:8]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.filter_languages(spark, docs, folder).collect()
+    assert bag(kept, "doc_id", "text") == Counter(ROWS[:5])
+
+
 @pytest.mark.parametrize("rows, expected", [(ROWS[:8], [1, 2]), ([], [])])
 def test_run_chains_the_stages(spark, folder, rows, expected):
     write_tables(spark, folder, rows)
