@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import ColumnOrName
-from earshot.workspace import materialize
+from earshot.operators.joins import BROADCAST_BYTES
+from earshot.workspace import materialize, materialize_measured
 
 PLACE = "_place"
 SLICE_ROWS = 1 << 16
+# The low bits of a place count the rows of one partition without gaps, and the others number the partition.
+_ROW_BITS = 33
 
 _Values = Mapping[str, ColumnOrName]
 
@@ -79,9 +82,30 @@ def along_groups(
     return sliced.join(summaries, ["_group", "_slice"], "left").withColumns(added).drop("_group", "_slice", *carries)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number each group's rows from 1 along ``order``, as a ``bigint``."""
-    return along_groups(with_places(rows, keys, order), keys, sums={name: F.lit(1)}).drop(PLACE)
+def number_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    name: str,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Number each group's rows from 1 along ``order``, as a ``bigint``.
+
+    In each sorted partition, a group's numbers differ from its places by one offset. The offsets are
+    broadcast if they measure small, so the rows are shuffled only once. Otherwise they are joined by
+    group and partition, which keeps a hot group split.
+    """
+    part = ["_group", "_partition"]
+    labels = {"_group": F.struct(*keys), "_partition": F.shiftright(PLACE, _ROW_BITS)}
+    placed = with_places(rows, keys, order).withColumns(labels)
+    earlier = F.sum(F.count("*")).over(Window.partitionBy("_group").orderBy("_partition")) - F.count("*")
+    offsets, size = materialize_measured(
+        placed.groupBy(*part).agg((earlier + 1 - F.min(PLACE)).alias("_offset")),
+        bytes=F.sum(F.octet_length(F.col("_group").cast("string")) + 64),
+    )
+    if (size["bytes"] or 0) <= broadcast_bytes:
+        offsets = F.broadcast(offsets)
+    return placed.join(offsets, part).withColumn(name, F.col(PLACE) + F.col("_offset")).drop(*part, PLACE, "_offset")
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, name: str = "rank") -> DataFrame:

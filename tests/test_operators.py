@@ -12,7 +12,7 @@ from earshot.operators.batches import successive_batches
 from earshot.operators.daily_table import daily_table
 from earshot.operators.faults import handle_faults
 from earshot.operators.joins import attach, keep_listed
-from earshot.operators.ordering import along_groups, exact_medians, top_k, with_places
+from earshot.operators.ordering import along_groups, exact_medians, number_rows, top_k, with_places
 from tests.building import after, frame, rows_of, with_settings
 
 _PICK = Random(3)
@@ -57,6 +57,20 @@ def test_a_hot_group_is_sorted_in_several_tasks(rows):
     assert hot.select(F.input_file_name()).distinct().count() > 1
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_rows_are_numbered_across_partitions_and_shuffled_again_only_for_many_groups(spark, capsys, broadcast_bytes):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    unsorted = frame(with_settings(spark, settings), "key string, step bigint, value bigint", ROWS)
+    numbered = number_rows(unsorted, ["key"], ["step"], "n", broadcast_bytes)
+    numbered.explain()
+    assert ("Exchange hashpartitioning" in capsys.readouterr().out) == (broadcast_bytes == 0)
+
+    expected = {(key, *member, n) for key, members in groups().items() for n, member in enumerate(members, 1)}
+    found = numbered.collect()
+    assert len(found) == len(ROWS) and set(map(tuple, found)) == expected
+    assert number_rows(unsorted.limit(0), ["key"], ["step"], "n", broadcast_bytes).collect() == []
+
+
 @pytest.mark.parametrize("k", [3, 5000])
 def test_top_k_with_and_without_the_limit_before_the_shuffle(rows, k):
     expected = {
