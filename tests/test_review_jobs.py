@@ -75,6 +75,14 @@ def test_empty_pages_in_the_middle_do_not_end_a_crawl(spark, folder, live):
     assert export_crawls(crawls(spark, 1), catalogue(spark), transport, folder).reviews.count() == total
 
 
+def test_a_large_archive_answers_the_same_pages(spark):
+    bodies = {offset: response(numbered(offset, offset), 3) for offset in (0, 30, 60)}
+    captures = table(spark, "review_pages", [{"page_offset": offset, "body": body} for offset, body in bodies.items()])
+    requests = frame(spark, "product_id string, crawl_id int, page_offset int", [("p1", 1, 30), ("p1", 1, 90)])
+    answered = archive_transport(captures, small_bytes=0).prepare(requests)
+    assert rows_of(answered, "page_offset", "archived") == [(30, bodies[30]), (90, None)]
+
+
 def test_stray_list_entries_and_quoted_exponents_are_faults_of_their_own(spark, folder):
     body = response([listing(), 7, "text", [listing()], listing(Rating="1.0E3"), listing(Rating=1e-7)], 6)
     faults = quarantine_responses(table(spark, "review_pages", [{"body": body}]), catalogue(spark), folder)
