@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.graphs.messages import ShardedGraph, is_loop
+from earshot.graphs.messages import ShardedGraph, is_loop, own
 from earshot.operators.joins import attach
 from earshot.workspace import materialize, materialize_measured, release
 
@@ -16,25 +16,36 @@ from earshot.workspace import materialize, materialize_measured, release
 _MOVING_PERCENT = 60
 
 
+def _with_target_degrees(graph: ShardedGraph) -> ShardedGraph:
+    """Store on each edge the ``degree`` of the vertex that it leads to, which saves every sweep a join."""
+    degrees = graph.vertices().select(F.col("id").alias("dst"), F.col("out_weight").alias("degree"))
+    return ShardedGraph(materialize(attach(graph.edges, degrees, ["dst"])))
+
+
 def _sweep(graph: ShardedGraph, state: DataFrame, total_weight: float, seed: int) -> DataFrame:
     """Let a pseudo-random part of the vertices join the neighbouring community that gains most modularity.
 
     ``share`` is what each vertex added to the modularity before the moves, times ``total_weight``.
     """
     volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    ties = (
-        graph.send(state)
-        .groupBy(F.col("dst").alias("id"), "community")
-        .agg(F.sum(F.when(is_loop(), 0).otherwise(F.col("weight"))).alias("ties"), F.sum("weight").alias("inside"))
+    options = (
+        graph.send(attach(state.drop("degree"), volumes, ["community"]))
+        .groupBy(F.col("dst").alias("id"), "degree", "community", "volume")
+        .agg(
+            F.sum(F.when(is_loop(), 0).otherwise(F.col("weight"))).alias("ties"),
+            F.sum("weight").alias("inside"),
+            own("shards"),
+        )
     )
-    options = attach(attach(ties, volumes, ["community"]), state.withColumnRenamed("community", "home"), ["id"])
-    is_home = F.col("community") == F.col("home")
+    # A vertex hears from itself only among the members of its own community.
+    is_home = F.col("shards").isNotNull()
     others_volume = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
     gain = F.col("ties") - others_volume / total_weight * F.col("degree")
     may_move = F.pmod(F.xxhash64("id", F.lit(seed)), 100) < _MOVING_PERCENT
     best = F.max_by("community", F.struct(gain, is_home, "community"))
     share = F.sum(F.when(is_home, F.col("inside") - F.col("volume") / total_weight * F.col("degree"))).alias("share")
-    return options.where(is_home | may_move).groupBy("id", "shards", "degree").agg(best.alias("community"), share)
+    by_vertex = options.where(is_home | may_move).groupBy("id", "degree")
+    return by_vertex.agg(F.max("shards").alias("shards"), best.alias("community"), share)
 
 
 def _settle(
@@ -42,14 +53,15 @@ def _settle(
 ) -> tuple[DataFrame, float]:
     """Sweep until the modularity stops rising by ``tolerance``. Returns the best state and what it has gained."""
     states = [graph.vertices().selectExpr("id", "shards", "out_weight AS degree", "id AS community")]
+    annotated = _with_target_degrees(graph)
     modularity: list[float] = []
     while len(modularity) < 2 or modularity[-1] - modularity[-2] >= tolerance:
-        moved = _sweep(graph, states[-1].drop("share"), total_weight, next(seeds))
+        moved = _sweep(annotated, states[-1].drop("share"), total_weight, next(seeds))
         state, measured = materialize_measured(moved, total=F.sum("share"))
         states.append(state)
         modularity.append(round((measured["total"] or 0) / total_weight, 9))
     best = states.pop(modularity.index(max(modularity)))
-    release(*states)
+    release(annotated.edges, *states)
     return best, max(modularity) - modularity[0]
 
 

@@ -7,6 +7,8 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from earshot.graphs import communities
+from earshot.graphs.messages import ShardedGraph
 from earshot.models import aspects, keywords
 from earshot.operators.joins import attach
 from earshot.plans.catalog import QUERIES
@@ -112,5 +114,13 @@ def test_neighbouring_terms_are_counted_without_shuffling_tokens_by_document(spa
     assert shuffled_columns(neighbours) == [{"language", "col", "count"}]
 
 
+def test_a_community_sweep_joins_nothing_to_its_messages(strained, plan_of):
+    vertices = strained.range(4)
+    graph = ShardedGraph.build(vertices, vertices.selectExpr("id AS src", "id ^ 1 AS dst", "1 AS weight"))
+    state = graph.vertices().selectExpr("id", "shards", "out_weight AS degree", "id AS community")
+    shuffles = shuffled_columns(plan_of(communities._sweep(communities._with_target_degrees(graph), state, 4.0, 0)))
+    assert shuffles and not any("ties" in columns for columns in shuffles)
+
+
 def test_pages_cross_to_python_once(plan_of):
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan_of("extract_records"))) == 1
