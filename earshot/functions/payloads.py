@@ -8,7 +8,7 @@ from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from earshot.functions.columns import ColumnOrName, as_column, using
 from earshot.functions.text import SPACE
@@ -51,7 +51,7 @@ def _decode(json: Column, kind: DataType, keys: Sequence[str] = ()) -> Column:
 
 
 def _is_object_list(kind: DataType) -> bool:
-    return isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType)
+    return isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType | MapType)
 
 
 def _with_text_entries(kind: DataType) -> DataType:
@@ -61,50 +61,68 @@ def _with_text_entries(kind: DataType) -> DataType:
     return ArrayType(StringType()) if _is_object_list(kind) else kind
 
 
-def _decode_by_entry(json: Column, kind: DataType, keys: Sequence[str] = ()) -> Column:
-    """Like ``_decode``, but an entry that is no object becomes null and leaves its list intact."""
+def _has_object_list(kind: DataType) -> bool:
+    return _with_text_entries(kind) != kind
 
-    def converted(value: Column, target: DataType) -> Column:
-        if _with_text_entries(target) == target:
-            return value
-        if _is_object_list(target):
-            return F.transform(value, lambda entry: _decode_by_entry(entry, target.elementType))
 
-        def members(raw: Column) -> Column:
-            fields = (converted(raw[field.name], field.dataType).alias(field.name) for field in target)
-            return F.when(raw.isNotNull(), F.struct(*fields))
+def _decode_by_entry(json: Column, kind: DataType, keys: Sequence[str] = ()) -> Column:
+    """Like ``_decode``, but an entry that is no object with members becomes null and leaves its list intact.
 
-        return using(value, members)
+    As text, an object looks just like a string that holds one. So the document is also read with its
+    escapes blanked out: there no string holds a quotation mark, while every object with members does.
+    """
+    if not _has_object_list(kind):
+        return _decode(json, kind, keys)
 
-    return converted(_decode(json, _with_text_entries(kind), keys), kind)
+    def converted(value: Column, blanked: Column, target: DataType) -> Column:
+        if not _has_object_list(target):
+            return value
+        if isinstance(target, StructType):
+            members = (converted(value[key], blanked[key], target[key].dataType).alias(key) for key in target.names)
+            return F.when(value.isNotNull(), F.struct(*members))
+        return F.zip_with(
+            value, blanked, lambda entry, bare: F.when(bare.contains('"'), _decode_by_entry(entry, target.elementType))
+        )
 
+    both = F.array(json, F.regexp_replace(json, r"\\.", "_"))
+    readings = F.transform(both, lambda text: _decode(text, _with_text_entries(kind), keys))
+    return using(readings, lambda pair: converted(pair[0], pair[1], kind))
 
-def _lacks_a_list(value: Column, kind: DataType) -> Column | None:
-    """Whether any list of objects in a decoded value is null; None for a type without such lists."""
-    if _with_text_entries(kind) == kind:
-        return None
+
+def _lacks_a_list(value: Column, kind: DataType) -> Column:
+    """Whether any list of objects in a decoded value is null."""
     if isinstance(kind, StructType):
-        tests = (_lacks_a_list(value[field.name], field.dataType) for field in kind)
-        return reduce(or_, (test for test in tests if test is not None))
-    if _with_text_entries(kind.elementType) == kind.elementType:
+        fields = (field for field in kind if _has_object_list(field.dataType))
+        return reduce(or_, (_lacks_a_list(value[field.name], field.dataType) for field in fields))
+    if not _has_object_list(kind.elementType):
         return value.isNull()
     return value.isNull() | F.exists(value, lambda entry: _lacks_a_list(entry, kind.elementType))
 
 
+def _may_hold_a_list(json: Column) -> Column:
+    """False for error pages and for nearly all documents that were cut off, which need no second look."""
+    return json.contains("[") & F.right(F.btrim(json, F.lit(" \t\r\n")), F.lit(1)).isin("]", "}")
+
+
 def parse_payload(json: ColumnOrName, schema: str, *keys: str) -> Column:
     """Decode the member of a JSON document that the path ``keys`` leads to, as the DDL type ``schema``.
 
     The result is null if the text is not one whole JSON document, or if the member is missing or
     of another shape. Members that ``schema`` does not name are skipped without being built.
 
-    In a list of objects, any other entry counts as an object without members. Spark drops such a
-    list as a whole, so the few documents that come back without a list are decoded entry by entry.
+    In a list of structs or maps, an entry that is no object counts as one without members, even a
+    string that holds JSON. Spark drops such a list as a whole, so the few documents that come back
+    without a list are decoded entry by entry.
     """
     kind = DataType.fromDDL(schema)
-    if _with_text_entries(kind) == kind:
+    if not _has_object_list(kind):
         return _decode(as_column(json), kind, keys)
 
-    def mended(decoded: Column) -> Column:
-        return F.when(_lacks_a_list(decoded, kind), _decode_by_entry(as_column(json), kind, keys)).otherwise(decoded)
+    def parsed(text: Column) -> Column:
+        def mended(decoded: Column) -> Column:
+            is_suspect = _lacks_a_list(decoded, kind) & _may_hold_a_list(text)
+            return F.when(is_suspect, _decode_by_entry(text, kind, keys)).otherwise(decoded)
+
+        return using(_decode(text, kind, keys), mended)
 
-    return using(_decode(as_column(json), kind, keys), mended)
+    return using(as_column(json), parsed)
