@@ -77,6 +77,13 @@ class Folder:
         self._files.mkdirs(self._path)
         return self._files.makeQualified(self._path).toString()
 
+    def resolved(self) -> str:
+        """The full address on the file system that really holds the folder, behind any mount table."""
+        existing, missing = self._files.makeQualified(self._path), []
+        while not self._files.exists(existing) and existing.getParent() is not None:
+            existing, missing = existing.getParent(), [existing.getName(), *missing]
+        return "/".join([self._files.resolvePath(existing).toString().removesuffix("/"), *missing, ""])
+
     def discard(self) -> None:
         """Delete a scratch folder that this application made."""
         self._files.delete(self._path, True)

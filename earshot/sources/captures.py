@@ -4,20 +4,20 @@ The layout is ``<root>/<kind>/[any subfolders/]<capture_id>[.<extension>]``.
 
 Files are listed and read by executors. Spark's own file sources would hold the whole listing in
 one process and silently skip empty files, and an empty response is a capture like any other.
+The root means what it means to Spark; one that tasks cannot open raises ``UnreachableFolder``.
 """
 
 from __future__ import annotations
 
-import os
-import re
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.folders import Folder
+from earshot.locations import Location
 from earshot.session import parallel_tasks
 
 KINDS = ("reviews", "activity", "sentiment", "page")
@@ -27,40 +27,25 @@ _ENTRIES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 32
 
 
-def open_location(root: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system behind a path or URI as Spark writes it, and the path within it."""
-    root = root.rstrip("/")
-    local = re.sub(r"\Afile:(//)?", "", root)
-    if "://" not in local:
-        return fs.LocalFileSystem(), os.path.abspath(local)
-    return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", root))
-
-
-def _entries(files: fs.FileSystem, base: str, folder: str, recursive: bool) -> Iterator[dict[str, str | bool]]:
-    """A folder's visible entries, one at a time. Only an object store's folders are listed whole, one by one."""
-    if isinstance(files, fs.LocalFileSystem):
-        found = ((entry.name, entry.is_dir()) for entry in os.scandir(f"{base}/{folder}"))
-    else:
-        listed = files.get_file_info(fs.FileSelector(f"{base}/{folder}"))
-        found = ((info.base_name, not info.is_file) for info in listed)
-    for name, is_folder in found:
+def _entries(root: Location, folder: str, recursive: bool) -> Iterator[dict[str, str | bool]]:
+    """A folder's visible entries, one at a time."""
+    for name, is_folder in root.entries(folder):
         if name.startswith((".", "_")):
             continue
         if is_folder and recursive:
-            yield from _entries(files, base, f"{folder}/{name}", recursive)
+            yield from _entries(root, f"{folder}/{name}", recursive)
         else:
             yield {"path": f"{folder}/{name}", "is_file": not is_folder}
 
 
-def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
+def _open_folders(entries: DataFrame, root: Location, recursive: bool) -> DataFrame:
     """Replace every folder among ``entries`` by what it holds. Paths are relative to ``root``."""
-    files, base = open_location(root)
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(batch["is_file"])
             folders = (entry["path"] for entry in batch.to_pylist() if not entry["is_file"])
-            found = (entry for folder in folders for entry in _entries(files, base, folder, recursive))
+            found = (entry for folder in folders for entry in _entries(root, folder, recursive))
             while rows := list(islice(found, _ENTRIES_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
@@ -74,14 +59,14 @@ def list_captures(spark: SparkSession, root: str, kinds: Sequence[str] = KINDS)
     archive should use them, such as one per day. Names that start with ``.`` or ``_`` are hidden. A
     file that is not named by a number has a null id.
     """
-    files, base = open_location(root)
-    present = [kind for kind in kinds if files.get_file_info(f"{base}/{kind}").type == fs.FileType.Directory]
+    location, home = Location.of(spark, root), Folder(spark, root)
+    present = [kind for kind in kinds if home.holds(kind)]
     if not present:
         raise FileNotFoundError(f"{root} has none of the folders {', '.join(kinds)}")
     one_each = spark.range(len(present), numPartitions=len(present))
     kind_folders = one_each.select(F.lit(present)[F.col("id")].alias("path"), F.lit(False).alias("is_file"))
-    top_level = _open_folders(kind_folders, root, recursive=False)
-    entries = _open_folders(top_level.repartition(parallel_tasks(spark), "path"), root, recursive=True)
+    top_level = _open_folders(kind_folders, location, recursive=False)
+    entries = _open_folders(top_level.repartition(parallel_tasks(spark), "path"), location, recursive=True)
     return entries.where("is_file").select(
         "path",
         F.substring_index("path", "/", 1).alias("kind"),
@@ -94,17 +79,13 @@ def read_captures(listing: DataFrame, root: str) -> DataFrame:
 
     Bytes that are not UTF-8 become U+FFFD; nothing else is changed, line breaks included.
     """
-    files, base = open_location(root)
-
-    def content(path: str) -> bytes:
-        with files.open_input_stream(f"{base}/{path}", compression=None) as stream:
-            return stream.read()
+    location = Location.of(listing.sparkSession, root)
 
     def with_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _FILES_PER_BATCH):
                 part = batch.slice(start, _FILES_PER_BATCH)
-                contents = [content(path) for path in part["path"].to_pylist()]
+                contents = [location.read(path) for path in part["path"].to_pylist()]
                 bodies = pa.array([data.decode(errors="replace") for data in contents], pa.string())
                 sizes = pa.array([len(data) for data in contents], pa.int64())
                 yield part.append_column("body", bodies).append_column("n_bytes", sizes)

@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return tempfile.gettempdir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 @cache

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import uuid
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -42,6 +43,14 @@ def with_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession
     return session
 
 
+def with_mounted_default(spark: SparkSession, mount_point: str, target: Path) -> SparkSession:
+    """A session whose default file system is not the local one, but a mount table that leads to ``target``."""
+    name = uuid.uuid4().hex
+    links = {f"link.{mount_point}": target.as_uri(), "linkFallback": "file:///"}
+    mount_table = {f"fs.viewfs.mounttable.{name}.{key}": value for key, value in links.items()}
+    return with_settings(spark, {"fs.defaultFS": f"viewfs://{name}/", **mount_table})
+
+
 def after(**duration: float) -> datetime:
     return START + timedelta(**duration)
 
