@@ -35,9 +35,9 @@ from earshot.llm.arrays import as_binaries, bounds_of, flat_bytes, lengths_of, r
 from earshot.llm.corpus import whole_text
 from earshot.llm.perfect_hash import PerfectTable
 from earshot.llm.word_encoder import shared_encoder
+from earshot.locations import Location
 from earshot.operators.ordering import PLACE, along_groups
 from earshot.session import parallel_tasks
-from earshot.sources.captures import open_location
 from earshot.workspace import materialize, release
 
 _MANIFEST = "manifest.json"
@@ -67,15 +67,16 @@ class TokenStore:
     keys_folder: str = field(default_factory=lambda: f"keys/{uuid.uuid4().hex}")
 
     @classmethod
-    def open(cls, folder: str) -> TokenStore:
-        """Open a finished store. This and ``get`` need no Spark session, so a data loader can use them."""
-        files, base = open_location(folder)
-        with files.open_input_file(f"{base}/{_MANIFEST}") as manifest:
-            return cls(**json.loads(manifest.read()) | {"folder": folder})
+    def open(cls, folder: str, spark: SparkSession | None = None) -> TokenStore:
+        """Open a finished store, at the place that ``folder`` means to the session.
+
+        This and ``get`` need no session, so a data loader can use them. A folder without a scheme is then local.
+        """
+        location = Location.of(spark, folder) if spark else Location.parse(folder)
+        return cls(**json.loads(location.read(_MANIFEST)) | {"folder": str(location)})
 
     def _file(self, name: str) -> pa.NativeFile:
-        files, base = open_location(self.folder)
-        return files.open_input_file(f"{base}/{name}")
+        return Location.parse(self.folder).open(name)
 
     def _layout(self, table: int) -> PerfectTable:
         return PerfectTable(self.table_sizes[table], _LOCATION)
@@ -148,10 +149,7 @@ class TokenStore:
 def _write_file(folder: str, kind: str, content: bytes) -> str:
     """Write a file under a name that no other attempt uses, and return that name."""
     name = f"{kind}/{uuid.uuid4().hex}.bin"
-    files, base = open_location(folder)
-    files.create_dir(f"{base}/{kind}")
-    with files.open_output_stream(f"{base}/{name}") as stream:
-        stream.write(content)
+    Location.parse(folder).write(name, content)
     return name
 
 
@@ -221,9 +219,12 @@ def write_token_store(
     they all fit, else four. A null or empty text is stored as ``end_id`` alone. Every row is
     stored: null ids first, and rows with one id as its copies 1, 2 and so on, in the order of a
     hash of their texts. A folder that holds a finished store is refused; after a failed run, the
-    same call starts again. Only one row per file is collected.
+    same call starts again. ``folder`` means what it means to Spark, and is refused if tasks cannot
+    open it. An empty table gives an empty store, other columns are ignored, and only one row per
+    file is collected.
     """
     spark = docs.sparkSession
+    folder = str(Location.of(spark, folder))
     if Folder(spark, folder).holds(_MANIFEST):
         raise FileExistsError(f"{folder} already holds a token store")
     store = TokenStore(folder, "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4")

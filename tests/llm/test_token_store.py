@@ -14,6 +14,7 @@ from earshot.llm.corpus import read_documents
 from earshot.llm.perfect_hash import PerfectTable
 from earshot.llm.token_store import TokenStore, write_token_store
 from earshot.llm.word_encoder import tokenizer_file
+from tests.building import with_mounted_default
 from tests.comparing import data_folder
 from tests.llm.corpora import ODD_ROWS, corpus, prose, with_clashing_columns
 
@@ -89,3 +90,11 @@ def test_the_query_reports_places_and_checksums(spark, tokenizer):
         expected.append((doc.doc_id, start, len(ids) // 4, zlib.crc32(ids)))
         start += len(ids) // 4
     assert sorted(map(tuple, plans.stored_token_ids(spark, data_dir).collect())) == expected
+
+
+def test_shards_and_manifest_go_to_the_sessions_default_file_system(spark, tmp_path, tokenizer):
+    session = with_mounted_default(spark, "/mounted-store", tmp_path)
+    write_token_store(corpus(session, [(1, "one"), (2, "two words")]), "/mounted-store/tokens", tokenizer, 2)
+    assert {entry.name for entry in (tmp_path / "tokens").glob("[!.]*")} == {"shards", "index", "keys", "manifest.json"}
+    store = TokenStore.open("/mounted-store/tokens", session)
+    assert sorted(row.n_tokens for row in store.read(store.keys(session)).collect()) == [2, 3]
