@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.dashboard import activity, sentiment
+from earshot.jobs.csv_delivery import CsvDelivery
 from earshot.jobs.dashboard_exports import export_daily_mentions, export_latest_mentions, export_sentiment
 from earshot.jobs.run_archive import RunArchive
 from earshot.jobs.stores import ActivityStore, CardArchive
@@ -45,6 +46,15 @@ def dashboard_run_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.summary()
 
 
+def dashboard_csv_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver every run as its own three CSV files, and read each cell back; sentiment shares come as numbers."""
+    delivery = CsvDelivery(spark, scratch_path(spark, "csv-delivery"))
+    delivery.deliver(_runs(spark, data_dir))
+    is_share, text = F.expr("file = 'sentiment' AND record > 0 AND col > 0 AND value <> ''"), F.col("value")
+    typed = {"value": F.when(~is_share, text), "share": F.when(is_share, text.cast("double"))}
+    return delivery.cells().withColumns(typed)
+
+
 def daily_mentions_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's Daily mentions table with every point on its own date, which is right for ragged series too."""
     return main_sources_table(activity.align_by_date(_runs(spark, data_dir)), ["run_id", "days"], fill=0)

@@ -1,6 +1,6 @@
 """The results of ``earshot.plans.dashboard`` in DuckDB's SQL, as far as they need no HTML parser."""
 
-from earshot.plans.shared_sql import ACTIVITY, SHARES, main_sources
+from earshot.plans.shared_sql import ACTIVITY, SHARES, entries, json_list, main_sources
 
 DAILY_MENTIONS_EXPORT = f"""
 WITH {ACTIVITY}
@@ -63,3 +63,28 @@ readings AS (
 SELECT run_id, source, search_id, net, lag(run_id) OVER w AS previous_run_id, lag(net) OVER w AS previous_net
 FROM readings WINDOW w AS (PARTITION BY search_id, source ORDER BY started_at, run_id)
 """
+
+# The cells of the daily and sentiment files that ``dashboard_csv_delivery`` reads back.
+DELIVERED_WIDGET_CELLS = f"""
+WITH {ACTIVITY}, {SHARES},
+records AS (
+    SELECT run_id, 'daily' AS file, 0 AS record,
+           ['days']
+           || list(if(source IN ('TWITTER_GRID', 'INSTAGRAM_GRID'), source[:-6], source) ORDER BY source_pos)
+           || ['ALL SOURCES'] AS texts,
+           []::DOUBLE[] AS numbers
+    FROM series GROUP BY run_id
+    UNION ALL
+    SELECT run_id, 'daily', pos + 1,
+           [days] || list(mentions::VARCHAR ORDER BY source_pos) || [sum(mentions)::VARCHAR], []
+    FROM cells GROUP BY run_id, pos, days
+    UNION ALL
+    SELECT run_id, 'sentiment', 0, ['Sentiment', 'Positive', 'Neutral', 'Negative'], []
+    FROM runs WHERE {json_list("sentiment_json", "$.query1")} IS NOT NULL
+    UNION ALL
+    SELECT run_id, 'sentiment', pos + 1, [Sentiment, NULL, NULL, NULL], [NULL, Positive, Neutral, Negative] FROM shares
+)
+SELECT run_id, strftime(timezone(tz, timezone('UTC', started_at)), '%Y%m%d-%H%M%S') AS run_tag, file, record, col,
+       if(numbers[col + 1] IS NULL, coalesce(text, ''), NULL) AS value, numbers[col + 1] AS share
+FROM (SELECT *, {entries("texts", "col", "text")} FROM records) JOIN sound_runs USING (run_id) JOIN runs USING (run_id)
+"""
