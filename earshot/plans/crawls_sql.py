@@ -161,3 +161,61 @@ SELECT product_id, crawl_id, review_id, previous_crawl_id,
 FROM later FULL JOIN earlier USING (product_id, crawl_id, review_id, previous_crawl_id)
 WHERE later.content IS DISTINCT FROM earlier.content
 """
+
+INCREMENTAL_REVIEW_CRAWL = f"""
+WITH RECURSIVE {RESPONSES},
+turns AS (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY crawl_id) AS turn
+    FROM (SELECT DISTINCT product_id, crawl_id FROM review_pages)
+),
+listed AS MATERIALIZED (
+    SELECT product_id, crawl_id, page_offset, total, n_rows, [item ->> 'Id' FOR item IN items] AS ids FROM crawl_pages
+),
+walk(product_id, turn, page_offset, expected, collected, stored, seen, outcome) AS (
+    SELECT DISTINCT product_id, 0, 0::BIGINT, NULL::BIGINT, 0::BIGINT, []::VARCHAR[], []::VARCHAR[], 'exhausted'
+    FROM turns
+    UNION ALL
+    SELECT product_id, turn, page_offset, if(page_offset = 0, total, expected) AS wanted, collected + n_rows,
+           stored, list_distinct(list_concat(seen, ids)),
+           CASE WHEN n_rows IS NULL OR wanted IS NULL THEN 'failed'
+                WHEN list_has_any(ids, stored) THEN 'caught_up'
+                WHEN n_rows = 0 OR collected + n_rows >= wanted THEN 'exhausted' END
+    FROM (
+        SELECT product_id, expected, turn + (outcome NOTNULL)::INT AS turn,
+               if(outcome ISNULL, page_offset + 30, 0) AS page_offset, if(outcome ISNULL, collected, 0) AS collected,
+               if(outcome IN ('caught_up', 'exhausted'), walk.seen, walk.stored) AS stored,
+               if(outcome = 'failed', walk.stored, walk.seen) AS seen
+        FROM walk
+    ) JOIN turns USING (product_id, turn) LEFT JOIN listed USING (product_id, crawl_id, page_offset)
+)
+SELECT product_id, crawl_id, outcome, page_offset // 30 + 1 AS offsets,
+       if(outcome = 'failed', 0, len(seen) - len(stored)) AS new_reviews, len(stored) + new_reviews AS stored_reviews
+FROM walk JOIN turns USING (product_id, turn) WHERE outcome NOTNULL
+"""
+
+RECRAWL_SCHEDULE = f"""
+WITH {RESPONSES},
+totals AS (
+    SELECT *, CASE WHEN json_valid(json) THEN json END -> '$.BatchedResults.q0.TotalResults' AS member
+    FROM unwrapped WHERE page_offset = 0
+),
+readings AS (
+    SELECT *, TRY_CAST(member AS BIGINT) AS total FROM totals WHERE json_type(member) IN ('BIGINT', 'UBIGINT')
+    QUALIFY capture_id = max(capture_id) OVER (PARTITION BY product_id, crawl_id)
+),
+rises AS (
+    SELECT *, total - lag(total) OVER (PARTITION BY product_id ORDER BY started_at, capture_id) AS rise FROM readings
+),
+grown AS (
+    SELECT product_id, count(total) AS readings, last(total ORDER BY started_at, capture_id) AS last_total,
+           max(started_at) AS last_read_at, coalesce(sum(rise) FILTER (rise > 0), 0)::BIGINT AS growth,
+           date_diff('microsecond', min(started_at), max(started_at)) / 86400e6 AS span
+    FROM products LEFT JOIN rises USING (product_id) GROUP BY ALL
+)
+SELECT * EXCLUDE (span),
+       CASE WHEN readings < 2 THEN 1 WHEN growth = 0 THEN 30
+            ELSE least(greatest(floor(span / growth), 1), 30) END::INT AS wait_days,
+       last_read_at::DATE + wait_days AS next_crawl_on,
+       next_crawl_on ISNULL OR next_crawl_on <= (SELECT max(started_at)::DATE FROM review_pages) AS due
+FROM grown
+"""
