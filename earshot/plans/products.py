@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.feed import brands, sketches
+from earshot.operators.batches import successive_batches
 from earshot.reviews import insights
 from earshot.reviews.request import in_locale
+from earshot.reviews.search_index import ReviewIndex
+from earshot.session import parallel_tasks
 from earshot.sources.tables import read_table
+from earshot.workspace import scratch_path
 
 
 def _talk_and_catalogue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -24,6 +28,14 @@ def product_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.product_leaderboard(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "products"))
 
 
+def review_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirty most relevant reviews for each saved keyword, from a full-text index built in two batches."""
+    index = ReviewIndex(spark, scratch_path(spark, "review-index"), buckets=parallel_tasks(spark))
+    for batch in successive_batches(read_table(spark, data_dir, "reviews", spread=True), "review_id", 2):
+        index.add(batch, read_table(spark, data_dir, "stop_words"))
+    return index.search(read_table(spark, data_dir, "saved_searches"))
+
+
 def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words most typical of each product's bad US-English reviews."""
     reviews = in_locale(read_table(spark, data_dir, "reviews", spread=True))

@@ -118,3 +118,25 @@ SELECT review_id, product_id, rating, count(*) FILTER (ts >= submitted_at - INTE
 FROM reviews LEFT JOIN products USING (product_id) LEFT JOIN post_tokens ON token = lower(model) AND ts < submitted_at
 GROUP BY ALL
 """
+
+REVIEW_SEARCH_INDEX = f"""
+WITH postings AS (
+    SELECT review_id, product_id, term, count(*) AS f
+    FROM (SELECT *, unnest(list_concat({words("title")}, {words("review_text")})) AS term FROM reviews)
+    WHERE {IS_TERM} GROUP BY ALL
+),
+lengths AS (SELECT review_id, sum(f) AS length FROM postings GROUP BY ALL),
+totals AS (SELECT count(*) AS n_reviews, avg(length) AS mean_length FROM lengths),
+holders AS (SELECT term, count(*) AS n FROM postings GROUP BY ALL),
+asked AS (SELECT DISTINCT search_id, unnest({words("keyword")}) AS term FROM saved_searches),
+matches AS (
+    SELECT search_id, review_id, product_id,
+           sum(ln(1 + (n_reviews - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * length / mean_length)) AS score
+    FROM asked JOIN postings USING (term) JOIN holders USING (term) JOIN lengths USING (review_id), totals
+    GROUP BY ALL
+)
+SELECT search_id, review_id,
+       row_number() OVER (PARTITION BY search_id ORDER BY round(score, 9) DESC, review_id)::INT AS rank,
+       product_id, score, count(*) OVER (PARTITION BY search_id) AS total_hits
+FROM matches QUALIFY rank <= 30
+"""

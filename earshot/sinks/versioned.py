@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,10 +73,11 @@ class VersionedTable:
     """A Parquet table whose parts are replaced atomically.
 
     ``layout`` is the SQL expression that gives a row's part. A table keeps the one it was created with.
+    Each file is ordered by the columns ``sorted_by``, so that filters on them skip row groups.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, layout: str):
-        self._spark, self._path, self._first_layout = spark, path, layout
+    def __init__(self, spark: SparkSession, path: str, schema: str, layout: str, sorted_by: Sequence[str] = ()):
+        self._spark, self._path, self._first_layout, self._sorted_by = spark, path, layout, sorted_by
         self._schema = StructType.fromDDL(schema)
         self._versions = Folder(spark, f"{path}/versions")
         self._number = max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
@@ -120,7 +121,8 @@ class VersionedTable:
         folder = f"data/{self._current()['number'] + 1:010d}-{uuid.uuid4().hex[:8]}"
         laid_out = rows.to(self._schema).withColumn("part", self._part())
         # Rebalancing gathers each part into few files and still splits a hot one over many tasks.
-        laid_out.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self._path}/{folder}")
+        gathered = laid_out.hint("rebalance", "part").sortWithinPartitions("part", *self._sorted_by)
+        gathered.write.partitionBy("part").parquet(f"{self._path}/{folder}")
         return {inner.rpartition("=")[2]: inner for inner in self._inside(folder)}
 
     def _publish(self, version: dict[str, Any], notes: dict[str, Any]) -> None:
