@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from earshot.feed.panels import daily_counts
 from earshot.feed.search import Search
 from earshot.jobs.capture_table import load_captures
+from earshot.jobs.crawl_plan import WorkList
+from earshot.jobs.csv_delivery import CsvDelivery
 from earshot.jobs.dashboard_exports import export_daily_mentions, export_latest_mentions, export_sentiment
+from earshot.jobs.incremental_crawl import IncrementalCrawler
 from earshot.jobs.review_crawl import archive_transport, export_crawls
 from earshot.jobs.review_files import export_review_files
 from earshot.jobs.run_archive import RunArchive
@@ -23,8 +26,10 @@ from earshot.models.sentiment import label_feed
 from earshot.operators.daily_table import daily_table
 from earshot.plans.catalog import QUERIES
 from earshot.reviews.request import LOCALE, for_products
+from earshot.reviews.search_index import ReviewIndex
 from earshot.session import build_session, local_session
 from earshot.sinks.exports import write_csv, write_table
+from earshot.sources.fetch import Transport
 from earshot.sources.tables import read_table, stream_table
 from earshot.sources.transports import http_transport
 from earshot.streaming.backfill import backfill, resume_backfill
@@ -75,15 +80,48 @@ class Commands:
         result = QUERIES[self.args.name](self.spark, self.args.data)
         return write_table(result, f"{self.args.out}/{self.args.name}") if self.args.out else result
 
-    def crawl(self) -> DataFrame:
-        """Crawl a live review service and export the Reviews table; prints the failed crawls."""
-        args, products = self.args, self._table("products")
+    def _live_crawls(self, products: DataFrame) -> tuple[DataFrame, Transport]:
+        args = self.args
         wanted = for_products(products, args.product) if args.product else products
         crawls = wanted.select("product_id", F.lit(args.crawl_id).cast("bigint").alias("crawl_id"))
         secrets = {name: os.environ[variable] for name, variable in args.secret}
-        transport = http_transport(secrets, concurrency=args.concurrency)
+        return crawls, http_transport(secrets, concurrency=args.concurrency)
+
+    def crawl(self) -> DataFrame:
+        """Crawl a live review service and export the Reviews table; prints the failed crawls."""
+        args, products = self.args, self._table("products")
+        crawls, transport = self._live_crawls(products)
         return export_crawls(crawls, products, transport, args.out, base_url=args.url, locale=args.locale).failures
 
+    def plan_crawls(self) -> DataFrame:
+        """Replace the work list by the products that are due for a crawl; prints them."""
+        captures, products = self._table("review_pages"), self._table("products")
+        return WorkList(self.spark, self.args.out).plan(captures, products).where("due")
+
+    def crawl_new(self) -> DataFrame:
+        """Add a live service's new reviews to the store, reading only until stored ones appear; prints the outcomes."""
+        args, crawler = self.args, IncrementalCrawler(self.spark, self.args.out)
+        products = WorkList(self.spark, args.out).read() if args.due else self._table("products")
+        crawler.run(*self._live_crawls(products), base_url=args.url, locale=args.locale)
+        return crawler.crawls().where(F.col("crawl_id") == args.crawl_id)
+
+    def recrawl_new(self) -> DataFrame:
+        """Fill the store of crawl-new from the recorded crawls, offline; prints the outcomes."""
+        captures, crawler = self._table("review_pages"), IncrementalCrawler(self.spark, self.args.out)
+        crawler.run(captures, archive_transport(captures))
+        return crawler.crawls()
+
+    def index_reviews(self) -> DataFrame:
+        """Add new reviews to the full-text index; prints the best review of each saved search."""
+        index = ReviewIndex(self.spark, self.args.out, self.args.buckets)
+        index.add(self._table("reviews"), self._table("stop_words"))
+        return index.search(self._table("saved_searches"), k=1)
+
+    def find_reviews(self) -> DataFrame:
+        """Print the indexed reviews that are most relevant to some words."""
+        asked = self.spark.range(1).select(F.col("id").alias("search_id"), F.lit(self.args.words).alias("keyword"))
+        return ReviewIndex(self.spark, self.args.index).search(asked, self.args.rows).drop("search_id").orderBy("rank")
+
     def recrawl(self) -> DataFrame:
         """Rerun the recorded crawls offline and export the Reviews table; prints the failed crawls."""
         captures, products = self._table("review_pages"), self._table("products")
@@ -120,6 +158,13 @@ class Commands:
         archive.export(run_tag, self.args.out)
         return archive.summary().where(F.col("run_tag") == run_tag)
 
+    def deliver_runs(self) -> DataFrame:
+        """Write every dashboard run as its own three CSV files; prints the runs that stopped early."""
+        delivery = CsvDelivery(self.spark, self.args.out)
+        deliver = delivery.resume if self.args.new else delivery.deliver
+        deliver(self._table("dashboard_runs"))
+        return delivery.stopped_runs()
+
     def report(self) -> DataFrame:
         """Publish the four panels of one search."""
         search = Search(self.args.keyword, self.args.country, self.args.language)
@@ -179,15 +224,24 @@ def build_parser() -> argparse.ArgumentParser:
     option("name", choices=QUERIES, metavar="NAME", help="see --list")
     option("--out", help="write the result as Parquet to OUT/NAME")
 
-    option = command(Commands.crawl)
-    option("--url", required=True, help="the service's address, without a query")
-    option("--crawl-id", required=True, type=int, help="give an earlier id to resume that crawl")
-    option("--product", action="append", help="a product to crawl; may be repeated (default: all)")
-    option("--locale", default=LOCALE)
-    option("--concurrency", type=int, default=4, help="most requests in flight at once")
-    option("--secret", action="append", nargs=2, default=[], metavar=("PARAM", "VARIABLE"), help="from the environment")
-
+    crawl_options = command(Commands.crawl), command(Commands.crawl_new)
+    for option in crawl_options:
+        option("--url", required=True, help="the service's address, without a query")
+        option("--crawl-id", required=True, type=int, help="give an earlier id to resume that crawl")
+        option("--product", action="append", help="a product to crawl; may be repeated (default: all)")
+        option("--locale", default=LOCALE)
+        option("--concurrency", type=int, default=4, help="most requests in flight at once")
+        option("--secret", action="append", nargs=2, default=[], metavar=("PARAM", "ENV"), help="from the environment")
+    crawl_options[1]("--due", action="store_true", help="crawl only the work list that plan-crawls left in OUT")
+
+    command(Commands.plan_crawls)
     command(Commands.recrawl)
+    command(Commands.recrawl_new)
+
+    command(Commands.index_reviews)("--buckets", type=int, default=256, help="parts of a new index (default: 256)")
+    option = command(Commands.find_reviews, writes=False)
+    option("words")
+    option("--index", required=True, help="the results folder of index-reviews")
 
     option = command(Commands.export_files)
     option("captures", help="folder that holds reviews/<capture_id>.json")
@@ -196,6 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.load_captures)("captures", help="folder that holds <kind>/<capture_id>.<extension>")
     command(Commands.export_dashboard)("--strict", action="store_true", help="fail on any incomplete card")
     command(Commands.archive_runs)("--again", action="store_true", help="also replace runs that are stored already")
+    command(Commands.deliver_runs)("--new", action="store_true", help="skip the runs that are delivered already")
     command(Commands.export_run)("--tag", help="yyyyMMdd-HHmmss (default: the latest)")
 
     option = command(Commands.report)

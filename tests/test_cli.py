@@ -8,7 +8,10 @@ import pytest
 
 import earshot
 from earshot.cli import main
-from tests.building import csv_rows
+from earshot.jobs.crawl_plan import WorkList
+from earshot.jobs.incremental_crawl import IncrementalCrawler
+from earshot.sources.fetch import Response, Transport
+from tests.building import csv_rows, listing, response, rows_of
 from tests.comparing import data_folder
 
 
@@ -38,6 +41,7 @@ def test_queries_can_be_listed_and_saved(spark, run, folder):
         ("report Zelvano --country USA --language en --tag 20240101-000000", "top_terms/run_tag=20240101-000000"),
         ("export-dashboard", "sentiment"),
         ("archive-runs", "stopped_runs"),
+        ("deliver-runs", "stopped_runs"),
     ],
 )
 def test_jobs_write_into_the_results_folder(run, folder, command, export):
@@ -52,6 +56,20 @@ def test_one_command_exports_the_three_tables_of_the_latest_run(run, folder):
     assert all(export.name.removeprefix("run_tag=") in printed for export in exports)
 
 
+def test_a_scheduled_crawl_takes_the_products_that_the_plan_found_due(spark, run, folder, monkeypatch):
+    page = response([listing()], total=1)
+    monkeypatch.setattr("earshot.cli.http_transport", lambda *_, **__: Transport(lambda *_: Response(200, page)))
+    run("plan-crawls", "--out", folder)
+    run("crawl-new", "--due", "--url", "https://reviews.example.com", "--crawl-id", "7", "--out", folder)
+    due = rows_of(WorkList(spark, folder).read(), "product_id")
+    assert due and rows_of(IncrementalCrawler(spark, folder).reviews(), "product_id") == due
+
+
+def test_indexed_reviews_can_be_found_by_any_words(run, folder):
+    run("index-reviews", "--buckets", "4", "--out", folder)
+    assert "|   1|prd" in run("find-reviews", "Battery life", "--index", folder)
+
+
 def test_a_stream_takes_over_from_its_backfill(run, folder):
     command = ["stream", "daily-mentions", "--inbox", f"{folder}/inbox", "--out", folder]
     backfilled = run(*command, "--backfill", "2")
