@@ -22,26 +22,41 @@ from earshot.functions.text import strip_text
 from earshot.operators.faults import OnError, first_fault, handle_faults
 
 # HTML's void elements, which have neither content nor an end tag.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-
-_MARKUP = re.compile(
-    r"""
-      <!-- .*? (?: --!?> | \Z )                                     # a comment
-    | < ( (script|style)(?=[\s/>]) | /?[a-z][^\s/>]*+ )             # or a tag: its name,
-        ( (?: [^>=]+ | =\s*(?:"[^"]*"|'[^']*')? )*+ ) >             # its attributes,
-        (?(2) (?: (?<=/>) | .*? (?= </\2[\s/>] | \Z ) ) )           # and the code that it opens
-    | </?[a-z] .*                                                   # or a tag that never ends
-    | <[/!?] [^>]* >?                                               # or a declaration
-    """,
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
+VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
+def markup_pattern(*opaque_tags: str) -> re.Pattern[str]:
+    """Splits a page into texts, each followed by a tag's name, a group to ignore and the tag's attributes.
+
+    The name is None for comments and declarations. Whatever the ``opaque_tags`` enclose is skipped.
+    """
+    return re.compile(
+        rf"""
+          <!-- .*? (?: --!?> | \Z )                                     # a comment
+        | < ( ({"|".join(opaque_tags)})(?=[\s/>]) | /?[a-z][^\s/>]*+ )  # or a tag: its name,
+            ( (?: [^>=]+ | =\s*(?:"[^"]*"|'[^']*')? )*+ ) >             # its attributes,
+            (?(2) (?: (?<=/>) | .*? (?= </\2[\s/>] | \Z ) ) )           # and the code that it opens
+        | </?[a-z] .*                                                   # or a tag that never ends
+        | <[/!?] [^>]* >?                                               # or a declaration
+        """,
+        re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    )
+
+
+_MARKUP = markup_pattern("script", "style")
+
+
+def tag_attributes(text: str) -> tuple[dict[str, str], bool]:
+    """A start tag's attributes as written, by their names in lower case, and whether the tag closes itself."""
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(text)}
+    return values, _ATTRIBUTE.sub(" ", text).endswith("/")
+
+
 def _read_attributes(text: str) -> tuple[list[str], bool]:
     """A start tag's classes, and whether it closes itself."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(text)}
-    return unescape(values.get("class", "")).split(), _ATTRIBUTE.sub(" ", text).endswith("/")
+    values, closes_itself = tag_attributes(text)
+    return unescape(values.get("class", "")).split(), closes_itself
 
 
 def _page_records(
@@ -71,7 +86,7 @@ def _page_records(
             if name == tag and (css_class is None or css_class in classes):
                 records.append({})
                 open_records.append(records[-1])
-            if not closes_itself and name not in _VOID_TAGS:
+            if not closes_itself and name not in VOID_TAGS:
                 continue
         closed = None
         while open_count[name] and closed != name:
