@@ -1,4 +1,4 @@
-"""Ready-made queries that apply each corpus operator to the whole ``documents`` table of a data folder."""
+"""Ready-made queries that apply each corpus operator to the whole tables of a data folder."""
 
 from __future__ import annotations
 
@@ -11,14 +11,17 @@ from earshot.llm.corpus import in_fold, read_benchmark, read_documents, whole_te
 from earshot.llm.decontamination import find_leaks, flag_contaminated
 from earshot.llm.exact_dedup import DigestIndex
 from earshot.llm.language_id import identify_language, learn_profiles
+from earshot.llm.lexical_search import LexicalIndex
 from earshot.llm.line_dedup import remove_repeated_lines
 from earshot.llm.lm_scoring import score_documents
+from earshot.llm.main_text import extract_main_text
 from earshot.llm.minhash import MinHash
 from earshot.llm.near_dedup import near_duplicate_groups
 from earshot.llm.secret_scan import BASE_RULES, SecretLedger
 from earshot.llm.sharding import document_size, shard_documents, write_shards
 from earshot.llm.token_store import TokenStore, write_token_store
 from earshot.llm.word_encoder import tokenizer_file
+from earshot.sources.tables import read_table
 from earshot.workspace import scratch_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -46,7 +49,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     folder = scratch_path(spark, "token-store")
     tokenizer = Tokenizer.from_file(tokenizer_file(WORD_VOCABULARY, tokenizer_dir))
     write_token_store(_texts(spark, data_dir), folder, tokenizer, end_id=2)
-    store = TokenStore.open(folder)
+    store = TokenStore.open(folder, spark)
     return store.read(store.keys(spark)).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -122,3 +125,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a model learned from six sevenths of the documents; the rest is held out."""
     return score_documents(_texts(spark, data_dir).withColumn("held_out", in_fold(2, 7)), ~F.col("held_out"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, without its menus, adverts and other furniture."""
+    return extract_main_text(read_table(spark, data_dir, "pages", spread=True))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the documents, and return the ten that match each item of the benchmark best."""
+    index = LexicalIndex.build(_texts(spark, data_dir), scratch_path(spark, "lexical-index"))
+    return index.search(read_benchmark(spark, data_dir), k=10)

@@ -1,4 +1,4 @@
-"""The results of the corpus queries that SQL can state, for DuckDB over a view ``documents``."""
+"""The results of the corpus queries that SQL can state, for DuckDB over views named like the tables."""
 
 EXACT_DUPLICATES = r"""
 WITH digests AS (
@@ -49,3 +49,30 @@ SELECT doc_id, coalesce(any_value(n_shingles), 0) AS n_shingles, min(reached) AS
 FROM reach LEFT JOIN sizes USING (doc_id)
 GROUP BY doc_id
 """
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+))"""
+
+BENCHMARK_NEIGHBOURS = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, sum(tf) AS n FROM postings GROUP BY ALL
+), totals AS (
+    SELECT count(*) AS n_documents, sum(n) AS n_terms FROM lengths
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * any_value(n_documents) + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, totals GROUP BY term
+), asked AS (
+    SELECT DISTINCT item_id, {_TERMS} AS term FROM benchmark
+), scores AS (
+    SELECT item_id, doc_id,
+           sum(weight * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * n_documents // n_terms))))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id), totals
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -13,12 +13,17 @@ from tests.llm.corpora import physical_plan
 
 @pytest.mark.parametrize(
     "query, sql",
-    [(plans.exact_duplicates, plans_sql.EXACT_DUPLICATES), (plans.near_duplicates, plans_sql.NEAR_DUPLICATES)],
-    ids=["exact", "near"],
+    [
+        (plans.exact_duplicates, plans_sql.EXACT_DUPLICATES),
+        (plans.near_duplicates, plans_sql.NEAR_DUPLICATES),
+        (plans.benchmark_neighbours, plans_sql.BENCHMARK_NEIGHBOURS),
+    ],
+    ids=["exact", "near", "neighbours"],
 )
 def test_query_matches_its_sql(spark, query, sql):
     data_dir, connection = data_folder("sf0.01"), duckdb.connect()
-    connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+    for name in ("documents", "benchmark"):
+        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     assert_same_table(query(spark, data_dir).toArrow(), connection.sql(sql).to_arrow_table())
 
 
