@@ -23,6 +23,7 @@ from earshot.operators.ordering import top_k
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
+DOCUMENT_SIZE = 400
 
 _BLANK = ord(" ")
 _POINT_BITS = 21
@@ -87,19 +88,25 @@ class LanguageProfiles:
             ranks[np.searchsorted(grams, self.ranked[language]), column] = np.arange(len(self.ranked[language]))
         return languages, grams, ranks
 
-    def closest(self, text: str, document_size: int) -> tuple[str, float]:
-        """The language at the least distance, and 1 less the share of the greatest possible distance."""
+    def scores(self, text: str, document_size: int = DOCUMENT_SIZE) -> np.ndarray | None:
+        """For the languages in order, 1 less the share of the greatest possible distance; None without letters."""
         grams, counts = _count_ngrams(text, self._letters)
         if not (len(grams) and self.ranked):
-            return UNDETERMINED, 0.0
+            return np.zeros(0) if len(grams) else None
         profile = grams[np.argsort(-counts, kind="stable")[:document_size]]
-        languages, known, ranks = self._table
+        _, known, ranks = self._table
         rows = np.searchsorted(known, profile) % len(known)
         own_ranks = np.flatnonzero(known[rows] == profile)
         out_of_place = np.minimum(np.abs(ranks[rows[own_ranks]] - own_ranks[:, None]), self.size)
         distances = out_of_place.sum(axis=0) + self.size * (len(profile) - len(own_ranks))
-        best = distances.argmin()
-        return languages[best], 1 - distances[best] / (self.size * len(profile))
+        return 1 - distances / (self.size * len(profile))
+
+    def closest(self, text: str, document_size: int) -> tuple[str, float]:
+        """The language at the least distance, and its score."""
+        scores = self.scores(text, document_size)
+        if scores is None or not self.ranked:
+            return UNDETERMINED, 0.0
+        return self._table[0][scores.argmax()], scores.max()
 
 
 def learn_profiles(labelled: DataFrame, size: int = 1000) -> LanguageProfiles:
@@ -128,11 +135,12 @@ def learn_profiles(labelled: DataFrame, size: int = 1000) -> LanguageProfiles:
     return LanguageProfiles(ranked, size)
 
 
-def identify_language(docs: DataFrame, profiles: LanguageProfiles, document_size: int = 400) -> DataFrame:
+def identify_language(docs: DataFrame, profiles: LanguageProfiles, document_size: int = DOCUMENT_SIZE) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1, by the ``document_size`` most frequent n-grams of the whole text.
 
     A text that is null or has no letter gets ``und`` and 0, as do all if no language was learned.
     Of equally close languages the first in the alphabet wins. Each row is judged alone, without a shuffle.
+    The two results replace any columns of their names, and an empty table gives an empty one.
     """
 
     def identify(texts: pa.Array) -> list[pa.Array]:
