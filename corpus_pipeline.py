@@ -8,6 +8,7 @@ read whole, and an empty table gives an empty table.
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,52 +16,45 @@ from pyspark.sql import functions as F
 from earshot.llm import byte_bpe
 from earshot.llm.corpus import packed, read_benchmark, read_documents, unpacked, whole_text
 from earshot.llm.decontamination import drop_contaminated, find_leaks
-from earshot.llm.language_id import keep_identified, learn_profiles
+from earshot.llm.language_filter import keep_known_languages, learn_filter
 from earshot.llm.line_dedup import remove_repeated_lines
 from earshot.llm.minhash import MinHash
 from earshot.llm.near_dedup import drop_near_duplicates
 from earshot.llm.plans import multilingual_tokenizer
-from earshot.session import build_session
-from earshot.workspace import materialize, release
+from earshot.session import build_session, overridden
+from earshot.workspace import materialize, materialize_measured, release
 
-# A document goes if its n-grams are, on average, more than two fifths of a profile out of place.
-MIN_LANGUAGE_SCORE = 0.6
 # By the last stage the executors' heaps have grown to their limit, which leaves Python little room.
 _WORD_MEMORY_BYTES = 12 << 20
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Each task holds several copies of an Arrow batch outside the JVM's heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
-
-def _prefer_small_batches(spark: SparkSession) -> None:
-    """Unless the session has its own limit. Each task holds several copies of a batch outside the JVM's heap."""
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "1m")
+_log = logging.getLogger(__name__)
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are written in none of them.
+    """Learn the languages from the labelled documents, and drop those that are clearly written in none of them.
 
     A text that is null, empty or without letters goes. Rows are judged one by one on their text, so
-    repeated rows fare alike and a null ``lang`` or id is no fault. If no language can be learned, as
-    when no row is labelled, there is no ground to reject a text with letters, and all those stay.
+    repeated rows fare alike and a null ``lang`` or id is no fault. If too few rows are labelled to
+    show what genuine text scores, all texts with letters stay. What goes is logged as a warning.
     """
-    _prefer_small_batches(spark)
-    profiles = learn_profiles(docs)
-    if not profiles.ranked:
-        return docs.where(whole_text().rlike(r"\p{L}"))
-    return keep_identified(docs, profiles, MIN_LANGUAGE_SCORE)
+    with overridden(spark, _SMALL_BATCHES):
+        return keep_known_languages(docs, learn_filter(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated runs of lines, and the documents of which that leaves only white space.
 
     A text that loses nothing stays, even if it is null or empty. The copy with the smallest id is
-    the first, with null last, and rows alike in id and text fare alike. ``n_chars`` is counted anew.
+    the first, with null last, and rows alike in id and text fare alike. Any ``n_chars`` is counted anew.
     """
     # Packing protects any column of the documents that is named like the operator's report.
     texts = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     cleaned = remove_repeated_lines(texts.withColumn("doc", F.col("doc").withField("text", F.lit(""))))
     left = cleaned.where((F.size("removed_runs") == 0) | F.col("text").rlike(r"\S"))
-    return unpacked(left, text=F.col("text"), n_chars=F.length("text").cast("bigint"))
+    recounted = {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
+    return unpacked(left, text=F.col("text"), **recounted)
 
 
 def deduplicate_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +63,8 @@ def deduplicate_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     A null id loses against any other, and a hash of the text decides between equal ids. One of
     repeated rows stays. A null, empty or blank text is no copy of any other document.
     """
-    _prefer_small_batches(spark)
-    return drop_near_duplicates(docs, MinHash(shingle_words=5), threshold=0.8)
+    with overridden(spark, _SMALL_BATCHES):
+        return drop_near_duplicates(docs, MinHash(shingle_words=5), threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,13 +80,14 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row gives one row, repeated ones too. A null text counts as empty and has no ids.
     """
-    _prefer_small_batches(spark)
-    return byte_bpe.round_trip(docs.select("doc_id", "text"), multilingual_tokenizer(), _WORD_MEMORY_BYTES).select(
+    encoded = byte_bpe.round_trip(docs.select("doc_id", "text"), multilingual_tokenizer(), _WORD_MEMORY_BYTES).select(
         "doc_id",
         "ids",
         F.size("ids").cast("bigint").alias("n_tokens"),
         (F.col("decoded_bytes") == whole_text().cast("binary")).alias("round_trip"),
     )
+    with overridden(spark, _SMALL_BATCHES):
+        return materialize(encoded)
 
 
 STAGES = [
@@ -107,9 +102,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
-        release(earlier)
+    for name, stage in STAGES:
+        kept, size = materialize_measured(stage(spark, docs, sf_dir), rows=F.count("*"))
+        _log.info("%s leaves %d documents", name, size["rows"])
+        release(docs)
+        docs = kept
     return docs
 
 
@@ -118,6 +115,8 @@ def main() -> None:
     parser.add_argument("data", help="folder with the tables documents and benchmark")
     parser.add_argument("out", help="new folder for the token ids, as Parquet")
     args = parser.parse_args()
+    logging.basicConfig()
+    _log.setLevel(logging.INFO)
     run(build_session("corpus pipeline"), args.data).write.parquet(args.out)
 
 
