@@ -1,142 +1,183 @@
 """Finding benchmark items inside documents, in DataFrame operations only.
 
-A window is any run of a document's words that is as long as some item. Its SimHash fingerprint is
-looked up in a Hamming index of the items of that length, and each candidate is verified by the
-weighted Jaccard similarity of the two multisets of shingles.
-
-A shingle weighs less the more items have it, so a template that many items share counts for little.
-Shingles that no item has weigh most. A window's similarity therefore cannot exceed the share of its
-shingles that the benchmark knows, and windows with too few of those need no fingerprint.
+A window is any run of a document's words that is as long as some item; that length is its ``size``.
+Its SimHash fingerprint is looked up in a Hamming index of the items of that size, and each candidate
+is verified by the weighted Jaccard similarity of the two multisets of shingles. A shingle weighs
+less the more items have it, so a template that many items share counts for little.
+
+Windows are handled in tiles: those of one size that start within one window's length of each other.
+Fingerprints and similarities are running sums along a tile, so the work for a quotation is in
+proportion to its length. Two exact bounds spare most windows a fingerprint:
+
+- A similar window lacks little of the item's weight, so it has some of the item's anchors, which
+  are its rarest shingles. Tiles with too few anchors are not opened.
+- Shingles that no item has weigh most, so a window's similarity cannot exceed the share of its
+  shingles that the benchmark knows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import evaluated_once
-from earshot.functions.text import tokens
 from earshot.llm.corpus import document_key, packed, unpacked, whole_text
 from earshot.llm.simhash import Tally, entries_per_item, hamming_index, within_radius
 from earshot.llm.sized import Limits
-from earshot.operators.batches import concat_pages
 from earshot.operators.joins import attach, maybe_listed
 from earshot.session import parallel_tasks
 from earshot.workspace import materialize, materialize_measured
 
-_TILE = ["owner", "tile"]
+# The blocks of the scripts that put no spaces between words: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{3400}-\x{9FFF}"
+    r"\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+# Naming the small ASCII letters first only makes the pattern faster.
+_WORD = rf"[a-z[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]]++|[\p{{L}}\p{{N}}]"
+
+_TILE = ["owner", "size", "tile"]
 # Lets rounding errors go in favour of a closer look.
 _SLACK = 1e-9
 
 
-def _shingles(rows: DataFrame, width: int) -> DataFrame:
-    """Replace ``words`` by a row for each run of ``width`` of them: its ``pos`` from 0 and its hash ``shingle``."""
-    positions = F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width))
-    shingle = F.xxhash64(*(F.col("words")[F.col("pos") + offset] for offset in range(width)))
-    return rows.withColumn("pos", F.explode(positions)).withColumn("shingle", shingle).drop("words")
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
+
+
+def _changes(rows: DataFrame, first_start: Column) -> DataFrame:
+    """Each shingle twice: with ``sign`` 1 at the ``start`` of the first window to count it, and -1 after the last."""
+    both = F.stack(F.lit(2), first_start, F.lit(1), F.col("pos") + 1, F.lit(-1))
+    return rows.select("*", both.alias("start", "sign"))
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The search for items whose shingles have ``width`` words. ``sizes`` are their distinct numbers of shingles.
+    """The search for ``n_items`` items of ``n_words`` in all, whose distinct numbers of words are ``sizes``."""
 
-    Documents are cut into tiles: the windows that start within one ``stride``, and the words they cover.
-    """
-
-    width: int
-    sizes: list[int]
     n_items: int
     n_words: int
+    sizes: list[int]
+    shingle_words: int
     threshold: float
     radius: int
     limits: Limits
 
     @property
-    def stride(self) -> int:
-        return max(self.sizes)
-
-    @property
-    def top_weight(self) -> int:
+    def _top_weight(self) -> int:
         return self.n_items.bit_length()
 
     @property
-    def tally(self) -> Tally:
-        return Tally.up_to(2 * self.stride * self.top_weight)
+    def _tally(self) -> Tally:
+        return Tally.up_to(max(self.sizes) * self._top_weight)
+
+    def _width(self) -> Column:
+        """The words in a shingle of a window or item. A very short one is a single shingle."""
+        return F.least("size", F.lit(self.shingle_words))
+
+    def _span(self) -> Column:
+        """The shingles in a window, and also the windows in a tile."""
+        return F.col("size") - self._width() + 1
+
+    def _shingles(self, rows: DataFrame, width: Column) -> DataFrame:
+        """A row for each run of ``width`` of the ``words``, with its ``pos`` from 0 and its hash ``shingle``."""
+        words, pos = F.col("words"), F.col("pos")
+        positions = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width))
+        shingle = F.xxhash64(*(F.when(width > offset, words[pos + offset]) for offset in range(self.shingle_words)))
+        return rows.withColumn("pos", F.explode(positions)).withColumn("shingle", shingle)
 
     def run(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """``owner``, ``item``, ``first_word``, ``distance`` and ``similarity`` of every matching window."""
-        counts = _shingles(items, self.width).groupBy("item", "shingle").agg(F.count("*").alias("n"))
-        rarity = F.least(F.floor(F.log2(self.n_items / F.count("*")) + _SLACK) + 1, F.lit(self.top_weight))
-        weights = self.limits.lookup_table(counts.groupBy("shingle").agg(rarity.alias("weight")))
-        votes = [F.sum(vote) for vote in self.tally.votes(F.col("shingle"), F.col("weight"))]
-        by_item = _shingles(items, self.width).join(weights, "shingle").groupBy("item")
-        prints = by_item.agg(
-            F.count("*").alias("size"),
-            F.sum("weight").alias("item_total"),
-            self.tally.fingerprint(votes, F.sum("weight")).alias("fingerprint"),
+        counts = materialize(self._item_shingles(items))
+        mass = F.col("n") * F.col("weight")
+        votes = [F.sum(vote) for vote in self._tally.votes(F.col("shingle"), mass)]
+        prints = counts.groupBy("item", "size").agg(
+            F.sum(mass).alias("item_total"), self._tally.fingerprint(votes, F.sum(mass)).alias("fingerprint")
         )
         index = self.limits.joinable(hamming_index(prints, self.radius), self.n_items * entries_per_item(self.radius))
-
-        steps = materialize(_shingles(self._suspect_tiles(docs, weights), self.width).join(weights, "shingle", "left"))
-        candidates = within_radius(self._windows(steps), index, self.radius)
-        return self._verified(candidates, steps, self.limits.joinable(counts, self.n_words))
-
-    def _suspect_tiles(self, docs: DataFrame, weights: DataFrame) -> DataFrame:
-        """``owner``, ``tile`` and ``words`` of the tiles with enough known shingles for the shortest item."""
-        keyed = docs.select(evaluated_once(document_key()).alias("owner"), whole_text().alias("text"))
-        words = evaluated_once(tokens("text")).alias("words")
-        known = _shingles(keyed.select("owner", words), self.width).join(weights, "shingle", "left_semi")
-        own_tile = F.floor(F.col("pos") / self.stride).cast("int")
-        touched = known.select("owner", F.explode(F.array(own_tile, own_tile - 1)).alias("tile")).where("tile >= 0")
-        dense = touched.groupBy(*_TILE).count().where(F.col("count") >= self.threshold * min(self.sizes) - _SLACK)
-        suspects = materialize(dense.groupBy("owner").agg(F.collect_list("tile").alias("tiles")))
+        weights = self.limits.lookup_table(counts.select("shingle", "weight").distinct())
+
+        tiles = self._shingles(self._suspect_tiles(docs, materialize(self._anchors(counts))), self._width())
+        steps = materialize(tiles.drop("words").join(weights, "shingle", "left"))
+        candidates = materialize(within_radius(self._windows(steps), index, self.radius))
+        return self._verified(candidates, steps, self.limits.joinable(counts["item", "shingle", "n"], self.n_words))
+
+    def _item_shingles(self, items: DataFrame) -> DataFrame:
+        """Each item's distinct shingles, with their number ``n``, ``weight`` and how ``usual`` their words are."""
+        shingles = self._shingles(items.select("item", "size", "words"), self._width())
+        its_words = F.slice("words", F.col("pos") + 1, self._width())
+        spelled = shingles.withColumn("word", F.explode(its_words)).drop("words")
+        by_shingle = attach(spelled, spelled.groupBy("word").count(), ["word"]).groupBy("item", "size", "shingle")
+        counts = by_shingle.agg(F.count_distinct("pos").alias("n"), F.avg(F.floor(F.log2("count"))).alias("usual"))
+        rarity = F.least(F.floor(F.log2(self.n_items / F.count("*")) + _SLACK) + 1, F.lit(self._top_weight))
+        return attach(counts, counts.groupBy("shingle").agg(rarity.alias("weight")), ["shingle"])
+
+    def _anchors(self, counts: DataFrame) -> DataFrame:
+        """``shingle``, ``size`` and ``weight`` of the anchors, and how much of that is ``needed`` in a window."""
+        mass, item = F.col("n") * F.col("weight"), Window.partitionBy("item")
+        rarer = F.sum(mass).over(item.orderBy(F.desc("weight"), "usual", "shingle")) - mass
+        ranked = counts.withColumns({"rarer": rarer, "total": F.sum(mass).over(item)})
+        may_lack = (1 - self.threshold) * F.col("total")
+        anchors = ranked.where(F.col("rarer") <= may_lack + self.threshold / 3 * F.col("total"))
+        needing = anchors.withColumn("needed", F.sum(mass).over(item) - may_lack - _SLACK * F.col("total"))
+        return needing.groupBy("shingle", "size", "weight").agg(F.min("needed").alias("needed"))
+
+    def _suspect_tiles(self, docs: DataFrame, anchors: DataFrame) -> DataFrame:
+        """The tiles with enough anchors, and the ``words`` that their windows cover."""
+        keyed = docs.select(evaluated_once(document_key()).alias("owner"), "text")
+        words = evaluated_once(_words()).alias("words")
+        widths = F.lit(sorted({min(size, self.shingle_words) for size in self.sizes}))
+        shingles = self._shingles(keyed.select("owner", words).withColumn("width", F.explode(widths)), F.col("width"))
+        hits = maybe_listed(shingles, anchors, "shingle").join(self.limits.joinable(anchors, self.n_words), "shingle")
+        own_tile = F.floor(F.col("pos") / self._span()).cast("int")
+        touched = hits.withColumn("tile", F.explode(F.array(own_tile, own_tile - 1))).where("tile >= 0")
+        dense = touched.groupBy(*_TILE).agg((F.sum("weight") >= F.min("needed")).alias("dense")).where("dense")
+        suspects = materialize(dense.groupBy("owner").agg(F.collect_list(F.struct("size", "tile")).alias("tiles")))
 
         texts = maybe_listed(keyed, suspects, "owner").dropDuplicates(["owner"]).join(suspects, "owner")
-        tiles = texts.select("owner", "tiles", words).withColumn("tile", F.explode("tiles"))
-        covered = F.slice("words", F.col("tile") * self.stride + 1, 2 * self.stride + self.width - 2)
+        tiles = texts.select("owner", "tiles", words).select("owner", "words", F.inline("tiles"))
+        covered = F.slice("words", F.col("tile") * self._span() + 1, self._span() + F.col("size") - 1)
         return tiles.select(*_TILE, covered.alias("words"))
 
     def _windows(self, steps: DataFrame) -> DataFrame:
-        """``start``, ``size``, ``total`` weight and ``fingerprint`` of each tile's promising windows."""
-        weight = F.coalesce("weight", F.lit(self.top_weight))
-        amounts = [F.col("weight").isNotNull().cast("int"), weight, *self.tally.votes(F.col("shingle"), weight)]
-        so_far = Window.partitionBy(*_TILE).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+        """``start``, ``total`` weight and ``fingerprint`` of each tile's promising windows."""
         spread = steps.repartition(parallel_tasks(steps.sparkSession), *_TILE)
-        running = spread.withColumn("sums", F.array(*(F.sum(amount).over(so_far) for amount in amounts)))
-        in_order = F.sort_array(F.collect_list(F.struct("pos", "sums")))["sums"]
-        nothing = F.array_repeat(F.lit(0).cast("bigint"), len(amounts))
-        tiles = running.groupBy(*_TILE).agg(F.array_prepend(in_order, nothing).alias("sums"))
-
-        last_start = F.least(F.size("sums"), F.lit(self.stride)) - 1
-        starts = tiles.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
-        windows = starts.withColumn("size", F.explode(F.lit(self.sizes)))
-        before, after = F.get("sums", "start"), F.get("sums", F.col("start") + F.col("size"))
-        known, total, *votes = (after[number] - before[number] for number in range(len(amounts)))
-        return windows.where(known >= self.threshold * F.col("size") - _SLACK).select(
-            *_TILE, "start", "size", total.alias("total"), self.tally.fingerprint(votes, total).alias("fingerprint")
-        )
+        changes = _changes(spread, F.greatest(F.col("pos") - self._span() + 1, F.lit(0)))
+        sign, so_far = F.col("sign"), Window.partitionBy(*_TILE).orderBy("start")
+        weight = sign * F.coalesce("weight", F.lit(self._top_weight))
+        amounts = [sign, F.when(F.isnull("weight"), 0).otherwise(sign), weight]
+        amounts += self._tally.votes(F.col("shingle"), weight)
+        by_start = changes.where(F.col("start") < self._span()).groupBy(*_TILE, "start")
+        windows = by_start.agg(F.array(*(F.sum(F.sum(amount)).over(so_far) for amount in amounts)).alias("sums"))
+        length, known, total, *votes = (F.col("sums")[number] for number in range(len(amounts)))
+        is_whole = (length == self._span()) | F.expr("tile = 0 AND start = 0")
+        promising = windows.where(is_whole & (known >= (self.threshold - _SLACK) * length))
+        fingerprint = self._tally.fingerprint(votes, total).alias("fingerprint")
+        return promising.select(*_TILE, "start", total.alias("total"), fingerprint)
 
     def _verified(self, candidates: DataFrame, steps: DataFrame, item_counts: DataFrame) -> DataFrame:
-        known = F.collect_list(F.struct("pos", "shingle", "weight")).alias("known")
-        tiles = steps.where("weight IS NOT NULL").groupBy(*_TILE).agg(known)
-        pair = [*_TILE, "start", "item", "distance", "total", "item_total"]
-        shingles = candidates.join(tiles, _TILE).select(*pair, "size", F.inline("known"))
-        inside = shingles.where("pos >= start AND pos < start + size").groupBy(*pair, "shingle", "weight").count()
-        both = inside.join(item_counts, ["item", "shingle"])
-        common = F.sum(F.least("count", "n") * F.col("weight"))
-        similarity = common / (F.col("total") + F.col("item_total") - common)
-        matches = both.groupBy(*pair).agg(similarity.alias("similarity")).where(F.col("similarity") >= self.threshold)
-        first_word = (F.col("tile") * self.stride + F.col("start")).alias("first_word")
+        """An occurrence of a shingle is common to a window and an item while it is among the window's first ``n``."""
+        pair = [*_TILE, "item"]
+        shared = candidates.select(*pair).distinct().join(steps, _TILE).join(item_counts, ["item", "shingle"])
+        places = shared.groupBy(*pair, "shingle", "weight", "n").agg(F.sort_array(F.collect_list("pos")).alias("all"))
+        occurrences = places.select("*", F.posexplode("all").alias("number", "pos"))
+        displaced_by = F.get("all", (F.col("number") - F.col("n")).cast("int"))
+        changes = _changes(occurrences, F.greatest(displaced_by + 1, F.col("pos") - self._span() + 1, F.lit(0)))
+        swept = candidates.unionByName(changes.selectExpr(*pair, "start", "sign * weight AS change"), True)
+        common = F.sum("change").over(Window.partitionBy(*pair).orderBy("start"))
+        scored = swept.withColumn("similarity", common / (F.col("total") + F.col("item_total") - common))
+        first_word = (F.col("tile") * self._span() + F.col("start")).alias("first_word")
+        matches = scored.where(F.col("similarity") >= self.threshold)
         return matches.select("owner", "item", first_word, "distance", "similarity")
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    shingle_words: int = 5,
-    threshold: float = 0.8,
+    shingle_words: int = 2,
+    threshold: float = 0.7,
     radius: int = 15,
     limits: Limits = Limits(),
 ) -> DataFrame:
@@ -144,30 +185,29 @@ def find_leaks(
 
     Returns ``owner`` (the document's key), ``doc_id``, ``item_id``, ``first_word`` from 0, ``n_words``,
     the fingerprints' ``distance`` and the ``similarity``. Every window within ``radius`` bits of an
-    item and at least ``threshold`` similar is found; a verbatim copy always is. The earliest of
-    equally good windows is reported. Words are runs of letters and digits, in lower case.
-
-    An item with fewer words than a shingle must occur whole, and one without words matches nothing.
-    Items with the same words count as the one with the smallest id, and repeated documents as one.
-    The benchmark's tables are broadcast if they are within ``limits``, and else joined by a shuffle.
+    item and at least ``threshold`` similar is found; a verbatim copy always is. With the defaults,
+    an item of 13 words or more stays that similar if one word is changed. The earliest of equally
+    good windows is reported, and a document shorter than an item is one window.
+
+    Words are runs of letters and digits, in lower case; in scripts without spaces each character is
+    one. An item with fewer words than a shingle must occur whole, and one without words matches
+    nothing. Items with the same words count as the one with the smallest id, and repeated documents
+    as one. Other columns are ignored, and if either table is empty so is the result. The benchmark's
+    tables are broadcast if they are within ``limits``, and else joined by a shuffle.
     """
-    worded = benchmark.groupBy(tokens(whole_text()).alias("words")).agg(F.min("item_id").alias("item_id"))
-    numbered = worded.where(F.size("words") > 0).withColumn("item", F.monotonically_increasing_id())
-    length = F.size("words")
-    items, census = materialize_measured(numbered, n=F.count("*"), words=F.sum(length), lengths=F.collect_set(length))
-    sizes_by_width: dict[int, list[int]] = {}
-    for n_words in sorted(census["lengths"]):
-        width = min(n_words, shingle_words)
-        sizes_by_width.setdefault(width, []).append(n_words - width + 1)
-
-    nothing = docs.limit(0).select(document_key().alias("owner"))
-    found = [nothing.selectExpr("owner", "0L AS item", "0 AS first_word", "0 AS distance", "0D AS similarity")]
-    for width, sizes in sizes_by_width.items():
-        search = _Search(width, sizes, census["n"], census["words"], threshold, radius, limits)
-        found.append(search.run(docs, items.where(F.least(length, F.lit(shingle_words)) == width)))
+    worded = benchmark.groupBy(_words().alias("words")).agg(F.min("item_id").alias("item_id"))
+    sized = worded.withColumn("size", F.size("words")).where("size > 0")
+    items, census = materialize_measured(
+        sized.withColumn("item", F.monotonically_increasing_id()),
+        n=F.count("*"),
+        words=F.sum("size"),
+        sizes=F.collect_set("size"),
+    )
+    extent = census["n"], census["words"] or 0, census["sizes"] or [1]
+    search = _Search(*extent, shingle_words, threshold, radius, limits)
     window = F.max_by(F.struct("first_word", "distance", "similarity"), F.struct("similarity", -F.col("first_word")))
-    best = concat_pages(*found).groupBy("owner", "item").agg(window.alias("window"))
-    names = limits.joinable(items.select("item", "item_id", length.alias("n_words")), census["n"])
+    best = search.run(docs, items).groupBy("owner", "item").agg(window.alias("window"))
+    names = limits.joinable(items.selectExpr("item", "item_id", "size AS n_words"), census["n"])
     return best.join(names, "item").select("owner", "owner.doc_id", "item_id", "n_words", "window.*")
 
 
@@ -175,7 +215,8 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Add to every row whether it is ``contaminated`` according to ``find_leaks``, and by how many items.
 
     ``item_id`` and ``similarity`` are those of the closest item, with ties going to the smaller id.
-    For a clean, empty or null text they are null and ``n_items`` is 0.
+    For a clean, empty or null text they are null and ``n_items`` is 0. These four replace any
+    columns of their names, and an empty table gives an empty one.
     """
     closest = F.min_by("item_id", F.struct(-F.col("similarity"), F.isnull("item_id"), "item_id")).alias("item_id")
     verdicts = leaks.groupBy("owner").agg(F.count("*").alias("n"), closest, F.max("similarity").alias("similarity"))

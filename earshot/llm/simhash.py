@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -10,8 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BLOCKS = 4
-_BLOCK_BITS = 16
+_BLOCKS = 8
+_BLOCK_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -56,19 +55,21 @@ def _with_probes(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.posexplode(F.array(*probes)).alias("block", "probe"))
 
 
+def _flips(radius: int) -> list[int]:
+    return [bits for bits in range(1 << _BLOCK_BITS) if bits.bit_count() <= radius // _BLOCKS]
+
+
 def entries_per_item(radius: int) -> int:
-    return _BLOCKS * sum(math.comb(_BLOCK_BITS, flips) for flips in range(radius // _BLOCKS + 1))
+    return _BLOCKS * len(_flips(radius))
 
 
 def hamming_index(items: DataFrame, radius: int) -> DataFrame:
     """A multi-index (Norouzi, Punjani and Fleet, 2012) of rows with a ``size`` and a ``fingerprint``.
 
-    Fingerprints within ``radius`` differ by at most a quarter of it in one of their four blocks.
+    Fingerprints within ``radius`` differ by at most an eighth of it in one of their eight blocks.
     An item is listed under every such variant of each block, so equality finds it without fail.
     """
-    flips = items.sparkSession.range(1 << _BLOCK_BITS, numPartitions=1).where(F.bit_count("id") <= radius // _BLOCKS)
-    variants = _with_probes(items).withColumn("flips", flips.agg(F.collect_list("id")).scalar())
-    variants = variants.withColumn("flip", F.explode("flips"))
+    variants = _with_probes(items).withColumn("flip", F.explode(F.lit(_flips(radius))))
     others = [name for name in items.columns if name not in ("size", "fingerprint")]
     return variants.selectExpr("probe ^ flip AS probe", "fingerprint AS item_fingerprint", *others)
 

@@ -28,12 +28,12 @@ def signed(bits: int) -> int:
     return (bits + 2**63) % 2**64 - 2**63
 
 
-def shingles_of(words: list[str]) -> Counter:
-    return Counter(tuple(words[start : start + 5]) for start in range(len(words) - 4))
+def brute_force(docs: list[list[str]], items: list[list[str]], width: int, threshold: float) -> dict:
+    """The earliest of the most similar windows, for each document and item that reach the threshold."""
 
+    def shingles_of(words: list[str]) -> Counter:
+        return Counter(tuple(words[start : start + width]) for start in range(len(words) - width + 1))
 
-def brute_force(docs: list[list[str]], items: list[list[str]]) -> dict[tuple[int, int], tuple[int, float]]:
-    """The earliest of the most similar windows, for each document and item that reach 0.8."""
     frequency = Counter(shingle for item in items for shingle in shingles_of(item))
 
     def mass(shingles: Counter) -> int:
@@ -43,13 +43,21 @@ def brute_force(docs: list[list[str]], items: list[list[str]]) -> dict[tuple[int
     for item_id, item in enumerate(items):
         wanted = shingles_of(item)
         for doc_id, words in enumerate(docs):
-            windows = (shingles_of(words[start : start + len(item)]) for start in range(len(words) - len(item) + 1))
+            starts = range(max(len(words) - len(item), 0) + 1)
+            windows = (shingles_of(words[start : start + len(item)]) for start in starts)
             similarities = [mass(window & wanted) / mass(window | wanted) for window in windows]
-            if max(similarities, default=0) >= 0.8:
+            if max(similarities) >= threshold:
                 found[doc_id, item_id] = similarities.index(max(similarities)), pytest.approx(max(similarities))
     return found
 
 
+def leaks_of(spark, docs: list[list[str]], items: list[list[str]], *settings, **named) -> dict:
+    benchmark = corpus(spark, enumerate(map(" ".join, items)), "item_id")
+    texts = corpus(spark, enumerate(", ".join(words).upper() for words in docs))
+    leaks = find_leaks(texts, benchmark, *settings, **named).collect()
+    return {(leak.doc_id, leak.item_id): (leak.first_word, leak.similarity) for leak in leaks}
+
+
 @pytest.mark.parametrize("heaviest", [3, 100_000])
 def test_packed_counters_give_the_weighted_majority_of_each_bit(spark, heaviest):
     rng = random.Random(heaviest)
@@ -87,11 +95,37 @@ def test_leaks_equal_those_of_comparing_every_window(spark, limits):
     planted = [*items, items[4][2:], items[4][:20], items[5][:30] + ["edit"] + items[5][31:], template, items[2] * 2]
     docs = [random_words(rng, rng.choice([0, 1, 65, 66, 140])) + words + random_words(rng, 3) for words in planted]
     docs += [items[3], items[0] + items[1], random_words(rng, 200)]
-    benchmark = corpus(spark, enumerate(map(" ".join, items)), "item_id")
-    texts = corpus(spark, enumerate(", ".join(words).upper() for words in docs))
-    leaks = find_leaks(texts, benchmark, limits=limits).collect()
-    found = {(leak.doc_id, leak.item_id): (leak.first_word, leak.similarity) for leak in leaks}
-    assert found == brute_force(docs, items)
+    assert leaks_of(spark, docs, items, 5, 0.8, limits=limits) == brute_force(docs, items, 5, 0.8)
+
+
+def test_the_bounds_and_running_sums_are_exact_where_shingles_repeat(spark):
+    rng = random.Random(3)
+    items = [random_words(rng, rng.randint(4, 30), vocabulary=4) for _ in range(12)]
+    docs = [random_words(rng, rng.randint(2, 120), vocabulary=rng.choice([3, 4, 5])) for _ in range(120)]
+    expected = brute_force(docs, items, 2, 0.7)
+    assert len(expected) > 30 and leaks_of(spark, docs, items, radius=64) == expected
+
+
+def test_items_without_spaces_and_items_of_any_length_are_found(spark):
+    rng, question = random.Random(4), "欧洲最长的河流是哪一条它最后流入了哪一片海"
+    long_item = random_words(rng, 8000)
+    docs = [[f"有人问{question}这很难回答"], [*random_words(rng, 5000), *long_item, "end"], ["a", "lone"], ["欧洲的河流"]]
+    found = leaks_of(spark, docs, [[question], long_item, ["lone"]])
+    assert found == {(0, 0): (3, 1.0), (1, 1): (5000, 1.0), (2, 2): (1, 1.0)}
+
+
+def test_most_sample_items_are_found_after_an_edit_of_one_word(spark):
+    rng, benchmark = random.Random(5), read_benchmark(spark, data_folder("sf0.1"))
+    items, texts = benchmark.collect(), []
+    for removed, added in [(1, ["changed"]), (1, []), (0, ["added"])]:
+        for item in items:
+            words = item.text.split()
+            at = rng.randrange(2, len(words) - 2)
+            texts.append([*random_words(rng, 20), *words[:at], *added, *words[at + removed :], *random_words(rng, 20)])
+    leaks = find_leaks(corpus(spark, enumerate(map(" ".join, texts))), benchmark).collect()
+    assert all(leak.item_id == items[leak.doc_id % len(items)].item_id for leak in leaks)
+    found = Counter(leak.doc_id // len(items) for leak in leaks)
+    assert all(found[kind] >= 0.95 * len(items) for kind in range(3))
 
 
 def test_odd_documents_and_items_have_defined_results(spark):
