@@ -71,12 +71,12 @@ def _sample_splitters(keys: DataFrame, ranges: pd.DataFrame, limit: float, seed:
     )
 
 
-def _find_ranges(keys: DataFrame, whole: pd.DataFrame, limit: float, group_limit: float) -> pd.DataFrame:
-    """Subdivide until each range is within ``limit``, or one text within ``group_limit``, or one key."""
+def _find_ranges(keys: DataFrame, whole: pd.DataFrame, limit: float) -> pd.DataFrame:
+    """Subdivide until each range is within ``limit`` or holds a single key."""
     ranges = whole
     for seed in count():
         mixed = (ranges["low"] ^ ranges["high"]) & ~_ID_MASK != 0
-        overfull = (ranges["bytes"] > np.where(mixed, limit, group_limit)) & (ranges["low"] < ranges["high"])
+        overfull = (ranges["bytes"] > limit) & (ranges["low"] < ranges["high"])
         if not overfull.any():
             return ranges
         marked = ranges.assign(overfull=overfull, mask=mixed * _ID_MASK)
@@ -88,15 +88,14 @@ def _deal(sizes: np.ndarray, parts: int) -> np.ndarray:
     return np.minimum(((sizes.cumsum() - sizes / 2) / sizes.sum() * parts).astype(np.int64), parts - 1)
 
 
-def shard_documents(
-    docs: DataFrame, shards: int, tolerance: float = 0.01, group_share: float = 0.25, task_bytes: int = 512 << 20
-) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int, tolerance: float = 0.01, task_bytes: int = 512 << 20) -> DataFrame:
     """Add ``shard`` and ``slot``, which both count from 0 without gaps, and partition the rows by them.
 
-    A shard misses its equal share of ``document_size`` by no more than the largest of: ``tolerance``
-    times that share, one document, or one whole group. Equal texts are a group, and stay together
-    unless they exceed ``group_share`` of a shard or ``task_bytes``. Rows alike in id and text always
-    do, each with a slot of its own. With very few documents, shards may stay empty.
+    A shard misses its equal share of ``document_size`` by no more than ``tolerance`` times that share,
+    or by one document if that is more. Rows alike in id and text count as one document for this, but
+    each has its own slot. Equal texts follow each other, so they part only where a shard ends. A null
+    text counts as an empty one. With very few documents, shards may stay empty, and an empty table
+    gives an empty one. The two results replace any columns of their names.
 
     Only the ranges and a few samples of each are collected. Their number is a small multiple of
     ``shards / tolerance`` or of the number of tasks, whichever is more.
@@ -109,9 +108,7 @@ def shard_documents(
     )
     if not whole["rows"]:
         return docs.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("bigint")})
-    share = whole["bytes"] / shards
-    limits = min(tolerance * share, task_bytes), min(max(group_share, tolerance) * share, task_bytes)
-    ranges = _find_ranges(keys, pd.DataFrame([whole]), *limits)
+    ranges = _find_ranges(keys, pd.DataFrame([whole]), min(tolerance * whole["bytes"] / shards, task_bytes))
     release(keys)
 
     tasks = max(parallel_tasks(docs.sparkSession), math.ceil(whole["bytes"] / task_bytes))

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from itertools import accumulate, groupby
 
 import pytest
+import xxhash
 
 from earshot.llm import plans
 from earshot.llm.sharding import shard_documents
@@ -30,19 +32,34 @@ def shard_sizes(rows: list, shards: int) -> list[int]:
     return [sum(size_of(row.text) for row in own) for own in members]
 
 
-def test_shards_are_balanced_and_keep_every_row_and_small_groups_together(spark):
+def test_shards_are_balanced_and_keep_every_row_with_equal_texts_side_by_side(spark):
     rows = [*ODD_ROWS, *prose(1, 3000), *((5000 + number, "a small group " * 9) for number in range(60))]
     docs = with_clashing_columns(corpus(spark, rows))
     found = shard_documents(docs, 5).collect()
     assert bag(found, "doc_id", "text") == Counter(rows)
     sizes = shard_sizes(found, 5)
-    assert sizes == pytest.approx([sum(sizes) / 5] * 5, abs=60 * size_of("a small group " * 9))
-    assert len(bag(found, "text", "shard")) == len(bag(found, "text"))
+    assert sizes == pytest.approx([sum(sizes) / 5] * 5, rel=0.01)
+    texts = [row.text or "" for row in sorted(found, key=lambda row: (row.shard, row.slot))]
+    assert len(list(groupby(texts))) == len(set(texts))
     assert_clashing_columns_survive(found)
     again = shard_documents(docs.repartition(7), 5).collect()
     assert bag(again, "doc_id", "shard", "slot") == bag(found, "doc_id", "shard", "slot")
 
 
+def key_of(doc_id: int, text: str) -> int:
+    own, of_text = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), 42), xxhash.xxh64_intdigest(text.encode(), 42)
+    return (of_text >> 20 << 20 | own % 2**20) ^ 2**63
+
+
+@pytest.mark.parametrize("copies", [2, 75, 110])
+def test_shards_end_at_the_exact_quantiles_of_the_sorted_keys_whatever_the_groups(spark, copies):
+    rows = [*prose(4, 2000), *((5000 + number, f"group {number % 9} " * 30) for number in range(9 * copies))]
+    found = sorted(shard_documents(corpus(spark, rows), 8).collect(), key=lambda row: (row.shard, row.slot))
+    assert [(row.doc_id, row.text) for row in found] == sorted(rows, key=lambda row: key_of(*row))
+    share = sum(size_of(text) for _, text in rows) / 8
+    assert list(accumulate(shard_sizes(found, 8))) == pytest.approx([share * n for n in range(1, 9)], abs=share / 200)
+
+
 def test_a_group_with_a_third_of_the_bytes_is_subdivided(spark):
     rows = [*prose(2, 4000), *((10_000 + number, "copy " * 46) for number in range(2000))]
     sizes = shard_sizes(shard_documents(corpus(spark, rows), 8).collect(), 8)
