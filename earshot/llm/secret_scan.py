@@ -65,7 +65,8 @@ BASE_RULES = (
 DEFAULT_RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
-    Rule("web_token", r"\beyJ[\w-]{8,500}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
+    # A header without the rest is matched and then dropped, so that no run of characters is read twice.
+    Rule("web_token", r"\beyJ[\w-]{8,}(\.eyJ[\w-]{8,}\.[\w-]{8,})?", group=1),
     Rule("url_password", r"://[\w.%+-]+:[\w.%+~!$&*=-]+@"),
 )
 
@@ -128,6 +129,7 @@ class SecretLedger:
         Rows need only a ``text``; their other columns, such as a path and a revision, pass through,
         and repeated rows all get the findings. A span is a whole match in code points, with the end
         exclusive. Spans are ordered by start, then as ``rules`` are. A clean, empty or null text has none.
+        A column named ``findings`` is replaced, and an empty table gives an empty one.
         """
         self.update(docs, rules)
         versions = F.lit([rule.version for rule in rules]).cast("array<string>")

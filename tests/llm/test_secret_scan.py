@@ -8,7 +8,7 @@ import re
 from collections import Counter
 
 from earshot.llm import plans
-from earshot.llm.secret_scan import BASE_RULES, Rule, SecretLedger
+from earshot.llm.secret_scan import BASE_RULES, DEFAULT_RULES, Rule, SecretLedger
 from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_survive, corpus, with_clashing_columns
 
 ACCESS_KEY = "AKIA" + "MADEUP00" * 2
@@ -68,3 +68,9 @@ def test_further_kinds_and_ledger_rows_that_were_written_twice(spark, folder):
     found = ledger.scan(docs).orderBy("doc_id").collect()
     assert [[span.kind for span in row.findings] for row in found] == [["private_key"], ["web_token"], ["url_password"]]
     assert_clashing_columns_survive(found)
+
+
+def test_a_web_token_is_found_whatever_its_length_and_look_alikes_are_read_once():
+    rule = next(rule for rule in DEFAULT_RULES if rule.kind == "web_token")
+    look_alikes, token = "eyJmadeup00-" * 200_000, f"eyJ{'madeup00' * 9000}.eyJmadeup00.madeup00"
+    assert rule.spans(f"{look_alikes} {token}") == [(len(look_alikes) + 1, len(look_alikes) + 1 + len(token))]
