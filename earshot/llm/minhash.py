@@ -9,10 +9,38 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from earshot.llm.arrays import as_lists, coded_words, run_starts, scrambled, spans
+from earshot.llm.arrays import as_lists, bounds_of, coded_words, lengths_of, run_starts, scrambled, spans
 
-SIGNATURE = "n_shingles bigint, buckets array<bigint>, sketch array<bigint>"
+SIGNATURE = "n_shingles bigint, buckets array<bigint>, sketch array<bigint>, parity array<bigint>"
 _SHINGLES_AT_ONCE = 512
+_WORDS_AT_ONCE = 1 << 17
+
+
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Two to four bits per shingle, in 64-bit words. Each shingle flips one, so what two sets share cancels out."""
+    n_bits = 64 << (len(shingles) // 32).bit_length()
+    flips = np.bincount((shingles >> 32).astype(np.int64) & n_bits - 1, minlength=n_bits)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
+
+
+def least_differences(parities: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For pairs of rows, a number of shingles that are certain to be in only one of the two sets.
+
+    That is the number of bits in which their parities differ, once the longer is folded onto the shorter.
+    """
+    words, widths = parities.flatten().to_numpy().view(np.uint64), lengths_of(parities)
+    starts, kinds, differences = bounds_of(widths), widths[left] << 32 | widths[right], np.empty(len(left), np.int64)
+
+    def folded(rows: np.ndarray, width: int) -> np.ndarray:
+        whole = np.lib.stride_tricks.sliding_window_view(words, widths[rows[0]])[starts[rows]]
+        return whole if whole.shape[1] == width else np.bitwise_xor.reduce(whole.reshape(len(rows), -1, width), axis=1)
+
+    for kind in np.unique(kinds).tolist():
+        alike, (narrow, wide) = np.flatnonzero(kinds == kind), sorted(divmod(kind, 1 << 32))
+        for pairs in np.array_split(alike, min(math.ceil(len(alike) * wide / _WORDS_AT_ONCE), len(alike))):
+            differing = folded(left[pairs], narrow) ^ folded(right[pairs], narrow)
+            differences[pairs] = np.bitwise_count(differing).sum(axis=1)
+    return differences
 
 
 @dataclass(frozen=True)
@@ -64,6 +92,8 @@ class MinHash:
         sketches = np.hstack([np.packbits(low >> bit & 1, axis=1) for bit in range(self.bits)])
         tables = (table.view(np.int64) for table in (buckets, sketches))
         lists = [as_lists(table.ravel(), np.arange(len(sets) + 1) * table.shape[1]) for table in tables]
+        parities = list(map(_parity, sets))
+        lists.append(as_lists(np.concatenate(parities), bounds_of(list(map(len, parities)))))
         return [pa.array(map(len, sets), pa.int64()), *lists]
 
     def estimate(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:

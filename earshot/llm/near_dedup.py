@@ -5,7 +5,8 @@ or two bounded blocks of a bucket's members, and a tile yields only links that j
 
 1. Every node is compared with the leader of one of its buckets. That connects most of a group of
    copies, however large, with one comparison per member.
-2. Nodes that crowd a bucket only because they share a passage are ruled out by an exact count.
+2. Nodes that crowd a bucket because they share a template or a passage are put into new buckets by
+   their rarest shingles, of which any two similar sets must share one (Xiao and others, 2008).
 3. All pairs in a bucket that are still in different components are compared, so no link is lost.
 
 The components of the links are found by alternating stars, or by union-find if the links are
@@ -29,7 +30,7 @@ from earshot.functions.columns import evaluated_once
 from earshot.graphs.components import connected_components
 from earshot.llm.arrays import as_lists, bounds_of, lengths_of, runs, slices, spans, with_computed
 from earshot.llm.corpus import document_key, fingerprint, packed, unpacked, whole_text
-from earshot.llm.minhash import SIGNATURE, MinHash
+from earshot.llm.minhash import SIGNATURE, MinHash, least_differences
 from earshot.llm.sized import Limits
 from earshot.operators.joins import attach, maybe_listed
 from earshot.session import parallel_tasks
@@ -38,8 +39,9 @@ from earshot.workspace import materialize, materialize_measured, release
 BLOCK_LOAD = 1 << 20
 # A node's load is its shingles and this much, so a block is bounded in both nodes and text.
 _NODE_LOAD = 1 << 10
-# A bucket is crowded if the nodes outside its largest component fill more blocks than this.
-_CROWD_BLOCKS = 4
+# Stands for a component: that of the nodes which are in a bucket only to meet others, not each other.
+_VISITORS = -1
+_SCREENED_BY = ["n_shingles", "sketch", "parity"]
 _PAIRS_AT_ONCE = 1 << 15
 _TILE = ["bucket", "left_block", "right_block"]
 
@@ -85,12 +87,15 @@ class _Comparison:
         sides = 2 * tiles + (block == right_block)
         first_partner = np.maximum(np.searchsorted(sides, 2 * tiles + 1), np.arange(len(rows)) + 1)
         n_partners = (np.searchsorted(tiles, tiles, "right") - first_partner) * (block == left_block)
-        sketches, buckets = _matrix(rows, "sketch"), _matrix(rows, "buckets")
+        sketches, buckets, sizes = _matrix(rows, "sketch"), _matrix(rows, "buckets"), rows["n_shingles"].to_numpy()
         for part in slices(n_partners, _PAIRS_AT_ONCE):
             left = np.repeat(np.arange(part.start, part.stop), n_partners[part])
             right = spans(first_partner[part], n_partners[part])
             alike = self.minhash.estimate(sketches[left], sketches[right]) >= self.least_estimate
             wanted = np.flatnonzero(alike & (components[left] != components[right]))
+            total = sizes[left[wanted]] + sizes[right[wanted]]
+            most_common = (total - least_differences(rows["parity"], left[wanted], right[wanted])) // 2
+            wanted = wanted[self._suffices(most_common, total)]
             if self.exhaustive:
                 first_band = (buckets[left[wanted]] == buckets[right[wanted]]).argmax(axis=1)
                 wanted = wanted[buckets[left[wanted], first_band] == bucket[left[wanted]]]
@@ -104,11 +109,15 @@ class _Comparison:
                 needed[left] = needed[right] = True
             yield rows.filter(needed)
 
+    def _suffices(self, common: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """Whether so many ``common`` shingles link two sets whose sizes add up to ``total``."""
+        return common * self.threshold.denominator >= (total - common) * self.threshold.numerator
+
     def _are_similar(self, own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
         shingles, sizes = np.concatenate(others), np.array([len(other) for other in others])
         is_common = own.take(np.searchsorted(own, shingles), mode="clip") == shingles
         common = np.add.reduceat(is_common, bounds_of(sizes)[:-1], dtype=np.int64)
-        return common * self.threshold.denominator >= (len(own) + sizes - common) * self.threshold.numerator
+        return self._suffices(common, len(own) + sizes)
 
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links ``a`` and ``b`` between the components that each tile's texts connect; at most one per row."""
@@ -169,8 +178,8 @@ class _Search:
                 break
         members = self._members(found, summaries)
         if crowd:
-            remaining = materialize(self._without_bystanders(members).drop(*summaries.columns[1:]))
-            members = self._in_blocks(remaining.join(self._summarize(remaining)[0], "bucket"))
+            by_shingle = self._by_rare_shingles(members.where(self._is_crowded()))
+            members = members.where(~self._is_crowded()).select(by_shingle.columns).union(by_shingle)
         exhaustive, tiles = replace(self.comparison, exhaustive=True), self._all_tiles(members)
         alike = self._in_order(tiles).mapInArrow(exhaustive.screen, tiles.schema)
         return self._labelled(self._connect(found, alike, exhaustive))
@@ -181,7 +190,7 @@ class _Search:
     def _members(self, found: DataFrame, summaries: DataFrame) -> DataFrame:
         """A row for each node in each open bucket, with its component so far and the bucket's summary."""
         banded = self._labelled(found).drop("text", "content").withColumn("bucket", F.explode("buckets"))
-        return self._in_blocks(banded.join(summaries, "bucket"))
+        return self._in_blocks(banded.join(summaries, "bucket").withColumn("visits", F.lit(False)))
 
     def _n_blocks(self, load: str) -> Column:
         return F.ceil(F.col(load) / self.block_load)
@@ -189,15 +198,18 @@ class _Search:
     def _in_blocks(self, members: DataFrame) -> DataFrame:
         """Blocks of the major component count down from -1, the others up from 0."""
         major, minor = (F.pmod(F.xxhash64("node"), self._n_blocks(load)) for load in ("major_load", "minor_load"))
-        return members.withColumn("block", F.when(F.col("component") == F.col("major"), -1 - major).otherwise(minor))
+        is_major = F.expr(f"if(major = {_VISITORS}, visits, component = major)")
+        return members.withColumn("block", F.when(is_major, -1 - major).otherwise(minor))
 
     def _is_crowded(self) -> Column:
-        return F.col("minor_load") > _CROWD_BLOCKS * self.block_load
+        return F.col("minor_load") > self.block_load
 
     def _summarize(self, members: DataFrame) -> tuple[DataFrame, int]:
         """The summaries of the buckets that are still open, and the load of all crowds."""
-        parts = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"), F.max("node").alias("leader"))
-        top = F.max(F.struct("load", "component", "leader")).alias("top")
+        loads = F.sum("load").alias("load"), F.sum(F.expr("if(visits, load, 0)")).alias("visiting")
+        parts = members.groupBy("bucket", "component").agg(*loads, F.max("node").alias("leader"))
+        visitors = F.expr(f"struct(sum(visiting) AS load, {_VISITORS}L AS component, {_VISITORS}L AS leader)")
+        top = F.greatest(F.max(F.struct("load", "component", "leader")), visitors).alias("top")
         buckets = parts.groupBy("bucket").agg(top, F.sum("load").alias("total")).where("total > top.load")
         summaries = buckets.selectExpr(
             "bucket", "top.component AS major", "top.leader", "top.load AS major_load", "total - top.load AS minor_load"
@@ -219,31 +231,55 @@ class _Search:
         lowest = F.when(F.col("block") < 0, 0).otherwise(-self._n_blocks("major_load"))
         met = members.withColumn("partner", F.explode(F.sequence(lowest, self._n_blocks("minor_load") - 1)))
         tile = "bucket", "least(block, partner) AS left_block", "greatest(block, partner) AS right_block"
-        return met.selectExpr(*tile, "node", "component", "block", "buckets", "sketch")
+        return met.selectExpr(*tile, "node", "component", "block", "buckets", *_SCREENED_BY)
 
-    def _without_bystanders(self, members: DataFrame) -> DataFrame:
-        """Take out of crowded buckets the nodes that share too few shingles with all other components there."""
-        minhash, threshold = self.comparison.minhash, self.comparison.threshold
+    def _shared_shingles(self, crowd: DataFrame) -> DataFrame:
+        """For each node, its shingles that other components have too, ``rarest`` first, each named by its holders."""
+        minhash = self.comparison.minhash
 
         def shingle_lists(texts: pa.Array) -> list[pa.Array]:
             sets = minhash.shingle_sets(texts)
             return [as_lists(np.concatenate(sets).view(np.int64), bounds_of([len(shingles) for shingles in sets]))]
 
-        crowded = members.where(self._is_crowded())
-        texts = crowded.select("node", "component").distinct().join(self.nodes.drop("buckets", "sketch"), "node")
-        sets = with_computed(texts, "text", shingle_lists, "shingles array<bigint>")
-        shingles = sets.select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
-        shared = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
-        counts = attach(shingles, shared.where("shared"), ["shingle"]).groupBy("node", "n_shingles").count()
-        hopeful = counts.where(F.col("count") * threshold.denominator >= F.col("n_shingles") * threshold.numerator)
-        return members.where(~self._is_crowded()).unionByName(crowded.join(hopeful, "node", "left_semi"))
+        texts = crowd.select("node", "component").distinct().join(self.nodes.select("node", "text"), "node")
+        spread = texts.repartition(parallel_tasks(texts.sparkSession), "node")
+        sets = materialize(with_computed(spread, "text", shingle_lists, "shingles array<bigint>").drop("text"))
+        shingles = sets.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
+        holders = F.count("*").alias("frequency"), F.bit_xor(F.xxhash64("node")).alias("holders")
+        census = shingles.groupBy("shingle").agg(*holders, (F.min("component") < F.max("component")).alias("shared"))
+        by_node = attach(shingles, census.where("shared"), ["shingle"]).groupBy("node", "component", "size")
+        return by_node.agg(F.sort_array(F.collect_list(F.struct("frequency", "holders")))["holders"].alias("rarest"))
+
+    def _by_rare_shingles(self, crowd: DataFrame) -> DataFrame:
+        """The members of the buckets that take the place of crowded ones. Shingles with the same holders make one.
+
+        Sets with so many shingles in common must share one among the few rarest of each. The smaller
+        set needs more in common, and so fewer buckets. Its further ones it only ``visits``.
+        """
+        threshold = self.comparison.threshold
+
+        def prefix(share: Fraction) -> Column:
+            needed = F.expr(f"(bigint(size) * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
+            length = F.greatest(F.size("rarest") - needed + 1, F.lit(0))
+            return F.array_distinct(F.slice("rarest", 1, length.cast("int")))
+
+        as_smaller = F.size(prefix(2 * threshold / (1 + threshold))).alias("n_homes")
+        prefixed = self._shared_shingles(crowd).select("*", as_smaller)
+        listed = prefixed.select("*", F.posexplode(prefix(threshold)).alias("place", "bucket"))
+        columns = "node", "component", "bucket", f"size + {_NODE_LOAD}L AS load", "place >= n_homes AS visits"
+        members = materialize(listed.selectExpr(*columns))
+        blocked = self._in_blocks(members.join(self._summarize(members)[0], "bucket"))
+        # With every band naming this bucket, no pair here is left to another.
+        banded = blocked.withColumn("buckets", F.array_repeat("bucket", self.comparison.minhash.bands))
+        return banded.join(self.nodes.select("node", *_SCREENED_BY), "node")
 
     def _in_order(self, tiles: DataFrame) -> DataFrame:
         return tiles.repartition(parallel_tasks(tiles.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "block")
 
     def _connect(self, found: DataFrame, tiles: DataFrame, comparison: _Comparison) -> DataFrame:
         """``node`` and ``component`` of all linked nodes: the components ``found`` so far, joined by ``tiles``."""
-        texts = tiles.drop("buckets", "sketch").join(self.nodes.select("node", "buckets", "sketch", "text"), "node")
+        brought = [name for name in ("buckets", *_SCREENED_BY, "text") if name not in tiles.columns]
+        texts = tiles.join(self.nodes.select("node", *brought), "node")
         confirmed = self._in_order(texts).mapInArrow(comparison.confirm, "a bigint, b bigint")
         links, size = materialize_measured(confirmed.union(found), rows=F.count("*"))
         if size["rows"] <= self.limits.task_rows:
@@ -288,6 +324,7 @@ def near_duplicate_groups(
     A null, empty or blank text has no shingles and no links. A null id loses against any other; of
     different texts under one id, that with the lower fingerprint wins. Rows alike in id and text all
     get the same result. ``block_load`` and ``limits`` bound a task's work and change no result.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     texts = docs.select("doc_id", fingerprint(whole_text()).alias("content"), whole_text().alias("text"))
     signed = with_computed(texts, "text", minhash.sign, SIGNATURE).drop("text")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from earshot.llm.minhash import MinHash
+from earshot.llm.minhash import MinHash, least_differences
 from earshot.llm.near_dedup import BLOCK_LOAD, drop_near_duplicates, near_duplicate_groups
 from earshot.llm.sized import Limits
 from tests.llm.corpora import (
@@ -27,8 +27,8 @@ def shingles_of(text: str | None, width: int = 5) -> set[tuple]:
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
 
 
-def brute_force(rows: list[tuple[int, str]]) -> Counter:
-    sets = {doc_id: shingles_of(text) for doc_id, text in rows}
+def brute_force(rows: list[tuple[int, str]], width: int = 5) -> Counter:
+    sets = {doc_id: shingles_of(text, width) for doc_id, text in rows}
     groups = {doc_id: {doc_id} for doc_id in sets}
     for a, b in combinations(sets, 2):
         if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
@@ -64,6 +64,31 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, block_load, limits):
     assert bag(found, "doc_id", "n_shingles", "component_id", "kept") == brute_force(rows)
 
 
+def test_the_few_links_among_pages_of_one_template_are_all_found(spark):
+    rng = random.Random(6)
+    template = random_words(rng, 262)
+
+    def page() -> str:
+        words = [f"{at}={rng.randrange(7)}" if at % 20 == 10 else word for at, word in enumerate(template)]
+        return " ".join(words[: rng.randint(254, 262)])
+
+    rows = [(doc_id, page()) for doc_id in range(400)]
+    expected = brute_force(rows, 4)
+    assert 50 < sum(kept for *_, kept in expected) < 380
+    found = near_duplicate_groups(corpus(spark, rows), MinHash(shingle_words=4), block_load=20_000).collect()
+    assert bag(found, "doc_id", "n_shingles", "component_id", "kept") == expected
+
+
+def test_parities_never_overstate_a_difference_and_come_close_to_a_small_one():
+    rng = random.Random(7)
+    texts = [" ".join(f"w{word}" for word in range(rng.randrange(20), end)) for end in range(0, 600, 7)]
+    left, right = np.triu_indices(len(texts))
+    sets = [set(text.split()) for text in texts]
+    exact = np.array([len(sets[a] ^ sets[b]) for a, b in zip(left, right, strict=True)])
+    least = least_differences(MinHash(shingle_words=1).sign(pa.array(texts))[3], left, right)
+    assert (least <= exact).all() and least[exact < 30].sum() > 0.9 * exact[exact < 30].sum()
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 @pytest.mark.parametrize("common", [0, 50, 80, 100])
 def test_the_estimate_is_corrected_for_chance_agreement(bits, common):
