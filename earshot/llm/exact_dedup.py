@@ -1,8 +1,20 @@
-"""Exact deduplication of successive deliveries against a persistent index of digests."""
+"""Exact deduplication of successive deliveries against a persistent index of digests.
+
+The index is a few runs: Parquet tables that are bucketed by digest, with one sorted file per bucket.
+A delivery is merged with them bucket by bucket, so the index is neither shuffled nor sorted again,
+and what is left of the delivery is appended as a new run. The folder holds:
+
+- ``deliveries/<number>-<hash of its name>/``: the ``run`` that a delivery added, and all its ``claims``;
+- ``merged/<number>/``: one run that stands for those of all deliveries up to that number.
+"""
 
 from __future__ import annotations
 
 import hashlib
+import math
+import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +22,14 @@ from pyspark.sql import functions as F
 from earshot.folders import Folder
 from earshot.llm.corpus import packed, unpacked, whole_text
 from earshot.operators.joins import attach
-from earshot.session import parallel_tasks
-from earshot.workspace import materialize
+from earshot.session import overridden, parallel_tasks
 
 _BUCKETS_FILE = "buckets"
+_TEXTS_PER_BUCKET = 4_000_000
+_ENTRY = "digest binary, keep_id bigint, delivery string, row bigint"
+_CLAIM = "digest binary, doc_id bigint, delivery string, row bigint"
+# Without this setting a scan does not tell the planner that its files are sorted.
+_SORTED_SCANS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 # Any run of ASCII white space other than a single blank, which needs no replacing.
 _UNUSUAL_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
 
@@ -23,60 +39,106 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(F.regexp_replace(whole_text(), _UNUSUAL_SPACE, " "), 256))
 
 
+def buckets_for(spark: SparkSession, n_texts: int) -> int:
+    """How many buckets suit an index that will come to hold so many texts."""
+    return max(math.ceil(n_texts / _TEXTS_PER_BUCKET), parallel_tasks(spark))
+
+
 class DigestIndex:
     """The ``digest`` of every text seen so far, with the ``keep_id`` and ``delivery`` of the row that stays.
 
-    It is a Parquet table in ``folder``, bucketed and sorted by digest, so a delivery is merged with
-    it bucket by bucket and the index itself is never shuffled. ``buckets`` is fixed when the index
-    is created; choose one for each few million texts that it will ever hold. Any session can open
-    the folder again, but only one at a time may add to it.
+    ``buckets`` is fixed when the index is created. Runs are merged once there are ``max_runs``. Any
+    session can open the folder again, but only one at a time may add to it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None, max_runs: int = 8):
         home = Folder(spark, folder)
         if not home.holds(_BUCKETS_FILE):
             home.publish_text(_BUCKETS_FILE, str(buckets or parallel_tasks(spark)))
-        self._spark = spark
+        self._spark, self._folder, self._max_runs = spark, home.create(), max_runs
         self._buckets = int(home.read_text(_BUCKETS_FILE))
-        location = Folder(spark, f"{folder}/digests").create()
-        self._table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:32]}_{self._buckets}"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT, delivery STRING) USING parquet"
+        self._deliveries, self._merged = (Folder(spark, f"{self._folder}/{name}") for name in ("deliveries", "merged"))
+
+    def _runs(self) -> list[str]:
+        merged = self._merged.names()[-1:]
+        later = self._deliveries.names()[int(merged[0]) if merged else 0 :]
+        return [f"merged/{number}" for number in merged] + [f"deliveries/{name}/run" for name in later]
+
+    def _read(self, schema: str, tables: list[str]) -> DataFrame:
+        rows = self._spark.read.schema(schema).parquet(*(f"{self._folder}/{table}" for table in tables))
+        return rows if tables else rows.limit(0)
+
+    @contextmanager
+    def _catalogued(self, location: str) -> Iterator[str]:
+        """Spark learns of buckets only from its catalog, so a run is an external table there while in use."""
+        table = f"digest_run_{uuid.uuid4().hex}"
+        self._spark.sql(
+            f"CREATE TABLE {table} ({_ENTRY}) USING parquet"
             f" CLUSTERED BY (digest) SORTED BY (digest) INTO {self._buckets} BUCKETS LOCATION {{location}}",
             location=location,
         )
+        try:
+            yield table
+        finally:
+            self._spark.sql(f"DROP TABLE {table}")
+
+    def _write_run(self, bucketed_entries: DataFrame, location: str) -> None:
+        with self._catalogued(Folder(self._spark, location).create()) as table:
+            bucketed_entries.write.insertInto(table)
+
+    @contextmanager
+    def unseen(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Within the block, the ``rows`` whose ``digest`` is new, by a sort-merge anti-join with each run."""
+        with ExitStack() as tables, overridden(self._spark, _SORTED_SCANS):
+            for run in self._runs():
+                table = tables.enter_context(self._catalogued(f"{self._folder}/{run}"))
+                rows = rows.join(self._spark.table(table).hint("merge"), "digest", "left_anti")
+            yield rows
 
     def entries(self) -> DataFrame:
-        self._spark.catalog.refreshTable(self._table)
-        return self._spark.table(self._table)
+        return self._read(_ENTRY, self._runs())
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose ``digest`` is not in the index, by a sort-merge anti-join."""
-        return rows.join(self.entries().hint("merge"), "digest", "left_anti")
+    def _write_delivery(self, docs: DataFrame, delivery: str, location: str) -> None:
+        place = F.lit(delivery).alias("delivery"), F.monotonically_increasing_id().alias("row")
+        claims = docs.select(text_digest().alias("digest"), F.col("doc_id").cast("bigint"), *place)
+        claims.write.parquet(f"{location}/claims")
+        best = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("best")
+        texts = self._spark.read.schema(_CLAIM).parquet(f"{location}/claims").groupBy("digest").agg(best)
+        with self.unseen(texts.repartition(self._buckets, "digest")) as new:
+            self._write_run(new.select("digest", "best.doc_id", F.lit(delivery), "best.row"), f"{location}/run")
 
     def add(self, docs: DataFrame, delivery: str) -> DataFrame:
-        """Append the new texts of a named delivery, and return a verdict on each of its rows.
+        """Append the new texts of a named delivery, in one pass over the index, and return their entries.
 
-        A verdict has ``doc_id``, ``digest``, the ``keep_id`` of the row that stays for this text,
-        whether this very row is ``kept``, and the ``group_size`` of the text within the delivery.
-        An earlier delivery wins, then the smallest id, with null last; of repeated rows exactly one
-        is kept. Null and empty texts are equal. Adding a delivery again under its name, as after a
-        failure at any point, completes the index and gives the same verdicts.
+        An earlier delivery wins, then the smallest id, with null last. Null and empty texts are equal,
+        other columns are ignored, and an empty table adds nothing. A delivery appears whole or not at
+        all, and adding one again under its name changes nothing and returns the same entries.
         """
-        claim = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
-        claims = materialize(docs.select(text_digest().alias("digest"), claim.alias("claim")))
-        by_text = claims.groupBy("digest")
-        texts = materialize(by_text.agg(F.min("claim").alias("best"), F.count("*").alias("group_size")))
-        new = self.unseen(texts).select("digest", "best.doc_id", F.lit(delivery))
-        new.repartition(self._buckets, "digest").write.insertInto(self._table)
-
-        judged = attach(claims, texts.join(self.entries().hint("merge"), "digest"), ["digest"])
-        kept = (F.col("delivery") == delivery) & (F.col("claim.row") == F.col("best.row"))
-        return judged.select("claim.doc_id", "digest", "keep_id", kept.alias("kept"), "group_size")
+        tag, stored = hashlib.sha256(delivery.encode()).hexdigest()[:32], self._deliveries.names()
+        name = next((name for name in stored if name.endswith(tag)), f"{len(stored) + 1:08d}-{tag}")
+        if name not in stored:
+            if len(self._runs()) >= max(self._max_runs, 2):
+                everything = self.entries().repartition(self._buckets, "digest")
+                self._merged.publish_folder(f"{len(stored):08d}", lambda draft: self._write_run(everything, draft))
+            self._deliveries.publish_folder(name, lambda draft: self._write_delivery(docs, delivery, draft))
+        return self._read(_ENTRY, [f"deliveries/{name}/run"])
+
+    def verdicts(self) -> DataFrame:
+        """Every row of every delivery: ``delivery``, ``doc_id``, ``digest``, and the ``keep_id`` for its text.
+
+        ``kept`` holds for exactly one row of each text, even among repeated rows, and ``group_size``
+        counts the text's rows in all deliveries.
+        """
+        claims = self._read(_CLAIM, [f"deliveries/{name}/claims" for name in self._deliveries.names()])
+        place = F.struct("delivery", "row")
+        sizes = claims.groupBy("digest").agg(F.count("*").alias("group_size"))
+        texts = self.entries().select("digest", "keep_id", place.alias("winner")).join(sizes, "digest")
+        kept = (place == F.col("winner")).alias("kept")
+        return attach(claims, texts, ["digest"]).select("delivery", "doc_id", "digest", "keep_id", kept, "group_size")
 
 
-def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of a delivery, with all their columns, that the verdicts of ``DigestIndex.add`` keep."""
-    winners = verdicts.where("kept").select("digest", "doc_id")
+def kept_documents(docs: DataFrame, new_entries: DataFrame) -> DataFrame:
+    """One row of a delivery, with all its columns, for each entry that ``DigestIndex.add`` returned."""
+    winners = new_entries.select("digest", F.col("keep_id").alias("doc_id"))
     claims = packed(docs, digest=text_digest(), doc_id=F.col("doc_id"))
     return unpacked(attach(claims, winners, ["digest", "doc_id"]).dropDuplicates(["digest"]))

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from earshot.llm import byte_bpe
 from earshot.llm.corpus import in_fold, read_benchmark, read_documents, whole_text
 from earshot.llm.decontamination import find_leaks, flag_contaminated
-from earshot.llm.exact_dedup import DigestIndex
+from earshot.llm.exact_dedup import DigestIndex, buckets_for
 from earshot.llm.language_id import identify_language, learn_profiles
 from earshot.llm.lexical_search import LexicalIndex
 from earshot.llm.line_dedup import remove_repeated_lines
@@ -21,11 +21,13 @@ from earshot.llm.secret_scan import BASE_RULES, SecretLedger
 from earshot.llm.sharding import document_size, shard_documents, write_shards
 from earshot.llm.token_store import TokenStore, write_token_store
 from earshot.llm.word_encoder import tokenizer_file
+from earshot.operators.batches import successive_batches
 from earshot.sources.tables import read_table
 from earshot.workspace import scratch_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+DELIVERIES = 3
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +88,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the documents to a new digest index, and return for each which row stays for its text."""
-    verdicts = DigestIndex(spark, scratch_path(spark, "digest-index")).add(_texts(spark, data_dir), "documents")
-    return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+    """Add the documents to a digest index in deliveries by ascending id, and return which row stays for each text."""
+    docs = _texts(spark, data_dir)
+    index = DigestIndex(spark, scratch_path(spark, "digest-index"), buckets_for(spark, docs.count()))
+    for number, delivery in enumerate(successive_batches(docs, "doc_id", DELIVERIES)):
+        index.add(delivery, f"delivery {number}")
+    digest = F.lower(F.hex("digest")).alias("text_sha256")
+    return index.verdicts().select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +104,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan the documents into a new ledger, and return each one's spans, with counts and a digest of the base kinds."""
+    """Scan the documents into a ledger in deliveries; returns their spans, with counts and a digest of base kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda span: span["kind"].isin(*kinds))
@@ -107,8 +113,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    scanned = SecretLedger(spark, scratch_path(spark, "secret-ledger")).scan(_texts(spark, data_dir))
-    return scanned.select(
+    docs, ledger = _texts(spark, data_dir), SecretLedger(spark, scratch_path(spark, "secret-ledger"))
+    # The scan of the whole table then finds only the last delivery's new texts unseen.
+    for delivery in successive_batches(docs, "doc_id", DELIVERIES)[:-1]:
+        ledger.update(delivery)
+    return ledger.scan(docs).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),

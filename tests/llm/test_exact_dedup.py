@@ -1,9 +1,21 @@
 from __future__ import annotations
 
-from collections import Counter
+import hashlib
+import random
+import re
+from collections import Counter, defaultdict
+from pathlib import Path
 
+from earshot.llm import plans
 from earshot.llm.exact_dedup import DigestIndex, kept_documents
-from tests.llm.corpora import assert_clashing_columns_survive, bag, corpus, physical_plan, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_ROWS,
+    assert_clashing_columns_survive,
+    bag,
+    corpus,
+    physical_plan,
+    with_clashing_columns,
+)
 
 VERDICT = ("doc_id", "keep_id", "kept", "group_size")
 
@@ -13,32 +25,45 @@ def test_one_row_of_each_text_is_kept(spark, folder):
     rows = [(5, "a\tb"), (3, "a \r\n b"), (None, "a b"), (4, " a b"), (6, "a\xa0b"), (7, None), (8, "")]
     rows += [(9, "twice"), (9, "twice"), (None, "unnamed"), (10, long_text), (11, long_text + "x")]
     docs = with_clashing_columns(corpus(spark, rows))
-    verdicts = DigestIndex(spark, folder, buckets=4).add(docs, "first")
+    index = DigestIndex(spark, folder, buckets=4)
+    new_entries, verdicts = index.add(docs, "first"), index.verdicts()
     dropped = [(5, 3, False, 3), (None, 3, False, 3), (8, 7, False, 2), (9, 9, False, 2)]
     sizes = {3: 3, 4: 1, 6: 1, 7: 2, 9: 2, None: 1, 10: 1, 11: 1}
     assert bag(verdicts.collect(), *VERDICT) == Counter(dropped + [(n, n, True, size) for n, size in sizes.items()])
-    kept = kept_documents(docs, verdicts).collect()
+    kept = kept_documents(docs, new_entries).collect()
     assert Counter(row.doc_id for row in kept) == Counter(list(sizes))
     assert_clashing_columns_survive(kept)
 
 
 def test_later_deliveries_are_checked_against_the_stored_index_and_replays_change_nothing(spark, folder):
     DigestIndex(spark, folder, buckets=4).add(corpus(spark, [(10, "old"), (11, "older")]), "monday")
-    for table in spark.catalog.listTables(pattern="digest_index_*"):
-        spark.sql(f"DROP TABLE {table.name}")
-
-    index = DigestIndex(spark, folder)
+    index = DigestIndex(spark, folder, max_runs=2)
     assert index.add(corpus(spark, []), "nothing").collect() == []
     tuesday = corpus(spark, [(1, "old"), (11, "older"), (12, "new"), (13, "new")])
-    expected = Counter([(1, 10, False, 1), (11, 11, False, 1), (12, 12, True, 2), (13, 12, False, 2)])
+    expected = Counter([(1, 10, False, 2), (11, 11, False, 2), (12, 12, True, 2), (13, 12, False, 2)])
     for _ in range(2):
-        assert bag(index.add(tuesday, "tuesday").collect(), *VERDICT) == expected
+        assert [row.keep_id for row in index.add(tuesday, "tuesday").collect()] == [12]
+        assert bag(index.verdicts().where("delivery = 'tuesday'").collect(), *VERDICT) == expected
         assert sorted(row.keep_id for row in index.entries().collect()) == [10, 11, 12]
+    assert [run.name for run in Path(folder, "merged").iterdir()] == ["00000002"]
+    assert not spark.catalog.listTables(pattern="digest*")
+
+
+def test_the_index_is_merged_bucket_by_bucket_without_a_shuffle_or_a_sort(spark, folder):
+    index = DigestIndex(spark, folder, buckets=5)
+    for delivery in "ab":
+        index.add(corpus(spark, [(number, f"{delivery}{number}") for number in range(200)]), delivery)
+    with index.unseen(spark.range(9).selectExpr("binary(string(id)) AS digest").distinct()) as unseen:
+        plan = physical_plan(unseen)
+    assert plan.count("SortMergeJoin") == plan.count("LeftAnti") == plan.count("Bucketed: true") == 2
+    assert plan.count("Sort [") == 1 and "Exchange" not in plan[plan.index("Range") :]
 
 
-def test_the_index_is_merged_bucket_by_bucket_without_a_shuffle(spark, folder):
-    index = DigestIndex(spark, folder, buckets=16)
-    index.add(corpus(spark, [(1, "text")]), "first")
-    plan = physical_plan(index.unseen(spark.range(9).selectExpr("binary(string(id)) AS digest")))
-    assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
-    assert plan.count("Exchange") == 1
+def test_the_query_equals_brute_force_over_copies_in_different_deliveries(spark, folder):
+    rng, groups = random.Random(1), defaultdict(list)
+    rows = [*ODD_ROWS, *((doc_id, "".join(rng.choices("ab \n", k=5))) for doc_id in rng.sample(range(900), 400))]
+    corpus(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0])):
+        groups[hashlib.sha256(re.sub(r"[ \t-\r]+", " ", text or "").encode()).hexdigest()].append(doc_id)
+    expected = [(one, ids[0], len(ids), not at, digest) for digest, ids in groups.items() for at, one in enumerate(ids)]
+    assert Counter(map(tuple, plans.exact_duplicates(spark, folder).collect())) == Counter(expected)
