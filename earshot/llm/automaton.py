@@ -13,31 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 
 from earshot.llm.arrays import bounds_of
+from earshot.llm.smoothing import Smoothing
 
 END = 0
 _STEPS_PER_LANE = 256
 
 
-@dataclass(frozen=True)
-class Smoothing:
-    """Two-stage smoothing (Zhai and Lafferty, 2002) of each order towards the one below.
-
-    Every context is given ``prior`` imagined successors from the lower order, and ``mix`` of the
-    result is again taken from there. Probabilities sum to 1, and no count is cut off.
-    """
-
-    prior: float = 2000.0
-    mix: float = 0.3
-
-    def per_occurrence(self, context_counts: np.ndarray) -> np.ndarray:
-        """The probability that a context gives to a successor for each time that it followed."""
-        return (1 - self.mix) / (context_counts + self.prior)
-
-    def back_off(self, context_counts: np.ndarray) -> np.ndarray:
-        """The probability that a context leaves to the lower order."""
-        return 1 - context_counts * self.per_occurrence(context_counts)
-
-
 @dataclass(frozen=True)
 class Grams:
     """The n-grams of one order: each one's last ``word``, and its ``prefix`` and ``suffix`` in the order below."""
@@ -61,11 +42,12 @@ class BackoffAutomaton:
 
     @classmethod
     def build(
-        cls, orders: Sequence[Grams], counts: Sequence[np.ndarray], unigrams: np.ndarray, smoothing: Smoothing
+        cls, orders: Sequence[Grams], counts: Sequence[np.ndarray], unigrams: np.ndarray, smoothing: Sequence[Smoothing]
     ) -> BackoffAutomaton:
         """From the n-grams of each order, their training counts, and the probabilities of the words from ``END`` up.
 
         A text is read in the context of the ``END`` before it, so that word leads to the start state.
+        ``smoothing`` has an entry for each order from 2.
         """
         n_words = len(unigrams)
         first_state = bounds_of([1, *map(len, counts[:-1])])
@@ -73,12 +55,12 @@ class BackoffAutomaton:
         arcs, failures, probabilities = [], [(np.zeros(1, np.int64), np.zeros(1))], unigrams
         for below, (grams, seen) in enumerate(zip(orders, counts, strict=True)):
             if below:
-                contexts = counts[below - 1]
-                own, lower = smoothing.per_occurrence(contexts), smoothing.back_off(contexts)
+                contexts, smoothed = counts[below - 1], smoothing[below - 1]
+                own, lower = smoothed.per_occurrence(contexts), smoothed.back_off(contexts)
                 probabilities = own[grams.prefix] * seen + lower[grams.prefix] * probabilities[grams.suffix]
             targets = first_state[below] + grams.suffix
             if below + 1 < len(orders):
-                failures.append((targets, np.log10(smoothing.back_off(seen))))
+                failures.append((targets, np.log10(smoothing[below].back_off(seen))))
                 targets = first_state[below + 1] + np.arange(len(seen))
             labels = (first_state[below] + grams.prefix) * n_words + grams.word
             # The empty context has an arc for every word, known or not.

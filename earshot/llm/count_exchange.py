@@ -6,6 +6,10 @@ the same way one tier up, where the ranges are finer, and passes the answers dow
 
 So at any size of corpus a shard hears from a bounded number of senders, however frequent an n-gram
 is, and a message holds many n-grams. The number of tiers grows with the logarithm of the size.
+
+A count travels as a tally: twice the count, and one more if several blocks have the n-gram in any text.
+Messages are laid out to compress well. The two leading bytes of sorted hashes hardly change, so they
+travel apart from the rest. A tally takes one byte, and the few large ones are listed beside those.
 """
 
 from __future__ import annotations
@@ -15,41 +19,71 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from earshot.llm.arrays import as_binaries, flat_bytes, run_starts
+from earshot.session import parallel_tasks
 from earshot.workspace import materialize, materialize_measured, release
 
 FAN_IN = 1 << 13
-REQUEST = "shard bigint, sender bigint, hashes binary, counts binary"
-_REPLY = "shard bigint, sender bigint, counts binary, n_words bigint, n_tokens bigint"
+REQUEST = "shard bigint, sender bigint, heads binary, tails binary, tallies binary, large binary"
+_REPLY = "shard bigint, sender bigint, tallies binary, large binary, n_words bigint, n_tokens bigint"
+_HASH = np.dtype([("tails", "V6"), ("heads", "V2")])
+_LARGE = 255
+_GROUPS_PER_TASK = 8
+
+
+def grouped(rows: DataFrame, key: str, n_groups: int) -> GroupedData:
+    """Rows grouped by a block or shard, in as many tasks as it takes to give each a few."""
+    return rows.repartition(max(n_groups // _GROUPS_PER_TASK, parallel_tasks(rows.sparkSession)), key).groupBy(key)
+
+
+def _joined(messages: pa.Table, name: str) -> np.ndarray:
+    return flat_bytes(messages[name].combine_chunks())[0]
+
+
+def _tally_columns(tallies: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    large = np.flatnonzero(tallies >= _LARGE)
+    return {
+        "tallies": as_binaries(np.minimum(tallies, _LARGE).astype(np.uint8), bounds),
+        "large": as_binaries(tallies[large], np.searchsorted(large, bounds)),
+    }
+
+
+def _tallies_in(messages: pa.Table) -> np.ndarray:
+    tallies = _joined(messages, "tallies").astype(np.int64)
+    tallies[tallies == _LARGE] = _joined(messages, "large").view(np.int64)
+    return tallies
 
 
-def totals_in(replies: pa.Table) -> np.ndarray:
-    """The totals in all replies to one sender, in the order of the hashes that it sent."""
-    return flat_bytes(replies.sort_by("shard")["counts"].combine_chunks())[0].view(np.int64)
+def totals_in(replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """From all replies to one sender, in the order of its hashes: their totals, and whether others sent them too."""
+    tallies = _tallies_in(replies.sort_by("shard"))
+    return tallies >> 1, tallies & 1 == 1
 
 
 class _Inbox:
-    """One shard's requests: the sorted ``hashes`` that any of them holds, and the ``sums`` of their counts."""
+    """One shard's requests: the sorted ``hashes`` in any of them, the ``sums`` of their counts, and if ``shared``."""
 
     def __init__(self, requests: pa.Table):
-        hashes, bounds = flat_bytes(requests["hashes"].combine_chunks())
-        counts, _ = flat_bytes(requests["counts"].combine_chunks())
-        self.hashes, self._numbers = np.unique(hashes.view(np.uint64), return_inverse=True)
-        count_type = f"<u{len(counts) // len(self._numbers)}"
-        self.sums = np.bincount(self._numbers, counts.view(count_type)).astype(np.int64)
-        self._requests, self._bounds = requests, bounds // self.hashes.itemsize
-
-    def replies(self, totals: np.ndarray, n_words: int, n_tokens: int) -> pa.Table:
+        tallies = _tallies_in(requests)
+        hashes = np.empty(len(tallies), _HASH)
+        for part in _HASH.names:
+            hashes[part] = _joined(requests, part).view(_HASH[part])
+        self.hashes, self._numbers = np.unique(hashes.view("<u8"), return_inverse=True)
+        self.sums = np.bincount(self._numbers, tallies >> 1).astype(np.int64)
+        self.shared = np.bincount(self._numbers, 1 + (tallies & 1)) > 1
+        self._requests, self._bounds = requests, flat_bytes(requests["tallies"].combine_chunks())[1]
+
+    def replies(self, totals: np.ndarray, shared: np.ndarray, n_words: int, n_tokens: int) -> pa.Table:
         """A reply to each request. The first also carries the shard's share of the vocabulary and the tokens."""
         is_first = np.arange(len(self._requests)) == 0
         return pa.table(
             {
                 "shard": self._requests["shard"],
                 "sender": self._requests["sender"],
-                "counts": as_binaries(totals[self._numbers], self._bounds),
+                **_tally_columns((2 * totals + shared)[self._numbers], self._bounds),
                 "n_words": is_first * np.int64(n_words),
                 "n_tokens": is_first * np.int64(n_tokens),
             }
@@ -59,12 +93,12 @@ class _Inbox:
 def _answer(requests: pa.Table) -> pa.Table:
     inbox = _Inbox(requests)
     words = inbox.sums[inbox.hashes & 1 == 1]
-    return inbox.replies(inbox.sums, np.count_nonzero(words), words.sum())
+    return inbox.replies(inbox.sums, inbox.shared, np.count_nonzero(words), words.sum())
 
 
 def _pass_down(requests: pa.Table, answers: pa.Table) -> pa.Table:
     n_words, n_tokens = (answers[name].to_numpy().sum() for name in ("n_words", "n_tokens"))
-    return _Inbox(requests).replies(totals_in(answers), n_words, n_tokens)
+    return _Inbox(requests).replies(*totals_in(answers), n_words, n_tokens)
 
 
 @dataclass(frozen=True)
@@ -91,7 +125,9 @@ class CountExchange:
     def n_ranges(self) -> int:
         return math.ceil(self.n_shards / self.n_teams)
 
-    def requests(self, sender: int, member: int, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    def requests(
+        self, sender: int, member: int, hashes: np.ndarray, counts: np.ndarray, shared: np.ndarray | bool = False
+    ) -> pa.RecordBatch:
         """The ``REQUEST`` rows for a sender's sorted hashes and their counts. ``member`` decides its team."""
         ranges = ((hashes >> 32) * self.n_ranges >> 32).astype(np.int64)
         starts = run_starts(ranges)
@@ -100,26 +136,27 @@ class CountExchange:
             {
                 "shard": member % self.n_teams * self.n_ranges + ranges[starts],
                 "sender": np.full(len(starts), sender),
-                "hashes": as_binaries(hashes, bounds),
-                "counts": as_binaries(counts, bounds),
+                **{part: as_binaries(hashes.view(_HASH)[part].copy(), bounds) for part in ("heads", "tails")},
+                **_tally_columns(2 * counts.astype(np.int64) + shared, bounds),
             }
         )
 
 
 def answer_requests(exchange: CountExchange, requests: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """A stored reply to each request, and the ``n_words`` and ``n_tokens`` that were counted in all."""
-    learned = {"n_words": F.sum("n_words"), "n_tokens": F.sum("n_tokens")}
+    learned = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("n_words", "n_tokens")}
+    n_shards = exchange.n_shards
     if exchange.n_teams == 1:
-        return materialize_measured(requests.groupBy("shard").applyInArrow(_answer, _REPLY), **learned)
+        return materialize_measured(grouped(requests, "shard", n_shards).applyInArrow(_answer, _REPLY), **learned)
     above = replace(exchange, n_members=exchange.n_teams)
 
     def ask_above(its_requests: pa.Table) -> pa.Table:
         inbox, shard = _Inbox(its_requests), its_requests["shard"][0].as_py()
-        return pa.table(above.requests(shard, shard // exchange.n_ranges, inbox.hashes, inbox.sums))
+        return pa.table(above.requests(shard, shard // exchange.n_ranges, inbox.hashes, inbox.sums, inbox.shared))
 
     stored = materialize(requests)
-    answers, _ = answer_requests(above, stored.groupBy("shard").applyInArrow(ask_above, REQUEST))
-    together = stored.groupBy("shard").cogroup(answers.groupBy("sender"))
+    answers, _ = answer_requests(above, grouped(stored, "shard", n_shards).applyInArrow(ask_above, REQUEST))
+    together = grouped(stored, "shard", n_shards).cogroup(grouped(answers, "sender", n_shards))
     result = materialize_measured(together.applyInArrow(_pass_down, _REPLY), **learned)
     release(stored, answers)
     return result

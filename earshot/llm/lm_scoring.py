@@ -1,122 +1,88 @@
 """Scoring documents with an n-gram language model that is too large for any one machine.
 
 The corpus is stored in blocks of a few megabytes. Each block sends its distinct n-grams, with their
-counts in its training texts, to a ``CountExchange`` and gets their totals over the corpus back. That
-is the part of the model's automaton that the block's texts can reach, so a task builds it and reads
-them. No n-gram is pruned, and the model is never gathered.
+counts in its training texts, to a ``CountExchange`` and gets their totals over the corpus back: first
+words and pairs, then each longer order. That is the part of the model's automaton that the block's
+texts can reach, so a task builds it and reads them. No n-gram is pruned, and the model is never gathered.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earshot.llm.arrays import bounds_of, coded_words, lengths_of, scrambled, slices
-from earshot.llm.automaton import END, BackoffAutomaton, Grams, Smoothing
+from earshot.llm.arrays import lengths_of, slices
 from earshot.llm.corpus import packed, unpacked, whole_text
-from earshot.llm.count_exchange import FAN_IN, REQUEST, CountExchange, answer_requests, totals_in
+from earshot.llm.count_exchange import FAN_IN, REQUEST, CountExchange, answer_requests, grouped
+from earshot.llm.ngram_block import BLOCK, FIRST_QUESTION, HISTOGRAM, SCORES, Block, stored_block
+from earshot.llm.smoothing import Smoothing, counts_of
+from earshot.operators.batches import concat_pages
 from earshot.session import parallel_tasks
 from earshot.workspace import materialize_measured, shuffles_freed
 
-_SCORES = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+_log = logging.getLogger(__name__)
 
 
-class _Block:
-    """The documents of one block as a stream of words, and the distinct n-grams of that stream.
+class _CountedCorpus:
+    """Stored blocks, and the stored replies to the questions that they have asked so far."""
 
-    An n-gram is known to other blocks by a 64-bit hash, whose lowest bit marks single words.
-    """
+    def __init__(self, rows: DataFrame, block_bytes: int, fan_in: int):
+        def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from (stored_block(batch[part]) for part in slices(lengths_of(batch["text"]) + 1, block_bytes))
+
+        numbered = rows.mapInArrow(store, BLOCK).withColumn("block", F.monotonically_increasing_id())
+        self._blocks, total = materialize_measured(numbered, blocks=F.count("*"))
+        self._exchange = CountExchange(total["blocks"], max(total["blocks"], parallel_tasks(rows.sparkSession)), fan_in)
+        self._replies: list[DataFrame] = []
+
+    def per_block(self, task: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+        """Run a task on each block and all replies to it."""
+        n_blocks, replies = self._exchange.n_members, concat_pages(*self._replies)
+        together = grouped(self._blocks, "block", n_blocks).cogroup(grouped(replies, "sender", n_blocks))
+        return together.applyInArrow(task, schema)
+
+    def count(self, order: int) -> dict[str, int]:
+        """Have every block ask its question for an order. Returns the ``n_words`` and ``n_tokens`` counted."""
+        exchange = self._exchange
+
+        def ask(stored: pa.Table, replies: pa.Table | None) -> pa.Table:
+            # Block numbers have gaps, so their hashes deal them into teams.
+            number = stored["block"][0].as_py()
+            member = xxhash.xxh3_64_intdigest(number.to_bytes(8))
+            return pa.table(exchange.requests(number, member, *Block(stored, order, replies).question()))
+
+        def ask_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for stored in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+                yield from ask(pa.table(stored), None).to_batches()
+
+        requests = self.per_block(ask, REQUEST) if self._replies else self._blocks.mapInArrow(ask_first, REQUEST)
+        replies, learned = answer_requests(exchange, requests)
+        self._replies.append(replies.drop(*learned).withColumn("order", F.lit(order)))
+        return learned
 
-    def __init__(self, content: pa.Scalar, order: int):
-        rows = pa.ipc.open_stream(content.as_buffer()).read_next_batch()
-        self.docs = rows["doc"]
-        word_hashes, codes, bounds = coded_words(rows["text"])
-        self.lengths = np.diff(bounds) + 1
-        self.training = np.repeat(rows["training"].to_numpy(zero_copy_only=False), self.lengths)
-        self.words = np.insert(codes + 1, bounds[1:], END)
-        word_hashes = np.insert(word_hashes, END, 0) | 1
-
-        root = np.zeros(len(word_hashes), np.int32)
-        self.orders, self.hashes = [Grams(np.arange(len(word_hashes)), root, root)], [word_hashes]
-        # For each order, the n-gram that ends at each word; -1 where it would reach into the text before.
-        self.ending = [self.words]
-        prefixes = np.roll(self.words, 1)
-        for _ in range(order - 1):
-            self._add_order(prefixes)
-            prefixes = np.roll(np.where(self.words == END, -1, self.ending[-1]), 1)
-
-    def _add_order(self, prefixes: np.ndarray) -> None:
-        n_words, fits = len(self.hashes[0]), prefixes >= 0
-        pairs, numbers = np.unique(prefixes[fits].astype(np.int64) * n_words + self.words[fits], return_inverse=True)
-        prefix, word = (part.astype(np.int32) for part in np.divmod(pairs, n_words))
-        suffix, ending = np.empty_like(prefix), np.full_like(self.words, -1)
-        suffix[numbers], ending[fits] = self.ending[-1][fits], numbers
-        self.orders.append(Grams(word, prefix, suffix))
-        self.hashes.append(scrambled(scrambled(self.hashes[-1])[prefix] + self.hashes[0][word]) << 1)
-        self.ending.append(ending)
-
-    def training_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted hashes of all n-grams in this block, and their counts in its training texts."""
-        counts = [
-            np.bincount(ending[self.training & (ending >= 0)], minlength=len(hashes))
-            for ending, hashes in zip(self.ending, self.hashes, strict=True)
-        ]
-        hashes = np.concatenate(self.hashes)
-        by_hash = np.argsort(hashes)
-        return hashes[by_hash], np.concatenate(counts).astype(np.uint32)[by_hash]
-
-    def scores(self, replies: pa.Table, n_words: int, n_tokens: int, smoothing: Smoothing) -> pa.Table:
-        """Read the block with the automaton of the corpus-wide counts in ``replies``."""
-        totals = totals_in(replies)
-        counts = np.empty_like(totals)
-        counts[np.argsort(np.concatenate(self.hashes))] = totals
-        counts = np.split(counts, bounds_of([len(hashes) for hashes in self.hashes])[1:-1])
-        unigrams = (counts[0] + 1) / (n_tokens + n_words + 1)
-        automaton = BackoffAutomaton.build(self.orders, counts, unigrams, smoothing)
-        starts = bounds_of(self.lengths)[:-1]
-        return pa.table(
-            {
-                "doc": self.docs,
-                "n_tokens": self.lengths,
-                "n_known": np.add.reduceat((counts[0] > 0)[self.words], starts, dtype=np.int64),
-                "train_tokens": np.full(len(starts), n_tokens),
-                "base_score": np.add.reduceat(np.log10(unigrams)[self.words], starts),
-                "score": np.add.reduceat(automaton.read(self.words, len(self.orders) - 1), starts),
-            }
-        )
-
-
-def _store_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int, int]:
-    """Store rows as numbered blocks of compressed ``content``. Also returns their number and the size of all texts."""
-
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        for batch in batches:
-            sizes = lengths_of(batch["text"]) + 1
-            for part in slices(sizes, block_bytes):
-                content = pa.BufferOutputStream()
-                with pa.ipc.new_stream(content, batch.schema, options=options) as writer:
-                    writer.write_batch(batch[part])
-                yield pa.record_batch({"content": [content.getvalue().to_pybytes()], "size": [sizes[part].sum()]})
-
-    blocks = rows.mapInArrow(compress, "content binary, size bigint")
-    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-    stored, total = materialize_measured(numbered, blocks=F.count("*"), size=F.sum("size"))
-    return stored, total["blocks"], total["size"] or 0
+    def best_smoothing(self, order: int, n_words: int, n_tokens: int) -> list[Smoothing]:
+        """For each order from 2, by a histogram of all training tokens. The classes of counts bound its size."""
+        cells = self.per_block(lambda stored, replies: Block(stored, order, replies).histogram(), HISTOGRAM)
+        keys = "order", "context", "gram", "word"
+        histogram = cells.groupBy(*keys).sum("tokens").toArrow().sort_by([(key, "ascending") for key in keys])
+        orders, contexts, grams, words, tokens = (column.to_numpy() for column in histogram.columns)
+        described = tokens, counts_of(contexts), counts_of(grams), (counts_of(words) + 1) / (n_tokens + n_words + 1)
+        return [Smoothing.most_likely(*(values[orders == n] for values in described)) for n in range(2, order + 1)]
 
 
 def score_documents(
     docs: DataFrame,
     learn_from: Column,
-    order: int = 2,
-    smoothing: Smoothing = Smoothing(),
-    block_bytes: int = 6 << 20,
+    order: int = 3,
+    smoothing: Smoothing | None = None,
+    block_bytes: int = 4 << 20,
     fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Learn a model from the rows for which ``learn_from`` is true, and replace every row's ``text`` by its scores.
@@ -124,32 +90,29 @@ def score_documents(
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark, so
     a null or empty text has one token. The result has ``n_tokens``, ``n_known`` (those seen in
     training), ``train_tokens``, ``score`` (the text's log10 probability) and ``base_score``, the same
-    under the add-one unigram model that the automaton backs off to. Repeated rows are each counted
-    and scored. Without any training row both scores are 0, and an empty table gives an empty one.
-    Other columns pass through. ``block_bytes`` and ``fan_in`` bound a task's work and change no result.
+    under the add-one unigram model that the automaton backs off to. Without a given ``smoothing``,
+    each order's is estimated from the training counts, and logged.
+
+    Repeated rows are each counted and scored. Without any training row both scores are 0, and an
+    empty table gives an empty one. Other columns pass through, unless a result has their name.
+    ``block_bytes`` and ``fan_in`` bound a task's work and change no result.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
     rows = packed(docs, text=whole_text(), training=F.coalesce(learn_from, F.lit(False)))
     rows = rows.withColumn("doc", F.col("doc").dropFields("text"))
-    blocks, n_blocks, size = _store_blocks(rows, block_bytes)
-    n_shards = max(math.ceil(size * order / block_bytes), parallel_tasks(docs.sparkSession))
-    exchange = CountExchange(n_blocks, n_shards, fan_in)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, member, content in zip(batch["block"], batch["member"], batch["content"], strict=True):
-                yield exchange.requests(block.as_py(), member.as_py(), *_Block(content, order).training_counts())
-
-    # Block numbers have gaps, so their hashes deal them into teams.
-    requests = blocks.withColumn("member", F.xxhash64("block")).mapInArrow(ask, REQUEST)
+    corpus, per_order = _CountedCorpus(rows, block_bytes, fan_in), [smoothing] * (order - 1)
     with shuffles_freed(docs.sparkSession):
-        replies, learned = answer_requests(exchange, requests)
-
-    def score(block: pa.Table, its_replies: pa.Table) -> pa.Table:
-        return _Block(block["content"][0], order).scores(its_replies, smoothing=smoothing, **learned)
-
-    results = StructType.fromDDL(_SCORES)
-    together = blocks.groupBy("block").cogroup(replies.select("sender", "shard", "counts").groupBy("sender"))
-    scored = together.applyInArrow(score, StructType([rows.schema["doc"], *results]))
+        learned = corpus.count(min(order, FIRST_QUESTION))
+        for longer in range(FIRST_QUESTION + 1, order + 1):
+            corpus.count(longer)
+        if None in per_order:
+            per_order = corpus.best_smoothing(order, **learned)
+            _log.info("smoothing from order 2 up: %s", per_order)
+
+    def score(stored: pa.Table, replies: pa.Table) -> pa.Table:
+        return Block(stored, order, replies).scores(smoothing=per_order, **learned)
+
+    results = StructType.fromDDL(SCORES)
+    scored = corpus.per_block(score, StructType([rows.schema["doc"], *results]))
     return unpacked(scored, **{name: F.col(name) for name in results.names})

@@ -28,8 +28,9 @@ def test_totals_come_back_through_three_tiers_even_beyond_32_bits(spark):
 
     holders, replies = Counter(np.concatenate(list(held.values())).tolist()), stored.toArrow()
     for block, own in held.items():
-        totals = totals_in(replies.filter(pc.field("sender") == block))
+        totals, shared = totals_in(replies.filter(pc.field("sender") == block))
         assert totals.tolist() == [holders[gram] * most for gram in own.tolist()]
+        assert shared.tolist() == [holders[gram] > 1 for gram in own.tolist()]
     words = [n * most for gram, n in holders.items() if gram % 2]
     assert learned == {"n_words": len(words), "n_tokens": sum(words)}
 

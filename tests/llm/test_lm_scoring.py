@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -8,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.llm import plans
-from earshot.llm.automaton import Smoothing
 from earshot.llm.count_exchange import FAN_IN
 from earshot.llm.lm_scoring import score_documents
+from earshot.llm.smoothing import Smoothing
 from tests.comparing import data_folder
 from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_survive, bag, corpus, prose, with_clashing_columns
 
@@ -66,6 +67,23 @@ def test_the_automaton_gives_the_interpolated_probabilities(spark, order, block_
     assert_clashing_columns_survive(found)
 
 
+def test_estimated_smoothing_trusts_the_orders_that_tell_something(spark):
+    rng = random.Random(1)
+
+    def text() -> str:
+        """Nine times over: two free words, and a third that follows from both."""
+        return " ".join(f"a{a} b{b} c{(a + b) % 40}" for a, b in (rng.choices(range(40), k=2) for _ in range(9)))
+
+    docs, is_training = corpus(spark, [(doc_id, text()) for doc_id in range(1000)]), F.col("doc_id") % 10 > 0
+
+    def held_out(*settings) -> float:
+        return score_documents(docs, is_training, *settings).where(~is_training).agg(F.sum("score")).first()[0]
+
+    estimated = held_out(3, None, 20_000)
+    assert estimated == pytest.approx(held_out(3))
+    assert estimated > 0.9 * max(held_out(2), held_out(3, Smoothing(2000, 0.3)))
+
+
 def test_no_training_rows_and_no_rows(spark):
     (row,) = score_documents(corpus(spark, [(1, "two words")]), F.lit(False)).collect()
     assert tuple(row) == (1, 3, 0, 0, 0.0, 0.0)

@@ -82,4 +82,10 @@ def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark, fol
 @pytest.mark.parametrize("rows, expected", [(ROWS[:8], [1, 2]), ([], [])])
 def test_run_chains_the_stages(spark, folder, rows, expected):
     write_tables(spark, folder, rows)
+    settings = spark.conf.getAll
     assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect()) == expected
+    assert spark.conf.getAll == settings
+
+
+def test_the_line_stage_adds_no_column(spark, folder):
+    assert corpus_pipeline.deduplicate_lines(spark, corpus(spark, ROWS[:2]), folder).columns == ["doc_id", "text"]
