@@ -2,7 +2,8 @@
 
 1. Elements that declare themselves menus, footers, adverts, comments and the like are set aside.
 2. Every paragraph earns points for its length and its commas, and passes them to its ancestors,
-   less with each level. A container's points are discounted by the share of its text in links.
+   less with each level. A container's points are discounted by the share of its text in links, and
+   what looks like a thread of readers' posts earns little.
 3. The best container is kept with the siblings that continue it, but without the link lists inside.
 
 A page is judged on its own, so the work needs no shuffle and a task holds a few pages at a time.
@@ -31,6 +32,7 @@ _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # A factor and a bonus for the points of containers that declare themselves content.
 _ADVANTAGE = {ARTICLE: (1.5, 25), MAIN: (1.25, 5), CONTENT: (1.25, 5)}
 _HEADLINE_FACTOR = 1.5
+_TITLES = ("h1", "h2", "h3")
 # A sibling continues the best container if it has this share of its points, and this many at least.
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 _LINK_LIST_DENSITY = 0.5
@@ -70,10 +72,43 @@ def _with_role(page: Page, *roles: str) -> list[Element]:
     return [element for element in page.elements if element.traits.role in roles]
 
 
+def _page_headers(page: Page) -> list[Element]:
+    """The headers that are neither inside an article nor beside its paragraphs."""
+    in_content = _with_descendants(page, _with_role(page, ARTICLE, MAIN))
+    in_content.update(element.parent for element in page.elements if element.tag == "p" and element.parent.parent)
+    return [header for header in _with_role(page, HEADER) if header.parent not in in_content]
+
+
+def _appended_articles(page: Page) -> Iterator[Element]:
+    """Articles that follow the title and text of another inside it, which is how HTML marks up comments."""
+    outer = Element("", page.elements[0].traits, None, 0)
+    for article in (element for element in page.elements if element.tag == "article"):
+        if article.start >= outer.end:
+            outer = article
+        elif article.start > outer.start + 1:
+            yield article
+
+
+def _voices(page: Page) -> dict[Element, float]:
+    """How much the text of each element counts. A whole thread of posts counts for no more than one of them.
+
+    Posts are alike siblings that each begin with a short line, such as a reader's name.
+    """
+    threads = defaultdict(list)
+    for element in page.elements:
+        if element.end - element.start > 1 and (element.tag == "li" or element.tag not in TEXT_TAGS):
+            text, _, owner = page.blocks[element.start]
+            if len(text) < 2 * _SENTENCE_LENGTH and not text.endswith(_SENTENCE_ENDS) and owner.tag not in _TITLES:
+                threads[element.parent, element.tag, element.traits.css_class, owner.tag].append(element)
+    voices = {post: 1 / len(thread) for thread in threads.values() for post in thread}
+    for element in page.elements:
+        voices[element] = voices.get(element, 1) * voices.get(element.parent, 1)
+    return voices
+
+
 def _furniture(page: Page) -> set[Element]:
     """The elements to set aside. A form or a suspect name is pardoned if it wraps the page itself."""
-    own_headers = _with_descendants(page, _with_role(page, ARTICLE, MAIN))
-    certain = _with_descendants(page, {*_with_role(page, HEADER)} - own_headers | {*_with_role(page, FURNITURE)})
+    certain = _with_descendants(page, [*_with_role(page, FURNITURE), *_page_headers(page), *_appended_articles(page)])
     landmarks = [*_with_role(page, MAIN), *(element for element in page.elements if element.tag == "h1")]
     around_landmark = set(_lineage(next((element for element in landmarks if element not in certain), None)))
     around_sections: set[Element | None] = set()
@@ -107,9 +142,10 @@ class _ScoredPage:
         for element in page.elements:
             containers[element] = containers[element.parent] if element.tag in TEXT_TAGS else element
         received: dict[Element, float] = defaultdict(float)
+        voices = _voices(page)
         for text, linked, owner in counted:
             if text:
-                points = _points(text) * (1 - linked / len(text))
+                points = _points(text) * (1 - linked / len(text)) * voices[owner]
                 container = containers[owner.parent if self._is_paragraph(owner) else owner]
                 for share, ancestor in zip(_SHARES, _lineage(container), strict=False):
                     received[ancestor] += share * points

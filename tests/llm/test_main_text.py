@@ -48,6 +48,11 @@ LAYOUTS = {
         f'<div class="d"><div><b>ann</b><p>{NOISE}</p></div><div><b>bob</b><p>{NOISE}</p></div></div>'
         '<div class="e">All rights reserved.</div>'
     ),
+    "a long thread without hints": (
+        f"<div><header><h1>{TITLE}</h1></header><p>{ONE}</p><p>{TWO}</p><p>{THREE}</p></div>"
+        f'<div>{f"<div><div>ann, two days ago</div><p>{NOISE}</p></div>" * 30}</div>'
+    ),
+    "comments as inner articles": f"<article>{BODY}<section><article><p>{NOISE}</p></article></section></article>",
     "furniture inside the article": (
         f'<article><header><h1><a href="/">{TITLE}</a></h1></header><p>{ONE}</p><div class="ad">{NOISE}</div>{LINKS}'
         f'<p>{TWO}<span class="sponsored">Buy <span>this</span> now</span></p><script>"</article>"</script>'
