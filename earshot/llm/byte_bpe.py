@@ -108,6 +108,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, memory_bytes: int = MEMORY_BYT
     Ends are exclusive, and every token with part of a character covers that whole character. A
     null or empty text gives empty lists. There are no special tokens. Each row is encoded alone.
     A worker remembers ``memory_bytes`` of encoded words, which changes only its speed and its size.
+    The results replace any columns of their names, and an empty table gives an empty one.
     """
     to_ids = shared_encoder(docs.sparkSession, tokenizer, memory_bytes)
     return with_computed(docs, "text", _encoder(to_ids, _token_bytes(tokenizer)), _ENCODED)
@@ -118,6 +119,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     A null list gives the empty text. An id that is null or unknown gives U+FFFD. So does, in the
     text only, a character of which the list holds just a part, as when it was cut from a longer one.
+    The results replace any columns of their names, and an empty table gives an empty one.
     """
     tokens = _token_bytes(tokenizer)
     decoded = with_computed(rows, "ids", lambda lists: [_joined(lists, tokens)], "decoded_bytes binary")

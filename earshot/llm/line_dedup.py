@@ -100,7 +100,8 @@ def remove_repeated_lines(
     Adds ``removed_runs``, the ``start`` and exclusive ``end`` of each deleted run in line numbers
     from 0. Every row is returned: a null text stays null, and a text that loses all its lines becomes
     empty. Rows alike in id and text are one document and all get its result; other rows with one id
-    are ordered by a hash of their texts. ``first_span`` and ``limits`` change only the plan.
+    are ordered by a hash of their texts. ``first_span`` and ``limits`` change only the plan. A column
+    named ``removed_runs`` is replaced, and an empty table gives an empty one.
     """
     if min_chars < 1:
         raise ValueError("min_chars must be at least 1")

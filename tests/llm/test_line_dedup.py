@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from collections.abc import Iterator
 from os.path import commonprefix
 
 import pytest
 
+from earshot.llm import plans
 from earshot.llm.line_dedup import remove_repeated_lines
 from earshot.llm.sized import Limits
 from earshot.llm.suffix_array import suffix_array
@@ -22,8 +24,9 @@ from tests.llm.corpora import (
 NOTICE = "This line is long enough to be a repeat of its own."
 
 
-def brute_force(rows: list[tuple[int, str]], min_chars: int) -> Counter:
-    seen, result = set(), Counter()
+def removed_lines(rows: list[tuple[int, str]], min_chars: int) -> Iterator[tuple[int, str, set[int]]]:
+    """Each document's id, what is left of its text, and the numbers of the lines that it lost."""
+    seen = set()
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
         for start in range(len(lines)):
@@ -32,8 +35,22 @@ def brute_force(rows: list[tuple[int, str]], min_chars: int) -> Counter:
                 if run in seen and sum(len(line) + 1 for line in run) >= min_chars:
                     removed.update(range(start, end))
                 seen.add(run)
-        result[doc_id, "\n".join(line for number, line in enumerate(lines) if number not in removed)] += 1
-    return result
+        yield doc_id, "\n".join(line for number, line in enumerate(lines) if number not in removed), removed
+
+
+def brute_force(rows: list[tuple[int, str]], min_chars: int) -> Counter:
+    return Counter((doc_id, text) for doc_id, text, _ in removed_lines(rows, min_chars))
+
+
+def test_the_query_equals_brute_force_in_texts_and_counts(spark, folder):
+    rng, lines = random.Random(9), ["", "a", "nine char", "fourteen chars", "x" * 28, "y" * 29]
+    rows = [(doc_id, "\n".join(rng.choices([*lines, f"own {doc_id}"], k=rng.randint(1, 9)))) for doc_id in range(80)]
+    corpus(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    expected = [
+        (doc_id, text, sum(number - 1 not in removed for number in removed), len(removed))
+        for doc_id, text, removed in removed_lines(rows, 30)
+    ]
+    assert sorted(map(tuple, plans.deduplicated_lines(spark, folder).collect())) == expected
 
 
 @pytest.mark.parametrize("first_span, limits", [(1, Limits()), (6, AT_SCALE)])
