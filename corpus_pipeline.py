@@ -79,6 +79,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, and whether decoding them gives its text back.
 
     Every row gives one row, repeated ones too. A null text counts as empty and has no ids.
+    The result is stored before it is returned.
     """
     encoded = byte_bpe.round_trip(docs.select("doc_id", "text"), multilingual_tokenizer(), _WORD_MEMORY_BYTES).select(
         "doc_id",
@@ -102,12 +103,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage."""
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    *filters, (_, last) = STAGES
+    for name, stage in filters:
         kept, size = materialize_measured(stage(spark, docs, sf_dir), rows=F.count("*"))
         _log.info("%s leaves %d documents", name, size["rows"])
         release(docs)
         docs = kept
-    return docs
+    encoded = last(spark, docs, sf_dir)
+    release(docs)
+    return encoded
 
 
 def main() -> None:
