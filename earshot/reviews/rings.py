@@ -20,6 +20,7 @@ from earshot.functions.bits import set_fingerprint
 from earshot.functions.times import day_of
 from earshot.graphs.components import connected_components
 from earshot.operators.joins import attach
+from earshot.session import parallel_tasks
 from earshot.workspace import materialize, side_by_side
 
 
@@ -59,7 +60,7 @@ def _links_within(small_cliques: DataFrame) -> DataFrame:
     return met.selectExpr("x.author AS a", "y.author AS b")
 
 
-def _link_counts(listed: DataFrame, large_cliques: DataFrame) -> DataFrame:
+def _link_counts(listed: DataFrame, large_cliques: DataFrame, seats_per_block: int) -> DataFrame:
     """Each author's number of distinct partners, over the ``listed`` links and the large cliques.
 
     Authors in exactly the same large cliques form a cohort. Cohorts that share a clique are linked
@@ -68,9 +69,15 @@ def _link_counts(listed: DataFrame, large_cliques: DataFrame) -> DataFrame:
     cohorts = large_cliques.groupBy("author").agg(set_fingerprint("clique").alias("cohort"))
     delegates = cohorts.groupBy("cohort").agg(F.min("author").alias("author"), F.count("*").alias("members"))
     seats = large_cliques.join(delegates, "author")
+    # A clique with many cohorts is cut into blocks, so that no task pairs them all.
+    n_blocks = F.ceil(F.count("*") / seats_per_block).alias("n_blocks")
+    seats = attach(seats, seats.groupBy("clique").agg(n_blocks), ["clique"])
+    in_every_block = seats.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     neighbours = materialize(
-        seats.alias("x")
-        .join(seats.alias("y"), "clique")
+        seats.withColumn("block", F.pmod(F.xxhash64("cohort"), F.col("n_blocks")))
+        .repartition(parallel_tasks(seats.sparkSession), "clique", "block")
+        .alias("x")
+        .join(in_every_block.alias("y"), ["clique", "block"])
         .select("x.cohort", F.col("y.cohort").alias("other_cohort"), "y.members")
         .distinct()
     )
@@ -97,6 +104,8 @@ def reviewer_rings(reviews: DataFrame, small_clique: int = 32) -> DataFrame:
     listed = materialize(_links_of_busy_authors(votes).unionByName(_links_within(small)).distinct())
     spanning = listed.unionByName(large.selectExpr("lowest AS a", "author AS b"))
     rings, counts = side_by_side(
-        reviews.sparkSession, lambda: connected_components(spanning), lambda: _link_counts(listed, large)
+        reviews.sparkSession,
+        lambda: connected_components(spanning),
+        lambda: _link_counts(listed, large, max(small_clique, 1) ** 2),
     )
     return counts.toDF("author_id", "links").join(rings.toDF("author_id", "ring_id", "ring_size"), "author_id")
