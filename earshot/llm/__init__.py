@@ -1,4 +1,4 @@
-"""Preparing a corpus for training language models: filtering, deduplication, scoring and encoding.
+"""Preparing a corpus for training language models: from extracting and filtering to encoding and publishing.
 
 Every operator takes a table of documents with ``doc_id`` and ``text``. Unless it says otherwise:
 
