@@ -101,7 +101,8 @@ def _lacks_a_list(value: Column, kind: DataType) -> Column:
 
 def _may_hold_a_list(json: Column) -> Column:
     """False for error pages and for nearly all documents that were cut off, which need no second look."""
-    return json.contains("[") & F.right(F.btrim(json, F.lit(" \t\r\n")), F.lit(1)).isin("]", "}")
+    after_last_bracket = F.substring_index(F.substring_index(json, "}", -1), "]", -1)
+    return json.contains("[") & after_last_bracket.rlike(r"\A\s*\z")
 
 
 def parse_payload(json: ColumnOrName, schema: str, *keys: str) -> Column:
