@@ -40,11 +40,13 @@ def unwrap_jsonp(body: ColumnOrName) -> Column:
 def _decode(json: Column, kind: DataType, keys: Sequence[str] = ()) -> Column:
     for key in reversed(keys):
         kind = StructType().add(key, kind)
-    # from_json ignores whatever follows a document. A member placed behind the text is only
-    # reached if the text was neither cut off nor followed by anything.
-    enveloped = F.concat(F.lit('{"document":'), json, F.lit(',"whole":true}'))
-    parsed = F.from_json(enveloped, ArrayType(StructType().add("document", kind).add("whole", "boolean")), _STRICT_JSON)
-    member = F.get(F.filter(parsed, lambda envelope: envelope["whole"]), 0)["document"]
+    # from_json ignores whatever follows a document. What is placed behind the text is only reached if
+    # the text was not cut off, and is only second in the list if the text is a single value.
+    enveloped = F.concat(F.lit('{"values":['), json, F.lit(',null],"whole":true}'))
+    envelope = StructType().add("values", ArrayType(kind)).add("whole", "boolean")
+    parsed = F.from_json(enveloped, ArrayType(envelope), _STRICT_JSON)
+    sound = F.filter(parsed, lambda one: one["whole"] & (F.size(one["values"]) == 2) & F.get(one["values"], 1).isNull())
+    member = F.get(sound, 0)["values"][0]
     for key in keys:
         member = member[key]
     return member

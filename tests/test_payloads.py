@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import random
 
+from pyspark.sql import functions as F
+
 from earshot.functions.payloads import parse_payload
 from earshot.reviews.responses import explode_reviews, field_census
 from tests.building import evaluate, response, rows_of, table
@@ -44,6 +46,35 @@ def test_a_stray_entry_does_not_make_a_broken_document_readable(spark):
     assert evaluate(spark, parse_payload("x", "array<struct<Id: string>>"), broken) == [None] * len(broken)
 
 
+def test_a_document_with_more_behind_it_is_unreadable(spark):
+    tails = ["", ',"n":1', ',"whole":true}', ',{"list":[]}', ",null", '],"n":[1', ',{}],"n":[1', "}", "]", " 7"]
+    documents = [f'{{"list":[{{"Id":"1"}}]}}{tail}' for tail in tails]
+    ids = evaluate(spark, parse_payload("x", "array<struct<Id: string>>", "list")["Id"], documents)
+    assert ids == [["1"]] + [None] * (len(tails) - 1)
+
+
+def test_damaged_documents_are_readable_exactly_if_python_can_read_them(spark):
+    rng = random.Random(5)
+
+    def damaged(text: str) -> str:
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randrange(len(text))
+            text = text[:at] + rng.choice(["", *'{}[],:"\\ 7']) + text[at + rng.randrange(3) :]
+        return text[: rng.choice([None, None, -1, rng.randrange(len(text))])]
+
+    def n_entries(text: str) -> int | None:
+        try:
+            listed = json.loads(text)["q"]["list"]
+        except (ValueError, KeyError, TypeError):
+            return None
+        return len(listed) if isinstance(listed, list) else None
+
+    sound = [f'{{"q":{{"list":[{{"Id":"1"}},{second}],"n":2}},"e":[]}}' for second in ('{"x":[1]}', "7", '"{}"')]
+    documents = sorted({damaged(rng.choice(sound)) for _ in range(20_000)})
+    sizes = evaluate(spark, F.array_size(parse_payload("x", "array<struct<Id: string>>", "q", "list")), documents)
+    assert [(text, size) for text, size in zip(documents, sizes, strict=True) if size != n_entries(text)] == []
+
+
 def test_nested_lists_with_strays_are_read_as_python_reads_them(spark):
     rng = random.Random(3)
 
