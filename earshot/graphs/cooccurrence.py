@@ -8,19 +8,29 @@ Pairing all terms of every text would be quadratic, so pairs are pruned in three
 * Terms whose frequencies differ too much cannot reach the share, and never meet in the join.
 * Each term skips its longest texts as far as those alone could not make a link. Only the pairs
   that may still qualify afterwards are looked up in the skipped texts.
+
+Near copies of a long text defeat all three. But only the connections are wanted, not every link. So
+the terms of such crowded texts first meet a few leaders each, and those of a text's largest group
+that this has connected are not paired again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.bits import set_fingerprint
+from earshot.graphs.components import connected_components
 from earshot.operators.joins import attach
-from earshot.workspace import materialize
+from earshot.workspace import materialize, materialize_measured
 
 # The terms of a text that is longer than about 8 KB are salted over several join keys.
 _UNSHARDED_LENGTH_CLASS = 12
+# A text is crowded if more terms than this cannot skip it.
+CROWD = 256
+_LEADERS_PER_TERM = 4
 
 
 def _vocabulary(postings: DataFrame, min_together: int, one_in: int) -> DataFrame:
@@ -47,17 +57,58 @@ def _vocabulary(postings: DataFrame, min_together: int, one_in: int) -> DataFram
     return attach(terms, twins, ["fingerprint"]).drop("fingerprint")
 
 
-def _candidates(postings: DataFrame, terms: DataFrame, one_in: int) -> DataFrame:
-    """Pairs of terms ``a`` and ``b`` of similar frequency, with the texts they share that neither skips."""
-    # Bands are wider than the largest possible ratio, so partners are in the same band or the next.
-    band = F.floor(F.log(one_in + 0.5, "n"))
-    shards = F.ceil(F.pow(2, F.col("length_class") - _UNSHARDED_LENGTH_CLASS))
-    kept = postings.join(terms, "term").where(F.col("length_class") <= F.col("cutoff"))
-    commoner = kept.withColumns({"band": band, "shard": F.pmod(F.xxhash64("term"), shards)})
-    in_both_bands = kept.withColumn("band", F.explode(F.array(band, band + 1)))
-    rarer = in_both_bands.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    met = rarer.alias("x").join(commoner.alias("y").hint("merge"), ["text_id", "band", "shard"])
-    similar = met.where(f"(x.n < y.n OR x.n = y.n AND x.term < y.term) AND y.n <= x.n * {one_in}")
+def _band(one_in: int, shift: Column | float = 0) -> Column:
+    """Bands of frequency are wider than the largest possible ratio, so partners are in the same band or the next."""
+    return F.floor(F.log(one_in + 0.5, "n") + shift)
+
+
+def _shared_texts(pairs: DataFrame, probes: DataFrame, postings: DataFrame) -> DataFrame:
+    """A pair's row for each of the ``probes`` of ``a`` whose text has ``b`` too, with its copies as ``together``."""
+    asked = attach(probes.selectExpr("term AS a", "text_id", "copies AS together"), pairs, ["a"])
+    return asked.join(postings.selectExpr("term AS b", "text_id"), ["b", "text_id"], "left_semi").drop("text_id")
+
+
+def _links(counted: DataFrame, is_enough: Callable[[Column], Column]) -> DataFrame:
+    totals = counted.groupBy("a", "b", "n_sum").agg(F.sum("together").alias("together"))
+    return totals.where(is_enough(F.col("together"))).select("a", "b")
+
+
+def _leader_pairs(postings: DataFrame, one_in: int) -> DataFrame:
+    """Each term ``a`` with the leaders ``b`` of its MinHash buckets, the rarest terms of its band in them.
+
+    The bands are shifted from bucket to bucket, so that no edge between two of them halves a group.
+    """
+    minima = F.array(*(F.min(F.xxhash64(F.lit(seed), "text_id")) for seed in range(_LEADERS_PER_TERM)))
+    signed = postings.groupBy("term").agg(F.sum("copies").alias("n"), minima.alias("minima"))
+    bucketed = signed.select("term", "n", F.posexplode("minima").alias("seed", "minimum"))
+    members = bucketed.withColumn("band", _band(one_in, F.col("seed") / _LEADERS_PER_TERM))
+    leaders = members.groupBy("band", "minimum").agg(F.min(F.struct("n", "term")).alias("leader"))
+    followers = attach(members, leaders, ["band", "minimum"]).where("term <> leader.term")
+    return followers.selectExpr("term AS a", "leader.term AS b", "n + leader.n AS n_sum").distinct()
+
+
+def _with_groups(kept: DataFrame, crowds: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each term's ``group``, and in a crowded text the ``major`` one, which has most of its terms."""
+    sizes = crowds.join(groups, "term").groupBy("text_id", "group").count()
+    majors = sizes.groupBy("text_id").agg(F.max(F.struct("count", "group"))["group"].alias("major"))
+    grouped = kept.join(groups, "term", "left").withColumn("group", F.coalesce("group", "term"))
+    return grouped.join(materialize(majors), "text_id", "left")
+
+
+def _candidates(kept: DataFrame, one_in: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of similar frequency from different groups, with the shared texts that neither skips."""
+    band, shards = _band(one_in), F.ceil(F.pow(2, F.col("length_class") - _UNSHARDED_LENGTH_CLASS))
+    commoner = kept.withColumns(
+        {"band": band, "shard": F.pmod(F.xxhash64("term"), shards), "in_major": F.expr("group <=> major")}
+    )
+    rarer = (
+        kept.withColumn("band", F.explode(F.array(band, band + 1)))
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        .withColumn("in_major", F.expr("explode(if(group <> major, array(false, true), array(false)))"))
+    )
+    met = rarer.alias("x").join(commoner.alias("y").hint("merge"), ["text_id", "band", "shard", "in_major"])
+    apart = met.where("x.group <> y.group")
+    similar = apart.where(f"(x.n < y.n OR x.n = y.n AND x.term < y.term) AND y.n <= x.n * {one_in}")
     # Shared texts are missed only above the lower cutoff, so its term, named first, bounds the rest.
     x_first = F.expr("x.cutoff < y.cutoff OR x.cutoff = y.cutoff AND x.skipped <= y.skipped")
     return similar.groupBy(
@@ -68,30 +119,38 @@ def _candidates(postings: DataFrame, terms: DataFrame, one_in: int) -> DataFrame
     ).agg(F.sum("x.copies").alias("together"))
 
 
-def strong_links(postings: DataFrame, min_together: int, one_in: int) -> tuple[DataFrame, DataFrame]:
+def strong_links(
+    postings: DataFrame, min_together: int, one_in: int, crowd: int = CROWD
+) -> tuple[DataFrame, DataFrame]:
     """Link terms that share ``min_together`` texts, which are at least one in ``one_in`` of those with either.
 
     ``postings`` has a row per ``term`` and ``text_id``, with the text's number of ``copies`` and its
     ``length_class``, the whole binary logarithm of its size in bytes. It is read several times.
 
     Returns links ``a``, ``b`` that connect the same terms as all links would, and the terms' counts ``n``.
+    ``crowd`` changes which links those are, but not what they connect.
     """
 
     def is_enough(together: Column) -> Column:
         return (together >= min_together) & (together * (one_in + 1) >= F.col("n_sum"))
 
     vocabulary = materialize(_vocabulary(postings, min_together, one_in))
-    terms = vocabulary.where("term = twin")
-    pairs = materialize(_candidates(postings, terms, one_in).where(is_enough(F.col("together") + F.col("skipped"))))
-
-    skipped = postings.join(terms, "term").where(F.col("length_class") > F.col("cutoff"))
-    found_later = (
-        skipped.selectExpr("term AS a", "text_id", "copies AS together")
-        .transform(attach, pairs.drop("together"), ["a"])
-        .join(postings.selectExpr("term AS b", "text_id"), ["b", "text_id"], "left_semi")
-        .drop("text_id")
-    )
-    totals = pairs.unionByName(found_later).groupBy("a", "b", "n_sum").agg(F.sum("together").alias("together"))
-    links = totals.where(is_enough(F.col("together"))).select("a", "b")
-    twins = vocabulary.where("term <> twin").select(F.col("term").alias("a"), F.col("twin").alias("b"))
-    return links.unionByName(twins), vocabulary.select("term", "n")
+    known = vocabulary.where("term <> twin").selectExpr("term AS a", "twin AS b")
+    described = postings.join(vocabulary.where("term = twin"), "term")
+    kept, skipped = described.where("length_class <= cutoff"), described.where("length_class > cutoff")
+
+    # A text has at least as many bytes as terms, so short ones need no counting.
+    by_text = kept.where(F.col("length_class") >= crowd.bit_length() - 1).groupBy("text_id").count()
+    crowded, size = materialize_measured(by_text.where(F.col("count") > crowd), texts=F.count("*"))
+    if size["texts"]:
+        crowds = materialize(kept.join(crowded, "text_id", "left_semi").select("text_id", "term"))
+        theirs = materialize(attach(postings, crowds.select("term").distinct(), ["term"]))
+        to_leaders = _links(_shared_texts(_leader_pairs(theirs, one_in), theirs, theirs), is_enough)
+        groups = materialize(connected_components(to_leaders).selectExpr("id AS term", "component AS group"))
+        kept, known = _with_groups(kept, crowds, groups), known.union(groups)
+    else:
+        kept = kept.withColumns({"group": F.col("term"), "major": F.lit(None).cast("string")})
+
+    pairs = materialize(_candidates(kept, one_in).where(is_enough(F.col("together") + F.col("skipped"))))
+    found_later = _shared_texts(pairs.drop("together"), skipped, postings)
+    return _links(pairs.unionByName(found_later), is_enough).union(known), vocabulary.select("term", "n")

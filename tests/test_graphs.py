@@ -14,11 +14,13 @@ import pytest
 from earshot.feed.buzz import buzz_clusters
 from earshot.feed.network import account_communities
 from earshot.graphs.components import connected_components
+from earshot.graphs.cooccurrence import strong_links
 from earshot.graphs.forests import find_roots
 from earshot.graphs.messages import ShardedGraph
 from earshot.graphs.pagerank import page_rank
 from earshot.plans import networks
 from earshot.reviews.rings import reviewer_rings
+from earshot.workspace import materialize
 from tests.building import frame, rows_of, table
 from tests.comparing import data_folder
 
@@ -132,6 +134,36 @@ def test_buzz_clusters_lose_no_link_to_pruning(spark):
     assert rows_of(buzz_clusters(mentions, table(spark, "stop_words", [{"word": "the"}]))) == expected
 
 
+def test_connecting_crowds_first_loses_no_connection(spark):
+    pick = Random(4)
+    texts = [
+        ({f"w{theme * 12 + pick.randrange(14)}" for theme in pick.sample(range(25), themes) for _ in range(5)}, copies)
+        for themes, copies in [(1, 1), (1, 2), (2, 1), (3, 1)] * 40
+    ]
+    posted = [sorted(terms) for terms, copies in texts for _ in range(copies)]
+    counts = Counter(term for terms in posted for term in terms)
+    together = Counter(pair for terms in posted for pair in combinations(terms, 2))
+    links = [(a, b) for (a, b), both in together.items() if both >= 3 and 4 * both >= counts[a] + counts[b] - both]
+
+    rows = [(n, copies, len(terms).bit_length(), term) for n, (terms, copies) in enumerate(texts) for term in terms]
+    postings = materialize(frame(spark, "text_id bigint, copies bigint, length_class bigint, term string", rows))
+    found, _ = strong_links(postings, min_together=3, one_in=4, crowd=4)
+    assert len({min(group) for group in components(links).values()}) > 5
+    assert components(rows_of(found)) == components(links)
+
+
+def test_near_copies_of_a_long_text_are_connected_without_pairing_their_terms(spark):
+    n_terms, n_texts = 6000, 40
+    cells = spark.range(n_terms * n_texts).where("pmod(xxhash64(id), 10) > 0")
+    postings = cells.selectExpr(
+        f"id div {n_terms} AS text_id", "1L AS copies", "15L AS length_class", f"concat('w', id % {n_terms}) AS term"
+    )
+    links, _ = strong_links(materialize(postings), min_together=3, one_in=5)
+    links = materialize(links)
+    assert links.count() < 3 * n_terms
+    assert rows_of(connected_components(links).select("component", "size").distinct()) == [("w0", n_terms)]
+
+
 @pytest.mark.parametrize("small_clique", [1, 3, 100])
 def test_rings_are_the_same_whichever_cliques_are_expanded(spark, small_clique):
     pick = Random(6)
