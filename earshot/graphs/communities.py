@@ -19,7 +19,7 @@ _MOVING_PERCENT = 60
 def _with_target_degrees(graph: ShardedGraph) -> ShardedGraph:
     """Store on each edge the ``degree`` of the vertex that it leads to, which saves every sweep a join."""
     degrees = graph.vertices().select(F.col("id").alias("dst"), F.col("out_weight").alias("degree"))
-    return ShardedGraph(materialize(attach(graph.edges, degrees, ["dst"])))
+    return ShardedGraph.store(attach(graph.edges, degrees, ["dst"]))
 
 
 def _sweep(graph: ShardedGraph, state: DataFrame, total_weight: float, seed: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import attach
-from earshot.workspace import materialize
+from earshot.workspace import materialize_bucketed
 
 EDGES_PER_SHARD = 100_000
 
@@ -43,7 +43,12 @@ class ShardedGraph:
             F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / edges_per_shard).alias("shards")
         )
         salted = attach(merged, sources, ["src"]).withColumn("shard", F.pmod(F.xxhash64("dst"), "shards"))
-        return cls(materialize(salted))
+        return cls.store(salted)
+
+    @classmethod
+    def store(cls, salted: DataFrame) -> ShardedGraph:
+        """From edges that have their ``shard``. They are bucketed by it once, so ``send`` shuffles only the state."""
+        return cls(materialize_bucketed(salted, "src", "shard"))
 
     def vertices(self) -> DataFrame:
         """``id``, ``shards`` and ``out_weight`` of every vertex."""

@@ -15,7 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from earshot.folders import Folder
-from earshot.session import is_local, overridden
+from earshot.session import is_local, overridden, parallel_tasks
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -57,6 +57,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_bucketed(rows: DataFrame, *keys: str) -> DataFrame:
+    """Materialize ``rows`` in buckets, so that any number of joins on ``keys`` read them without a shuffle.
+
+    Spark learns of buckets only from its catalog, so the files are an external table until they are opened.
+    """
+    spark = rows.sparkSession
+    path, name, buckets = scratch_path(spark, "table"), f"earshot_scratch_{uuid.uuid4().hex}", parallel_tasks(spark)
+    rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=path)
+    try:
+        stored = spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+    _SCRATCH_TABLES[stored] = path
+    return stored
+
+
 def release(*tables: DataFrame) -> None:
     """Free tables that ``materialize`` returned and that nothing will read again. Others are left alone."""
     for table in tables:

@@ -124,3 +124,12 @@ def test_a_community_sweep_joins_nothing_to_its_messages(strained, plan_of):
 
 def test_pages_cross_to_python_once(plan_of):
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan_of("extract_records"))) == 1
+
+
+def test_sending_along_a_large_graph_shuffles_the_state_but_not_the_edges(strained, plan_of):
+    vertices = strained.range(200)
+    graph = ShardedGraph.build(vertices, vertices.selectExpr("id % 3 AS src", "id AS dst", "1 AS weight"), 10)
+    sent = graph.send(graph.vertices().select("id", "shards"))
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(sent))) == 1
+    assert sent.count() == graph.edges.count() == 397
+    assert not [table for table in strained.catalog.listTables() if not table.isTemporary]
