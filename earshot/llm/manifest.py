@@ -250,6 +250,22 @@ class Manifest:
         results = rows.select("cargo.source", "cargo.doc_id", "leaf", "subroot", root, "proof", folded)
         return results.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
 
+    def differences(self, docs: DataFrame) -> DataFrame:
+        """How a whole copy of the dataset departs from the recorded leaves. Proofs cannot show that a row is gone.
+
+        One row per ``source`` and ``doc_id`` that differs, null ones included: how many recorded rows
+        it lacks, as ``n_missing``, and how many others it has, as ``n_extra``. An altered row counts as
+        one of each, and repeated rows count one by one. Other columns are ignored, and an empty table
+        lacks every row. This trusts ``leaves/``; to trust only the root, write the copy's own manifest.
+        """
+        shown = self._leaves_of(docs)
+        recorded = docs.sparkSession.read.parquet(f"{self.folder}/leaves").select(shown.columns)
+        signed = concat_pages(shown.withColumn("sign", F.lit(1)), recorded.withColumn("sign", F.lit(-1)))
+        uneven = signed.groupBy(shown.columns).agg(F.sum("sign").alias("surplus")).where("surplus <> 0")
+        return uneven.groupBy("source", "doc_id").agg(
+            F.expr("sum(greatest(-surplus, 0)) AS n_missing"), F.expr("sum(greatest(surplus, 0)) AS n_extra")
+        )
+
 
 def _tops(segments: DataFrame) -> DataFrame:
     """The segments' top nodes as inputs of the next tier."""

@@ -69,6 +69,20 @@ def test_changed_and_unknown_rows_are_not_verified(spark, folder):
     assert manifest.verify(frame(spark, COLUMNS, [])).isEmpty()
 
 
+def test_differences_show_lost_added_altered_and_doubled_rows(spark, folder):
+    same, lost, doubled, altered = ((doc_id, "a", "en", 1, "x") for doc_id in range(4))
+    blank = (None,) * 5
+    rows = [same, lost, doubled, altered, blank, blank, blank]
+    manifest = Manifest(folder).write(frame(spark, COLUMNS, rows))
+    # A copy damaged for this test.
+    copy = [same, doubled, doubled, (*altered[:4], ""), blank, (9, "b", "en", 1, "x")]
+    found = manifest.differences(frame(spark, COLUMNS, copy).selectExpr("*", "7 AS sign", "8 AS leaf")).collect()
+    expected = [("a", 1, 1, 0), ("a", 2, 0, 1), ("a", 3, 1, 1), ("b", 9, 0, 1), (None, None, 2, 0)]
+    assert Counter(map(tuple, found)) == Counter(expected)
+    assert manifest.differences(frame(spark, COLUMNS, rows)).isEmpty()
+    assert sum(row.n_missing for row in manifest.differences(frame(spark, COLUMNS, [])).collect()) == len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None)]])
 def test_no_rows_have_no_root_and_a_lone_leaf_is_its_own(spark, folder, rows):
     manifest = Manifest(folder).write(frame(spark, COLUMNS, rows))
