@@ -3,7 +3,7 @@
 The grid is cut between documents into blocks of a few megabytes of text, each with a treap of its
 own. So the index is built without a shuffle, and a term that every document has makes no hot key.
 A point is a term's impact in a document. A term's weight depends on the whole corpus and is applied
-to its row when searching.
+to its row when searching. The items travel to the blocks, so no search shuffles the index either.
 
 In a block, a term is given about as many rows as it has documents, and uses the first. Frequent
 terms thus have their cells to themselves, which keeps bounds tight, while rare terms share theirs.
@@ -15,7 +15,7 @@ import json
 import math
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +30,7 @@ from earshot.llm.corpus import whole_text
 from earshot.llm.k2_treap import NO_HITS, Hits, K2Treap, Queries, best_hits
 from earshot.operators.joins import BROADCAST_BYTES, attach, keep_listed
 from earshot.operators.ordering import top_k
-from earshot.workspace import materialize, materialize_measured
+from earshot.workspace import materialize, materialize_measured, scratch_path
 
 # A term is a run of ASCII letters and digits and of any characters beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -116,6 +116,17 @@ def _index_block(docs: pa.RecordBatch, scoring: Scoring, totals: dict[str, int])
     yield pa.record_batch(block | {"treap": [K2Treap.build(rows[term], column, impacts).to_bytes()]})
 
 
+def _lots(sizes: Iterable[tuple[int, int]], most_bytes: int) -> Iterator[tuple[int, int]]:
+    """Cut ascending batch numbers, each with its size, into ranges of at most ``most_bytes`` or of one batch."""
+    first = last = filled = 0
+    for batch, size in sizes:
+        if filled and filled + size > most_bytes:
+            yield first, last
+            first, filled = batch, 0
+        last, filled = batch, filled + size
+    yield first, last
+
+
 class _BatchSearch:
     """One task's search for a batch of items. What it found in earlier blocks lets it skip more of later ones."""
 
@@ -177,21 +188,27 @@ class LexicalIndex:
         weight = F.floor(1000 * F.log((2 * self.n_documents + 2) / (2 * F.sum("frequency") + 1)))
         return keep_listed(listed, wanted, "term").groupBy("term").agg(weight.alias("weight"))
 
-    def _with_batches(self, items: DataFrame, batch_bytes: int) -> DataFrame:
-        """Each block beside each ``batch`` of ``items``. The batches are broadcast if they measure small."""
+    def _batches(self, items: DataFrame, batch_bytes: int) -> DataFrame:
+        """Stored rows of a ``batch`` number, its ``items`` with their weighted terms, and their size in ``bytes``."""
         lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
         terms = F.regexp_extract_all(lowered, F.lit(TERM), 0)
         asked = items.select("item_id", F.explode(terms).alias("term")).distinct()
+        n_bytes = F.sum(F.octet_length(F.concat_ws("", "term", "item_id")) + 32)
         weighted, size = materialize_measured(
-            attach(asked, self.term_weights(asked).where("weight > 0"), ["term"]),
-            bytes=F.coalesce(F.sum(F.octet_length(F.concat_ws("", "term", "item_id")) + 32), F.lit(1)),
+            attach(asked, self.term_weights(asked).where("weight > 0"), ["term"]), bytes=F.coalesce(n_bytes, F.lit(1))
         )
-        n_batches = math.ceil(size["bytes"] / batch_bytes)
-        per_item = weighted.groupBy("item_id").agg(F.collect_list(F.struct("term", "weight")).alias("weighted"))
-        by_batch = per_item.groupBy(F.pmod(F.xxhash64("item_id"), n_batches).alias("batch"))
-        batches = materialize(by_batch.agg(F.collect_list(F.struct("item_id", "weighted")).alias("items")))
-        paired = self._blocks.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1))))
-        return paired.join(F.broadcast(batches) if size["bytes"] <= BROADCAST_BYTES else batches, "batch")
+        per_item = weighted.groupBy("item_id").agg(
+            F.collect_list(F.struct("term", "weight")).alias("weighted"), n_bytes.alias("bytes")
+        )
+        batch = F.pmod(F.xxhash64("item_id"), math.ceil(size["bytes"] / batch_bytes)).alias("batch")
+        listed = F.collect_list(F.struct("item_id", "weighted")).alias("items")
+        return materialize(per_item.groupBy(batch).agg(listed, F.sum("bytes").alias("bytes")))
+
+    def _passes(self, batches: DataFrame) -> Iterator[DataFrame]:
+        """Each block beside each batch, in as many passes over the index as it takes to broadcast the batches."""
+        for first, last in _lots(sorted(batches.select("batch", "bytes").collect()), BROADCAST_BYTES):
+            paired = self._blocks.withColumn("batch", F.explode(F.sequence(F.lit(first), F.lit(last))))
+            yield paired.join(F.broadcast(batches.where(F.col("batch").between(first, last))), "batch")
 
     def search(self, items: DataFrame, k: int = 10, batch_bytes: int = 4 << 20) -> DataFrame:
         """The ``k`` best documents for the ``text`` of each ``item_id``: ``rank`` from 1, ``doc_id`` and ``score``.
@@ -215,6 +232,9 @@ class LexicalIndex:
 
         item_type, id_type = items.schema["item_id"].dataType, self._blocks.schema["doc_ids"].dataType.elementType
         schema = f"item_id {item_type.simpleString()}, doc_id {id_type.simpleString()}, score bigint"
-        contenders = self._with_batches(items, batch_bytes).mapInArrow(search, schema)
-        best = top_k(contenders, ["item_id"], [F.desc("score"), F.asc_nulls_last("doc_id")], k)
-        return best.select("item_id", "rank", "doc_id", "score")
+        results = scratch_path(items.sparkSession, "rankings")
+        for paired in self._passes(self._batches(items, batch_bytes)):
+            contenders = paired.mapInArrow(search, schema)
+            best = top_k(contenders, ["item_id"], [F.desc("score"), F.asc_nulls_last("doc_id")], k)
+            best.write.mode("append").parquet(results)
+        return items.sparkSession.read.schema(best.schema).parquet(results).select("item_id", "rank", "doc_id", "score")

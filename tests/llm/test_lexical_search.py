@@ -11,7 +11,7 @@ import pytest
 from earshot.llm import lexical_search
 from earshot.llm.k2_treap import K2Treap, Queries
 from earshot.llm.lexical_search import LexicalIndex
-from tests.llm.corpora import ODD_ROWS, bag, corpus, prose, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, bag, corpus, physical_plan, prose, with_clashing_columns
 
 
 def terms(text: str | None) -> list[bytes]:
@@ -69,6 +69,17 @@ def test_rankings_equal_brute_force_however_work_is_cut(spark, folder, monkeypat
     assert bag(found.collect(), "item_id", "rank", "doc_id", "score") == brute_force(docs, items, 10)
 
 
+def test_many_items_take_several_passes_and_the_index_is_not_shuffled(spark, folder, monkeypatch):
+    monkeypatch.setattr(lexical_search, "BROADCAST_BYTES", 4000)
+    index = LexicalIndex.build(corpus(spark, prose(1, 30, vocabulary=50)), folder)
+    batches = index._batches(corpus(spark, prose(2, 60, longest=8, vocabulary=50), "item_id"), 1000)
+    passes = list(index._passes(batches))
+    sent = [dict(paired.select("batch", "bytes").collect()) for paired in passes]
+    assert len(passes) > 1 and all(sum(sizes.values()) <= 4000 for sizes in sent)
+    assert Counter((batch,) for sizes in sent for batch in sizes) == bag(batches.collect(), "batch")
+    assert not any("hashpartitioning" in physical_plan(paired) for paired in passes)
+
+
 def test_a_term_of_no_weight_finds_nothing(spark, folder):
     index = LexicalIndex.build(corpus(spark, [(n, "common rare" if n == 7 else "common") for n in range(600)]), folder)
     found = index.search(corpus(spark, [(1, "common"), (2, "common rare")], "item_id"))
