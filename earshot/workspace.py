@@ -60,11 +60,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_bucketed(rows: DataFrame, *keys: str) -> DataFrame:
     """Materialize ``rows`` in buckets, so that any number of joins on ``keys`` read them without a shuffle.
 
-    Spark learns of buckets only from its catalog, so the files are an external table until they are opened.
+    Rows that turn out small enough for Spark to broadcast need no buckets. It learns of buckets only
+    from its catalog, so the files are an external table there until they are opened.
     """
-    spark = rows.sparkSession
+    spark, plain = rows.sparkSession, materialize(rows)
+    _, n_bytes = Folder(spark, _SCRATCH_TABLES[plain]).files_and_bytes()
+    if n_bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return plain
     path, name, buckets = scratch_path(spark, "table"), f"earshot_scratch_{uuid.uuid4().hex}", parallel_tasks(spark)
-    rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=path)
+    plain.repartition(buckets, *keys).write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=path)
+    release(plain)
     try:
         stored = spark.table(name)
     finally:
