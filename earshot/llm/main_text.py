@@ -1,6 +1,7 @@
 """The main text of web pages, by scoring their trees.
 
-1. Elements that declare themselves menus, footers, adverts, comments and the like are set aside.
+1. Elements that declare themselves menus, footers, adverts, comments and the like are set aside, and
+   so is a closing section whose heading does.
 2. Every paragraph earns points for its length and its commas, and passes them to its ancestors,
    less with each level. A container's points are discounted by the share of its text in links, and
    what looks like a thread of readers' posts earns little.
@@ -11,6 +12,7 @@ A page is judged on its own, so the work needs no shuffle and a task holds a few
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -37,6 +39,14 @@ _TITLES = ("h1", "h2", "h3")
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 _LINK_LIST_DENSITY = 0.5
 _SENTENCE_LENGTH = 25
+# Headings that sites put over readers' comments and further reading, and the captions of adverts.
+_APPENDIX_HEADING = re.compile(
+    r"""(?: (?:\d+\ |reader\ |user\ )? (?:comentarios|commentaires|comments|kommentare) (?:\ \(\d+\))?
+          | \d+\ (?:comment|repl(?:y|ies)|responses?) | leave\ a\ (?:comment|reply) | share\ this(?:\ \w+)?
+          | (?:more|related)\ (?:articles|posts|stories) | you\ m(?:ay|ight)\ also\ like ) :?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_ADVERT_CAPTION = re.compile("advertisement|anzeige|publicidad|publicité|sponsored content", re.IGNORECASE)
 
 
 def _points(text: str) -> float:
@@ -44,6 +54,10 @@ def _points(text: str) -> float:
     return min(len(text) / _SENTENCE_LENGTH, 1) + sum(map(text.count, _COMMAS)) + min(len(text) // 100, 3)
 
 
+def _is_sentence(block: Block) -> bool:
+    return len(block.text) - block.linked >= max(block.linked, _SENTENCE_LENGTH)
+
+
 def _lineage(element: Element | None) -> Iterator[Element]:
     while element:
         yield element
@@ -89,6 +103,25 @@ def _appended_articles(page: Page) -> Iterator[Element]:
             yield article
 
 
+def _captioned(page: Page) -> Iterator[Element]:
+    """The captions of adverts, and the sections at a container's end whose headings announce an appendix."""
+    appendices: dict[Element, list[Element]] = {}
+    for element in page.elements[1:]:
+        text = page.blocks[element.start].text if element.end - element.start == 1 else ""
+        appendix = appendices.get(element.parent)
+        if element.tag in HEADINGS and (not appendix or element.tag <= appendix[0].tag):
+            if element.tag != "h1" and element.start and _APPENDIX_HEADING.fullmatch(text):
+                appendices.setdefault(element.parent, []).append(element)
+            else:
+                appendices.pop(element.parent, None)
+        elif appendix:
+            appendix.append(element)
+        if element.tag in ("div", "p") and _ADVERT_CAPTION.fullmatch(text):
+            yield element
+    for appendix in appendices.values():
+        yield from appendix
+
+
 def _voices(page: Page) -> dict[Element, float]:
     """How much the text of each element counts. A whole thread of posts counts for no more than one of them.
 
@@ -107,8 +140,13 @@ def _voices(page: Page) -> dict[Element, float]:
 
 
 def _furniture(page: Page) -> set[Element]:
-    """The elements to set aside. A form or a suspect name is pardoned if it wraps the page itself."""
-    certain = _with_descendants(page, [*_with_role(page, FURNITURE), *_page_headers(page), *_appended_articles(page)])
+    """The elements to set aside.
+
+    A form or a suspect name is pardoned if it wraps the page itself: it has most of the text, and either
+    the page's landmarks or, if it may be a mere wrapper, several sentences while nothing else has any.
+    """
+    declared = [*_with_role(page, FURNITURE), *_page_headers(page), *_appended_articles(page), *_captioned(page)]
+    certain, doubtful = _with_descendants(page, declared), _with_role(page, SUSPECT, FORM)
     landmarks = [*_with_role(page, MAIN), *(element for element in page.elements if element.tag == "h1")]
     around_landmark = set(_lineage(next((element for element in landmarks if element not in certain), None)))
     around_sections: set[Element | None] = set()
@@ -116,13 +154,17 @@ def _furniture(page: Page) -> set[Element]:
         if element.traits.role != PLAIN or element in around_sections:
             around_sections.add(element.parent)
     unlinked = _Totals(len(block.text) - block.linked for block in page.blocks)
-
-    def wraps_page(element: Element) -> bool:
-        frames = around_sections if element.traits.role == FORM else around_landmark
-        return element in frames and 2 * unlinked[element] > unlinked[page.elements[0]]
-
-    doubtful = (element for element in _with_role(page, SUSPECT, FORM) if not wraps_page(element))
-    return certain | _with_descendants(page, doubtful)
+    dominant = {element for element in doubtful if 2 * unlinked[element] > unlinked[page.elements[0]]}
+    pardoned = {part for part in dominant if part in (around_sections if part.tag == "form" else around_landmark)}
+    aside = certain | _with_descendants(page, set(doubtful) - pardoned)
+    wrappers = {element for element in dominant - pardoned if element.traits.may_wrap_content}
+    if not wrappers or any(unlinked[article] for article in set(_with_role(page, ARTICLE)) - aside):
+        return aside
+    if any(_is_sentence(block) for block in page.blocks if block.owner not in aside and block.owner.tag != "h1"):
+        return aside
+    sentences = _Totals(map(_is_sentence, page.blocks))
+    pardoned |= {element for element in wrappers if sentences[element] > 1}
+    return certain | _with_descendants(page, set(doubtful) - pardoned)
 
 
 class _ScoredPage:
@@ -135,7 +177,7 @@ class _ScoredPage:
         # A headline often links to its own page.
         self.linked = _Totals(block.linked * (block.owner.tag != "h1") for block in counted)
         self.in_headings = _Totals(len(block.text) * (block.owner.tag in HEADINGS) for block in counted)
-        self.sentences = _Totals(len(text) - linked >= max(linked, _SENTENCE_LENGTH) for text, linked, _ in counted)
+        self.sentences = _Totals(map(_is_sentence, counted))
         self.headline = next((block.owner for block in counted if block.text and block.owner.tag == "h1"), None)
 
         containers: dict[Element, Element] = {}
@@ -164,8 +206,13 @@ class _ScoredPage:
     def _link_density(self, element: Element) -> float:
         return self.linked[element] / max(self.length[element], 1)
 
+    def _is_teaser(self, element: Element) -> bool:
+        """Whether an element only announces another page: a minor heading that is a link, and a sentence at most."""
+        text, linked, owner = self.page.blocks[element.start]
+        return owner.tag in HEADINGS - {"h1"} and linked >= len(text) and self.sentences[element] <= 1
+
     def _score(self, element: Element) -> float:
-        factor, bonus = _ADVANTAGE.get(element.traits.role, (1, 0))
+        factor, bonus = (1, 0) if self._is_teaser(element) else _ADVANTAGE.get(element.traits.role, (1, 0))
         if self.headline and element is self.headline.parent:
             factor *= _HEADLINE_FACTOR
         return factor * self.points[element] + bonus * (1 - self._link_density(element))

@@ -1,4 +1,4 @@
-"""What an HTML element says about itself: its tag, its ARIA role, and the words of its class and id."""
+"""What an HTML element says about itself: its tag, ARIA role and microdata, and the words of its class and id."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from earshot.operators.markup import tag_attributes
 ARTICLE, MAIN, CONTENT = "article", "main", "content"
 FURNITURE, SUSPECT, HEADER, FORM = "furniture", "suspect", "header", "form"
 PLAIN = "plain"
+CONTENT_ROLES, SIDE_ROLES = (ARTICLE, MAIN, CONTENT), (FURNITURE, SUSPECT, HEADER)
 
 # Tags and ARIA roles of navigation, side matter, dialogs, controls and embedded objects.
 _FURNITURE_TAGS = frozenset(
@@ -22,17 +23,22 @@ _FURNITURE_ROLES = frozenset(
 )
 # Words that sites commonly use in the classes and ids of their furniture, their headers and their content.
 _FURNITURE_WORDS = re.compile(
-    r"""ads? | adsense | adslot | advert\w* | alert | banner | breadcrumbs? | comment(?:s|list|form)? | consent
-      | cookies? | copyright | disclaimer | discussion | disqus | foot | footer | gdpr | login | \w*menu | modal
-      | \w*nav | navbar | navigation | newsletter | notice | pager | pagination | popup | promo\w* | rail
+    r"""ads? | adsby\w+ | adsense | adslot | advert\w* | alert | banner | breadcrumbs? | comment(?:s|list|form)?
+      | consent | cookies? | copyright | disclaimer | discussion | disqus | foot | footer | gdpr | login | \w*menu
+      | modal | \w*nav | navbar | navigation | newsletter | notice | pager | pagination | popup | promo\w* | rail
       | recommended | related | repl(?:y|ies) | respond | share | sharing | side | sidebar | signup | social
       | sponsor\w* | subscribe | toolbar | topbar | widget""",
     re.VERBOSE,
 )
 _HEADER_WORDS = frozenset({"header", "masthead"})
 _CONTENT_WORDS = frozenset({"article", "content", "entry", "main", "post", "story"})
-# A class such as has-sidebar or tag-social describes an element without naming it.
-_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+# Furniture words that only name a place, and words for what is put around something: content-sidebar-wrap.
+_PLACE_WORDS = frozenset({"rail", "side", "sidebar", "widget"})
+_WRAPPER_WORDS = frozenset({"container", "layout", "wrap", "wrapper"})
+# A class such as has-sidebar, tag-social or comments-open describes an element without naming it.
+_MODIFIER = re.compile(
+    r"(?<!\S)(?:(?:category|has|no|tag|with|without)[-_]\S*|\S*[-_](?:closed|disabled|enabled|free|open)(?!\S))"
+)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -44,20 +50,26 @@ class Traits(NamedTuple):
     css_class: str = ""
     is_link: bool = False
     closes_itself: bool = False
+    may_wrap_content: bool = False
+
+
+def _name_words(tag: str, values: dict[str, str]) -> set[str]:
+    # A heading's id is usually made from its text.
+    names = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}"
+    return {word.lower() for word in _WORD.findall(_MODIFIER.sub("", names))}
 
 
-def _role(tag: str, values: dict[str, str]) -> str:
+def _role(tag: str, values: dict[str, str], words: set[str]) -> str:
     aria_role = values.get("role", "").lower()
     is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
     if is_hidden or values.get("aria-hidden") == "true" or tag in _FURNITURE_TAGS or aria_role in _FURNITURE_ROLES:
         return FURNITURE
+    if values.get("itemprop") == "comment" or values.get("itemtype", "").endswith("/Comment"):
+        return FURNITURE
     if tag == "form":
         return FORM
     if "main" in (tag, aria_role):
         return MAIN
-    # A heading's id is usually made from its text.
-    names = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}"
-    words = {word.lower() for word in _WORD.findall(_MODIFIER.sub("", names))}
     if any(map(_FURNITURE_WORDS.fullmatch, words)):
         return SUSPECT
     if "article" in (tag, aria_role) or values.get("itemprop") == "articleBody":
@@ -70,4 +82,7 @@ def _role(tag: str, values: dict[str, str]) -> str:
 def traits_of(tag: str, attributes: str) -> Traits:
     """The traits of an element, from its tag in lower case and the text of its attributes."""
     values, closes_itself = tag_attributes(attributes)
-    return Traits(_role(tag, values), values.get("class", ""), tag == "a" and "href" in values, closes_itself)
+    words = _name_words(tag, values)
+    is_layout = bool(words & _WRAPPER_WORDS) and not any(map(_FURNITURE_WORDS.fullmatch, words - _PLACE_WORDS))
+    role, is_link = _role(tag, values, words), tag == "a" and "href" in values
+    return Traits(role, values.get("class", ""), is_link, closes_itself, is_layout or role == FORM)

@@ -2,17 +2,29 @@
 
 Any text gives a tree, in time linear in its length and without recursion. End tags that HTML lets
 authors omit are implied, stray ones are ignored, and the end of the text closes whatever is open.
+A link or menu whose end tag was forgotten does not swallow the article: an inline element without
+one ends with its block, and such furniture ends where content begins.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
-from earshot.llm.page_roles import FURNITURE, HEADINGS, PLAIN, SUSPECT, Traits, traits_of
+from earshot.llm.page_roles import (
+    ARTICLE,
+    CONTENT_ROLES,
+    FURNITURE,
+    HEADINGS,
+    PLAIN,
+    SIDE_ROLES,
+    SUSPECT,
+    Traits,
+    traits_of,
+)
 from earshot.operators.markup import VOID_TAGS, markup_pattern
 
 # Block tags that give running text its shape, then those that only group other blocks.
@@ -45,6 +57,7 @@ class Element:
     parent: Element | None
     start: int
     end: int = 0
+    lacks_end_tag: bool = False
 
 
 class Block(NamedTuple):
@@ -69,6 +82,7 @@ class _Inline(NamedTuple):
     depth: int
     in_link: bool
     is_muted: bool
+    lacks_end_tag: bool = False
 
 
 def _decoded(text: str) -> str:
@@ -79,13 +93,25 @@ def _decoded(text: str) -> str:
         return text
 
 
+def _never_ended(names: Sequence[str]) -> set[int]:
+    """The places of the start tags that no end tag of their name answers."""
+    waiting = defaultdict(list)
+    for place, name in enumerate(names):
+        if not name.startswith("/"):
+            waiting[name].append(place)
+        elif starts := waiting.get(name[1:]):
+            starts.pop()
+    return {place for starts in waiting.values() for place in starts}
+
+
 class _TreeBuilder:
     def __init__(self) -> None:
         self.page = Page([Element("body", Traits(PLAIN), None, 0)], [])
         self._open, self._inlines = self.page.elements[:], [_Inline("", 0, False, False)]
         self._n_open: Counter[str] = Counter()
+        self._n_inline: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._linked, self._after_break = 0, False
+        self._linked, self._after_break, self._has_article = 0, False, False
 
     def text(self, raw: str) -> None:
         inline = self._inlines[-1]
@@ -111,7 +137,7 @@ class _TreeBuilder:
 
     def _close_inline(self) -> str:
         tag = self._inlines.pop().tag
-        self._n_open[tag] -= 1
+        self._n_inline[tag] -= 1
         return tag
 
     def _line_break(self) -> None:
@@ -121,38 +147,56 @@ class _TreeBuilder:
         self._pieces.append(" ")
         self._after_break = True
 
-    def _start_inline(self, tag: str, traits: Traits) -> None:
+    def _start_inline(self, tag: str, traits: Traits, lacks_end_tag: bool) -> None:
         if tag == "a":
             self.end_tag("a")
         # The classes of highlighted code, such as comment, say nothing about the page.
-        is_quoted = tag == "a" or self._n_open["pre"] or self._n_open["code"]
+        is_quoted = tag == "a" or self._n_open["pre"] or self._n_inline["code"]
         outer, mutes = self._inlines[-1], traits.role == FURNITURE or (traits.role == SUSPECT and not is_quoted)
-        self._inlines.append(_Inline(tag, len(self._open), outer.in_link or traits.is_link, outer.is_muted or mutes))
-        self._n_open[tag] += 1
+        in_link, is_muted = outer.in_link or traits.is_link, outer.is_muted or mutes
+        self._inlines.append(_Inline(tag, len(self._open), in_link, is_muted, lacks_end_tag))
+        self._n_inline[tag] += 1
 
-    def start_tag(self, tag: str, traits: Traits) -> None:
+    def _in_running_text(self) -> bool:
+        return self._open[-1].tag == "p" or self._open[-1].tag in HEADINGS
+
+    def _imply_end_tags(self, tag: str, traits: Traits) -> None:
+        """Close what cannot hold a new block element."""
+        while self._in_running_text() or self._open[-1].tag in _ENDS_OPEN.get(tag, ()):
+            self._close_element()
+        if traits.role in CONTENT_ROLES and not self._has_article:
+            while self._open[-1].lacks_end_tag and self._open[-1].traits.role in SIDE_ROLES:
+                self._close_element()
+        # Later articles inside furniture are its teasers or comments.
+        self._has_article |= traits.role == ARTICLE or (tag == "p" and self._open[-1].traits.role in CONTENT_ROLES)
+        while self._inlines[-1].lacks_end_tag:
+            self._close_inline()
+
+    def start_tag(self, tag: str, traits: Traits, lacks_end_tag: bool) -> None:
         has_content = not (traits.closes_itself or tag in VOID_TAGS)
         if tag == "br":
             self._line_break()
-        elif tag in _BLOCK_TAGS or "-" in tag:
+        elif tag in _BLOCK_TAGS or ("-" in tag and not self._in_running_text()):
             self._end_block()
-            while (last := self._open[-1].tag) == "p" or last in HEADINGS or last in _ENDS_OPEN.get(tag, ()):
-                self._close_element()
+            self._imply_end_tags(tag, traits)
             if has_content:
-                self._open.append(Element(tag, traits, self._open[-1], len(self.page.blocks)))
+                self._open.append(Element(tag, traits, self._open[-1], len(self.page.blocks), 0, lacks_end_tag))
                 self.page.elements.append(self._open[-1])
                 self._n_open[tag] += 1
         elif has_content and tag not in ("html", "head", "body"):
-            self._start_inline(tag, traits)
+            self._start_inline(tag, traits, lacks_end_tag)
 
     def end_tag(self, tag: str) -> None:
-        close = self._close_inline
-        if tag in _BLOCK_TAGS or "-" in tag:
+        if self._n_inline[tag]:
+            while self._close_inline() != tag:
+                pass
+        elif self._n_open[tag]:
             self._end_block()
-            close = self._close_element
-        if self._n_open[tag]:
-            while close() != tag:
+            while self._close_element() != tag:
                 pass
+        elif tag == "p":
+            # Browsers read this one stray end tag as an empty paragraph.
+            self._end_block()
 
     def finish(self) -> Page:
         self._end_block()
@@ -165,11 +209,13 @@ def parse_page(html: str, traits: Callable[[str, str], Traits] = traits_of) -> P
     """The tree of a page's visible text. Scripts, styles, comments and inline furniture leave no trace."""
     builder, pieces = _TreeBuilder(), _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
     builder.text(pieces[0])
-    for name, attributes, text in zip(pieces[1::4], pieces[3::4], pieces[4::4], strict=True):
-        if name and name[0] == "/":
-            builder.end_tag(name[1:].lower())
+    names = [(name or "").lower() for name in pieces[1::4]]
+    never_ended = _never_ended(names)
+    for place, (name, attributes, text) in enumerate(zip(names, pieces[3::4], pieces[4::4], strict=True)):
+        if name.startswith("/"):
+            builder.end_tag(name[1:])
         elif name:
-            builder.start_tag(tag := name.lower(), traits(tag, attributes))
+            builder.start_tag(name, traits(name, attributes), place in never_ended)
         if text:
             builder.text(text)
     return builder.finish()

@@ -85,6 +85,47 @@ def test_the_article_is_found_in_any_layout(layout):
     assert blocks(LAYOUTS[layout]) == [TITLE, ONE, TWO, THREE]
 
 
+TEXT = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
+TEASER = '<article><h2><a href="/next">Another story</a></h2><p>It is told elsewhere, and at length.</p></article>'
+MISLEADING = {
+    "unclosed menu": f'<nav><a href="/">Home</a><main><article>{TEXT}</article></main>',
+    "unclosed header": f'<header><a href="/">Home</a><div class="content">{TEXT}</div>',
+    "unclosed advert": f"<div class=ad/>{NOISE}<article>{TEXT}</article>",
+    "unclosed link": f'<a href="/">Home<div class="content">{TEXT}</div>',
+    "unclosed inline furniture": f'<label>Search<article><span class="share">Share{TEXT}</article>',
+    "unclosed comments": f'<article>{TEXT}</article><div id="comments">{f"<article>{NOISE * 9}</article>" * 3}',
+    "comments under a heading": f"<div>{TEXT}<h3>Comments</h3><p>{NOISE}</p><h4>ann</h4><p>{NOISE}</p></div>",
+    "counted comments": f"<article>{TEXT}<section><h2>1 Response</h2><div><p>{NOISE}</p></div></section></article>",
+    "comments by microdata": f'<div>{TEXT}<div itemprop="comment"><p>{NOISE}</p></div></div>',
+    "further reading": f"<article>{TEXT}<h3>Related articles</h3>{LINKS}<h3>Leave a reply</h3>{LINKS}</article>",
+    "captioned advert": f'<article><div>Advertisement</div><ins class="adsbyexample">Buy</ins>{TEXT}</article>',
+    "a state in the class": f'<article class="post comments-open">{TEXT}</article><div><p>{NOISE}</p></div>',
+    "wrapper of two columns": f'<div class="content-sidebar-wrap"><div>{TEXT}</div><p class="sidebar">{NOISE}</div>',
+    "article in a widget": f'<nav>{LINKS}</nav><div class="text-widget-container">{TEXT}</div>',
+    "article in a bare form": f"<form><div>{TEXT}</div></form>",
+    "teasers as articles": f'<div class="story">{TEXT}</div><div>{TEASER * 2}</div>',
+    "custom inline element": f"<article>{TEXT.replace('river', '<map-tip>river</map-tip>')}</article>",
+    "stray end tags": f"<article>{TEXT.replace('river', 'river</div>')}</article>",
+}
+
+
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_misleading_markup_neither_hides_the_article_nor_adds_to_it(layout):
+    assert blocks(MISLEADING[layout]) == [ONE, TWO, THREE]
+
+
+def test_a_section_about_comments_stays_if_the_article_goes_on():
+    page = f"<article><p>{ONE}</p><h2>Comments</h2><p>{TWO}</p><h2>Strings</h2><p>{THREE}</p></article>"
+    assert blocks(page) == [ONE, "Comments", TWO, "Strings", THREE]
+
+
+def test_a_wrapper_is_only_pardoned_if_the_page_has_nothing_else():
+    sidebar = f'<div class="sidebar-container">{f"<p>{NOISE}</p>" * 9}</div>'
+    assert blocks(f"<article><p>Ok.</p></article>{sidebar}") == ["Ok."]
+    assert blocks(f"<div><p>{ONE}</p></div>{sidebar}") == [ONE]
+    assert blocks(sidebar.replace("sidebar", "comments")) == [""]
+
+
 def test_points_decide_between_containers_and_links_discount_them():
     plain, few_commas = f"<p>{ONE}</p>" * 2, f"<p>{TWO.replace(',', '')}</p>" * 3
     linked = f'<p><a href="/">{THREE}</a> More</p>' * 6
