@@ -16,6 +16,10 @@ from earshot.functions.text import SPACE
 _GAP = f"{SPACE}*+"
 # Plain JSON: none of the extensions that Spark allows by default, and no limit on the length of a text.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+# A string from its opening quotation mark, even if it was cut off, and a mark to put at the start of its text.
+_STRING, _STRING_MARK = r'"((?:[^"\\]++|\\.)*+"?)', "~"
+# JSON's types by the first character of a value, once strings are marked. Any other begins a number.
+_TYPE_BY_START = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
 def request_url(base: str, params: Sequence[tuple[str, Column | str | int]]) -> Column:
@@ -111,7 +115,8 @@ def parse_payload(json: ColumnOrName, schema: str, *keys: str) -> Column:
     """Decode the member of a JSON document that the path ``keys`` leads to, as the DDL type ``schema``.
 
     The result is null if the text is not one whole JSON document, or if the member is missing or
-    of another shape. Members that ``schema`` does not name are skipped without being built.
+    of another shape. Members that ``schema`` does not name are skipped without being built. As JSON
+    allows, a document is refused beyond 1,000 levels, 1,000 digits in a number or 50,000 characters in a name.
 
     In a list of structs or maps, an entry that is no object counts as one without members, even a
     string that holds JSON. Spark drops such a list as a whole, so the few documents that come back
@@ -129,3 +134,41 @@ def parse_payload(json: ColumnOrName, schema: str, *keys: str) -> Column:
         return using(_decode(text, kind, keys), mended)
 
     return using(as_column(json), parsed)
+
+
+def _json_type(marked_value: Column) -> Column:
+    named = F.when(marked_value.isNull(), "null")
+    for start, name in _TYPE_BY_START.items():
+        named = named.when(marked_value.startswith(start), name)
+    return named.otherwise("number")
+
+
+def _last_of_each_name(members: Column) -> Column:
+    numbered = F.transform(members, lambda member, place: F.struct(member["name"], place, member.alias("member")))
+
+    def ends_of_runs(by_name: Column) -> Column:
+        return F.filter(by_name, lambda member, place: ~member["name"].eqNullSafe(F.get(by_name, place + 1)["name"]))
+
+    return using(F.sort_array(numbered)["member"], ends_of_runs)
+
+
+def member_types(json: ColumnOrName, *keys: str) -> Column:
+    """For each entry of the list that the path ``keys`` leads to, the ``name`` and ``json_type`` of its members.
+
+    Documents and entries are read as by ``parse_payload``, and of members with one name the last counts.
+    Values are only read as text, in which a mark tells ``"4"`` from ``4``. So nothing inside a value,
+    such as a repeated name, can cost its object its place.
+    """
+
+    def typed(member: Column) -> Column:
+        name = F.substr(member["key"], F.lit(len(_STRING_MARK) + 1))
+        return F.struct(name.alias("name"), _json_type(member["value"]).alias("json_type"))
+
+    def described(entry: Column) -> Column:
+        members = F.transform(F.map_entries(entry), typed)
+        has_repeats = F.size(F.array_distinct(F.map_keys(entry))) < F.size(entry)
+        return F.when(has_repeats, _last_of_each_name(members)).otherwise(members)
+
+    marked = F.regexp_replace(json, _STRING, f'"{_STRING_MARK}$1')
+    entries = parse_payload(marked, "array<map<string, string>>", *(_STRING_MARK + key for key in keys))
+    return F.transform(entries, described)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.columns import evaluated_once
 from earshot.functions.numbers import to_int
-from earshot.functions.payloads import parse_payload, unwrap_jsonp
+from earshot.functions.payloads import member_types, parse_payload, unwrap_jsonp
 from earshot.functions.text import collapse_whitespace, strip_text
 from earshot.functions.times import written_date
 from earshot.operators.faults import OnError, first_fault, handle_faults
@@ -124,16 +124,8 @@ def check_responses(captures: DataFrame, products: DataFrame) -> DataFrame:
 
 def field_census(captures: DataFrame, key: str = SUB_QUERY) -> DataFrame:
     """Which members the reviews carry, with which JSON types, how often, and from when to when."""
-    reviews = parse_payload(unwrap_jsonp("body"), "array<map<string, variant>>", "BatchedResults", key, "Results")
-    members = captures.select("started_at", F.explode(reviews).alias("review")).select(
-        "started_at", F.explode("review").alias("field", "value")
-    )
-    json_type = F.expr(
-        """CASE left(schema_of_variant(value), 4)
-             WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null'
-             WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object' ELSE 'number'
-           END"""
-    )
-    return members.groupBy("field", json_type.alias("json_type")).agg(
+    reviews = member_types(unwrap_jsonp("body"), "BatchedResults", key, "Results")
+    members = captures.select("started_at", F.inline(F.flatten(F.array_compact(reviews))).alias("field", "json_type"))
+    return members.groupBy("field", "json_type").agg(
         F.count("*").alias("n"), F.min("started_at").alias("first_seen"), F.max("started_at").alias("last_seen")
     )

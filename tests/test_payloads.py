@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from earshot.functions.payloads import parse_payload
+from earshot.functions.payloads import member_types, parse_payload
 from earshot.reviews.responses import explode_reviews, field_census
 from tests.building import evaluate, response, rows_of, table
 
@@ -28,6 +28,41 @@ def test_the_census_counts_the_objects_of_a_list_with_strays(spark):
     ]
 
 
+def test_the_census_counts_an_object_once_whatever_names_it_repeats(spark):
+    reviews = ['{"Id":"a","Id":"b"}', '{"Id":"a","Tags":[],"Id":2}', '{"Id":"c","Badges":{"top":1,"top":2}}']
+    census = field_census(pages(spark, response([]).replace("[]", f"[{','.join(reviews)}]")))
+    assert rows_of(census, "field", "json_type", "n") == [
+        ("Badges", "object", 1),
+        ("Id", "number", 1),
+        ("Id", "string", 2),
+        ("Tags", "array", 1),
+    ]
+
+
+def test_member_types_equal_those_that_python_finds(spark):
+    rng = random.Random(7)
+    names = ['"a"', r'"a"', '"A"', '""', '"~"', r'"\""', r'"\\"', '"é🙂"']
+    texts = ['"4"', '"null"', '"true"', '"{}"', '"[1]"', r'"\\\""', '"' + r"\n" * 20_000 + '"']
+    values = [*names, *texts, "4", "-0.5", "1e999", "null", "true", "false", "[]", '["x"]', "{}", '{"x":1,"x":"2"}']
+    types = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
+
+    def entry() -> str:
+        members = ",".join(f"{rng.choice(names)} : {rng.choice(values)}" for _ in range(rng.randrange(5)))
+        return rng.choice(values) if rng.random() < 0.1 else f"{{{members}}}"
+
+    def described(text: str) -> list | None:
+        try:
+            objects = [one if isinstance(one, dict) else {} for one in json.loads(text)["list"]]
+        except ValueError:
+            return None
+        return [sorted((name, types.get(type(value), "number")) for name, value in one.items()) for one in objects]
+
+    sound = [f'{{"list":[{",".join(entry() for _ in range(rng.randrange(4)))}]}}' for _ in range(400)]
+    documents = sound + [text[: rng.randrange(len(text))] for text in sound[:100]]
+    for text, found in zip(documents, evaluate(spark, member_types("x", "list"), documents), strict=True):
+        assert (found and [sorted(map(tuple, members or [])) for members in found]) == described(text)
+
+
 def test_a_string_that_holds_a_review_is_no_review(spark):
     review = {"Id": "9", "Title": 'say "hi" \\'}
     raw = explode_reviews(pages(spark, response([json.dumps(review), review])))
