@@ -7,19 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.folders import Folder
+from earshot.operators.lots import stored_lots
 from earshot.sources.captures import KINDS, list_captures, read_captures
 
 _SCHEMA = "path string, capture_id bigint, body string, n_bytes bigint, kind string"
 
 
-def load_captures(spark: SparkSession, capture_root: str, table: str, kinds: Sequence[str] = KINDS) -> DataFrame:
+def load_captures(
+    spark: SparkSession, capture_root: str, table: str, kinds: Sequence[str] = KINDS, commit_every: int = 10_000_000
+) -> DataFrame:
     """Append the files that ``table`` does not have yet, partitioned by ``kind``, and return the whole table.
 
-    Files are matched by their path before they are opened, so a rerun reads only the new ones.
+    Files are matched by their path before they are opened, so a rerun reads only the new ones. They
+    are committed in lots of about ``commit_every`` files, which is the most that a stop can cost.
     """
     listing = list_captures(spark, capture_root, kinds)
     if Folder(spark, table).exists():
         listing = listing.join(spark.read.schema(_SCHEMA).parquet(table), "path", "left_anti")
-    captures = read_captures(listing, capture_root)
-    captures.hint("rebalance", "kind").write.mode("append").partitionBy("kind").parquet(table)
+    for lot in stored_lots(listing, commit_every):
+        captures = read_captures(lot, capture_root)
+        captures.hint("rebalance", "kind").write.mode("append").partitionBy("kind").parquet(table)
     return spark.read.schema(_SCHEMA).parquet(table)

@@ -10,9 +10,12 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -34,6 +37,10 @@ _ARROW_SCHEMES = {
 # The others are object stores, where a file needs no folder and appears only once it is whole.
 _WITH_FOLDERS = ("file", "hdfs")
 _ADDRESS = re.compile(r"(?:([a-zA-Z][a-zA-Z0-9+.-]*):(?=/)(?://([^/]*))?)?(.*)", re.DOTALL)
+# Shared storage takes far longer to answer a request than to send a small file, so a task overlaps its requests.
+REQUESTS_AT_ONCE = 16
+# Larger files wait their turn, which bounds what a task holds.
+READ_AHEAD_BYTES = 2 << 20
 
 
 class UnreachableFolder(ValueError):
@@ -92,6 +99,16 @@ class Location:
         with self.open(name) as file:
             return file.read()
 
+    def read_all(self, names: Iterable[str]) -> Iterator[bytes]:
+        """The contents of many files, in the order of their names."""
+
+        def read_if_small(name: str) -> tuple[str, bytes | None]:
+            with self.open(name) as file:
+                return name, file.read() if file.size() <= READ_AHEAD_BYTES else None
+
+        for name, content in self._overlapped(read_if_small, zip(names)):
+            yield self.read(name) if content is None else content
+
     def write(self, name: str, content: bytes | memoryview) -> None:
         """Create or replace a file, so that readers never see half of it, even if two attempts of a task race."""
         files, base = self._connection
@@ -104,3 +121,19 @@ class Location:
             stream.write(content)
         if draft != target:
             files.move(draft, target)
+
+    def write_all(self, files: Iterable[tuple[str, bytes | memoryview]]) -> None:
+        """Write pairs of a distinct name and its content, and return when all are in place."""
+        deque(self._overlapped(self.write, files), maxlen=0)
+
+    def _overlapped(self, request: Callable, calls: Iterable[tuple]) -> Iterator[Any]:
+        """The results of ``request`` for each tuple of arguments, in order, with a few calls under way at a time."""
+        # Connect first, or each thread might make a connection of its own.
+        _, running = self._connection, deque()
+        with ThreadPoolExecutor(REQUESTS_AT_ONCE) as pool:
+            for arguments in calls:
+                running.append(pool.submit(request, *arguments))
+                if len(running) == REQUESTS_AT_ONCE:
+                    yield running.popleft().result()
+            while running:
+                yield running.popleft().result()

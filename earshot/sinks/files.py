@@ -20,8 +20,8 @@ def with_files_written(rows: DataFrame, root: str) -> DataFrame:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, text in zip(batch["paths"].flatten().to_pylist(), batch["texts"].flatten(), strict=True):
-                location.write(path, text.as_buffer())
+            contents = (text.as_buffer() for text in batch["texts"].flatten())
+            location.write_all(zip(batch["paths"].flatten().to_pylist(), contents, strict=True))
             yield batch.drop_columns("texts")
 
     return rows.mapInArrow(write, rows.drop("texts").schema)

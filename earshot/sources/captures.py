@@ -9,8 +9,7 @@ The root means what it means to Spark; one that tasks cannot open raises ``Unrea
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,73 +18,57 @@ from pyspark.sql import functions as F
 from earshot.folders import Folder
 from earshot.locations import Location
 from earshot.session import parallel_tasks
+from earshot.sources.listing import list_files
 
 KINDS = ("reviews", "activity", "sentiment", "page")
 
-_ENTRY = "path string, is_file boolean"
-_ENTRIES_PER_BATCH = 10_000
-_FILES_PER_BATCH = 32
-
-
-def _entries(root: Location, folder: str, recursive: bool) -> Iterator[dict[str, str | bool]]:
-    """A folder's visible entries, one at a time."""
-    for name, is_folder in root.entries(folder):
-        if name.startswith((".", "_")):
-            continue
-        if is_folder and recursive:
-            yield from _entries(root, f"{folder}/{name}", recursive)
-        else:
-            yield {"path": f"{folder}/{name}", "is_file": not is_folder}
-
-
-def _open_folders(entries: DataFrame, root: Location, recursive: bool) -> DataFrame:
-    """Replace every folder among ``entries`` by what it holds. Paths are relative to ``root``."""
-
-    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(batch["is_file"])
-            folders = (entry["path"] for entry in batch.to_pylist() if not entry["is_file"])
-            found = (entry for folder in folders for entry in _entries(root, folder, recursive))
-            while rows := list(islice(found, _ENTRIES_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(rows, batch.schema)
-
-    return entries.mapInArrow(opened, _ENTRY)
+_BATCH_BYTES = 8 << 20
 
 
 def list_captures(spark: SparkSession, root: str, kinds: Sequence[str] = KINDS) -> DataFrame:
     """One row per capture file: ``path`` below the root, ``kind`` and ``capture_id``.
 
-    Each kind is opened by a task of its own, and its subfolders are listed in parallel, so a large
-    archive should use them, such as one per day. Names that start with ``.`` or ``_`` are hidden. A
-    file that is not named by a number has a null id.
+    Subfolders at any depth are listed in parallel, but one folder by one task, so a large archive
+    should use them, such as one per day. Names that start with ``.`` or ``_`` are hidden. A file that
+    is not named by a number has a null id.
     """
     location, home = Location.of(spark, root), Folder(spark, root)
     present = [kind for kind in kinds if home.holds(kind)]
     if not present:
         raise FileNotFoundError(f"{root} has none of the folders {', '.join(kinds)}")
-    one_each = spark.range(len(present), numPartitions=len(present))
-    kind_folders = one_each.select(F.lit(present)[F.col("id")].alias("path"), F.lit(False).alias("is_file"))
-    top_level = _open_folders(kind_folders, location, recursive=False)
-    entries = _open_folders(top_level.repartition(parallel_tasks(spark), "path"), location, recursive=True)
-    return entries.where("is_file").select(
+    return list_files(spark, location, present).select(
         "path",
         F.substring_index("path", "/", 1).alias("kind"),
         F.substring_index(F.substring_index("path", "/", -1), ".", 1).try_cast("bigint").alias("capture_id"),
     )
 
 
-def read_captures(listing: DataFrame, root: str) -> DataFrame:
+def _by_size(contents: Iterable[bytes], batch_bytes: int) -> Iterator[list[bytes]]:
+    """Runs of files, each of which ends with the file that brings it to ``batch_bytes``."""
+    run, filled = [], 0
+    for content in contents:
+        run.append(content)
+        filled += len(content)
+        if filled >= batch_bytes:
+            yield run
+            run, filled = [], 0
+    if run:
+        yield run
+
+
+def read_captures(listing: DataFrame, root: str, batch_bytes: int = _BATCH_BYTES) -> DataFrame:
     """Add each listed file's whole text as ``body`` and its size as ``n_bytes``.
 
-    Bytes that are not UTF-8 become U+FFFD; nothing else is changed, line breaks included.
+    Bytes that are not UTF-8 become U+FFFD; nothing else is changed, line breaks included. A task
+    reads several files at once, and passes them on as soon as it has ``batch_bytes`` of them.
     """
     location = Location.of(listing.sparkSession, root)
 
     def with_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                part = batch.slice(start, _FILES_PER_BATCH)
-                contents = [location.read(path) for path in part["path"].to_pylist()]
+            start = 0
+            for contents in _by_size(location.read_all(batch["path"].to_pylist()), batch_bytes):
+                part, start = batch.slice(start, len(contents)), start + len(contents)
                 bodies = pa.array([data.decode(errors="replace") for data in contents], pa.string())
                 sizes = pa.array([len(data) for data in contents], pa.int64())
                 yield part.append_column("body", bodies).append_column("n_bytes", sizes)
