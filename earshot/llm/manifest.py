@@ -85,6 +85,9 @@ class Manifest:
     def _leaves_of(self, docs: DataFrame) -> DataFrame:
         return docs.select(F.col("source").cast("string"), "doc_id", leaf_digest(self.columns).alias("leaf"))
 
+    def _recorded(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.folder}/leaves").select("source", "doc_id", "leaf")
+
     def _grow(self, nodes: DataFrame, first_tier: int) -> list[DataFrame]:
         """Write the tiers of a tree per ``source``. A node has an ``index``, a ``digest`` and a ``child`` segment."""
         arity, levels = self.arity, self.levels
@@ -164,7 +167,22 @@ class Manifest:
         each have one. Sources ascend by their bytes, with null first. A null value differs from an
         empty one, texts of any length are hashed whole, and only ``columns`` count.
         """
-        hashed = materialize(self._leaves_of(docs))
+        return self._commit(self._leaves_of(docs))
+
+    def revised(self, folder: str, added: DataFrame, removed: DataFrame | None = None) -> Manifest:
+        """The manifest of the dataset's next version, in a new folder, without reading the rows that stay.
+
+        All recorded rows with the ``source`` and ``doc_id`` of a row of ``removed`` go, null ones too, and
+        then all rows of ``added`` come; to replace a row, give it in both. Removing an unknown row changes
+        nothing, and neither do empty tables. The result is what ``write`` gives for the whole new version.
+        """
+        kept, named = self._recorded(added.sparkSession), ["source", "doc_id"]
+        if removed is not None:
+            kept = attach(kept, removed.select(F.col("source").cast("string"), "doc_id").distinct(), named, "left_anti")
+        return replace(self, folder=folder)._commit(concat_pages(kept, self._leaves_of(added)))
+
+    def _commit(self, digests: DataFrame) -> Manifest:
+        hashed = materialize(digests)
         numbered = number_rows(hashed, ["source"], [F.asc_nulls_last("doc_id"), "leaf"], "index")
         leaves = _stored(numbered.withColumn("index", F.col("index") - 1), f"{self.folder}/leaves")
         release(hashed)
@@ -176,7 +194,7 @@ class Manifest:
         tiers += self._grow(in_order.withColumn("index", F.col("index") - 1), len(tiers))
         self._write_anchors(tiers)
         finished = replace(self, root=tiers[-1].agg(F.max("top")).first()[0])
-        Folder(docs.sparkSession, self.folder).publish_text(_HEADER, json.dumps(asdict(finished)))
+        Folder(digests.sparkSession, self.folder).publish_text(_HEADER, json.dumps(asdict(finished)))
         return finished
 
     def log(self, spark: SparkSession) -> DataFrame:
@@ -258,8 +276,7 @@ class Manifest:
         one of each, and repeated rows count one by one. Other columns are ignored, and an empty table
         lacks every row. This trusts ``leaves/``; to trust only the root, write the copy's own manifest.
         """
-        shown = self._leaves_of(docs)
-        recorded = docs.sparkSession.read.parquet(f"{self.folder}/leaves").select(shown.columns)
+        shown, recorded = self._leaves_of(docs), self._recorded(docs.sparkSession)
         signed = concat_pages(shown.withColumn("sign", F.lit(1)), recorded.withColumn("sign", F.lit(-1)))
         uneven = signed.groupBy(shown.columns).agg(F.sum("sign").alias("surplus")).where("surplus <> 0")
         return uneven.groupBy("source", "doc_id").agg(

@@ -83,6 +83,18 @@ def test_differences_show_lost_added_altered_and_doubled_rows(spark, folder):
     assert sum(row.n_missing for row in manifest.differences(frame(spark, COLUMNS, [])).collect()) == len(rows)
 
 
+def test_a_revision_has_the_root_of_the_whole_new_version(spark, folder):
+    manifest = Manifest(f"{folder}/1").write(frame(spark, COLUMNS, ROWS))
+    removed = [(0, None), (5, "copies"), (7, "hot"), (7, "hot"), (1, "unknown")]
+    added = [(7, "hot", "en", 3, "new"), (None, "fresh", None, None, None), ROWS[3]]
+    gone = frame(spark, "doc_id bigint, source string", removed).selectExpr("*", "1 AS leaf")
+    revision = manifest.revised(f"{folder}/2", frame(spark, COLUMNS, added), gone)
+    _, _, root, _ = merkle.proven_rows([row for row in ROWS if row[:2] not in removed] + added)[0]
+    assert revision.root == Manifest.open(spark, f"{folder}/2").root == root
+    assert Manifest.open(spark, f"{folder}/1").root == manifest.root != root
+    assert revision.revised(f"{folder}/3", frame(spark, COLUMNS, [])).root == root
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None)]])
 def test_no_rows_have_no_root_and_a_lone_leaf_is_its_own(spark, folder, rows):
     manifest = Manifest(folder).write(frame(spark, COLUMNS, rows))
