@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from statistics import median
 from typing import Self
 
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+from pyspark.ml import Estimator
+from pyspark.ml.feature import ElementwiseProduct, Normalizer, OneHotEncoder
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.models.convergence import UNTIL_CONVERGED
-from earshot.models.text_model import TextModel, is_held_out
+from earshot.models.text_model import FEATURES, TextModel, is_held_out
 from earshot.reviews.answer import STARS
 from earshot.reviews.insights import is_rated
 from earshot.sinks.exports import write_csv
@@ -19,16 +23,44 @@ from earshot.sinks.exports import write_csv
 _TEXT_COLUMNS = ("title", "review_text")
 
 
+class _Ridge(Estimator):
+    """Least squares with the same ``penalty`` on every phrase's squared weight, so that rare phrases get little say.
+
+    Spark scales its own penalty by each feature's spread, which lets a phrase seen once explain its
+    review, and without that scaling it converges slowly. So the penalty is stated as data: one faint
+    example per phrase, in which a large amount of that phrase alone is worth the middle rating.
+    """
+
+    def __init__(self, penalty: float, tolerance: float):
+        super().__init__()
+        self._penalty, self._tolerance = penalty, tolerance
+
+    def _fit(self, dataset: DataFrame) -> LinearRegressionModel:
+        phrases = dataset.sparkSession.range(FEATURES, numPartitions=1)
+        alone = OneHotEncoder(inputCol="id", outputCol="alone", dropLast=False).fit(phrases).transform(phrases)
+        amounts = np.full(FEATURES, math.sqrt(self._penalty * FEATURES))
+        scaled = ElementwiseProduct(scalingVec=amounts, inputCol="alone", outputCol="features").transform(alone)
+        prior = scaled.select("features", F.lit(median(STARS)).alias("label"), F.lit(1 / FEATURES).alias("weight"))
+        examples = dataset.select("features", "label", F.lit(1.0).alias("weight")).unionByName(prior)
+        solver = LinearRegression(solver="l-bfgs", maxIter=UNTIL_CONVERGED, tol=self._tolerance, weightCol="weight")
+        return solver.fit(examples)
+
+
 class RatingModel(TextModel):
     """Ridge regression on words and word pairs, scaled so that long and short texts weigh the same."""
 
     @classmethod
-    def train(cls, rated: DataFrame, text_columns: Sequence[str] = _TEXT_COLUMNS) -> Self:
+    def train(
+        cls,
+        rated: DataFrame,
+        text_columns: Sequence[str] = _TEXT_COLUMNS,
+        penalty: float = 0.3,
+        tolerance: float = 0.01,
+    ) -> Self:
         """Learn from the texts of rows with a ``rating`` from 1 to 5."""
         examples = rated.select(F.concat_ws(" ", *text_columns).alias("text"), F.col("rating").alias("label"))
         unit_length = Normalizer(inputCol="counts", outputCol="features")
-        regression = LinearRegression(solver="l-bfgs", maxIter=UNTIL_CONVERGED, tol=0.1, regParam=0.5)
-        return cls._fit(examples, STARS, unit_length, regression)
+        return cls._fit(examples, STARS, unit_length, _Ridge(penalty, tolerance))
 
     def score(self, rows: DataFrame, text_columns: Sequence[str] = _TEXT_COLUMNS) -> DataFrame:
         """Add ``predicted``, the stars from 1 to 5 that a row's texts imply."""

@@ -18,7 +18,7 @@ from earshot.sinks.exports import write_csv, write_table
 from earshot.workspace import cached, side_by_side
 
 # Bounds a model, and the gradients that tasks send, whatever the number of texts.
-_FEATURES = 1 << 16
+FEATURES = 1 << 16
 
 
 def is_held_out(id_column: str) -> Column:
@@ -31,7 +31,7 @@ def _with_counts(rows: DataFrame) -> DataFrame:
     words = F.transform(tokens("text"), lambda word: F.hash(word))
     pairs = F.zip_with("words", F.array_prepend("words", 0), lambda word, before: F.hash(before, word))
     phrases = rows.withColumn("words", words).withColumn("phrases", F.concat("words", pairs))
-    return HashingTF(inputCol="phrases", outputCol="counts", numFeatures=_FEATURES).transform(phrases)
+    return HashingTF(inputCol="phrases", outputCol="counts", numFeatures=FEATURES).transform(phrases)
 
 
 @dataclass(frozen=True)

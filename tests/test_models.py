@@ -72,7 +72,7 @@ def test_ratings_beat_the_training_mean(spark, sample):
     assert len(held_out) > 300 and all(row.review_id % 5 == 0 for row in held_out)
     assert all(1 <= row.predicted <= 5 for row in result)
     error = fmean((row.predicted - row.rating) ** 2 for row in held_out)
-    assert error <= 0.65**2 * fmean((mean - row.rating) ** 2 for row in held_out)
+    assert error <= 0.55**2 * fmean((mean - row.rating) ** 2 for row in held_out)
 
 
 def test_stars_that_contradict_the_words_are_flagged(spark, folder):
