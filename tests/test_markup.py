@@ -67,6 +67,18 @@ def test_a_large_batch_of_pages_is_never_held_as_python_objects():
     assert scanning_memory(pages) < pages.nbytes / 4
 
 
+def test_tags_that_never_repeat_do_not_pile_up_in_memory():
+    pages = pa.array([f"<div class=r data-state='{n}{'x' * 10_000}'><b class=a>text</b></div>" for n in range(1000)])
+    assert scanning_memory(pages) < pages.nbytes / 4
+
+
+def test_records_stay_with_their_pages_when_a_batch_takes_many_replies(spark):
+    page = "if(id % 7 = 0, NULL, concat(repeat(' ', 100000), '<div class=r><b class=a>', id))"
+    pages = spark.range(40, numPartitions=1).selectExpr("id", f"{page} AS html")
+    found = pages.select("id", records("html", "div", "r", {"text": "a"})["text"])
+    assert rows_of(found) == [(n, [str(n)] if n % 7 else None) for n in range(40)]
+
+
 def test_random_tag_soup(spark):
     pieces = [
         *"<div>|</div>|</div >|<p class=a>|</p>|<b class='b a'>|</B>|<br>|<br class=b>|<i class='b'/>".split("|"),
