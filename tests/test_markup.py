@@ -14,11 +14,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from earshot.dashboard.cards import CARD_FIELDS
+from earshot.dashboard.cards import CARD_CLASS, CARD_FIELDS, CARD_TAG
 from earshot.operators.markup import _batch_records, _page_records, _read_attributes, records
 from earshot.plans import dashboard, steps
 from earshot.plans.shared_sql import ACTIVITY, json_list
-from tests.building import evaluate, rows_of
+from tests.building import card, evaluate, rows_of
 from tests.comparing import duckdb_over
 from tests.html_tree import tree_records
 
@@ -79,6 +79,14 @@ def test_records_stay_with_their_pages_when_a_batch_takes_many_replies(spark):
     assert rows_of(found) == [(n, [str(n)] if n % 7 else None) for n in range(40)]
 
 
+def test_the_cards_of_many_runs_are_handed_back_a_few_pages_at_a_time():
+    names = [[f"user{run}_{pos}" for pos in range(20)] for run in range(1000)]
+    pages = pa.array(["".join(card(username=name) for name in shown) for shown in names])
+    replies = list(_batch_records(pages, CARD_TAG, CARD_CLASS, list(CARD_FIELDS.values())))
+    assert max(map(len, replies)) < len(pages) / 4
+    assert [[fields[0] for fields in cards] for reply in replies for cards in reply.to_pylist()] == names
+
+
 def test_random_tag_soup(spark):
     pieces = [
         *"<div>|</div>|</div >|<p class=a>|</p>|<b class='b a'>|</B>|<br>|<br class=b>|<i class='b'/>".split("|"),
