@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -19,6 +20,9 @@ from earshot.workspace import cached, side_by_side
 
 # Bounds a model, and the gradients that tasks send, whatever the number of texts.
 FEATURES = 1 << 16
+# How much text one task learns from. An example counts as its text and a few bytes for its row.
+_TEXT_BYTES_PER_TASK = 16 << 20
+_BYTES_PER_ROW = 8
 
 
 def is_held_out(id_column: str) -> Column:
@@ -34,6 +38,21 @@ def _with_counts(rows: DataFrame) -> DataFrame:
     return HashingTF(inputCol="phrases", outputCol="counts", numFeatures=FEATURES).transform(phrases)
 
 
+def _in_bounded_tasks(examples: DataFrame) -> DataFrame:
+    """All the examples, dealt out over more tasks if any task has too much ``text``.
+
+    Spark sizes tasks by compressed input. As vectors, the texts take many times that, and a
+    task reads all of its vectors in every iteration.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW
+    per_task = examples.groupBy(F.spark_partition_id()).agg(F.sum(size).alias("size"))
+    largest, total = per_task.agg(F.max("size"), F.sum("size")).first()
+    if (largest or 0) <= _TEXT_BYTES_PER_TASK:
+        return examples
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    return examples.repartition(cores * math.ceil(total / (cores * _TEXT_BYTES_PER_TASK)))
+
+
 @dataclass(frozen=True)
 class TextModel:
     """A fitted pipeline from a column ``text`` to a prediction. ``iterations`` is unknown once it is loaded."""
@@ -49,7 +68,8 @@ class TextModel:
         """
         spark = examples.sparkSession
         prior = spark.range(labels.start, labels.stop, numPartitions=1).selectExpr("'' AS text", "id AS label")
-        with cached(_with_counts(examples.unionByName(prior)).select("counts", "label")) as vectors:
+        counted = _with_counts(_in_bounded_tasks(examples).unionByName(prior))
+        with cached(counted.select("counts", "label")) as vectors:
             pipeline = Pipeline(stages=list(stages)).fit(vectors)
         iterations = pipeline.stages[-1].summary.totalIterations
         report_iterations(cls.__name__, iterations)

@@ -9,7 +9,10 @@ from random import Random
 from statistics import fmean
 
 import pytest
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
+from earshot.models import text_model
 from earshot.models.aspects import aspect_sentiment
 from earshot.models.forecast import volume_forecast
 from earshot.models.keywords import related_keywords
@@ -176,6 +179,22 @@ def test_a_brand_is_related_to_other_brands(spark, sample):
     assert fmean(term in brands for term in related) >= 0.6
 
 
+def test_no_task_learns_from_more_than_its_share_of_text(spark, monkeypatch):
+    rows_per_task = []
+
+    class WatchedRegression(LinearRegression):
+        def _fit(self, dataset):
+            rows_per_task.extend(n for _, n in dataset.groupBy(F.spark_partition_id()).count().collect())
+            return super()._fit(dataset)
+
+    monkeypatch.setattr(text_model, "_TEXT_BYTES_PER_TASK", 10_000)
+    examples = spark.range(2000, numPartitions=1).selectExpr("repeat('word ', 20) AS text", "id % 2 AS label")
+    labels = range(2)
+    text_model.TextModel._fit(examples, labels, WatchedRegression(featuresCol="counts", solver="l-bfgs", maxIter=1))
+    assert sum(rows_per_task) == 2000 + len(labels)
+    assert max(rows_per_task) <= 100
+
+
 def test_aspects_are_found_and_scored_per_device(spark, stop_words):
     pick = Random(4)
     subjects = [("battery", "battery", "charger"), ("bill", "bill", "fee"), ("lens", "lens", "zoom")]
