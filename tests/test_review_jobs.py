@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -83,6 +84,19 @@ def test_a_large_archive_answers_the_same_pages(spark):
     assert rows_of(answered, "page_offset", "archived") == [(30, bodies[30]), (90, None)]
 
 
+def test_a_large_archive_reads_only_the_offsets_asked_for_and_serves_the_latest_readable(spark, capsys):
+    earlier, later = response([listing("a")], 3), response([listing("b")], 3)
+    saved = [(0, earlier), (30, earlier), (30, later), (30, "<html>busy</html>"), (60, None), (3000, later)]
+    rows = [{"capture_id": n, "page_offset": offset, "body": body} for n, (offset, body) in enumerate(saved)]
+    requests = frame(spark, "product_id string, crawl_id int, page_offset int", [("p1", 1, 30), ("p1", 1, 60)])
+    prepare = archive_transport(table(spark, "review_pages", rows), small_bytes=0).prepare
+    answered = prepare(requests)
+    answered.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*band", capsys.readouterr().out)
+    assert rows_of(answered, "page_offset", "archived") == [(30, later), (60, None)]
+    assert prepare(requests.limit(0)).isEmpty()
+
+
 def test_stray_list_entries_and_quoted_exponents_are_faults_of_their_own(spark, folder):
     body = response([listing(), 7, "text", [listing()], listing(Rating="1.0E3"), listing(Rating=1e-7)], 6)
     faults = quarantine_responses(table(spark, "review_pages", [{"body": body}]), catalogue(spark), folder)

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from earshot.jobs import incremental_crawl
 from earshot.jobs.crawl_plan import WorkList
 from earshot.jobs.incremental_crawl import IncrementalCrawler
 from earshot.reviews.responses import review_table
@@ -107,6 +109,33 @@ def test_long_crawls_go_on_in_further_waves_and_still_stop_where_they_catch_up(s
     assert service.requests() == offsets_taken(crawler)
 
 
+def test_among_many_crawls_the_requests_follow_each_crawls_total(spark, tmp_path, folder, monkeypatch):
+    pages = {
+        ("long", 1): all_pages(range(500, 1000)),
+        ("long", 2): all_pages(range(1000)),
+        ("short_pages", 1): [page(review_id, 3) for review_id in "abc"],
+        ("single", 1): [page("a", 1)],
+        ("single", 2): [page("ba"), page("c")],
+    }
+    service, crawler, built = Service(spark, tmp_path, pages), IncrementalCrawler(spark, folder), []
+
+    def counted(requests):
+        built.append(requests.count())
+        return requests
+
+    monkeypatch.setattr(incremental_crawl, "_SPARE_REQUESTS", 1)
+    crawler.run(service.crawls, replace(service.transport, prepare=counted))
+    assert rows_of(crawler.crawls()) == [
+        ("long", 1, "exhausted", 17, 500, 500),
+        ("long", 2, "caught_up", 17, 500, 1000),
+        ("short_pages", 1, "exhausted", 3, 3, 3),
+        ("single", 1, "exhausted", 1, 1, 1),
+        ("single", 2, "caught_up", 1, 1, 2),
+    ]
+    assert service.requests() == offsets_taken(crawler)
+    assert sum(built) <= 2 * len(service.requests())
+
+
 def test_the_whole_store_decides_even_if_the_landmarks_were_withdrawn(spark, tmp_path, folder):
     service = Service(spark, tmp_path, {("p1", 1): [page("abc", 3)], ("p1", 2): [page("xc"), page("y"), page("a")]})
     crawler = IncrementalCrawler(spark, folder, landmarks=1)
